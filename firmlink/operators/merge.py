@@ -1,0 +1,44 @@
+"""Last-record-wins reduction and set helpers."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Per key, the row with the greatest `seq`, nulls included.
+
+    `aggregates` add columns or override the rule for existing ones. This is an aggregation rather
+    than a window, so repeats of a key collapse before the shuffle and unused columns are not read.
+    """
+    last = {name: F.max_by(name, "seq") for name in rows.columns if name not in key}
+    if "seq" in last:
+        last["seq"] = F.max("seq")
+    columns = [value.alias(name) for name, value in (last | aggregates).items()]
+    return rows.groupBy(*key).agg(*columns) if columns else rows.distinct()
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, by column name; a column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def fan_out(*alternatives: dict[str, Column | str]) -> Column:
+    """A generator that gives each input row one output row per alternative.
+
+    Unlike a union of projections it reads the input once. Strings are column names.
+    """
+
+    def as_struct(fields: dict[str, Column | str]) -> Column:
+        return F.named_struct(*(part for name in fields for part in (F.lit(name), fields[name])))
+
+    return F.inline(F.array(*map(as_struct, alternatives)))
+
+
+def both_directions(edges: DataFrame) -> DataFrame:
+    """Each (src, dst) row and its reverse, with any other columns kept."""
+    others = [name for name in edges.columns if name not in ("src", "dst")]
+    ends = fan_out({"src": "src", "dst": "dst"}, {"src": "dst", "dst": "src"})
+    return edges.select(ends, *others)
