@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.analysis.careers import job_changes
 from firmlink.graph import Graph
 from firmlink.model import JOB_KEY
+from firmlink.operators.communities import communities
 from firmlink.operators.components import connected_components
 from firmlink.operators.joins import skew_join, tiled_join
 from firmlink.operators.merge import both_directions, fan_out
@@ -122,6 +124,36 @@ def graph_components(graph: Graph) -> DataFrame:
     )
 
 
+def labour_markets(graph: Graph) -> DataFrame:
+    """Groups of organizations that exchange far more people than their sizes would suggest.
+
+    One row per organization: community_id (the least id in its market), community_size, `moves`
+    (job changes to or from other organizations) and `internal_moves` (those within the market).
+    """
+    changes = job_changes(graph.at_known_company(graph.stints))
+    moves = changes.groupBy("from_company_id", "to_company_id").count().toDF("src", "dst", "weight")
+    moves = materialize(moves)
+    members = materialize(communities(moves))
+    markets = members.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+
+    arcs = skew_join(both_directions(moves), members.toDF("dst", "dst_community"), "dst")
+    exchanges = (
+        skew_join(arcs, members.toDF("src", "community"), "src")
+        .groupBy(F.col("src").alias("company_id"), "community")
+        .agg(
+            F.expr("sum(weight) AS moves"),
+            F.expr("sum(if(community = dst_community, weight, 0)) AS internal"),
+        )
+    )
+    return graph.company_ids.join(skew_join(exchanges, markets, "community"), "company_id", "left").selectExpr(
+        "company_id",
+        "coalesce(least, company_id) AS community_id",
+        "coalesce(size, 1) AS community_size",
+        "coalesce(moves, 0) AS moves",
+        "coalesce(internal, 0) AS internal_moves",
+    )
+
+
 def _vertex(id_column: str, is_person: bool = False) -> Column:
     return F.struct(F.lit(is_person).alias("is_person"), F.col(id_column).alias("id"))
 

@@ -1,12 +1,139 @@
-"""Finding the company ids that stand for one real company."""
+"""Finding the company ids that stand for one real company.
 
-from pyspark.sql import DataFrame
+Organizations with the same name, legal form aside, are compared with the best-staffed of them, and
+the best-staffed bearers of similar names with each other. The comparisons are therefore linear in
+the number of namesakes. Evidence adds up to a score:
 
-from firmlink.functions.text import fold_text
+    the same name             2      or 0 if it is so common that it identifies nobody
+    a similar name            1      likewise
+    people in common          up to 4, by their share of the lesser company's people
+    headcounts within 2x      1
+    headcounts beyond 5x     -1
+
+A score of 2 merges, unless one of the two bought the other.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmlink.functions.text import fold_text, plain_words
+from firmlink.graph import Graph
+from firmlink.model import ACQUIRED, JOB_KEY
+from firmlink.operators.joins import skew_join
+from firmlink.operators.merge import both_directions
 from firmlink.operators.similarity import similar_texts
+from firmlink.operators.traversal import follow_to_root
+from firmlink.scratch import materialize
+from firmlink.tables import EDGE_KEY
+
+# Legal forms as they appear at the end of a name, after punctuation has become spaces.
+LEGAL_FORMS = (
+    "ab", "ag", "b v", "bv", "co", "company", "corp", "corporation", "gmbh", "inc", "incorporated",
+    "limited", "llc", "llp", "ltd", "n v", "nv", "oy", "plc", "s a", "sa", "sarl",
+)
+# Names that stand in for an unnamed employer.
+PLACEHOLDERS = (
+    "confidential", "freelance", "n a", "none", "private practice", "self employed", "undisclosed",
+    "unknown",
+)
+COMMON_NAME_BEARERS = 10
+MERGE_SCORE = 2.0
 
 
 def similar_names(organizations: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(name_a, name_b, similarity) for near-identical names, ignoring case and separators."""
     names = organizations.select(fold_text("company_name", r"[ \t_]+"))
     return similar_texts(names, threshold).toDF("name_a", "name_b", "similarity")
+
+
+def resolve_companies(graph: Graph, merge_score: float = MERGE_SCORE) -> DataFrame:
+    """One row per organization with `canonical_id`, the id that stands for its real company.
+
+    A merged organization also has the `matched_id` it was compared with, and that comparison's
+    `name_similarity`, `shared_people` and `score`.
+    """
+    jobs = materialize(graph.jobs.select(*JOB_KEY))
+    companies = materialize(
+        graph.organizations.join(jobs.groupBy("company_id").count(), "company_id", "left").select(
+            "company_id",
+            "company_name",
+            _bare_name("company_name").alias("name"),
+            # The least of these is the best-staffed company, and among equals the least id.
+            F.expr("struct(-coalesce(count, 0) AS minus_people, company_id AS id, headcount) AS own"),
+        )
+    )
+    pairs = materialize(_comparisons(companies.where("name != ''")))
+    traded = both_directions(graph.deals.toDF("src", "dst")).toDF("company_id", "matched_id")
+    evidence = ("score", "matched_id", "name_similarity", "shared_people")
+    matches = materialize(
+        _scored(pairs, jobs)
+        .where(F.col("score") >= merge_score)
+        .join(traded, traded.columns, "left_anti")
+        .groupBy("company_id")
+        .agg(F.max(F.struct(*evidence)).alias("best"))
+        .select("company_id", "best.*")
+    )
+    roots = follow_to_root(matches.selectExpr("company_id AS node", "matched_id AS parent"))
+    merged = matches.join(roots.selectExpr("node AS company_id", "root"), "company_id")
+    return companies.join(merged, "company_id", "left").select(
+        "company_id", "company_name", F.coalesce("root", "company_id").alias("canonical_id"), *evidence
+    )
+
+
+def repoint_edges(edges: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The edges with every company replaced by its `canonical_id`.
+
+    Edges that fall together become one; `repointed` counts those among them that were moved.
+    """
+    moved = resolved.where("canonical_id != company_id").select("company_id", "canonical_id")
+    is_deal = F.col("edge_type") == ACQUIRED
+    edges = skew_join(edges, moved.toDF("src_id", "new_src"), "src_id", "left", where=is_deal)
+    edges = skew_join(edges, moved.toDF("dst_id", "new_dst"), "dst_id", "left")
+    return (
+        edges.groupBy("edge_type", F.coalesce("new_src", "src_id"), F.coalesce("new_dst", "dst_id"))
+        .agg(F.count(F.coalesce("new_src", "new_dst")))
+        .toDF(*EDGE_KEY, "repointed")
+    )
+
+
+def _bare_name(column: str) -> Column:
+    return F.regexp_replace(plain_words(column), f"(?: (?:{'|'.join(LEGAL_FORMS)})){{1,4}}$", "")
+
+
+def _comparisons(companies: DataFrame) -> DataFrame:
+    """(own, other, name_similarity, is_common); `other` is the better-staffed of the two."""
+    is_common = (F.count("*") >= COMMON_NAME_BEARERS) | F.col("name").isin(*PLACEHOLDERS)
+    names = companies.groupBy("name").agg(F.min("own").alias("other"), is_common.alias("is_common"))
+    namesakes = (
+        skew_join(companies, names, "name")
+        .where("own.id != other.id")
+        .selectExpr("own", "other", "1D AS name_similarity", "is_common")
+    )
+    similar = similar_texts(companies.select("name"))
+    for side in "ab":
+        similar = skew_join(similar, names.toDF(side, f"first_{side}", f"common_{side}"), side)
+    return namesakes.union(
+        similar.selectExpr(
+            "greatest(first_a, first_b)", "least(first_a, first_b)", "similarity", "common_a OR common_b"
+        )
+    )
+
+
+def _scored(pairs: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Add `shared_people` and `score`. Only the lesser company's people are looked up."""
+    pairs = pairs.selectExpr("*", "own.id AS company_id", "other.id AS matched_id")
+    shared = (
+        skew_join(jobs, pairs, "company_id")
+        .join(jobs.toDF("person_id", "matched_id"), ["person_id", "matched_id"], "left_semi")
+        .groupBy("company_id", "matched_id")
+        .agg(F.count("*").alias("shared_people"))
+    )
+    name = F.when(F.col("is_common"), 0).when(F.col("name_similarity") == 1, 2).otherwise(1)
+    people = F.expr("4 * sqrt(shared_people / (3 - own.minus_people))")
+    ratio = F.expr("exp(abs(ln(own.headcount) - ln(other.headcount)))")
+    size = F.when(ratio <= 2, 1).when(ratio > 5, -1).otherwise(0)
+    return (
+        pairs.join(shared, ["company_id", "matched_id"], "left")
+        .fillna(0, "shared_people")
+        .withColumn("score", name + people + size)
+    )

@@ -73,11 +73,13 @@ def cyclic_components(arcs: DataFrame, first_search_rows: int = FIRST_SEARCH_ROW
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each edge through `labels`, two columns that cover every node."""
+    """Replace the ends of each edge through `labels`, two columns of old and new nodes."""
+    columns = edges.columns
     for end in ("src", "dst"):
-        labelled = skew_join(edges, labels.toDF(end, "_label"), end)
-        edges = labelled.withColumn(end, F.col("_label")).drop("_label")
-    return edges
+        edges = skew_join(edges, labels.toDF(end, f"new_{end}"), end, "left")
+    return edges.selectExpr(
+        *(f"coalesce(new_{c}, {c}) AS {c}" if c in ("src", "dst") else c for c in columns)
+    )
 
 
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:

@@ -145,6 +145,17 @@ def paginate(
     return numbered.groupBy(*key, page_no, "total").agg(items.alias("items"))
 
 
+def top_per_group(
+    rows: DataFrame, key: str, order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each group, numbered by `rank_no`.
+
+    Spark applies such a limit before the shuffle as well, so large groups need no slicing.
+    """
+    rank_no = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
+
+
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 
