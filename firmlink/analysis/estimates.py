@@ -82,8 +82,8 @@ def frequent_titles(employments: DataFrame, share: float = 0.002) -> DataFrame:
         titles.select("title", (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("task"))
         .groupBy("task")
         .agg(F.expr(f"approx_top_k_accumulate(title, {tracked}) AS top"), F.expr("count(*) AS n"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(top, {tracked}) AS top"), F.expr("sum(n) AS n"))
-        .where("n > 0")
         .selectExpr("n", f"inline(approx_top_k_estimate(top, {most}))")
         .where(F.col("count") >= F.col("n") * (0.75 * share))
         .selectExpr("item AS title", "count AS count_estimate")

@@ -44,9 +44,8 @@ class Location:
     def rename_unless_taken(self, target: "Location") -> bool:
         return not target.exists() and self._fs.rename(self._path, target._path)
 
-    def create_for_session(self) -> None:
-        """Create this folder, to be removed when the Spark application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def create_until_exit(self) -> None:
+        """Create this folder, to be removed when the JVM ends. An existing one is left alone."""
+        if not self.exists():
+            self._fs.mkdirs(self._path)
+            self._fs.deleteOnExit(self._path)

@@ -9,7 +9,6 @@ import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 
 from firmlink.filesystem import Location
 
+_PROCESS_ID = uuid4().hex
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -54,7 +55,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them without their lineage."""
-    return write_table(rows, f"{_intermediates(shared_folder(rows.sparkSession))}/{uuid4().hex}")
+    return write_table(rows, f"{_intermediates(rows.sparkSession)}/{uuid4().hex}")
 
 
 def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
@@ -73,9 +74,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
         return [run.result() for run in runs]
 
 
-@cache
-def _intermediates(shared: str) -> str:
-    """A new subfolder for this application's intermediate tables, which end with it."""
-    folder = f"{shared}/intermediate-{uuid4().hex}"
-    Location(SparkSession.active(), folder).create_for_session()
+def _intermediates(spark: SparkSession) -> str:
+    """The subfolder for this process's intermediate tables, which is removed when it ends."""
+    folder = f"{shared_folder(spark)}/intermediate-{_PROCESS_ID}"
+    Location(spark, folder).create_until_exit()
     return folder

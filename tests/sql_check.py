@@ -1,10 +1,10 @@
-"""Comparing a DataFrame with a DuckDB statement over the same folder of tables."""
+"""Comparing a result with a DuckDB statement over the same folder of tables."""
 
 import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from firmlink.plans.definitions import definition, with_shared_views
 
@@ -22,15 +22,15 @@ def query(data_dir: str, statement: str) -> list[tuple]:
     return connect(data_dir).sql(with_shared_views(statement)).fetchall()
 
 
-def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> None:
+def assert_matches_definition(result: pa.Table, job: str, data_dir: str) -> None:
     expected = connect(data_dir).sql(definition(job))
-    assert result.columns == list(expected.columns)
+    assert result.column_names == list(expected.columns)
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: pa.Table) -> list[tuple]:
     """Rows as plain tuples, with timestamps that carry their zone."""
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
