@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlink.model import JOB_KEY
 from firmlink.operators.intervals import overlap_counts, overlapping_pairs
-from firmlink.operators.merge import fan_out
+from firmlink.operators.rows import fan_out
 from firmlink.operators.ordered import previous, row_number, scan_groups
 from firmlink.scratch import materialize
 

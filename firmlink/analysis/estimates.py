@@ -10,7 +10,7 @@ from firmlink.functions.dates import has_ended
 from firmlink.functions.text import fold_text
 from firmlink.graph import Graph
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import both_directions
+from firmlink.operators.rows import both_directions
 from firmlink.scratch import materialize
 from firmlink.sources.store import Store, Table
 

@@ -12,6 +12,7 @@ from firmlink.graph import latest_nodes
 from firmlink.loading.batch import Batch, read_batches
 from firmlink.model import ACQUISITION, COMPANY, EMPLOYMENT
 from firmlink.operators.joins import skew_join
+from firmlink.operators.rows import union_all
 from firmlink.operators.ordered import paginate
 from firmlink.scratch import concurrently, write_table
 
@@ -34,11 +35,9 @@ def write_name_graph(
     names = company_vertices(latest_nodes(records[COMPANY], COMPANY))
     edges = name_edges(names, records[ACQUISITION], records[EMPLOYMENT])
     edges = write_table(edges, f"{folder}/edges")
-    outputs = {
-        "adjacency": adjacency(names.select("vertex").distinct(), edges, page_size),
-        "vertices": names.select("vertex").union(edges.selectExpr("explode(array(a, b))")).distinct(),
-    }
-    return concurrently(spark, lambda name: write_table(outputs[name], f"{folder}/{name}"), outputs)[0]
+    pages = write_table(adjacency(names, edges, page_size), f"{folder}/adjacency")
+    pages.where("page_no = 0").select("vertex").write.parquet(f"{folder}/vertices")
+    return pages
 
 
 def company_vertices(organizations: DataFrame) -> DataFrame:
@@ -56,34 +55,30 @@ def name_edges(names: DataFrame, acquisitions: DataFrame, employments: DataFrame
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def adjacency(vertices: DataFrame, edges: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Sorted pages of every edge end's neighbours, and one empty page for the other `vertices`."""
+def adjacency(names: DataFrame, edges: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Sorted pages of every vertex's neighbours; one empty page for a name without edges."""
     arcs = edges.union(edges.where("a != b").select("b", "a")).toDF("vertex", "neighbour")
-    pages = paginate(arcs, ["vertex"], ["neighbour"], "neighbour", page_size)
-    alone = vertices.join(arcs.select("vertex").distinct(), "vertex", "left_anti")
-    every_page = pages.unionByName(alone, allowMissingColumns=True)
-    return _filled(every_page, "vertex", "degree", "neighbours")
+    listed = union_all([arcs, names.select("vertex").distinct()])
+    pages = paginate(listed, ["vertex"], ["neighbour"], "neighbour", page_size)
+    return pages.selectExpr("vertex", "int(page_no)", "total AS degree", "items AS neighbours")
 
 
 def employees_by_company(
     company_ids: DataFrame, employments: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Pages of each company's employment records as employee labels, in order of arrival."""
-    records = employments.dropna(subset=["company_id", "person_id"]).select(
-        "company_id", "seq", employee_label().alias("item")
-    )
-    return _filled(_index(company_ids, records, page_size), "company_id", "record_count", "employees")
+    records = employments.where("person_id IS NOT NULL").select("company_id", "seq", employee_label())
+    pages = _index(company_ids, records, page_size)
+    return pages.toDF("company_id", "page_no", "record_count", "employees")
 
 
 def acquisition_pages(
     company_ids: DataFrame, acquisitions: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Pages of the ids that each company's acquisition records name, in order of arrival."""
-    records = acquisitions.selectExpr(
-        "parent_company_id AS company_id", "seq", "acquired_company_id AS item"
-    ).dropna()
+    records = acquisitions.select("parent_company_id", "seq", "acquired_company_id")
     pages = _index(company_ids, records, page_size)
-    return _filled(pages, "company_id", "acquisition_count", "acquired_ids")
+    return pages.toDF("company_id", "page_no", "acquisition_count", "acquired_ids")
 
 
 def acquisitions_by_parent(company_ids: DataFrame, acquisitions: DataFrame) -> DataFrame:
@@ -122,17 +117,8 @@ def name_collisions(organizations: DataFrame) -> DataFrame:
 
 
 def _index(company_ids: DataFrame, records: DataFrame, page_size: int) -> DataFrame:
-    """The pages of the given companies, and a row of nulls for each that has none."""
-    pages = paginate(records, ["company_id"], ["seq"], "item", page_size)
-    without = company_ids.join(records.select("company_id").distinct(), "company_id", "left_anti")
+    """Pages of the (company, seq, item) records of the given companies; at least one for each."""
+    listed = union_all([records.toDF("company_id", "seq", "item").dropna(), company_ids])
+    pages = paginate(listed, ["company_id"], ["seq"], "item", page_size)
     known = skew_join(pages, company_ids, "company_id", "left_semi")
-    return known.unionByName(without, allowMissingColumns=True)
-
-
-def _filled(pages: DataFrame, key: str, total: str, items: str) -> DataFrame:
-    return pages.selectExpr(
-        key,
-        "int(coalesce(page_no, 0)) AS page_no",
-        f"coalesce(total, 0) AS {total}",
-        f"coalesce(items, array()) AS {items}",
-    )
+    return known.selectExpr("company_id", "int(page_no)", "total", "items")

@@ -1,6 +1,6 @@
 """The shape of the whole graph, and how people connect its companies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.analysis.careers import job_changes
@@ -9,11 +9,11 @@ from firmlink.model import JOB_KEY
 from firmlink.operators.communities import communities
 from firmlink.operators.components import connected_components
 from firmlink.operators.joins import skew_join, tiled_join
-from firmlink.operators.merge import both_directions, fan_out
+from firmlink.operators.rows import both_directions, fan_out
 from firmlink.operators.ordered import row_number, scan_groups
 from firmlink.operators.pagerank import pagerank
-from firmlink.operators.traversal import reach
-from firmlink.scratch import materialize
+from firmlink.operators.traversal import shortest_path_tree
+from firmlink.scratch import concurrently, materialize
 
 
 def degree_distribution(graph: Graph) -> DataFrame:
@@ -80,28 +80,19 @@ def connection_paths(graph: Graph, origin_id: int | None = None) -> DataFrame:
     One row per company or person that can be reached: kind, id, hops, and via_kind and via_id, the
     neighbour one hop nearer. Among several that is a company before a person, then the least id.
     """
-    jobs = materialize(graph.jobs.select(*JOB_KEY))
+    jobs, deals = concurrently(
+        graph.deals.sparkSession, materialize, [graph.jobs.select(*JOB_KEY), graph.deals]
+    )
     if origin_id is None:
         origin = jobs.groupBy("company_id").count().orderBy(F.desc("count"), "company_id").limit(1)
     else:
         origin = graph.company_ids.where(F.col("company_id") == origin_id)
-    links = jobs.select(_vertex("person_id", is_person=True), _vertex("company_id")).union(
-        graph.deals.select(_vertex("parent_company_id"), _vertex("acquired_company_id"))
+    links = jobs.selectExpr("'person' AS src_kind", "person_id AS src", "company_id AS dst").union(
+        deals.selectExpr("'company'", "*")
     )
-    arcs = both_directions(links.toDF("src", "dst"))
-    starts = origin.select(F.lit(0).alias("origin"), _vertex("company_id").alias("node"))
-    distances = reach(starts, arcs).drop("origin")
-
-    nearest = (
-        skew_join(arcs, distances.toDF("src", "via_hops"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.min(F.struct("via_hops", "src"))["src"].alias("via"))
-    )
-    return (
-        distances.join(nearest, "node", "left")
-        .withColumn("via", F.expr("if(hops > 0, via, NULL)"))
-        .select(_kind("node"), "node.id", "hops", _kind("via"), "via.id")
-        .toDF("kind", "id", "hops", "via_kind", "via_id")
+    return shortest_path_tree(
+        origin.selectExpr("'company' AS kind", "company_id AS id"),
+        links.withColumn("dst_kind", F.lit("company")),
     )
 
 
@@ -152,12 +143,3 @@ def labour_markets(graph: Graph) -> DataFrame:
         "coalesce(moves, 0) AS moves",
         "coalesce(internal, 0) AS internal_moves",
     )
-
-
-def _vertex(id_column: str, is_person: bool = False) -> Column:
-    return F.struct(F.lit(is_person).alias("is_person"), F.col(id_column).alias("id"))
-
-
-def _kind(vertex: str) -> Column:
-    is_person = F.col(vertex)["is_person"]
-    return F.when(is_person, "person").when(~is_person, "company")

@@ -12,8 +12,9 @@ from firmlink.graph import Graph
 from firmlink.model import DEAL_KEY, JOB_KEY
 from firmlink.operators.components import connected_components, cyclic_components
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import last_per_key
-from firmlink.operators.traversal import follow_to_root, reach
+from firmlink.operators.rows import last_per_key
+from firmlink.operators.traversal import closure, follow_to_root, reach
+from firmlink.scratch import materialize
 
 
 def owners(graph: Graph) -> DataFrame:
@@ -26,15 +27,16 @@ def owners(graph: Graph) -> DataFrame:
     )
 
 
-def acquirers(
-    graph: Graph, company_ids: DataFrame | None = None, max_hops: int | None = None
-) -> DataFrame:
-    """(company_id, acquirer_id, hops): all direct and indirect buyers of some or all companies."""
-    if company_ids is None:
-        company_ids = graph.acquisitions.selectExpr("acquired_company_id AS company_id")
-    starts = company_ids.distinct().selectExpr("company_id AS origin", "company_id AS node")
-    upward = graph.deals.toDF("dst", "src")
-    return reach(starts, upward, max_hops).where("hops > 0").toDF("company_id", "acquirer_id", "hops")
+def acquisition_chains(graph: Graph) -> DataFrame:
+    """(company_id, acquirer_id, hops): all direct and indirect buyers of every company."""
+    return closure(graph.deals.toDF("dst", "src")).toDF("company_id", "acquirer_id", "hops")
+
+
+def acquirers(graph: Graph, company_ids: DataFrame, max_hops: int | None = None) -> DataFrame:
+    """`acquisition_chains` of only the companies in the one column `company_ids`."""
+    starts = materialize(company_ids.toDF("origin").distinct()).selectExpr("origin", "origin AS node")
+    buyers = reach(starts, graph.deals.toDF("dst", "src"), max_hops).where("hops > 0")
+    return buyers.toDF("company_id", "acquirer_id", "hops")
 
 
 def ultimate_parents(graph: Graph) -> DataFrame:

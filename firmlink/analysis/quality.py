@@ -9,7 +9,7 @@ from firmlink.functions.dates import has_ended
 from firmlink.graph import accepted, as_stints, with_days
 from firmlink.model import ACQUISITION, COMPANY, DEAL_KEY, EMPLOYMENT, STINT_KEY
 from firmlink.operators.joins import is_listed, skew_join
-from firmlink.operators.merge import fan_out, union_all
+from firmlink.operators.rows import fan_out, union_all
 
 
 def employment_status(employments: DataFrame, today: date) -> DataFrame:

@@ -13,7 +13,7 @@ from firmlink.analysis.workforce import current_titles
 from firmlink.graph import Graph
 from firmlink.model import JOB_KEY
 from firmlink.operators.joins import skew_join, tiled_join
-from firmlink.operators.merge import both_directions
+from firmlink.operators.rows import both_directions
 from firmlink.operators.similarity import containing
 from firmlink.operators.traversal import reach
 from firmlink.scratch import concurrently, materialize

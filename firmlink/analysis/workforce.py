@@ -10,7 +10,7 @@ from firmlink.functions.dates import has_ended
 from firmlink.graph import Graph
 from firmlink.model import JOB_KEY
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import fan_out
+from firmlink.operators.rows import fan_out
 from firmlink.scratch import concurrently, materialize
 
 FEW_BUYERS = 16

@@ -34,7 +34,7 @@ REPORTS: dict[str, Callable[[Graph], DataFrame]] = {
     "current_rosters": workforce.current_rosters,
     "company_profiles": workforce.company_profiles,
     "ex_employees_at_acquirer": workforce.ex_employees_at_acquirer,
-    "acquisition_chains": ownership.acquirers,
+    "acquisition_chains": ownership.acquisition_chains,
     "ultimate_parents": ownership.ultimate_parents,
     "corporate_families": ownership.corporate_families,
     "acquisition_cycles": ownership.acquisition_cycles,

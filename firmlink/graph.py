@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink import tables
@@ -24,7 +24,7 @@ from firmlink.model import (
     InputError,
 )
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import fan_out, last_per_key, union_all
+from firmlink.operators.rows import fan_out, last_per_key, union_all
 from firmlink.sources.decoding import reject_reason
 from firmlink.sources.store import Store, Table
 
@@ -248,11 +248,11 @@ class StoredGraph(Graph):
         return getattr(empty, attribute).withColumns(extras)
 
 
-def job_status(stints: DataFrame, today: date) -> DataFrame:
+def job_status(stints: DataFrame, today: date, *aggregates: Column) -> DataFrame:
     """Per person and company: whether any stint is current, and whether any has ended."""
     ended = has_ended("end_day", today)
     return stints.groupBy(*JOB_KEY).agg(
-        F.bool_or(~ended).alias("is_current"), F.bool_or(ended).alias("is_former")
+        F.bool_or(~ended).alias("is_current"), F.bool_or(ended).alias("is_former"), *aggregates
     )
 
 

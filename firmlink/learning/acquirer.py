@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlink.analysis.careers import job_changes
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import fan_out, union_all
+from firmlink.operators.rows import fan_out, union_all
 from firmlink.operators.ordered import top_per_group
 from firmlink.scratch import materialize, snapshot
 

@@ -20,7 +20,7 @@ from firmlink.functions.text import fold_text, plain_words
 from firmlink.graph import Graph
 from firmlink.model import ACQUIRED, JOB_KEY
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import both_directions
+from firmlink.operators.rows import both_directions
 from firmlink.operators.similarity import similar_texts
 from firmlink.operators.traversal import follow_to_root
 from firmlink.scratch import materialize

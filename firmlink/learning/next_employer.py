@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firmlink.functions.dates import day_of
 from firmlink.model import JOB_KEY
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import both_directions
+from firmlink.operators.rows import both_directions
 from firmlink.operators.ordered import group_size, previous, row_number, scan_groups, top_per_group
 from firmlink.scratch import Snapshot, materialize, snapshot
 
@@ -22,6 +22,9 @@ RECENCY_WEIGHTS = (1.0, 0.7, 0.5)
 POPULARITY_WEIGHT = 0.5
 PRIOR_MOVES = 10
 
+# A source of suggestions is either an employer or general popularity.
+_SOURCE = ("source_id", "is_general")
+
 
 def predict_next_employer(
     company_ids: DataFrame, employments: DataFrame, before: date, count: int = 5
@@ -51,11 +54,11 @@ def predict_next_employer(
 
     # A company scores its best over the sources, and a person rules out only their own employers.
     # So the first `count + employers` suggestions of each source hold the person's best `count`.
-    lengths = suggestions.where("position = 1").select("source", "length")
-    wanted = skew_join(_sources(careers.rows), lengths, "source").withColumn(
+    lengths = suggestions.where("position = 1").select(*_SOURCE, "length")
+    wanted = skew_join(_sources(careers.rows), lengths, _SOURCE).withColumn(
         "position", F.expr(f"explode(sequence(1L, least(employers + {count}, length)))")
     )
-    offered = skew_join(wanted, suggestions.drop("length"), ["source", "position"])
+    offered = skew_join(wanted, suggestions.drop("length"), [*_SOURCE, "position"])
     scored = (
         offered.select(*JOB_KEY, F.expr("weight * share AS score"))
         .union(careers.rows.select(*JOB_KEY, F.lit(None)))
@@ -68,7 +71,7 @@ def predict_next_employer(
 
 
 def _ranked_suggestions(careers: Snapshot) -> DataFrame:
-    """(source, company_id, share, position, length). The source of popularity has a null id."""
+    """Each source's companies with their `share`, their `position` and the list's `length`."""
     popularity = careers.rows.groupBy("company_id").agg(
         (F.count("*") / max(careers.count, 1)).alias("popularity")
     )
@@ -76,27 +79,29 @@ def _ranked_suggestions(careers: Snapshot) -> DataFrame:
     moves = both_directions(steps).groupBy("src", "dst").count().toDF("id", "company_id", "moves")
     totals = moves.groupBy("id").agg(F.sum("moves").alias("total"))
     by_employer = skew_join(skew_join(moves, totals, "id"), popularity, "company_id").selectExpr(
-        "struct(id) AS source",
+        "id AS source_id",
+        "false AS is_general",
         "company_id",
         f"(moves + {PRIOR_MOVES} * popularity) / (total + {PRIOR_MOVES}) AS share",
     )
-    general = popularity.selectExpr("struct(bigint(NULL) AS id)", "company_id", "popularity")
+    general = popularity.selectExpr("0L", "true", "company_id", "popularity")
     shares = materialize(by_employer.union(general)).withColumn("descending", -F.col("share"))
     return scan_groups(
-        shares, ["source"], ["descending", "company_id"], position=row_number(), length=group_size()
+        shares, _SOURCE, ["descending", "company_id"], position=row_number(), length=group_size()
     ).drop("descending")
 
 
 def _sources(careers: DataFrame) -> DataFrame:
-    """(person_id, employers, source, weight): the recent employers, and popularity."""
+    """Each person's sources with their `weight`."""
     age = F.expr("int(employers - number)")
     recent = careers.where(age < len(RECENCY_WEIGHTS)).select(
         "person_id",
         "employers",
-        F.expr("struct(company_id AS id) AS source"),
+        F.col("company_id").alias("source_id"),
+        F.lit(False).alias("is_general"),
         F.get(F.lit(list(RECENCY_WEIGHTS)), age).alias("weight"),
     )
     general = careers.where(age == 0).select(
-        "person_id", "employers", F.expr("struct(bigint(NULL) AS id)"), F.lit(POPULARITY_WEIGHT)
+        "person_id", "employers", F.lit(0), F.lit(True), F.lit(POPULARITY_WEIGHT)
     )
     return recent.union(general)

@@ -11,7 +11,7 @@ from firmlink.graph import StoredGraph, accepted, as_stints
 from firmlink.loading import edges
 from firmlink.loading.upsert import Load
 from firmlink.model import ACQUISITION, COMPANY, EMPLOYMENT, Entity, InputError
-from firmlink.operators.merge import last_per_key, union_all
+from firmlink.operators.rows import last_per_key, union_all
 from firmlink.scratch import concurrently
 from firmlink.sources.decoding import reject_reason
 from firmlink.sources.files import read_records
@@ -101,20 +101,21 @@ def apply_to_graph(load: Load, records: Records, job_history: bool = True) -> No
 
     The load's own companies count as known. A stream also releases the edges held for them.
     """
-    apply_to_nodes(load, records)
     by_label = {entity.label: rows for entity, rows in records.items()}
+    if (employments := by_label.get(EMPLOYMENT.label)) is not None:
+        stints = as_stints(employments if job_history else last_per_key(employments, EMPLOYMENT.key))
+        load.upsert(tables.STINTS, stints)
+    apply_to_nodes(load, records)
+
     decisions, company_ids, released = [], None, None
+    if ACQUISITION.label in by_label:
+        load.upsert(tables.ACQUISITIONS, by_label[ACQUISITION.label])
+        decisions.append(edges.acquisition_decisions(load))
     if COMPANY.label in by_label:
-        company_ids = by_label[COMPANY.label].select("company_id")
+        company_ids = load.commit.written(tables.ORGANIZATIONS).select("company_id")
         if load.streamed:
             released = edges.held_for(load.commit.store, company_ids)
-    if ACQUISITION.label in by_label:
-        load.upsert(tables.ACQUISITIONS, by_label[ACQUISITION.label])
-        decisions.append(edges.acquisition_decisions(by_label[ACQUISITION.label]))
-    if EMPLOYMENT.label in by_label:
-        employments = by_label[EMPLOYMENT.label]
-        stints = as_stints(employments if job_history else last_per_key(employments, ["person_id"]))
-        load.upsert(tables.STINTS, stints)
+    if employments is not None:
         decisions.append(edges.employment_decisions(load, stints))
     edges.store_edges(load, decisions, company_ids, released)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlink.graph import StoredGraph
 from firmlink.model import ACQUIRED, ACQUISITION, COMPANY, EMPLOYMENT
-from firmlink.operators.merge import union_all
+from firmlink.operators.rows import union_all
 from firmlink.sources.store import Table
 
 _JSON_OPTIONS = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlink.functions.dates import utc_clock
-from firmlink.operators.merge import last_per_key
+from firmlink.operators.rows import last_per_key
 from firmlink.sources.store import Commit, Table
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmlink.operators.components import relabel
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import both_directions, union_all
+from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.traversal import follow_to_root
 from firmlink.scratch import materialize, snapshot
 

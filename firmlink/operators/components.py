@@ -6,41 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import both_directions, fan_out, union_all
-from firmlink.operators.traversal import reach
-from firmlink.scratch import Snapshot, materialize, snapshot
+from firmlink.operators.rows import both_directions, union_all
+from firmlink.operators.traversal import closure, reach
+from firmlink.scratch import Snapshot, concurrently, materialize, snapshot
 
-FIRST_SEARCH_ROWS = 4_000_000
+LEADER_JUMPS = 3
+FIRST_SEARCH_ROWS = 16_000_000
 PIVOT_GROWTH = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component, size) for every node of an edge; a component is named by its least node.
 
-    Each pass merges every node into a random neighbour and continues on the merged graph, which
-    shrinks by a constant factor whether it consists of hubs or of long chains.
+    Each pass merges every node with a neighbour and continues on the merged graph, which shrinks by
+    a constant factor whether it consists of hubs or of long chains.
     """
     remaining = snapshot(edges.select("src", "dst"))
     merges = []
-    while True:
-        leaders = materialize(_leaders(remaining.rows, salt=len(merges)))
-        merges.append(leaders)
+    while remaining.count or not merges:
+        merges.append(_leaders(remaining.rows, salt=len(merges)))
         remaining = snapshot(
-            relabel(remaining.rows, leaders)
+            relabel(remaining.rows, merges[-1])
             .where("src != dst")
             .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
             .distinct()
         )
-        if not remaining.count:
-            break
 
     final = merges.pop()
     for earlier in reversed(merges):
         final = skew_join(earlier, final.toDF("leader", "final"), "leader", "left").selectExpr(
             "node", "coalesce(final, leader) AS leader"
         )
-    named = final.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return skew_join(final, named, "leader").drop("leader")
+    return _named(final)
 
 
 def cyclic_components(arcs: DataFrame, first_search_rows: int = FIRST_SEARCH_ROWS) -> DataFrame:
@@ -51,25 +48,22 @@ def cyclic_components(arcs: DataFrame, first_search_rows: int = FIRST_SEARCH_ROW
     that a large component is found and removed by a few of its nodes rather than searched from all
     (Blelloch, Gu, Shun and Sun, "Parallelism in Randomized Incremental Algorithms", 2016).
     """
-    members = [arcs.where("src = dst").selectExpr("src AS node", "src AS component")]
-    remaining = _trimmed(arcs.where("src != dst").select("src", "dst").distinct())
+    members = [arcs.where("src = dst").selectExpr("src AS node", "NULL AS origin")]
+    remaining = _trimmed(snapshot(arcs.where("src != dst").select("src", "dst").distinct()))
     for batch in count():
         if not remaining.count:
             break
         wanted = max(1, first_search_rows // remaining.count) * PIVOT_GROWTH**batch
         one_in = max(1, remaining.count // wanted)
-        pivots = remaining.rows.where(F.pmod(F.xxhash64("src", F.lit(batch)), F.lit(one_in)) == 0)
-        sightings = _search_both_ways(pivots.select("src").distinct(), remaining.rows)
-        mutual = sightings.where("directions = 2")
-        rings = mutual.groupBy("origin").agg(F.min("node").alias("component"), F.count("*").alias("n"))
-        members.append(skew_join(mutual, rings.where("n > 1"), "origin").select("node", "component"))
+        sightings = _search_both_ways(remaining.rows, one_in, salt=batch)
+        mutual = sightings.where("forwards AND backwards AND origin != node")
+        members.append(mutual.selectExpr("explode(array(origin, node)) AS node", "origin"))
         if one_in == 1:
             break
-        remaining = _trimmed(_unsettled_arcs(remaining.rows, sightings))
+        remaining = _trimmed(snapshot(_unsettled_arcs(remaining.rows, sightings)))
 
-    nodes = union_all(members).groupBy("node").agg(F.min("component").alias("component"))
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
-    return skew_join(nodes, sizes, "component")
+    leader = F.expr("coalesce(min(origin), node) AS leader")
+    return _named(union_all(members).groupBy("node").agg(leader))
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -82,48 +76,58 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _named(members: DataFrame) -> DataFrame:
+    """From (node, leader) to (node, component, size)."""
+    groups = members.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
+    return skew_join(members, groups, "leader").drop("leader")
+
+
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """(node, leader): two steps to the neighbour, or the node itself, with the least hash."""
-    nearest = (
+    """(node, leader), by walking from each node to its neighbour with the least hash.
+
+    Such a walk soon swings between two nodes, and the lesser of its last two is the leader. A walk
+    that has not settled yet only leaves more for the next pass.
+    """
+    nearest = materialize(
         both_directions(edges)
-        .selectExpr("src AS node", "explode(array(src, dst)) AS option")
-        .groupBy("node")
-        .agg(F.min_by("option", F.xxhash64("option", F.lit(salt))).alias("leader"))
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min_by("dst", F.xxhash64("dst", F.lit(str(salt)))).alias("last"))
     )
-    onward = nearest.toDF("leader", "next")
-    return skew_join(nearest, onward, "leader").selectExpr("node", "next AS leader")
+    walks, onward = nearest, nearest.toDF("last", "next")
+    for _ in range(LEADER_JUMPS):
+        walks = skew_join(walks, onward, "last").selectExpr("node", "last AS before", "next AS last")
+    return materialize(walks.selectExpr("node", "least(before, last) AS leader"))
 
 
-def _trimmed(arcs: DataFrame) -> Snapshot:
-    """Drop the arcs of nodes with no way in or no way out, while that halves the graph."""
-    before = None
+def _trimmed(arcs: Snapshot) -> Snapshot:
+    """Drop the arcs of nodes with no way in or no way out, for as long as that halves the graph."""
     while True:
-        entered = skew_join(arcs, arcs.selectExpr("dst AS src").distinct(), "src", "left_semi")
-        kept = snapshot(skew_join(entered, arcs.selectExpr("src AS dst").distinct(), "dst", "left_semi"))
-        if not kept.count or (before is not None and 2 * kept.count > before):
-            return kept
-        arcs, before = kept.rows, kept.count
-
-
-def _search_both_ways(pivots: DataFrame, arcs: DataFrame) -> DataFrame:
-    """(origin, node, directions, forwards) from one search of the graph and its mirror image."""
-
-    def copy_of(node: str, forwards: bool):
-        return F.struct(F.col(node).alias("id"), F.lit(forwards).alias("forwards"))
-
-    mirrored = arcs.select(
-        fan_out(
-            {"src": copy_of("src", True), "dst": copy_of("dst", True)},
-            {"src": copy_of("dst", False), "dst": copy_of("src", False)},
+        sides = "inline(array(struct(src AS node, 1 AS side), struct(dst AS node, 2 AS side)))"
+        passable = arcs.rows.selectExpr(sides).groupBy("node").agg(F.bit_or("side").alias("sides"))
+        kept = arcs.rows
+        for end in ("src", "dst"):
+            kept = skew_join(kept, passable.where("sides = 3").toDF(end, "sides"), end, "left_semi")
+        before, arcs = arcs.count, snapshot(kept)
+        if not arcs.count or 2 * arcs.count > before:
+            return arcs
+
+
+def _search_both_ways(arcs: DataFrame, one_in: int, salt: int) -> DataFrame:
+    """(origin, node, forwards, backwards), with one node in `one_in` as an origin."""
+    if one_in == 1:
+        forwards = closure(arcs)
+        backwards = forwards.toDF("node", "origin", "hops")
+    else:
+        pivots = arcs.where(F.pmod(F.xxhash64("src", F.lit(salt)), F.lit(one_in)) == 0)
+        starts = materialize(pivots.selectExpr("src AS origin", "src AS node").distinct())
+        forwards, backwards = concurrently(
+            arcs.sparkSession, lambda way: reach(starts, way), [arcs, arcs.toDF("dst", "src")]
         )
-    )
-    starts = pivots.select(
-        fan_out(*({"origin": "src", "node": copy_of("src", way)} for way in (True, False)))
-    )
     return (
-        reach(starts, mirrored)
-        .groupBy("origin", F.col("node.id").alias("node"))
-        .agg(F.count("*").alias("directions"), F.bool_or("node.forwards").alias("forwards"))
+        forwards.withColumn("ahead", F.lit(True))
+        .unionByName(backwards.withColumn("ahead", F.lit(False)))
+        .groupBy("origin", "node")
+        .agg(F.expr("bool_or(ahead) AS forwards"), F.expr("bool_or(NOT ahead) AS backwards"))
     )
 
 
@@ -131,7 +135,7 @@ def _unsettled_arcs(arcs: DataFrame, sightings: DataFrame) -> DataFrame:
     """The arcs that may still lie on a cycle: all pivots saw both of their ends the same way."""
     views = sightings.groupBy("node").agg(
         F.bit_xor(F.xxhash64("origin", "forwards")).alias("view"),
-        F.expr("bool_or(directions = 2) AS settled"),
+        F.expr("bool_or(forwards AND backwards) AS settled"),
     )
     for end in ("src", "dst"):
         arcs = skew_join(arcs, views.toDF(end, f"{end}_view", f"{end}_settled"), end, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import fan_out
+from firmlink.operators.rows import fan_out
 from firmlink.operators.ordered import running_sum, scan_groups
 from firmlink.scratch import materialize
 

@@ -81,16 +81,21 @@ def following(*columns: str) -> Scan:
     )
 
 
-def group_size() -> Scan:
-    """The number of rows in the whole group."""
+def group_sum(value: Column) -> Scan:
+    """The sum over the whole group."""
     return Scan(
-        within=lambda rows: F.count("*").over(_up_to(rows, Window.unboundedFollowing)),
-        summary=F.count("*"),
-        across=lambda size, slices: F.sum(size).over(_up_to(slices, Window.unboundedFollowing)),
+        within=lambda rows: F.sum(value).over(_up_to(rows, Window.unboundedFollowing)),
+        summary=F.sum(value),
+        across=lambda total, slices: F.sum(total).over(_up_to(slices, Window.unboundedFollowing)),
         combine=lambda own, whole: F.coalesce(whole, own),
     )
 
 
+def group_size() -> Scan:
+    """The number of rows in the whole group."""
+    return group_sum(F.lit(1))
+
+
 def scan_groups(
     rows: DataFrame,
     key: Sequence[str],
@@ -135,13 +140,16 @@ def paginate(
 ) -> DataFrame:
     """Each group's `item` values in `order`, as rows of (key, page_no, total, items).
 
-    Pages are numbered from 0 and hold at most `page_size` items; `total` counts the whole group.
+    Pages are numbered from 0 and hold at most `page_size` items; `total` counts all of the group's.
+    A null item is not listed, but gives a group that has no others an empty page.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one item")
-    numbered = scan_groups(rows, key, order, _number=row_number(), total=group_size())
-    page_no = F.expr(f"(_number - 1) div {page_size}").alias("page_no")
-    items = F.sort_array(F.collect_list(F.struct("_number", item)))[item]
+    listed = F.isnotnull(item)
+    one = listed.cast("int")
+    numbered = scan_groups(rows, key, order, _number=running_sum(one), total=group_sum(one))
+    page_no = F.expr(f"greatest(_number - 1, 0) div {page_size}").alias("page_no")
+    items = F.sort_array(F.collect_list(F.when(listed, F.struct("_number", item))))[item]
     return numbered.groupBy(*key, page_no, "total").agg(items.alias("items"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import union_all
+from firmlink.operators.rows import union_all
 from firmlink.scratch import materialize, snapshot
 
 STEPS_PER_PASS = 5
@@ -37,9 +37,9 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float)
             flows = (
                 skew_join(shares, flows, "node")
                 .groupBy(F.col("dst").alias("node"))
-                .agg(F.expr("sum(flow * share) AS flow"), F.lit(step).alias("step"))
+                .agg(F.expr("sum(flow * share) AS flow"))
             )
-            taken.append(flows)
+            taken.append(flows.withColumn("step", F.lit(step)))
         totals = {f"step_{step}": F.expr(f"sum(if(step = {step}, flow, 0))") for step in steps}
         written = snapshot(union_all(taken), **totals)
         walks.append(written.rows)

@@ -1,4 +1,4 @@
-"""Last-record-wins reduction and set helpers."""
+"""Reducing, combining and reshaping rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -42,3 +42,17 @@ def both_directions(edges: DataFrame) -> DataFrame:
     others = [name for name in edges.columns if name not in ("src", "dst")]
     ends = fan_out({"src": "src", "dst": "dst"}, {"src": "dst", "dst": "src"})
     return edges.select(ends, *others)
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` through a generator, so that later filters do not each compute `value` again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by a key without repeats, for work that costs far more than its bytes suggest.
+
+    Naming the number of partitions stops adaptive execution from merging them into a few tasks.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *key)

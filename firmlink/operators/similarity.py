@@ -1,15 +1,16 @@
 """Text joins that are not equalities: containment and trigram similarity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.text import ngrams
 from firmlink.operators.joins import skew_join, tiled_join
+from firmlink.operators.rows import spread, with_column_once
 from firmlink.scratch import materialize, snapshot
 
 FEW_FRAGMENTS = 128
 BANDS = 16
-CROWDED_BUCKET = 64
+CROWDED_BUCKET = 256
 
 
 def containing(
@@ -42,43 +43,45 @@ def similar_texts(
     found with a chance above 99%, and every proposal is checked exactly. Texts in a crowded bucket
     must also share one of their rarest trigrams, which any pair at the threshold does.
     """
-    if not 0.25 < threshold <= 1:
-        raise ValueError("the threshold must be above 0.25 and at most 1")
-    distinct = texts.toDF("text").where("length(text) >= 3").distinct()
-    sets = materialize(_spread(distinct).withColumn("grams", ngrams("text", 3)))
-    banded = materialize(_buckets(sets, threshold))
+    if not 0.3 <= threshold <= 1:
+        raise ValueError("the threshold must be between 0.3 and 1")
+    distinct = spread(texts.toDF("text").where("length(text) >= 3").distinct(), "text")
+    signatures = materialize(_signatures(distinct, threshold))
+    banded = signatures.selectExpr("explode(buckets) AS bucket", "text", "size", "bits")
     sizes = snapshot(banded.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
     shared = skew_join(banded, sizes.rows, "bucket")
 
-    members = shared.where(F.col("count") <= crowded_bucket).select("bucket", "text", "size")
+    members = shared.where(F.col("count") <= crowded_bucket).drop("count")
     if sizes.count and sizes.totals["largest"] > crowded_bucket:
         crowd = shared.where(F.col("count") > crowded_bucket)
-        rare = _rarest_grams(sets, crowd.select("text"), threshold)
-        refined = crowd.join(rare, "text").select(F.xxhash64("bucket", "gram"), "text", "size")
-        members = materialize(members.union(refined))
-
+        rare = _rarest_grams(signatures.select("text"), crowd.select("text").distinct(), threshold)
+        narrower = F.xxhash64("bucket", "gram")
+        members = members.union(crowd.join(rare, "text").select(narrower, "text", "size", "bits"))
+    members = materialize(members)
+
+    # Each bit in which two texts differ proves a trigram that only one of them has.
+    most_unshared = F.expr("a_size + b_size") * ((1 - threshold) / (1 + threshold) + 1e-9)
+    a, b = (members.toDF("bucket", side, f"{side}_size", f"{side}_bits") for side in "ab")
     proposals = (
-        tiled_join(members.toDF("bucket", "a", "a_size"), members.toDF("bucket", "b", "b_size"), "bucket")
+        tiled_join(a, b, "bucket")
+        .where(F.expr("greatest(bit_count(a_bits ^ b_bits), abs(a_size - b_size))") <= most_unshared)
         .where("a < b")
-        .where(F.expr("least(a_size, b_size) / greatest(a_size, b_size)") >= threshold)
-        .drop("bucket")
+        .select("a", "b", "a_size", "b_size")
         .distinct()
     )
     common = F.size(F.array_intersect(ngrams("a", 3), ngrams("b", 3)))
     return (
-        proposals.withColumn("common", F.explode(F.array(common)))
+        with_column_once(proposals, "common", common)
         .selectExpr("a", "b", "common / (a_size + b_size - common) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for hashing, which costs far more than the rows' few bytes suggest."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
-
+def _signatures(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text's number of trigrams (`size`), their 64-bit bitmap (`bits`) and its `buckets`.
 
-def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """(text, size, bucket), with the widest bands that still find 99% of pairs at the threshold."""
+    The bands are the widest that still find 99% of the pairs at the threshold.
+    """
     width = max(w for w in range(1, 6) if (1 - threshold**w) ** BANDS < 0.01)
 
     def band(number: int) -> str:
@@ -86,23 +89,27 @@ def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
         return f"xxhash64({', '.join(minima)})"
 
     return (
-        sets.selectExpr("text", "size(grams) AS size", "explode(grams) AS gram")
+        _grams(texts)
         .withColumn("gram", F.xxhash64("gram"))
-        .groupBy("text", "size")
-        .agg(F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS buckets"))
-        .selectExpr("text", "size", "explode_outer(buckets) AS bucket")
+        .groupBy("text")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bits"),
+            F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS buckets"),
+        )
     )
 
 
-def _rarest_grams(sets: DataFrame, wanted: DataFrame, threshold: float) -> DataFrame:
+def _rarest_grams(texts: DataFrame, wanted: DataFrame, threshold: float) -> DataFrame:
     """(text, gram): so many of a text's rarest trigrams that a similar text cannot lack them all."""
-    frequencies = sets.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-    grams = sets.join(wanted, "text", "left_semi").select("text", F.explode("grams").alias("gram"))
     ranked = (
-        skew_join(grams, frequencies, "gram")
+        skew_join(_grams(wanted), _grams(texts).groupBy("gram").count(), "gram")
         .groupBy("text")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )
-    size: Column = F.size("grams")
-    needed = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
+    needed = F.size("grams") - F.ceil(F.size("grams") * threshold - 1e-9).cast("int") + 1
     return ranked.select("text", F.explode(F.slice("grams", 1, needed)).alias("gram"))
+
+
+def _grams(texts: DataFrame) -> DataFrame:
+    return texts.select("text", F.explode(ngrams("text", 3)).alias("gram"))

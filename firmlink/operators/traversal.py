@@ -1,4 +1,8 @@
-"""Walks of any depth over a table of arcs (src, dst)."""
+"""Walks of any depth over a table of arcs (src, dst).
+
+Each pass writes only the nodes that it found. The planner thus knows the size of the frontier, and
+while that is small the arcs are scanned but not shuffled.
+"""
 
 from itertools import count
 
@@ -6,52 +10,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import fan_out, union_all
-from firmlink.scratch import Snapshot, snapshot
+from firmlink.operators.rows import fan_out, union_all
+from firmlink.scratch import Snapshot, materialize, snapshot
 
-STEPS_PER_PASS = 4
-PASSES_BEFORE_SHORTCUTS = 4
+JUMPS_PER_PASS = 4
+MAX_LEVEL_TABLES = 16
+SHORTCUTS_FROM_DEPTH = 16
 SHORTCUTS_PER_ARC = 64
 
 
 def reach(starts: DataFrame, arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Breadth-first search from many origins at once.
 
-    `starts` is (origin, node); an origin may start at several nodes. The result is (origin, node,
-    hops) with the fewest hops, 0 for the starts. Each pass takes several steps and writes only the
-    nodes that it found. A search that goes deep switches to ever longer shortcuts, for as long as
-    there are at most SHORTCUTS_PER_ARC times as many of them as arcs.
+    `starts` is (origin, node), distinct; an origin may start at several nodes. The result is
+    (origin, node, hops) with the fewest hops, 0 for the starts. A search that goes deep switches to
+    ever longer shortcuts, as long as there are at most SHORTCUTS_PER_ARC of them per arc.
     """
-    paths = snapshot(arcs.select("src", "dst", F.lit(1).alias("length")))
-    shortcut_budget = SHORTCUTS_PER_ARC * paths.count
-    frontier = starts.select("origin", "node", F.lit(0).alias("hops"))
-    if max_hops is not None and max_hops < 1:
-        return frontier.distinct()
-
-    found: list[DataFrame] = []
-    depth, stride = 0, 1
-    for passes in count(1):
-        reached = frontier
-        for _ in range(STEPS_PER_PASS):
-            if max_hops is None or depth < max_hops:
-                reached = _step(reached, depth, paths.rows)
-                depth += stride
-        if found:
-            reached = reached.join(union_all(found), ["origin", "node"], "left_anti")
-        if max_hops is not None and depth >= max_hops:
-            return union_all([*found, reached]).where(F.col("hops") <= max_hops)
-
-        new = snapshot(reached, deepest=F.max("hops"))
-        found.append(new.rows)
-        if new.totals["deepest"] != depth:
-            return union_all(found)
-        frontier = new.rows.where(F.col("hops") == depth)
-
-        if passes >= PASSES_BEFORE_SHORTCUTS and shortcut_budget:
-            if paths.count + _doubling_cost(paths.rows, stride) <= shortcut_budget:
+    paths = snapshot(arcs.selectExpr("src", "dst", "1 AS length"))
+    budget = SHORTCUTS_PER_ARC * paths.count
+    frontier = starts.selectExpr("origin", "node", "0 AS hops")
+    found, depth, stride = [frontier], 0, 1
+    while max_hops is None or depth < max_hops:
+        if budget and depth >= SHORTCUTS_FROM_DEPTH:
+            if paths.count + _doubling_cost(paths.rows, stride) <= budget:
                 paths, stride = _doubled(paths.rows, stride), 2 * stride
             else:
-                shortcut_budget = 0
+                budget = 0
+        new = _advance(frontier, paths.rows, found)
+        found, depth = _with_level(found, new.rows), depth + stride
+        if new.totals["deepest"] != depth:
+            break
+        frontier = new.rows if stride == 1 else new.rows.where(F.col("hops") == depth)
+    reached = union_all(found)
+    return reached if max_hops is None else reached.where(F.col("hops") <= max_hops)
+
+
+def closure(arcs: DataFrame) -> DataFrame:
+    """(origin, node, hops) for every node and every other that it reaches, with the fewest hops.
+
+    The paths found so far serve as shortcuts, so the depth doubles with each pass for as long as
+    there are at most SHORTCUTS_PER_ARC of them per arc.
+    """
+    first = arcs.where("src != dst").selectExpr("src AS origin", "dst AS node", "1 AS hops")
+    new = snapshot(first.distinct(), deepest=F.max("hops"))
+    budget = SHORTCUTS_PER_ARC * new.count
+    found, depth = [new.rows], 1
+    while new.totals["deepest"] == depth:
+        budget -= new.count
+        if budget >= 0:
+            paths, stride = union_all(found).toDF("src", "dst", "length"), depth
+        new = _advance(new.rows.where(F.col("hops") == depth), paths, found, "origin != node")
+        found, depth = _with_level(found, new.rows), depth + stride
+    return union_all(found)
+
+
+def shortest_path_tree(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Breadth-first search of undirected `edges` (src_kind, src, dst_kind, dst) from (kind, id).
+
+    The result is (kind, id, hops, via_kind, via_id), the last two being the least neighbour that is
+    one hop nearer. A level's neighbours lie within one hop of it, so only two levels are looked at.
+    """
+    arcs = edges.select(
+        fan_out(
+            {"via_kind": "src_kind", "via_id": "src", "kind": "dst_kind", "id": "dst"},
+            {"via_kind": "dst_kind", "via_id": "dst", "kind": "src_kind", "id": "src"},
+        )
+    )
+    vertex, via = ["id", "kind"], ["via_id", "via_kind"]
+    level = snapshot(origins.selectExpr(*vertex, "string(NULL) AS via_kind", "bigint(NULL) AS via_id"))
+    found, earlier = [level.rows.withColumn("hops", F.lit(0))], []
+    for hops in count(1):
+        frontier = level.rows.select(*vertex)
+        level = snapshot(
+            skew_join(arcs, frontier.toDF(*via), via, "left_semi")
+            .groupBy(*vertex)
+            .agg(F.min(F.struct("via_kind", "via_id")).alias("via"))
+            .join(union_all([frontier, *earlier]), vertex, "left_anti")
+            .select(*vertex, "via.*")
+        )
+        if not level.count:
+            return union_all(found).select("kind", "id", "hops", "via_kind", "via_id")
+        found, earlier = _with_level(found, level.rows.withColumn("hops", F.lit(hops))), [frontier]
 
 
 def follow_to_root(pointers: DataFrame) -> DataFrame:
@@ -65,7 +104,7 @@ def follow_to_root(pointers: DataFrame) -> DataFrame:
     while True:
         onward = state.rows.toDF("root", "next_root", "next_hops", "next_done")
         jumped = state.rows.where("NOT done")
-        for _ in range(STEPS_PER_PASS):
+        for _ in range(JUMPS_PER_PASS):
             jumped = skew_join(jumped, onward, "root", "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
@@ -81,22 +120,27 @@ def follow_to_root(pointers: DataFrame) -> DataFrame:
         finished = state.totals["finished"]
 
 
-def _step(reached: DataFrame, depth: int, paths: DataFrame) -> DataFrame:
-    """`reached` and whatever lies one path beyond its rows at `depth`."""
-    onward = paths.selectExpr("src AS node", "dst", "length")
-    extended = skew_join(reached, onward, "node", "left", where=F.col("hops") == depth)
-    here_and_beyond = fan_out(
-        {"node": "node", "hops": "hops"}, {"node": "dst", "hops": F.expr("hops + length")}
-    )
-    return (
-        extended.select("origin", here_and_beyond)
-        .where("hops IS NOT NULL")
-        .groupBy("origin", "node")
-        .agg(F.min("hops").alias("hops"))
+def _advance(
+    frontier: DataFrame, paths: DataFrame, found: list[DataFrame], keep: str = "true"
+) -> Snapshot:
+    """What lies one path beyond the frontier and was not found before."""
+    beyond = (
+        skew_join(paths, frontier.withColumnRenamed("node", "src"), "src")
+        .groupBy("origin", F.col("dst").alias("node"))
+        .agg(F.expr("min(hops + length) AS hops"))
+        .where(keep)
+        .join(union_all(found), ["origin", "node"], "left_anti")
     )
+    return snapshot(beyond, deepest=F.max("hops"))
+
+
+def _with_level(found: list[DataFrame], level: DataFrame) -> list[DataFrame]:
+    """Append a level, merging the tables now and then so that plans stay small."""
+    levels = [*found, level]
+    return levels if len(levels) < MAX_LEVEL_TABLES else [materialize(union_all(levels))]
 
 
-def _doubling_cost(paths: DataFrame, stride: int) -> int:
+def _doubling_cost(paths: DataFrame, stride: int) -> float:
     """The number of rows that the join in `_doubled` would produce."""
     arriving = paths.where(F.col("length") == stride).groupBy("dst").count().toDF("node", "ins")
     leaving = paths.groupBy("src").count().toDF("node", "outs")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmlink.analysis import name_graph, nodes, quality
 from firmlink.graph import latest_nodes
 from firmlink.model import ACQUISITION, EMPLOYMENT, STANDARD_TOPICS
-from firmlink.operators.merge import union_all
+from firmlink.operators.rows import union_all
 from firmlink.plans.inputs import TODAY, Inputs
 from firmlink.scratch import new_folder, write_table
 

@@ -87,7 +87,7 @@ def colleague_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acquisition_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """All direct and indirect acquirers of every company, past owners included."""
-    return ownership.acquirers(Inputs(spark, data_dir).graph())
+    return ownership.acquisition_chains(Inputs(spark, data_dir).graph())
 
 
 def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:

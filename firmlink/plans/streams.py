@@ -20,7 +20,7 @@ from firmlink.model import (
     Entity,
     TopicMapping,
 )
-from firmlink.operators.merge import union_all
+from firmlink.operators.rows import union_all
 from firmlink.plans.inputs import FIRST_LOAD, SECOND_LOAD, TODAY, Inputs, new_store
 from firmlink.scratch import new_folder
 from firmlink.sources.messages import MessageLog

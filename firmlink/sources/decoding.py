@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from firmlink.functions import json_text
 from firmlink.functions.dates import is_bad_date
 from firmlink.model import Entity, TopicMapping
+from firmlink.operators.rows import with_column_once
 
 
 def split_arrays(batches: DataFrame, strict: bool = False) -> DataFrame:
@@ -20,8 +21,8 @@ def split_arrays(batches: DataFrame, strict: bool = False) -> DataFrame:
     Files are `strict`; messages may hold raw control characters in their strings.
     """
     text = F.col("_text")
-    parsed = _with_column_once(batches, "_text", json_text.utf8_text("payload"))
-    parsed = _with_column_once(parsed, "elements", json_text.array_elements(text, strict))
+    parsed = with_column_once(batches, "_text", json_text.utf8_text("payload"))
+    parsed = with_column_once(parsed, "elements", json_text.array_elements(text, strict))
     problem = F.when(json_text.is_json(text, strict), "not_array").otherwise("invalid_json")
     return parsed.withColumn("problem", F.when(F.isnull("elements"), problem)).drop("_text")
 
@@ -67,8 +68,8 @@ def decode(
         on_topic = F.col("topic") == entity.topic
         records.append(F.when(on_topic & is_object, _record(element, entity)).alias(entity.label))
         reason = reason.when(on_topic, reject_reason(entity, f"record.`{entity.label}`."))
-    typed = _with_column_once(exploded, "record", F.struct(*records))
-    return _with_column_once(typed, "reason", reason).select(
+    typed = with_column_once(exploded, "record", F.struct(*records))
+    return with_column_once(typed, "reason", reason).select(
         *_carried(batches),
         F.coalesce("element_no", F.lit(-1)).alias("element_no"),
         "record",
@@ -111,8 +112,3 @@ def _record(element: Column, entity: Entity) -> Column:
 
 def _carried(batches: DataFrame) -> list[str]:
     return [name for name in batches.columns if name != "payload"]
-
-
-def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn` through a generator, so that later filters do not each repeat the parsing."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firmlink.filesystem import Location
 from firmlink.functions import json_text
 from firmlink.model import STANDARD_TOPICS, Entity, InputError, TopicMapping
-from firmlink.operators.merge import union_all
+from firmlink.operators.rows import union_all
 from firmlink.scratch import materialize, snapshot
 from firmlink.sources.decoding import decode, has_record, record_columns, split_arrays
 

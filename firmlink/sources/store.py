@@ -22,11 +22,10 @@ from pyspark.sql.types import StructType
 from firmlink.filesystem import Location
 from firmlink.model import InputError
 from firmlink.operators.joins import skew_join
-from firmlink.operators.merge import last_per_key, union_all
+from firmlink.operators.rows import last_per_key
 
 MAX_PARTS = 12
-LARGE_PART_BYTES = 256 << 20
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 8 << 20
 PARALLEL_WRITES = 8
 
 
@@ -57,6 +56,26 @@ class Table:
         return last_per_key(rows, self.key, **rules)
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """A table as a commit file lists it. `parts` maps folders to their bytes, oldest first."""
+
+    table: Table
+    schema: StructType
+    parts: dict[str, int]
+
+    def to_json(self) -> dict:
+        return {**asdict(self.table), "schema": self.schema.jsonValue(), "parts": self.parts}
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "_Listing":
+        table = Table(entry["name"], tuple(entry["key"]), entry["rules"], entry["label"])
+        return cls(table, StructType.fromJson(entry["schema"]), entry["parts"])
+
+    def scan(self, store: "Store", parts: list[str]) -> DataFrame:
+        return store.spark.read.schema(self.schema).parquet(*(f"{store.folder}/{p}" for p in parts))
+
+
 class Store:
     """The tables in `folder`, as of the commit that was the latest when it was opened."""
 
@@ -72,35 +91,34 @@ class Store:
             self._open(self.version + 1)
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._listings
 
     def tables(self) -> list[Table]:
-        declared = (entry["table"] for entry in self._tables.values())
-        return [Table(**{**table, "key": tuple(table["key"])}) for table in declared]
+        return [listing.table for listing in self._listings.values()]
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with `matching` in some of the key columns."""
         if table not in self:
             raise InputError(f"{self.folder} has no table {table.name}")
-        parts = self._parts(table)
-        rows = self._scan(table, parts)
+        listing = self._listings[table.name]
+        oldest, *recent = listing.parts
+        if table.key and recent and matching is None:
+            recent_bytes = sum(listing.parts[part] for part in recent)
+            if recent_bytes < min(BROADCAST_BYTES, listing.parts[oldest] / 3):
+                return _overlay(table, listing.scan(self, [oldest]), listing.scan(self, recent))
+        rows = listing.scan(self, [oldest, *recent])
         if matching is not None:
             rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
-        if len(parts) == 1 or not table.key:
-            return rows
-        recent_bytes = sum(part["bytes"] for part in parts[1:])
-        if matching is None and parts[0]["bytes"] > LARGE_PART_BYTES and recent_bytes < BROADCAST_BYTES:
-            return _overlay(table, self._scan(table, parts[:1]), self._scan(table, parts[1:]))
-        return table.combine(rows)
+        return table.combine(rows) if recent else rows
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Collect changes to any tables, and publish them all if the block ends without error."""
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            commit = Commit(self, pool)
+            commit = Commit(self, self._listings, pool)
             yield commit
-            written = commit.wait()
-        state = {"properties": commit.properties, "tables": self._tables | written}
+            listings = self._listings | commit.wait()
+        state = {"properties": commit.properties, "tables": [t.to_json() for t in listings.values()]}
         draft = Location(self.spark, f"{self.folder}/_commits/{uuid4().hex}.draft")
         draft.write_text(json.dumps(state, indent=1))
         if not draft.rename_unless_taken(self._commit_file(commit.version)):
@@ -111,12 +129,12 @@ class Store:
         """Rewrite every table as one part, which any Parquet reader can use as it is."""
         with self.commit() as commit:
             for table in self.tables():
-                if len(self._parts(table)) > 1:
+                if len(self.paths(table)) > 1:
                     commit.replace(table, self.read(table))
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
-        return [f"{self.folder}/{part['path']}" for part in self._parts(table)]
+        return [f"{self.folder}/{part}" for part in self._listings[table.name].parts]
 
     def unused_paths(self) -> list[str]:
         """Parts that were superseded or never committed. Removing them is left to the owner."""
@@ -131,87 +149,90 @@ class Store:
         state = json.loads(self._commit_file(version).read_text()) if version else {}
         self.version = version
         self.properties: dict[str, Any] = state.get("properties", {})
-        self._tables: dict[str, dict] = state.get("tables", {})
+        self._listings = {t["name"]: _Listing.from_json(t) for t in state.get("tables", [])}
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/_commits/{version:010d}.json")
 
-    def _parts(self, table: Table) -> list[dict]:
-        return self._tables[table.name]["parts"] if table in self else []
-
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p['path']}" for p in parts))
-
-    def _write_part(self, table: Table, rows: DataFrame, keep_stored: bool) -> dict:
-        """Write `rows` and return the table's entry for the next commit file."""
-        parts = self._parts(table) if keep_stored else []
-        schema = rows.schema
-        if parts:
-            schema = self._widened_schema(table, schema)
-        if len(parts) >= MAX_PARTS:
-            kept = _parts_to_keep(parts)
-            rows = table.combine(union_all([self._scan(table, parts[kept:]), rows]))
-            parts = parts[:kept]
-        path = f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder}/{path}")
-        part = {"path": path, "bytes": Location(self.spark, f"{self.folder}/{path}").size()}
-        return {"table": asdict(table), "schema": schema.jsonValue(), "parts": [*parts, part]}
-
-    def _widened_schema(self, table: Table, incoming: StructType) -> StructType:
-        """The stored columns and any new ones. Keys and types cannot change."""
-        entry = self._tables[table.name]
-        if tuple(entry["table"]["key"]) != table.key:
-            raise ValueError(f"{table.name} is keyed by {entry['table']['key']}, not {table.key}")
-        columns = {column.name: column for column in StructType.fromJson(entry["schema"])}
-        for column in incoming:
-            stored_type = columns.setdefault(column.name, column).dataType.simpleString()
-            if stored_type != column.dataType.simpleString():
-                raise ValueError(f"{table.name}.{column.name} is stored as {stored_type}")
-        return StructType(list(columns.values()))
-
 
 class Commit:
-    """Changes under way. Each table starts being written as soon as it is given, once."""
+    """Changes under way. Each table is given once, and starts being written at that moment."""
 
-    def __init__(self, store: Store, pool: ThreadPoolExecutor) -> None:
+    def __init__(self, store: Store, stored: dict[str, _Listing], pool: ThreadPoolExecutor) -> None:
         self.store = store
         self.version = store.version + 1
         self.properties = dict(store.properties)
+        self._stored = stored
         self._pool = pool
-        self._writes: dict[str, Future] = {}
+        self._writes: dict[str, Future[_Listing]] = {}
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Merge rows, at most one per key, into the table."""
-        self._start(table, rows, keep_stored=True)
+        self._start(table, rows, self._stored.get(table.name))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._start(table, rows, keep_stored=False)
+        self._start(table, rows, None)
 
-    def wait(self) -> dict[str, dict]:
+    def written(self, table: Table) -> DataFrame:
+        """The rows that were given for the table, read back so that they are computed only once."""
+        listing = self._writes[table.name].result()
+        return listing.scan(self.store, list(listing.parts)[-1:])
+
+    def wait(self) -> dict[str, _Listing]:
         return {name: write.result() for name, write in self._writes.items()}
 
-    def _start(self, table: Table, rows: DataFrame, keep_stored: bool) -> None:
+    def _start(self, table: Table, rows: DataFrame, stored: _Listing | None) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} is already part of this commit")
-        write = inheritable_thread_target(self.store.spark)(self.store._write_part)
-        self._writes[table.name] = self._pool.submit(write, table, rows, keep_stored)
+        write = inheritable_thread_target(self.store.spark)(self._write)
+        self._writes[table.name] = self._pool.submit(write, table, rows, stored)
+
+    def _write(self, table: Table, rows: DataFrame, stored: _Listing | None) -> _Listing:
+        if stored is None:
+            return _Listing(table, rows.schema, self._write_part(table, rows))
+        schema, parts = _widened_schema(stored, table, rows.schema), stored.parts
+        if len(parts) >= MAX_PARTS:
+            small = _parts_to_merge(parts)
+            merged = self._write_part(table, table.combine(stored.scan(self.store, small)))
+            parts = {part: size for part, size in parts.items() if part not in small} | merged
+        return _Listing(table, schema, parts | self._write_part(table, rows))
+
+    def _write_part(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        part = f"{table.name}/{self.version:010d}-{uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.store.folder}/{part}")
+        return {part: Location(self.store.spark, f"{self.store.folder}/{part}").size()}
 
 
 def _overlay(table: Table, large: DataFrame, recent: DataFrame) -> DataFrame:
-    """Combine a large part with a few recent rows, shuffling only the keys that those name."""
-    key = F.struct(*table.key)
-    changed = F.broadcast(recent.select(key.alias("_changed")))
-    same_key = key == F.col("_changed")
-    touched = large.join(changed, same_key, "left_semi").unionByName(recent)
-    return large.join(changed, same_key, "left_anti").unionByName(table.combine(touched))
-
-
-def _parts_to_keep(parts: list[dict]) -> int:
-    """How many of the oldest parts to leave alone: a part is rewritten only with its like."""
-    kept, rewritten = len(parts) - 1, parts[-1]["bytes"]
-    while kept and parts[kept - 1]["bytes"] <= 2 * rewritten:
-        kept -= 1
-        rewritten += parts[kept]["bytes"]
-    return kept
+    """Combine a large part with a few recent rows, shuffling only the keys that those name.
+
+    Keys are compared by hash. A false match merely takes a row through the aggregation unchanged.
+    """
+    changed = F.broadcast(recent.select(F.xxhash64(*table.key).alias("_changed")))
+    is_changed = F.xxhash64(*table.key) == F.col("_changed")
+    touched = large.join(changed, is_changed, "left_semi").unionByName(recent)
+    return large.join(changed, is_changed, "left_anti").unionByName(table.combine(touched))
+
+
+def _parts_to_merge(parts: dict[str, int]) -> list[str]:
+    """The newest parts, at least two, up to one that is much larger than all of them together."""
+    chosen, total = [], 0
+    for part, size in reversed(parts.items()):
+        if len(chosen) >= 2 and size > 2 * total:
+            break
+        chosen.append(part)
+        total += size
+    return chosen
+
+
+def _widened_schema(stored: _Listing, table: Table, incoming: StructType) -> StructType:
+    """The stored columns and any new ones. Keys and types cannot change."""
+    if stored.table.key != table.key:
+        raise ValueError(f"{table.name} is keyed by {stored.table.key}, not {table.key}")
+    columns = {column.name: column for column in stored.schema}
+    for column in incoming:
+        stored_type = columns.setdefault(column.name, column).dataType.simpleString()
+        if stored_type != column.dataType.simpleString():
+            raise ValueError(f"{table.name}.{column.name} is stored as {stored_type}")
+    return StructType(list(columns.values()))

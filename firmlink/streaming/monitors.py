@@ -11,7 +11,7 @@ from firmlink.functions.dates import has_ended, utc_clock
 from firmlink.graph import Graph, as_stints
 from firmlink.model import ACQUISITION, COMPANY, EMPLOYMENT, JOB_KEY, STANDARD_TOPICS, STINT_KEY
 from firmlink.operators.joins import is_listed, skew_join
-from firmlink.operators.merge import last_per_key, union_all
+from firmlink.operators.rows import last_per_key, union_all
 from firmlink.scratch import materialize
 from firmlink.sources.decoding import decode, record_columns, split_arrays
 from firmlink.sources.store import Commit, Store, Table
@@ -101,8 +101,8 @@ def staff_monitor(store: Store, today: date | None = None) -> Consumer:
             (~has_ended("end_day", today or utc_clock().date())).alias("is_current"),
             F.struct("partition_no", "offset_no", "element_no").alias("seq"),
         )
-        incoming = materialize(_COUNTED_STINTS.combine(records))
-        commit.merge(_COUNTED_STINTS, incoming)
+        commit.merge(_COUNTED_STINTS, _COUNTED_STINTS.combine(records))
+        incoming = commit.written(_COUNTED_STINTS)
 
         versions = [incoming.withColumn("was_current", F.lit(None).cast("boolean"))]
         if _COUNTED_STINTS in store:
