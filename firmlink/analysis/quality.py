@@ -1,4 +1,4 @@
-"""Checks on the raw records of a load, before anything is merged."""
+"""Checks on the raw records of a load, and on the edges that loads leave behind."""
 
 from datetime import date
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.dates import has_ended
-from firmlink.graph import accepted, as_stints, with_days
+from firmlink.graph import StoredGraph, accepted, as_stints, with_days
 from firmlink.model import ACQUISITION, COMPANY, DEAL_KEY, EMPLOYMENT, STINT_KEY
 from firmlink.operators.joins import is_listed, skew_join
 from firmlink.operators.rows import fan_out, union_all
+from firmlink.tables import EDGE_KEY
 
 
 def employment_status(employments: DataFrame, today: date) -> DataFrame:
@@ -98,6 +99,22 @@ def conflicting_records(
     )
 
 
+def edge_drift(graph: StoredGraph) -> DataFrame:
+    """Where the stored edges differ from those that a rebuild from the stored records would give.
+
+    `drift` is 'missing' for an edge that awaits a replay or a move to a later day, and 'unsupported'
+    for one that no record calls for now, such as the former employment of a job that was reopened.
+    """
+    stored = graph.edges.select(*EDGE_KEY, F.lit("unsupported").alias("drift"))
+    return (
+        stored.union(graph.derived_edges.withColumn("drift", F.lit("missing")))
+        .groupBy(*EDGE_KEY)
+        .agg(F.min("drift").alias("drift"), F.count("*").alias("sides"))
+        .where("sides = 1")
+        .drop("sides")
+    )
+
+
 def _known_ids(companies: DataFrame) -> DataFrame:
     return companies.select("company_id").dropna().distinct()
 

@@ -5,6 +5,7 @@ organization with its company_id or, without one, about all whose name equals it
 contains it if is_partial. Case is ignored, but nothing is trimmed and no character is a wildcard.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,24 +14,29 @@ from firmlink.analysis.workforce import current_titles
 from firmlink.graph import Graph
 from firmlink.model import JOB_KEY
 from firmlink.operators.joins import skew_join, tiled_join
-from firmlink.operators.rows import both_directions
+from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.similarity import containing
 from firmlink.operators.traversal import reach
 from firmlink.scratch import concurrently, materialize
 
+_QUESTION = pa.schema(
+    {
+        "question_id": pa.int64(),
+        "company_id": pa.int64(),
+        "company_name": pa.string(),
+        "former_name": pa.string(),
+        "is_partial": pa.bool_(),
+    }
+)
+
 
 def ask(
     spark: SparkSession, company: int | str, former: str | None = None, partial: bool = False
 ) -> DataFrame:
     """A single question about a company given by id or by name."""
-    by_name = isinstance(company, str)
-    return spark.range(1).select(
-        F.col("id").alias("question_id"),
-        F.lit(None if by_name else company).cast("long").alias("company_id"),
-        F.lit(company if by_name else None).cast("string").alias("company_name"),
-        F.lit(former).cast("string").alias("former_name"),
-        F.lit(partial).alias("is_partial"),
-    )
+    given = "company_name" if isinstance(company, str) else "company_id"
+    question = {"question_id": 0, given: company, "former_name": former, "is_partial": partial}
+    return spark.createDataFrame(pa.Table.from_pylist([question], _QUESTION))
 
 
 def match_companies(graph: Graph, questions: DataFrame) -> DataFrame:
@@ -39,9 +45,14 @@ def match_companies(graph: Graph, questions: DataFrame) -> DataFrame:
     typed = questions.where("company_id IS NULL AND company_name != ''").select(
         "question_id", "is_partial", F.lower("company_name").alias("fragment")
     )
-    by_name = skew_join(containing(names, typed.select("fragment")), typed, "fragment")
-    by_id = graph.at_known_company(questions.select("question_id", "company_id"))
-    return by_id.union(by_name.where("is_partial OR text = fragment").select(*by_id.columns))
+    whole = typed.where("is_partial IS NOT TRUE").withColumnRenamed("fragment", "text")
+    partial = typed.where("is_partial")
+    matches = [
+        graph.at_known_company(questions),
+        skew_join(names, whole, "text"),
+        skew_join(containing(names, partial), partial, "fragment"),
+    ]
+    return union_all(found.select("question_id", "company_id") for found in matches)
 
 
 def related_companies(
@@ -90,20 +101,18 @@ def ex_employees_at(graph: Graph, questions: DataFrame) -> DataFrame:
             lambda: match_companies(graph, named_formers),
         ],
     )
+    asker = ("question_id", "person_id")
     staff = skew_join(jobs.where("is_current"), currents, "company_id")
-    moves = tiled_join(
-        jobs.where("is_former").selectExpr("person_id", "company_id AS former_company_id"),
-        staff.selectExpr("question_id", "person_id", "company_id AS current_company_id"),
-        "person_id",
-    ).where("former_company_id != current_company_id")
-
-    asked = formers.selectExpr("question_id", "company_id AS former_company_id", "true AS is_asked")
-    checked = skew_join(moves, asked, ["question_id", "former_company_id"], "left")
-    return (
-        skew_join(checked, questions.select("question_id", "former_name"), "question_id")
-        .where("is_asked OR former_name IS NULL")
-        .select("question_id", "person_id", "former_company_id", "current_company_id")
+    staff = materialize(staff.selectExpr(*asker, "company_id AS current_company_id"))
+    left = skew_join(jobs.where("is_former"), staff.select(*asker).distinct(), "person_id")
+    left = skew_join(left, formers.withColumn("is_named", F.lit(True)), formers.columns, "left")
+    asked = (
+        skew_join(left, questions.select("question_id", "former_name"), "question_id")
+        .where("is_named OR former_name IS NULL")
+        .selectExpr(*asker, "company_id AS former_company_id")
     )
+    moves = tiled_join(staff, asked, *asker).where("former_company_id != current_company_id")
+    return moves.select(*asker, "former_company_id", "current_company_id")
 
 
 def current_employees(graph: Graph, questions: DataFrame) -> DataFrame:

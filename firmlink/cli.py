@@ -62,12 +62,13 @@ REPORTS: dict[str, Callable[[Graph], DataFrame]] = {
 
 def build(spark: SparkSession, args: Namespace) -> None:
     """Write a new graph from JSON-array files."""
-    batch.build_graph(spark, args.graph, *_batches(args), args.now, not args.latest_only)
+    batches, job_history = _batches(spark, args), not args.latest_only
+    batch.build_graph(spark, args.graph, *batches, args.now, job_history, args.open_properties)
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
     """Apply a further load of JSON-array files to a graph."""
-    batch.update_graph(spark, args.graph, *_batches(args), args.now)
+    batch.update_graph(spark, args.graph, *_batches(spark, args), args.now, args.open_properties)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +95,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def name_graph(spark: SparkSession, args: Namespace) -> None:
     """Write the graph of display names and its adjacency list."""
-    write_name_graph(spark, args.out, *_batches(args))
+    write_name_graph(spark, args.out, *_batches(spark, args))
 
 
 def check_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -104,7 +105,7 @@ def check_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def check_records(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the records of a load that break each quality rule."""
-    return quality_report(*batch.read_batches(spark, *_batches(args)).values())
+    return quality_report(*batch.read_batches(spark, *_batches(spark, args)).values())
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -141,7 +142,10 @@ def find(spark: SparkSession, args: Namespace) -> DataFrame:
     found = StoredGraph(spark, args.graph).nodes
     if args.property:
         name, value = args.property
-        found = found.where(F.col(name) == value)
+        if name not in found.columns and "properties" not in found.columns:
+            raise InputError(f"no node has the property {name}")
+        column = F.col(name) if name in found.columns else F.col("properties")[name]
+        found = found.where(column.cast("string") == value)
     if args.minutes is not None:
         found = nodes.recent_nodes(found, utc_clock(args.now), args.minutes)
     return found
@@ -179,8 +183,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _batches(args: Namespace) -> tuple[str | None, ...]:
-    return args.companies, args.acquisitions, args.employments
+def _batches(spark: SparkSession, args: Namespace) -> list[batch.Batch | None]:
+    paths = (args.companies, args.acquisitions, args.employments)
+    return [spark.read.parquet(p) if p and p.endswith(".parquet") else p for p in paths]
 
 
 def _transport(spark: SparkSession, args: Namespace, topics: list[str]) -> messages.Transport:
@@ -202,10 +207,10 @@ def _parser() -> ArgumentParser:
         return options
 
     every_input = _inputs("companies", "acquisitions", "employments")
-    command(build, _graph, _inputs("companies"), _clock).add_argument(
+    command(build, _graph, _inputs("companies"), _open_properties, _clock).add_argument(
         "--latest-only", action="store_true", help="keep only each person's last record"
     )
-    command(update, _graph, _inputs(), _clock)
+    command(update, _graph, _inputs(), _open_properties, _clock)
     command(replay, _graph, _clock)
     command(advance, _graph, _clock)
     command(compact, _graph)
@@ -231,11 +236,19 @@ def _graph(options: ArgumentParser) -> None:
 def _inputs(*required: str) -> Callable[[ArgumentParser], None]:
     def add(options: ArgumentParser) -> None:
         for name in ("companies", "acquisitions", "employments"):
-            options.add_argument(f"--{name}", required=name in required, help="file, folder or glob")
+            options.add_argument(
+                f"--{name}",
+                required=name in required,
+                help="JSON-array file, folder or glob, or a .parquet table with a seq column",
+            )
 
     return add
 
 
+def _open_properties(options: ArgumentParser) -> None:
+    options.add_argument("--open-properties", action="store_true", help="keep undeclared fields")
+
+
 def _clock(options: ArgumentParser) -> None:
     options.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: the present")
 

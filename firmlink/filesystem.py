@@ -49,3 +49,7 @@ class Location:
         if not self.exists():
             self._fs.mkdirs(self._path)
             self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Only for the intermediate tables that this process has written."""
+        self._fs.delete(self._path, True)

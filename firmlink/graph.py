@@ -18,7 +18,6 @@ from firmlink.model import (
     EX_EMPLOYEE_OF,
     JOB_KEY,
     STANDARD_TOPICS,
-    STINT_KEY,
     WORKS_AT,
     Entity,
     InputError,
@@ -41,7 +40,8 @@ def latest_nodes(records: DataFrame, entity: Entity) -> DataFrame:
 
 def with_days(employments: DataFrame) -> DataFrame:
     """Add the `start_day` and `end_day` that the date texts name; null if they name none."""
-    return employments.withColumns({"start_day": day_of("start_date"), "end_day": day_of("end_date")})
+    days = {"start_day": day_of("start_date"), "end_day": day_of("end_date")}
+    return employments.withColumns(days)
 
 
 def as_stints(employments: DataFrame) -> DataFrame:
@@ -49,6 +49,23 @@ def as_stints(employments: DataFrame) -> DataFrame:
     return with_days(employments).drop("start_date", "end_date")
 
 
+def job_status(stints: DataFrame, today: date, *aggregates: Column) -> DataFrame:
+    """Per person and company: whether any stint is current, and whether any has ended."""
+    ended = has_ended("end_day", today)
+    return stints.groupBy(*JOB_KEY).agg(
+        F.bool_or(~ended).alias("is_current"), F.bool_or(ended).alias("is_former"), *aggregates
+    )
+
+
+def job_edges(jobs: DataFrame) -> DataFrame:
+    """Both possible edges of each job, `live` if its status calls for them. Columns are kept."""
+    kinds = fan_out(
+        {"edge_type": F.lit(WORKS_AT), "live": "is_current"},
+        {"edge_type": F.lit(EX_EMPLOYEE_OF), "live": "is_former"},
+    )
+    return jobs.select("*", kinds, F.expr("person_id AS src_id"), F.expr("company_id AS dst_id"))
+
+
 class Graph(ABC):
     """What every analysis reads. Each table is a lazy plan that is built on first use.
 
@@ -58,50 +75,60 @@ class Graph(ABC):
 
     today: date
 
-    @property
     @abstractmethod
+    def _table(self, table: Table, entity: Entity) -> DataFrame:
+        """The last of the entity's records for each key of the table."""
+
+    @cached_property
     def organizations(self) -> DataFrame:
         """The last record per company_id."""
+        return self._table(tables.ORGANIZATIONS, COMPANY)
 
-    @property
-    @abstractmethod
+    @cached_property
     def subsidiaries(self) -> DataFrame:
         """The last record per acquired_company_id."""
+        return self._table(tables.SUBSIDIARIES, ACQUISITION)
 
-    @property
-    @abstractmethod
+    @cached_property
     def persons(self) -> DataFrame:
         """The last record per person_id."""
+        return self._table(tables.PERSONS, EMPLOYMENT)
 
-    @property
-    @abstractmethod
+    @cached_property
     def acquisitions(self) -> DataFrame:
         """The last record per buyer and company bought, known or not, with its `seq`."""
+        return self._table(tables.ACQUISITIONS, ACQUISITION)
 
-    @property
-    @abstractmethod
+    @cached_property
     def stints(self) -> DataFrame:
         """The last record per person, company (known or not) and start day."""
+        return self._table(tables.STINTS, EMPLOYMENT)
 
-    @property
-    @abstractmethod
+    @cached_property
+    def company_ids(self) -> DataFrame:
+        """The id of every organization."""
+        return self.organizations.select("company_id")
+
+    @cached_property
     def deals(self) -> DataFrame:
-        """The ACQUIRED edges as (parent_company_id, acquired_company_id)."""
+        """(parent_company_id, acquired_company_id) for every purchase by an organization."""
+        return self.at_known_company(self.acquisitions.select(*DEAL_KEY), "parent_company_id")
 
-    @property
-    @abstractmethod
+    @cached_property
     def jobs(self) -> DataFrame:
-        """The employment edges as (person_id, company_id, is_current, is_former)."""
+        """(person_id, company_id, is_current, is_former) for every job at an organization."""
+        return self.at_known_company(job_status(self.stints, self.today))
 
-    @property
-    @abstractmethod
-    def edges(self) -> DataFrame:
-        """All edges as (edge_type, src_id, dst_id)."""
+    @cached_property
+    def derived_edges(self) -> DataFrame:
+        """The edges that `deals` and `jobs` call for, as (edge_type, src_id, dst_id)."""
+        acquired = self.deals.select(F.lit(ACQUIRED), *DEAL_KEY).toDF(*tables.EDGE_KEY)
+        return acquired.union(job_edges(self.jobs).where("live").select(*tables.EDGE_KEY))
 
     @cached_property
-    def company_ids(self) -> DataFrame:
-        """The id of every organization."""
-        return self.organizations.select("company_id")
+    def edges(self) -> DataFrame:
+        """All edges, starting with (edge_type, src_id, dst_id)."""
+        return self.derived_edges
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -142,124 +169,49 @@ class RecordGraph(Graph):
     def __init__(
         self, companies: DataFrame, acquisitions: DataFrame, employments: DataFrame, today: date
     ) -> None:
-        self._companies = companies
-        self._acquisitions = acquisitions
-        self._employments = employments
+        self._records = {COMPANY: companies, ACQUISITION: acquisitions, EMPLOYMENT: employments}
         self.today = today
 
-    @cached_property
-    def organizations(self) -> DataFrame:
-        return latest_nodes(self._companies, COMPANY)
-
-    @cached_property
-    def subsidiaries(self) -> DataFrame:
-        return latest_nodes(self._acquisitions, ACQUISITION)
-
-    @cached_property
-    def persons(self) -> DataFrame:
-        return latest_nodes(self._employments, EMPLOYMENT)
-
-    @cached_property
-    def acquisitions(self) -> DataFrame:
-        return last_per_key(accepted(self._acquisitions, ACQUISITION), DEAL_KEY)
-
-    @cached_property
-    def stints(self) -> DataFrame:
-        return last_per_key(as_stints(accepted(self._employments, EMPLOYMENT)), STINT_KEY)
-
-    @cached_property
-    def deals(self) -> DataFrame:
-        return self.at_known_company(self.acquisitions.select(*DEAL_KEY), "parent_company_id")
-
-    @cached_property
-    def jobs(self) -> DataFrame:
-        return self.at_known_company(job_status(self.stints, self.today))
-
-    @cached_property
-    def edges(self) -> DataFrame:
-        acquired = self.deals.select(F.lit(ACQUIRED), *DEAL_KEY).toDF(*tables.EDGE_KEY)
-        return acquired.union(job_edges(self.jobs).where("live").select(*tables.EDGE_KEY))
+    def _table(self, table: Table, entity: Entity) -> DataFrame:
+        return _reduced(self._records[entity], table, entity)
 
 
 class StoredGraph(Graph):
-    """A graph that loads or streams have written, as of one commit. Rows carry audit stamps."""
+    """A graph that loads or streams have written, as of one commit. Rows carry audit stamps.
+
+    `today` defaults to the day of the latest load of employments. Analyses judge the stored records
+    by it, so they are right even before held edges are replayed or the edges moved to that day.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, today: date | None = None) -> None:
         self.store = Store(spark, folder)
         if not self.store.version:
             raise InputError(f"{folder} holds no graph")
-        stored_day = self.store.properties.get("today")
-        self.today = today or (date.fromisoformat(stored_day) if stored_day else utc_clock().date())
-
-    @cached_property
-    def organizations(self) -> DataFrame:
-        return self._read(tables.ORGANIZATIONS, "organizations")
-
-    @cached_property
-    def subsidiaries(self) -> DataFrame:
-        return self._read(tables.SUBSIDIARIES, "subsidiaries")
-
-    @cached_property
-    def persons(self) -> DataFrame:
-        return self._read(tables.PERSONS, "persons")
-
-    @cached_property
-    def acquisitions(self) -> DataFrame:
-        return self._read(tables.ACQUISITIONS, "acquisitions")
-
-    @cached_property
-    def stints(self) -> DataFrame:
-        return self._read(tables.STINTS, "stints")
-
-    @cached_property
-    def deals(self) -> DataFrame:
-        acquired = self.edges.where(F.col("edge_type") == ACQUIRED)
-        return acquired.select("src_id", "dst_id").toDF(*DEAL_KEY)
-
-    @cached_property
-    def jobs(self) -> DataFrame:
-        kind = F.col("edge_type")
-        return (
-            self.edges.where(kind != ACQUIRED)
-            .groupBy("src_id", "dst_id")
-            .agg(F.bool_or(kind == WORKS_AT), F.bool_or(kind == EX_EMPLOYEE_OF))
-            .toDF(*JOB_KEY, "is_current", "is_former")
-        )
+        loaded_on = self.store.properties.get("today")
+        self.today = today or (date.fromisoformat(loaded_on) if loaded_on else utc_clock().date())
 
     @cached_property
     def edges(self) -> DataFrame:
+        """The stored edges, with `created` and `updated`."""
         if tables.EDGES not in self.store:
-            return self._empty("edges").drop("seq")
+            return _unstamped(self.derived_edges.limit(0))
         return self.store.read(tables.EDGES).where("live").drop("live", "seq", "commit_no")
 
     def edge_changes(self, since_version: int) -> DataFrame:
         """The edges that later commits added or confirmed (`live`) or removed (not `live`)."""
         return self.store.read(tables.EDGES).where(F.col("commit_no") > since_version).drop("seq")
 
-    def _read(self, table: Table, attribute: str) -> DataFrame:
-        return self.store.read(table) if table in self.store else self._empty(attribute)
+    def _table(self, table: Table, entity: Entity) -> DataFrame:
+        if table in self.store:
+            return self.store.read(table)
+        nothing = self.store.spark.createDataFrame([], entity.schema).limit(0)
+        return _unstamped(_reduced(nothing.withColumn("seq", F.lit(0)), table, entity))
 
-    def _empty(self, attribute: str) -> DataFrame:
-        """Stands in for a table of which no record has been loaded yet."""
-        nothing = [self.store.spark.createDataFrame([], e.schema).limit(0) for e in STANDARD_TOPICS]
-        empty = RecordGraph(*(rows.withColumn("seq", F.lit(0)) for rows in nothing), self.today)
-        no_time = F.lit(None).cast("timestamp")
-        extras = {"seq": F.lit(None), "created": no_time, "updated": no_time}
-        return getattr(empty, attribute).withColumns(extras)
 
-
-def job_status(stints: DataFrame, today: date, *aggregates: Column) -> DataFrame:
-    """Per person and company: whether any stint is current, and whether any has ended."""
-    ended = has_ended("end_day", today)
-    return stints.groupBy(*JOB_KEY).agg(
-        F.bool_or(~ended).alias("is_current"), F.bool_or(ended).alias("is_former"), *aggregates
-    )
+def _reduced(records: DataFrame, table: Table, entity: Entity) -> DataFrame:
+    valid = accepted(records, entity)
+    return last_per_key(as_stints(valid) if table is tables.STINTS else valid, table.key)
 
 
-def job_edges(jobs: DataFrame) -> DataFrame:
-    """Both possible edges of each job, `live` if its status calls for them. Columns are kept."""
-    kinds = fan_out(
-        {"edge_type": F.lit(WORKS_AT), "live": "is_current"},
-        {"edge_type": F.lit(EX_EMPLOYEE_OF), "live": "is_former"},
-    )
-    return jobs.select("*", kinds, F.expr("person_id AS src_id"), F.expr("company_id AS dst_id"))
+def _unstamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(("created", "updated"), F.lit(None).cast("timestamp")))

@@ -1,6 +1,7 @@
 """Batch loads. Each one is a single commit: it changes all of its tables or none."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from firmlink.loading import edges
 from firmlink.loading.upsert import Load
 from firmlink.model import ACQUISITION, COMPANY, EMPLOYMENT, Entity, InputError
 from firmlink.operators.rows import last_per_key, union_all
-from firmlink.scratch import concurrently
+from firmlink.scratch import concurrently, temporary_tables
 from firmlink.sources.decoding import reject_reason
 from firmlink.sources.files import read_records
 from firmlink.sources.store import Store
@@ -30,16 +31,20 @@ def build_graph(
     employments: Batch | None = None,
     now: datetime | None = None,
     job_history: bool = True,
+    open_properties: bool = False,
 ) -> StoredGraph:
     """Write a new graph to `folder`, stamped and judged by the one clock `now`.
 
     Without `job_history` a person keeps only the last record received, and so at most one edge.
+    With `open_properties` the undeclared fields in files are kept too, in a map named `properties`.
     Raises InputError if an input is missing, empty or not valid JSON.
     """
     store = Store(spark, folder)
     if store.version:
         raise FileExistsError(f"{folder} already holds a graph")
-    load_graph(store, read_batches(spark, companies, acquisitions, employments), now, job_history)
+    with temporary_tables(spark):
+        records = read_batches(spark, companies, acquisitions, employments, open_properties)
+        load_graph(store, records, now, job_history)
     return StoredGraph(spark, folder)
 
 
@@ -50,10 +55,13 @@ def update_graph(
     acquisitions: Batch | None = None,
     employments: Batch | None = None,
     now: datetime | None = None,
+    open_properties: bool = False,
 ) -> StoredGraph:
     """Apply a further load to the graph in `folder`. If it fails, the graph stays as it was."""
     store = StoredGraph(spark, folder).store
-    load_graph(store, read_batches(spark, companies, acquisitions, employments), now)
+    with temporary_tables(spark):
+        records = read_batches(spark, companies, acquisitions, employments, open_properties)
+        load_graph(store, records, now)
     return StoredGraph(spark, folder)
 
 
@@ -125,6 +133,7 @@ def read_batches(
     companies: Batch | None,
     acquisitions: Batch | None,
     employments: Batch | None,
+    open_properties: bool = False,
 ) -> Records:
     """The records of the inputs given. Raises InputError if one is missing, empty or invalid."""
     offered = {COMPANY: companies, ACQUISITION: acquisitions, EMPLOYMENT: employments}
@@ -135,7 +144,7 @@ def read_batches(
     def read(entity: Entity) -> DataFrame:
         batch = given[entity]
         if isinstance(batch, str):
-            return read_records(spark, batch, entity)
+            return read_records(spark, batch, replace(entity, open_properties=open_properties))
         if batch.isEmpty():
             raise InputError(f"the batch of {entity.topic} is empty")
         return batch

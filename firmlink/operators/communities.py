@@ -12,7 +12,7 @@ from firmlink.operators.components import relabel
 from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.traversal import follow_to_root
-from firmlink.scratch import materialize, snapshot
+from firmlink.scratch import concurrently, materialize, snapshot
 
 
 def communities(edges: DataFrame, max_merges: int = 10, refinements: int = 2) -> DataFrame:
@@ -23,21 +23,23 @@ def communities(edges: DataFrame, max_merges: int = 10, refinements: int = 2) ->
     """
     arcs = snapshot(_summed(both_directions(edges)), volume=F.sum("weight"))
     total = float(arcs.totals["volume"] or 1)
-    volumes = materialize(_volumes(arcs.rows))
+    volumes = materialize(arcs.rows.groupBy("src").sum("weight").toDF("node", "volume"))
 
-    merged, moves = arcs.rows, []
+    merged, merged_volumes = arcs.rows, volumes
+    moves = [volumes.selectExpr("node", "node AS parent").limit(0)]
     for _ in range(max_merges):
-        joining = snapshot(_mergers(merged, total))
-        moves.append(joining.rows)
-        if not joining.count:
+        wishes = snapshot(_best_larger_neighbours(merged, merged_volumes, total))
+        if not wishes.count:
             break
-        merged = materialize(_summed(relabel(merged, joining.rows)))
-
-    members = volumes.withColumn("community", F.col("node"))
-    if moves:
-        members = volumes.join(follow_to_root(union_all(moves)), "node", "left").selectExpr(
-            "node", "volume", "coalesce(root, node) AS community"
-        )
+        # A node that others want to join stays, or they would end up together without it.
+        wanted = wishes.rows.selectExpr("parent AS node").distinct()
+        moves.append(wishes.rows.join(wanted, "node", "left_anti"))
+        contracted = [_summed(relabel(merged, moves[-1])), _pooled(merged_volumes, moves[-1])]
+        merged, merged_volumes = concurrently(edges.sparkSession, materialize, contracted)
+
+    members = volumes.join(follow_to_root(union_all(moves)), "node", "left").selectExpr(
+        "node", "volume", "coalesce(root, node) AS community"
+    )
     for turn in range(refinements):
         members = _refined(materialize(members), arcs.rows, total, turn)
     return members.select("node", "community")
@@ -47,23 +49,22 @@ def _summed(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _volumes(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("src").sum("weight").toDF("node", "volume")
+def _pooled(volumes: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = volumes.join(moves, "node", "left")
+    return moved.groupBy(F.coalesce("parent", "node")).sum("volume").toDF("node", "volume")
 
 
-def _mergers(arcs: DataFrame, total: float) -> DataFrame:
-    """(node, parent): each node joins its best larger neighbour, unless another is joining it."""
-    volumes = _volumes(arcs)
+def _best_larger_neighbours(arcs: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
+    """(node, parent) for each node that would gain from joining a neighbour of greater volume."""
     for end in ("src", "dst"):
         arcs = skew_join(arcs, volumes.toDF(end, f"{end}_volume"), end)
-    wishes = (
+    return (
         arcs.where("src_volume < dst_volume OR src_volume = dst_volume AND dst < src")
         .withColumn("gain", F.col("weight") - F.col("src_volume") / total * F.col("dst_volume"))
         .where("gain > 0")
         .groupBy(F.col("src").alias("node"))
         .agg(F.expr("max(struct(gain, dst)).dst AS parent"))
     )
-    return wishes.join(wishes.selectExpr("parent AS node").distinct(), "node", "left_anti")
 
 
 def _refined(members: DataFrame, arcs: DataFrame, total: float, turn: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink.operators.joins import skew_join
-from firmlink.operators.rows import fan_out
+from firmlink.operators.rows import fan_out, spread
 from firmlink.operators.ordered import running_sum, scan_groups
 from firmlink.scratch import materialize
 
@@ -50,7 +50,7 @@ def overlapping_pairs(ranges: DataFrame, key: str, item: str) -> DataFrame:
         .groupBy(key, item, "first_day", "last_day")
         .agg(F.min("opened").alias("number"), F.max("opened").alias("last_partner"))
     )
-    earlier = numbered.where("last_partner > number").selectExpr(
+    earlier = spread(numbered.where("last_partner > number"), key, "number").selectExpr(
         key,
         f"{item} AS earlier",
         "last_day AS earlier_last_day",

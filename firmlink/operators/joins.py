@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.operators.rows import spread
+
 TILE_ROWS = 512
+BITMAP_WORDS = 1 << 22
 
 
 def skew_join(
@@ -25,15 +28,16 @@ def skew_join(
     `where` is a further join condition.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    equal = F.expr(" AND ".join(f"{_identity(key)} = {_identity('_' + key)}" for key in keys))
+    # Both greatest(k, NULL) and least(k, NULL) equal k, but the planner takes them for other keys.
+    equal = F.expr(" AND ".join(f"greatest(`{k}`, NULL) = greatest(`_{k}`, NULL)" for k in keys))
     joined = left.join(
         right.withColumnsRenamed({key: "_" + key for key in keys}),
         equal if where is None else equal & where,
         how,
     )
-    kept = [f"{_identity(name)} AS `{name}`" if name in keys else f"`{name}`" for name in left.columns]
+    kept = [f"least(`{c}`, NULL) AS `{c}`" if c in keys else f"`{c}`" for c in left.columns]
     if how in ("inner", "left"):
-        kept += [f"`{name}`" for name in right.columns if name not in keys]
+        kept += [f"`{c}`" for c in right.columns if c not in keys]
     return joined.selectExpr(*kept)
 
 
@@ -44,25 +48,35 @@ def is_listed(rows: DataFrame, column: str, values: DataFrame, flag: str) -> Dat
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, *keys: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """A many-to-many inner join whose large keys are salted into tiles.
 
     Adaptive execution judges skew by input bytes and misses a key whose few thousand rows multiply
     into millions. Here a tile holds about `tile_rows` left rows and a copy of the key's right rows.
     """
-    crowded = (
-        left.groupBy(on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    )
+    needed = F.ceil(F.count("*") / tile_rows).alias("_tiles")
+    crowded = left.groupBy(*keys).agg(needed).where("_tiles > 1")
     tiles = F.coalesce("_tiles", F.lit(1))
-    dealt = skew_join(left, crowded, on, "left").select(
+    dealt = skew_join(left, crowded, keys, "left").select(
         *left.columns, F.pmod(F.xxhash64(*left.columns), tiles).alias("_tile")
     )
-    copied = skew_join(right, crowded, on, "left").select(
+    copied = skew_join(right, crowded, keys, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_tile")
     )
-    return dealt.join(copied.hint("merge"), [on, "_tile"]).drop("_tile")
+    tile = [*keys, "_tile"]
+    return spread(dealt, *tile).join(spread(copied, *tile).hint("merge"), tile).drop("_tile")
 
 
-def _identity(column: str) -> str:
-    return f"greatest(`{column}`, NULL)"
+def prefilter(rows: DataFrame, keys: DataFrame, words: int = BITMAP_WORDS) -> DataFrame:
+    """The rows that agree with a row of `keys` in its columns, and a few others, without a shuffle.
+
+    The keys are hashed into a bitmap of at most `words` 64-bit words, which is broadcast. Ahead of
+    an exact join this keeps most of a large table out of the shuffle, however many the keys are.
+    """
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

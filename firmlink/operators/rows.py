@@ -50,7 +50,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by a key without repeats, for work that costs far more than its bytes suggest.
+    """Partition by an evenly spread key, for work that costs far more than its bytes suggest.
 
     Naming the number of partitions stops adaptive execution from merging them into a few tasks.
     """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink import tables
+from firmlink.analysis import quality
 from firmlink.graph import StoredGraph
 from firmlink.loading import batch
 from firmlink.loading.edges import advance_day, replay_held_edges
@@ -131,6 +132,14 @@ def replay_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredGraph(spark, store.folder).edge_changes(built).select(*tables.EDGE_KEY)
 
 
+def edge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After both loads, the edges in which the stored graph differs from a full rebuild."""
+    inputs = Inputs(spark, data_dir)
+    store = _first_graph(inputs)
+    batch.load_graph(store, inputs.second_load(), SECOND_LOAD)
+    return quality.edge_drift(StoredGraph(spark, store.folder))
+
+
 def export_graph_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored graph as JSON lines, and list the lines as they are read back."""
     folder = new_folder(spark, "export")

@@ -55,6 +55,13 @@ def name_graph_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_graph.write_name_graph(spark, new_folder(spark, "name-graph"), *records)
 
 
+def name_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct undirected edges of the name graph, as drawing tools take them."""
+    inputs = Inputs(spark, data_dir)
+    names = name_graph.company_vertices(inputs.graph().organizations)
+    return name_graph.name_edges(names, *inputs.first_load(ACQUISITION, EMPLOYMENT).values())
+
+
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different companies that the name graph fuses into one vertex."""
     return name_graph.name_collisions(Inputs(spark, data_dir).graph().organizations)
@@ -73,6 +80,12 @@ def acquisitions_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_graph.acquisitions_by_parent(inputs.graph().company_ids, inputs.records(ACQUISITION))
 
 
+def acquisition_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's acquisition records in pages, which suits a buyer of any size."""
+    inputs = Inputs(spark, data_dir)
+    return name_graph.acquisition_pages(inputs.graph().company_ids, inputs.records(ACQUISITION))
+
+
 def employees_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's employment records in pages, with their count."""
     inputs = Inputs(spark, data_dir)

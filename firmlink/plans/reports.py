@@ -12,6 +12,11 @@ def all_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).graph().nodes
 
 
+def all_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ACQUIRED, WORKS_AT and EX_EMPLOYEE_OF edge, without storing a graph."""
+    return Inputs(spark, data_dir).graph().edges
+
+
 def find_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each 'find' question, the organization and persons that hold its company_id."""
     inputs = Inputs(spark, data_dir)

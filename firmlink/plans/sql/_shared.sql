@@ -157,6 +157,35 @@ chains AS (
         WHERE NOT EXISTS (FROM recurring.up r WHERE r.company_id = u.company_id AND r.acquirer_id = parent))
     FROM up WHERE company_id <> acquirer_id
 ),
+name_vertices AS (
+    SELECT company_id, replace(company_name, ' ', '_') AS vertex FROM organizations WHERE company_name IS NOT NULL
+),
+name_pairs AS (
+    SELECT p.vertex AS a, c.vertex AS b
+    FROM acquisitions JOIN name_vertices p ON p.company_id = parent_company_id JOIN name_vertices c ON c.company_id = acquired_company_id
+    UNION
+    SELECT vertex, replace(concat(person_id, ':', employment_title), ' ', '_')
+    FROM employments JOIN name_vertices USING (company_id) WHERE person_id IS NOT NULL
+),
+-- The stored edges after both loads.
+updated_edges AS (
+    WITH second_edges AS (
+        SELECT 'ACQUIRED' AS edge_type, parent_company_id AS src_id, acquired_company_id AS dst_id
+        FROM acquisition_records WHERE load_no = 2 AND parent_company_id IN (SELECT company_id FROM company_records)
+        UNION
+        SELECT if(ended, 'EX_EMPLOYEE_OF', 'WORKS_AT'), person_id, company_id
+        FROM employment_records WHERE company_id IN (SELECT company_id FROM company_records)
+        QUALIFY max(load_no) OVER (PARTITION BY person_id, company_id) = 2
+            AND row_number() OVER (PARTITION BY person_id, company_id, start_day ORDER BY load_no DESC, seq DESC) = 1
+    ),
+    retired AS (
+        SELECT 'WORKS_AT', src_id, dst_id FROM second_edges WHERE edge_type = 'EX_EMPLOYEE_OF' EXCEPT FROM second_edges
+    )
+    SELECT edge_type, src_id, dst_id, min(loaded_at) AS created
+    FROM (SELECT *, 1 AS load_no FROM (FROM edges EXCEPT FROM retired) UNION ALL SELECT *, 2 FROM second_edges)
+    JOIN loads USING (load_no)
+    GROUP BY ALL
+),
 matches AS (
     SELECT question_id, kind, o.company_id FROM questions q JOIN organizations o ON CASE
         WHEN q.company_id IS NOT NULL THEN q.company_id = o.company_id

@@ -1,17 +1,7 @@
-WITH names AS (
-    SELECT company_id, replace(company_name, ' ', '_') AS vertex FROM organizations WHERE company_name IS NOT NULL
-),
-pairs AS (
-    SELECT p.vertex AS a, c.vertex AS b
-    FROM acquisitions JOIN names p ON p.company_id = parent_company_id JOIN names c ON c.company_id = acquired_company_id
-    UNION
-    SELECT vertex, replace(concat(person_id, ':', employment_title), ' ', '_')
-    FROM employments JOIN names USING (company_id) WHERE person_id IS NOT NULL
-),
-arcs AS (
+WITH arcs AS (
     SELECT a, b, (row_number() OVER (PARTITION BY a ORDER BY b) - 1) // 1000 AS page_no,
            count(*) OVER (PARTITION BY a) AS degree
-    FROM (FROM pairs UNION SELECT b, a FROM pairs)
+    FROM (FROM name_pairs UNION SELECT b, a FROM name_pairs)
 )
 SELECT a AS vertex, page_no::INT AS page_no, degree, list(b ORDER BY b) AS neighbours FROM arcs GROUP BY ALL
-UNION ALL SELECT DISTINCT vertex, 0, 0, [] FROM names WHERE vertex NOT IN (SELECT a FROM arcs)
+UNION ALL SELECT DISTINCT vertex, 0, 0, [] FROM name_vertices WHERE vertex NOT IN (SELECT a FROM arcs)

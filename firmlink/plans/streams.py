@@ -27,7 +27,7 @@ from firmlink.sources.messages import MessageLog
 from firmlink.sources.store import Store
 from firmlink.streaming import monitors
 from firmlink.streaming.consumer import Consumer
-from firmlink.streaming.loaders import graph_loader, node_loader, screener
+from firmlink.streaming.loaders import graph_loader, node_loader, quarantined_messages, screener
 
 OFFICE = Entity(
     topic="offices",
@@ -83,9 +83,15 @@ def stream_nodes_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load offices, of which the loader knows nothing but their declaration."""
-    store = _drain(node_loader(new_store(spark), TopicMapping(OFFICE)), Inputs(spark, data_dir).log())
-    offices = store.read(tables.node_table(OFFICE))
-    return offices.select(*OFFICE.key, "city", "floor_area", "geo.lat", "geo.lon")
+    loader = node_loader(new_store(spark), TopicMapping(OFFICE))
+    return _offices(_drain(loader, Inputs(spark, data_dir).log()))
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the office messages as unknown, then map their topic and load them from there."""
+    store = _drain(screener(new_store(spark)), Inputs(spark, data_dir).log())
+    node_loader(store, TopicMapping(OFFICE)).process(quarantined_messages(store))
+    return _offices(store)
 
 
 def stream_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +136,11 @@ def stream_acquirer_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(monitors.ALERT_SCHEMA).parquet(folder)
 
 
+def _offices(store: Store) -> DataFrame:
+    offices = store.read(tables.node_table(OFFICE))
+    return offices.select(*OFFICE.key, "city", "floor_area", "geo.lat", "geo.lon")
+
+
 def _drain(consumer: Consumer, log: MessageLog) -> Store:
     consumer.start(log.stream(), new_folder(log.spark, "checkpoint"))
     return consumer.store

@@ -6,8 +6,10 @@ planner a true size, so that the next join is broadcast only if the table really
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from firmlink.filesystem import Location
 
 _PROCESS_ID = uuid4().hex
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
 @dataclass(frozen=True)
@@ -54,8 +57,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them without their lineage."""
-    return write_table(rows, f"{_intermediates(rows.sparkSession)}/{uuid4().hex}")
+    """Compute `rows` once and return them without their lineage.
+
+    The table lasts until the enclosing `temporary_tables` block ends, or else until the process does.
+    """
+    path = f"{_intermediates(rows.sparkSession)}/{uuid4().hex}"
+    written = write_table(rows, path)
+    if (made := _made_in_block.get()) is not None:
+        made.append(path)
+    return written
 
 
 def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
@@ -67,10 +77,26 @@ def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
     return Snapshot(written, observed.pop("_rows"), observed)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes within the block, once it ends."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            Location(spark, path).remove()
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """`action` of each item, with their Spark jobs running side by side."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
 
 

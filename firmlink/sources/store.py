@@ -21,11 +21,12 @@ from pyspark.sql.types import StructType
 
 from firmlink.filesystem import Location
 from firmlink.model import InputError
-from firmlink.operators.joins import skew_join
+from firmlink.operators.joins import prefilter, skew_join
 from firmlink.operators.rows import last_per_key
 
 MAX_PARTS = 12
 BROADCAST_BYTES = 8 << 20
+PREFILTER_BYTES = 1 << 30
 PARALLEL_WRITES = 8
 
 
@@ -108,6 +109,8 @@ class Store:
                 return _overlay(table, listing.scan(self, [oldest]), listing.scan(self, recent))
         rows = listing.scan(self, [oldest, *recent])
         if matching is not None:
+            if sum(listing.parts.values()) > PREFILTER_BYTES:
+                rows = prefilter(rows, matching)
             rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
         return table.combine(rows) if recent else rows
 

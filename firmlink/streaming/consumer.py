@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firmlink.scratch import temporary_tables
 from firmlink.sources.messages import distinct_messages
 from firmlink.sources.store import Commit, Store, Table
 
@@ -48,14 +49,14 @@ class Consumer:
         bits = F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS bits")
 
         self.store.refresh()
-        new = distinct_messages(batch)
-        if applied in self.store:
-            seen = self.store.read(applied, matching=batch.select(*_BLOCK_KEY))
-            new = new.join(seen, list(_BLOCK_KEY), "left").where(
-                "bits IS NULL OR bit_get(bits, int(offset_no & 63)) = 0"
-            )
-        with self.store.commit() as commit:
+        with temporary_tables(self.store.spark), self.store.commit() as commit:
             commit.merge(applied, batch.groupBy(*_BLOCK_KEY).agg(bits))
+            new = distinct_messages(batch)
+            if applied in self.store:
+                seen = self.store.read(applied, matching=commit.written(applied).drop("bits"))
+                new = new.join(seen, list(_BLOCK_KEY), "left").where(
+                    "bits IS NULL OR bit_get(bits, int(offset_no & 63)) = 0"
+                )
             self.apply(commit, new.select(*messages.columns))
 
 

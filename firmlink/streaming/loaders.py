@@ -44,6 +44,15 @@ def screener(store: Store, mapping: TopicMapping = STANDARD_TOPICS) -> Consumer:
     return Consumer("screener", store, _loading(lambda load, records: None, mapping, None))
 
 
+def quarantined_messages(store: Store, reason: str = "unknown_topic") -> DataFrame:
+    """Whole messages from the quarantine, in the form in which they arrived.
+
+    Once their topic is mapped, a consumer of another name can `process` them.
+    """
+    whole = store.read(QUARANTINE).where((F.col("element_no") < 0) & (F.col("reason") == reason))
+    return whole.select(*MESSAGE_KEY, "sent_at", F.col("raw").alias("payload"))
+
+
 def _loading(
     apply: Callable[[Load, Records], None], mapping: TopicMapping, now: datetime | None
 ) -> Callable[[Commit, DataFrame], None]:

@@ -35,12 +35,12 @@ def rows_of(result: pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, with a tolerance for floating-point sums."""
-    for got, wanted in zip(sorted(actual, key=_sortable), sorted(expected, key=_sortable)):
+    for got, wanted in zip(sorted(actual, key=sortable), sorted(expected, key=sortable)):
         assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def _sortable(row: tuple) -> list:
+def sortable(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
