@@ -1,7 +1,7 @@
 """Careers over time, from a graph's `stints`. Employers need not be known organizations.
 
 A stint covers the days from its start through its end or today, whichever is earlier. The plain
-windows here run over at most one row per calendar day, which bounds them however large a company is.
+windows here run over at most one row per calendar day, however large a company is.
 """
 
 from datetime import date
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from firmlink.model import JOB_KEY
 from firmlink.operators.intervals import overlap_counts, overlapping_pairs
-from firmlink.operators.rows import fan_out
 from firmlink.operators.ordered import previous, row_number, scan_groups
+from firmlink.operators.rows import fan_out
 from firmlink.scratch import materialize
 
 _CAREER_ORDER = ("move_day", "to_company_id")
@@ -26,8 +26,9 @@ def job_changes(stints: DataFrame) -> DataFrame:
     dated = stints.where("start_day IS NOT NULL").selectExpr(
         "person_id", "company_id AS to_company_id", "start_day AS move_day", "end_day"
     )
+    before = previous("to_company_id", "end_day")
     return (
-        scan_groups(dated, ["person_id"], _CAREER_ORDER, before=previous("to_company_id", "end_day"))
+        scan_groups(dated, ["person_id"], _CAREER_ORDER, before=before)
         .where("before.to_company_id != to_company_id")
         .selectExpr(
             "person_id",

@@ -55,7 +55,9 @@ def people_counts(store: Store) -> DataFrame:
 def tenure_quantiles(stints: DataFrame, today: date) -> DataFrame:
     """Per company, the quartile, median and ninetieth percentile of its ended stints in days."""
     ended = stints.where(has_ended("end_day", today) & F.expr("start_day <= end_day"))
-    days = F.percentile_approx(F.datediff("end_day", "start_day"), [0.25, 0.5, 0.9], QUANTILE_ACCURACY)
+    days = F.percentile_approx(
+        F.datediff("end_day", "start_day"), [0.25, 0.5, 0.9], QUANTILE_ACCURACY
+    )
     return (
         ended.groupBy("company_id")
         .agg(F.count("*").alias("stint_count"), days.alias("days"))
@@ -100,7 +102,8 @@ def related_counts(graph: Graph, max_hops: int = 3) -> DataFrame:
     around = both_directions(deals).selectExpr("src", "explode(array(src, dst)) AS dst")
     around = materialize(around.distinct())
     direct = F.expr("count(*) - 1 AS direct_count")
-    within = around.groupBy("src").agg(direct, F.hll_sketch_agg("dst", RELATED_PRECISION).alias("ball"))
+    first_ball = F.hll_sketch_agg("dst", RELATED_PRECISION).alias("ball")
+    within = around.groupBy("src").agg(direct, first_ball)
     for _ in range(max_hops - 1):
         heard = skew_join(around, within.selectExpr("src AS dst", "ball"), "dst")
         within = heard.groupBy("src").agg(direct, F.hll_union_agg("ball").alias("ball"))

@@ -31,7 +31,8 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     A retry repeats the payload of the message before it. A late message was sent before one with a
     lower offset. Payloads are compared by SHA-256, so that none is shuffled.
     """
-    distinct = messages.groupBy(*MESSAGE_KEY, "sent_at", F.sha2("payload", 256).alias("digest")).count()
+    digest = F.sha2("payload", 256).alias("digest")
+    distinct = messages.groupBy(*MESSAGE_KEY, "sent_at", digest).count()
     partition = ["topic", "partition_no"]
     compared = scan_groups(
         distinct, partition, ["offset_no"], before=previous("digest"), latest=running_max("sent_at")

@@ -12,9 +12,9 @@ from firmlink.graph import latest_nodes
 from firmlink.loading.batch import Batch, read_batches
 from firmlink.model import ACQUISITION, COMPANY, EMPLOYMENT
 from firmlink.operators.joins import skew_join
-from firmlink.operators.rows import union_all
 from firmlink.operators.ordered import paginate
-from firmlink.scratch import concurrently, write_table
+from firmlink.operators.rows import union_all
+from firmlink.scratch import write_table
 
 PAGE_SIZE = 1000
 
@@ -47,7 +47,7 @@ def company_vertices(organizations: DataFrame) -> DataFrame:
 
 
 def name_edges(names: DataFrame, acquisitions: DataFrame, employments: DataFrame) -> DataFrame:
-    """The distinct edges (a, b), a <= b: buyer to company bought, and employer to employee label."""
+    """The distinct edges (a, b), a <= b: buyer to company bought, and employer to employee."""
     deals = skew_join(acquisitions, names.toDF("parent_company_id", "a"), "parent_company_id")
     deals = skew_join(deals, names.toDF("acquired_company_id", "b"), "acquired_company_id")
     staff = skew_join(employments.where("person_id IS NOT NULL"), names, "company_id")
@@ -67,7 +67,9 @@ def employees_by_company(
     company_ids: DataFrame, employments: DataFrame, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Pages of each company's employment records as employee labels, in order of arrival."""
-    records = employments.where("person_id IS NOT NULL").select("company_id", "seq", employee_label())
+    records = employments.where("person_id IS NOT NULL").select(
+        "company_id", "seq", employee_label()
+    )
     pages = _index(company_ids, records, page_size)
     return pages.toDF("company_id", "page_no", "record_count", "employees")
 

@@ -9,16 +9,18 @@ from firmlink.model import JOB_KEY
 from firmlink.operators.communities import communities
 from firmlink.operators.components import connected_components
 from firmlink.operators.joins import skew_join, tiled_join
-from firmlink.operators.rows import both_directions, fan_out
 from firmlink.operators.ordered import row_number, scan_groups
 from firmlink.operators.pagerank import pagerank
+from firmlink.operators.rows import both_directions, fan_out
 from firmlink.operators.traversal import shortest_path_tree
 from firmlink.scratch import concurrently, materialize
 
 
 def degree_distribution(graph: Graph) -> DataFrame:
     """How many nodes have how many edges of each type and direction, with the least such node."""
-    ends = fan_out({"direction": F.lit("out"), "id": "src_id"}, {"direction": F.lit("in"), "id": "dst_id"})
+    ends = fan_out(
+        {"direction": F.lit("out"), "id": "src_id"}, {"direction": F.lit("in"), "id": "dst_id"}
+    )
     return (
         graph.edges.select("edge_type", ends)
         .groupBy("edge_type", "direction", "id")
@@ -42,7 +44,7 @@ def people_flows(graph: Graph) -> DataFrame:
 
 
 def talent_flows(graph: Graph) -> DataFrame:
-    """`people_flows` with `source_rank`: 1 for an employer's main source, ties to the smaller id."""
+    """`people_flows` with `source_rank`: 1 for an employer's main source, ties to the least id."""
     flows = materialize(people_flows(graph)).withColumn("fewer", -F.col("people"))
     order = ["fewer", "former_company_id"]
     return scan_groups(flows, ["current_company_id"], order, source_rank=row_number()).drop("fewer")
@@ -55,8 +57,9 @@ def shared_people_pairs(graph: Graph) -> DataFrame:
     than its staff. Each pair formed counts toward a row of the result.
     """
     jobs = materialize(graph.jobs.select(*JOB_KEY))
+    a, b = (jobs.toDF("person_id", f"company_{side}") for side in "ab")
     pairs = (
-        tiled_join(jobs.toDF("person_id", "company_a"), jobs.toDF("person_id", "company_b"), "person_id")
+        tiled_join(a, b, "person_id")
         .where("company_a < company_b")
         .groupBy("company_a", "company_b")
         .agg(F.count("*").alias("shared_people"))
@@ -125,7 +128,9 @@ def labour_markets(graph: Graph) -> DataFrame:
     moves = changes.groupBy("from_company_id", "to_company_id").count().toDF("src", "dst", "weight")
     moves = materialize(moves)
     members = materialize(communities(moves))
-    markets = members.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    markets = members.groupBy("community").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
 
     arcs = skew_join(both_directions(moves), members.toDF("dst", "dst_community"), "dst")
     exchanges = (
@@ -136,7 +141,8 @@ def labour_markets(graph: Graph) -> DataFrame:
             F.expr("sum(if(community = dst_community, weight, 0)) AS internal"),
         )
     )
-    return graph.company_ids.join(skew_join(exchanges, markets, "community"), "company_id", "left").selectExpr(
+    placed = skew_join(exchanges, markets, "community")
+    return graph.company_ids.join(placed, "company_id", "left").selectExpr(
         "company_id",
         "coalesce(least, company_id) AS community_id",
         "coalesce(size, 1) AS community_size",

@@ -26,14 +26,16 @@ def recent_nodes(
     Adds `changed_at` and `minutes_ago`. Without `include_created` only updates count.
     """
     changed_at = F.coalesce("updated", "created") if include_created else F.col("updated")
-    aged = nodes.withColumns({"changed_at": changed_at, "minutes_ago": minutes_since(changed_at, now)})
+    aged = nodes.withColumns(
+        {"changed_at": changed_at, "minutes_ago": minutes_since(changed_at, now)}
+    )
     return aged.where(F.col("minutes_ago") <= minutes)
 
 
 def recently_messaged_nodes(
     messages: DataFrame, now: datetime, minutes: int = 15, mapping: TopicMapping = STANDARD_TOPICS
 ) -> DataFrame:
-    """`recent_nodes` by the sender's clock, straight from the log. Older messages are not parsed."""
+    """`recent_nodes` by the sender's clock, from the log. Older messages are not parsed."""
     recent = messages.where(minutes_since(F.col("sent_at"), now) <= minutes)
     node_id = F.coalesce(*(F.when(F.col("label") == e.label, F.col(e.key[0])) for e in mapping))
     nodes = (
@@ -53,6 +55,7 @@ def node_changes(before: DataFrame, after: DataFrame, entity: Entity) -> DataFra
     fields = sorted(set(entity.schema.names) - set(entity.key))
     old = before.select(*entity.key, F.struct(*fields).alias("old"))
     differing = [F.when(~F.col(name).eqNullSafe(F.col("old")[name]), name) for name in fields]
+    changed_fields = F.when(F.isnotnull("old"), F.array_compact(F.array(*differing)))
     outcome = (
         F.when(F.isnull("old"), "inserted")
         .when(F.array_size("changed_fields") > 0, "changed")
@@ -60,7 +63,7 @@ def node_changes(before: DataFrame, after: DataFrame, entity: Entity) -> DataFra
     )
     return (
         after.join(old, list(entity.key), "left")
-        .withColumn("changed_fields", F.when(F.isnotnull("old"), F.array_compact(F.array(*differing))))
+        .withColumn("changed_fields", changed_fields)
         .withColumn("outcome", outcome)
     )
 
@@ -73,13 +76,14 @@ def node_history(nodes: DataFrame, messages: DataFrame, entity: Entity = COMPANY
     """
     key, order = entity.key, ["partition_no", "offset_no", "element_no"]
     fields = [name for name in entity.schema.names if name not in key]
-    records = message_records(messages, TopicMapping(entity)).select(*key, *fields, *order, "sent_at")
+    records = message_records(messages, TopicMapping(entity)).drop("label", "properties")
     # The loaded state has no place in the log, and nulls sort first.
     states = materialize(records.unionByName(nodes.select(*key, *fields), allowMissingColumns=True))
     compared = scan_groups(
         states, key, order, before=previous(*fields), valid_from=running_max("sent_at")
     )
-    openers = compared.where(~F.col("before").eqNullSafe(F.struct(*fields))).drop("before", "sent_at")
+    is_repeat = F.col("before").eqNullSafe(F.struct(*fields))
+    openers = compared.where(~is_repeat).drop("before", "sent_at")
     versions = scan_groups(
         materialize(openers), key, order, version_no=row_number(), after=following("valid_from")
     )

@@ -34,7 +34,8 @@ def acquisition_chains(graph: Graph) -> DataFrame:
 
 def acquirers(graph: Graph, company_ids: DataFrame, max_hops: int | None = None) -> DataFrame:
     """`acquisition_chains` of only the companies in the one column `company_ids`."""
-    starts = materialize(company_ids.toDF("origin").distinct()).selectExpr("origin", "origin AS node")
+    origins = materialize(company_ids.toDF("origin").distinct())
+    starts = origins.selectExpr("origin", "origin AS node")
     buyers = reach(starts, graph.deals.toDF("dst", "src"), max_hops).where("hops > 0")
     return buyers.toDF("company_id", "acquirer_id", "hops")
 

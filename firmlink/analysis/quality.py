@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.dates import has_ended
+from firmlink.functions.json_text import encode
 from firmlink.graph import StoredGraph, accepted, as_stints, with_days
 from firmlink.model import ACQUISITION, COMPANY, DEAL_KEY, EMPLOYMENT, STINT_KEY
 from firmlink.operators.joins import is_listed, skew_join
@@ -45,7 +46,7 @@ def orphan_records(
     def mentions(source: str, records: DataFrame, **reasons: str) -> DataFrame:
         named = ({"reason": F.lit(r), "missing_company_id": c} for r, c in reasons.items())
         ids = records.select("*", fan_out(*named)).where("missing_company_id IS NOT NULL")
-        whole = F.to_json(F.struct(*records.drop("seq").columns), {"ignoreNullFields": "false"})
+        whole = encode(F.struct(*records.drop("seq").columns))
         return skew_join(ids, known, "missing_company_id", "left_anti").select(
             F.lit(source).alias("source_table"),
             "seq",
@@ -102,8 +103,8 @@ def conflicting_records(
 def edge_drift(graph: StoredGraph) -> DataFrame:
     """Where the stored edges differ from those that a rebuild from the stored records would give.
 
-    `drift` is 'missing' for an edge that awaits a replay or a move to a later day, and 'unsupported'
-    for one that no record calls for now, such as the former employment of a job that was reopened.
+    `drift` is 'missing' for an edge that awaits a replay or a move to a later day. It is
+    'unsupported' for one that no record calls for now, as when an ended job was reopened.
     """
     stored = graph.edges.select(*EDGE_KEY, F.lit("unsupported").alias("drift"))
     return (

@@ -79,7 +79,8 @@ def related_companies(
 def acquirer_of(graph: Graph, questions: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Who bought each match, and who bought them, earlier owners included; 1 hop is direct."""
     matches = materialize(match_companies(graph, questions))
-    chains = skew_join(acquirers(graph, matches.select("company_id"), max_hops), matches, "company_id")
+    buyers = acquirers(graph, matches.select("company_id"), max_hops)
+    chains = skew_join(buyers, matches, "company_id")
     named = graph.with_name(chains, "acquirer_id", "acquirer_name")
     return named.select("question_id", "company_id", "acquirer_id", "acquirer_name", "hops")
 

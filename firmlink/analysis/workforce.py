@@ -36,7 +36,7 @@ def current_rosters(graph: Graph) -> DataFrame:
 
 
 def company_profiles(graph: Graph) -> DataFrame:
-    """Per organization: staff, alumni, purchases, buyers, and whether staff exceed the headcount."""
+    """Per organization: staff, alumni, purchases, buyers, and whether staff exceed headcount."""
     people = graph.jobs.groupBy("company_id").agg(
         F.count_if("is_current").alias("current_people"),
         F.count_if("is_former").alias("former_people"),
@@ -48,7 +48,10 @@ def company_profiles(graph: Graph) -> DataFrame:
     deals = (
         graph.deals.select(sides)
         .groupBy("company_id")
-        .agg(F.expr("count_if(buys) AS acquired_count"), F.expr("count_if(NOT buys) AS acquirer_count"))
+        .agg(
+            F.expr("count_if(buys) AS acquired_count"),
+            F.expr("count_if(NOT buys) AS acquirer_count"),
+        )
     )
     return (
         graph.organizations.select("company_id", "company_name", "headcount")
@@ -90,9 +93,13 @@ class AlumniWatchlist:
             .selectExpr("former_company_id", "if(count IS NULL, current_company_id, NULL) AS buyer")
             .distinct()
         )
-        alumni = graph.jobs.where("is_former").selectExpr("person_id", "company_id AS former_company_id")
+        alumni = graph.jobs.where("is_former").selectExpr(
+            "person_id", "company_id AS former_company_id"
+        )
         entries = skew_join(alumni, buyers, "former_company_id")
-        return cls(entries.selectExpr("struct(person_id, buyer) AS job", "former_company_id"), deals)
+        return cls(
+            entries.selectExpr("struct(person_id, buyer) AS job", "former_company_id"), deals
+        )
 
     def materialized(self) -> "AlumniWatchlist":
         """The same list computed once, for use in many micro-batches."""

@@ -250,7 +250,7 @@ def _open_properties(options: ArgumentParser) -> None:
 
 
 def _clock(options: ArgumentParser) -> None:
-    options.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: the present")
+    options.add_argument("--now", type=datetime.fromisoformat, help="ISO time; default: now")
 
 
 def _files(options: ArgumentParser) -> None:
@@ -295,7 +295,7 @@ def _question(options: ArgumentParser) -> None:
 
 def _node_filters(options: ArgumentParser) -> None:
     options.add_argument("--property", nargs=2, metavar=("NAME", "VALUE"))
-    options.add_argument("--minutes", type=int, help="created or updated so many minutes ago or less")
+    options.add_argument("--minutes", type=int, help="changed at most so many minutes ago")
 
 
 def _job(options: ArgumentParser) -> None:

@@ -5,12 +5,19 @@ value and ignores whatever follows, and it unquotes strings, so that the string
 object. The expressions here close both gaps without leaving the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WITH_CONTROL_CHARACTERS = {**_STRICT, "allowUnquotedControlChars": "true"}
+_ENCODING = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def utf8_text(payload: str) -> Column:
@@ -50,6 +57,11 @@ def typed_record(element: Column, schema: StructType) -> Column:
     return F.from_json(element, schema, _STRICT)
 
 
+def encode(value: Column | str) -> Column:
+    """A struct or array as JSON text, with nulls written out and times in UTC."""
+    return F.to_json(value, _ENCODING)
+
+
 def object_fields(element: Column) -> Column:
     """An object's top-level fields as an array of (name, value, json_type).
 
@@ -66,18 +78,18 @@ def object_fields(element: Column) -> Column:
             _json_type(marked["value"]).alias("json_type"),
         )
 
-    def last_of_each_name(fields: Column) -> Column:
-        return F.filter(fields, lambda field, at: ~field["name"].eqNullSafe(_name_at(fields, at + 1)))
+    fields = F.zip_with(entries(element), entries(_mark_strings(element)), describe)
+    return _let(F.array_sort(fields, _by_name), _last_of_each_name)
 
-    def by_name(left: Column, right: Column) -> Column:
-        return (left["name"] > right["name"]).cast("int") - (left["name"] < right["name"]).cast("int")
 
-    fields = F.zip_with(entries(element), entries(_mark_strings(element)), describe)
-    return _let(F.array_sort(fields, by_name), last_of_each_name)
+def _by_name(left: Column, right: Column) -> Column:
+    a, b = left["name"], right["name"]
+    return F.when(a < b, -1).when(a > b, 1).otherwise(0)
 
 
-def _name_at(fields: Column, position: Column) -> Column:
-    return F.get(fields, position)["name"]
+def _last_of_each_name(fields: Column) -> Column:
+    """The sort is stable, so the last of a name is the one that a different name follows."""
+    return F.filter(fields, lambda f, at: ~f["name"].eqNullSafe(F.get(fields, at + 1)["name"]))
 
 
 def _only_value(text: Column, value_type: str, strict: bool) -> Column:
@@ -95,9 +107,9 @@ def _only_value(text: Column, value_type: str, strict: bool) -> Column:
     )
 
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once, however often `use` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def _mark_strings(text: Column) -> Column:

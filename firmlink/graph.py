@@ -179,8 +179,8 @@ class RecordGraph(Graph):
 class StoredGraph(Graph):
     """A graph that loads or streams have written, as of one commit. Rows carry audit stamps.
 
-    `today` defaults to the day of the latest load of employments. Analyses judge the stored records
-    by it, so they are right even before held edges are replayed or the edges moved to that day.
+    `today` defaults to the day of the latest load of employments. Analyses read the stored records
+    as of it, so they are right even before held edges are replayed or the edges moved to that day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, today: date | None = None) -> None:

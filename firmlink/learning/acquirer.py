@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from firmlink.analysis.careers import job_changes
 from firmlink.operators.joins import skew_join
-from firmlink.operators.rows import fan_out, union_all
 from firmlink.operators.ordered import top_per_group
+from firmlink.operators.rows import fan_out, union_all
 from firmlink.scratch import materialize, snapshot
 
 _FEATURES = {
@@ -41,7 +41,10 @@ def predict_acquirer(
         targets.toDF("company").selectExpr("company", "true AS is_target")
         .union(deals.selectExpr("company", "false"))
         .groupBy("company")
-        .agg(F.expr("bool_or(is_target) AS is_target"), F.expr("bool_or(NOT is_target) AS is_example"))
+        .agg(
+            F.expr("bool_or(is_target) AS is_target"),
+            F.expr("bool_or(NOT is_target) AS is_example"),
+        )
     )
     candidates = snapshot(
         _candidates(subjects, deals, company_ids.toDF("buyer"), stints, count),
@@ -94,5 +97,6 @@ def _candidates(
 
 def _trained_weights(examples: DataFrame) -> dict[str, float]:
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(labelCol="bought", regParam=0.001, maxIter=20, tol=1e-4).fit(assembled)
+    regression = LogisticRegression(labelCol="bought", regParam=0.001, maxIter=20, tol=1e-4)
+    model = regression.fit(assembled)
     return dict(zip(_FEATURES, model.coefficients.toArray().tolist()))

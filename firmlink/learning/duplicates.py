@@ -59,7 +59,9 @@ def resolve_companies(graph: Graph, merge_score: float = MERGE_SCORE) -> DataFra
             "company_name",
             _bare_name("company_name").alias("name"),
             # The least of these is the best-staffed company, and among equals the least id.
-            F.expr("struct(-coalesce(count, 0) AS minus_people, company_id AS id, headcount) AS own"),
+            F.expr(
+                "struct(-coalesce(count, 0) AS minus_people, company_id AS id, headcount) AS own"
+            ),
         )
     )
     pairs = materialize(_comparisons(companies.where("name != ''")))
@@ -76,7 +78,9 @@ def resolve_companies(graph: Graph, merge_score: float = MERGE_SCORE) -> DataFra
     roots = follow_to_root(matches.selectExpr("company_id AS node", "matched_id AS parent"))
     merged = matches.join(roots.selectExpr("node AS company_id", "root"), "company_id")
     return companies.join(merged, "company_id", "left").select(
-        "company_id", "company_name", F.coalesce("root", "company_id").alias("canonical_id"), *evidence
+        "company_id", "company_name", F.coalesce(
+            "root", "company_id"
+        ).alias("canonical_id"), *evidence
     )
 
 
@@ -114,7 +118,10 @@ def _comparisons(companies: DataFrame) -> DataFrame:
         similar = skew_join(similar, names.toDF(side, f"first_{side}", f"common_{side}"), side)
     return namesakes.union(
         similar.selectExpr(
-            "greatest(first_a, first_b)", "least(first_a, first_b)", "similarity", "common_a OR common_b"
+            "greatest(first_a, first_b) AS own",
+            "least(first_a, first_b) AS other",
+            "similarity",
+            "common_a OR common_b",
         )
     )
 

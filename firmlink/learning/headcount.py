@@ -40,9 +40,11 @@ def impute_headcount(graph: Graph, held_out: Column | None = None) -> DataFrame:
 
     scored = companies.rows.withColumn("prediction", F.col("log_current_people"))
     if companies.totals["examples"]:
-        assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(companies.rows)
+        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+        assembled = assembler.transform(companies.rows)
         examples = assembled.where("split_name = 'train'").withColumn("label", F.log1p("headcount"))
-        scored = LinearRegression(solver="normal", regParam=0.001).fit(examples).transform(assembled)
+        model = LinearRegression(solver="normal", regParam=0.001).fit(examples)
+        scored = model.transform(assembled)
     # No headcount exceeds a 64-bit integer, whose logarithm is below 44.
     predicted = F.expr("expm1(least(greatest(prediction, 0), 44)) AS predicted_headcount")
     return scored.select("company_id", "split_name", "headcount", predicted)

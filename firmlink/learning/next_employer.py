@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from firmlink.functions.dates import day_of
 from firmlink.model import JOB_KEY
 from firmlink.operators.joins import skew_join
-from firmlink.operators.rows import both_directions
 from firmlink.operators.ordered import group_size, previous, row_number, scan_groups, top_per_group
+from firmlink.operators.rows import both_directions
 from firmlink.scratch import Snapshot, materialize, snapshot
 
 # How much the last employer counts, the one before, and the one before that.
@@ -35,8 +35,9 @@ def predict_next_employer(
     used; their ends would give away what happened later.
     """
     started = employments.select(*JOB_KEY, day_of("start_date").alias("start_day")).dropna()
+    early = started.where(F.col("start_day") < before)
     past = (
-        skew_join(started.where(F.col("start_day") < before), company_ids, "company_id", "left_semi")
+        skew_join(early, company_ids, "company_id", "left_semi")
         .groupBy(*JOB_KEY)
         .agg(F.max("start_day").alias("start_day"))
     )

@@ -49,7 +49,7 @@ def cluster_titles(employments: DataFrame) -> DataFrame:
 
 
 def staff_by_occupation(graph: Graph, occupations: DataFrame) -> DataFrame:
-    """Each organization's current `people` per occupation, and their `share` of its titled staff."""
+    """Current `people` per organization and occupation, and their `share` of its titled staff."""
     staff = graph.at_known_company(current_titles(graph.stints, graph.today))
     counts = (
         skew_join(staff, occupations, "employment_title")
@@ -57,7 +57,9 @@ def staff_by_occupation(graph: Graph, occupations: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("people"))
     )
     totals = counts.groupBy("company_id").agg(F.sum("people").alias("total"))
-    return skew_join(counts, totals, "company_id").selectExpr(*counts.columns, "people / total AS share")
+    return skew_join(counts, totals, "company_id").selectExpr(
+        *counts.columns, "people / total AS share"
+    )
 
 
 def occupation_moves(stints: DataFrame, occupations: DataFrame) -> DataFrame:
@@ -71,7 +73,9 @@ def occupation_moves(stints: DataFrame, occupations: DataFrame) -> DataFrame:
     return (
         scan_groups(careers, ["person_id"], ["start_day", "company_id"], before=before)
         .where("before IS NOT NULL")
-        .groupBy(F.expr("before.occupation AS from_occupation"), F.expr("occupation AS to_occupation"))
+        .groupBy(
+            F.expr("before.occupation AS from_occupation"), F.expr("occupation AS to_occupation")
+        )
         .agg(
             F.expr("count(*) AS moves"),
             F.expr("count_if(before.company_id != company_id) AS employer_changes"),

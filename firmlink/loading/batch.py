@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink import tables
+from firmlink.functions.json_text import encode
 from firmlink.graph import StoredGraph, accepted, as_stints
 from firmlink.loading import edges
 from firmlink.loading.upsert import Load
@@ -111,7 +112,8 @@ def apply_to_graph(load: Load, records: Records, job_history: bool = True) -> No
     """
     by_label = {entity.label: rows for entity, rows in records.items()}
     if (employments := by_label.get(EMPLOYMENT.label)) is not None:
-        stints = as_stints(employments if job_history else last_per_key(employments, EMPLOYMENT.key))
+        kept = employments if job_history else last_per_key(employments, EMPLOYMENT.key)
+        stints = as_stints(kept)
         load.upsert(tables.STINTS, stints)
     apply_to_nodes(load, records)
 
@@ -159,7 +161,7 @@ def _screen(load: Load, records: Records) -> Records:
             F.lit(entity.topic).alias("topic"),
             load.arrival(rows).alias("seq"),
             reject_reason(entity).alias("reason"),
-            F.to_json(F.struct(*rows.drop("seq").columns), {"ignoreNullFields": "false"}).alias("record"),
+            encode(F.struct(*rows.drop("seq").columns)).alias("record"),
             F.lit(load.now).alias("rejected_at"),
         )
         for entity, rows in records.items()

@@ -8,17 +8,12 @@ is {"label", "id"}. Properties include nulls and the audit stamps.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.functions.json_text import encode
 from firmlink.graph import StoredGraph
 from firmlink.model import ACQUIRED, ACQUISITION, COMPANY, EMPLOYMENT
 from firmlink.operators.rows import union_all
 from firmlink.sources.store import Table
 
-_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
 
 def export_json(graph: StoredGraph, folder: str) -> None:
     """Write every node, custom labels included, and every edge to a new folder of UTF-8 files."""
@@ -51,4 +46,4 @@ def _edge_lines(edges: DataFrame) -> DataFrame:
 
 def _line(kind: str, **fields: Column) -> Column:
     named = (value.alias(name) for name, value in fields.items())
-    return F.to_json(F.struct(F.lit(kind).alias("kind"), *named), _JSON_OPTIONS).alias("value")
+    return encode(F.struct(F.lit(kind).alias("kind"), *named)).alias("value")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.functions.json_text import encode
 from firmlink.model import STANDARD_TOPICS, Entity, TopicMapping
 from firmlink.operators.ordered import paginate, row_number, scan_groups
 from firmlink.scratch import materialize, write_table
@@ -25,7 +26,9 @@ def publish_files(
     `element_count` and `offset_no`; for a refused file the status is the reason.
     """
     checked = materialize(check_files(files, mapping).drop("keyless_count"))
-    numbered = scan_groups(checked.where(is_readable()), ["topic"], ["file_id"], number=row_number())
+    numbered = scan_groups(
+        checked.where(is_readable()), ["topic"], ["file_id"], number=row_number()
+    )
     outgoing = numbered.withColumns(
         {
             "partition_no": F.lit(0),
@@ -52,12 +55,12 @@ def publish_records(
     The records of one node go to one partition, in `seq` order, so a reader sees the same winner.
     """
     fields = [name for name in records.columns if name != "seq"]
-    encoded = records.select(
+    placed = records.select(
         F.pmod(F.xxhash64(*entity.key), F.lit(partitions)).cast("int").alias("partition_no"),
         "seq",
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"),
+        F.struct(*fields).alias("record"),
     )
-    pages = paginate(encoded, ["partition_no"], ["seq"], "record", records_per_message)
+    pages = paginate(placed, ["partition_no"], ["seq"], "record", records_per_message, encode)
     payload = F.concat(F.lit("["), F.array_join("items", ","), F.lit("]"))
     outgoing = pages.select(
         F.lit(entity.topic).alias("topic"),

@@ -78,7 +78,9 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _named(members: DataFrame) -> DataFrame:
     """From (node, leader) to (node, component, size)."""
-    groups = members.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
+    groups = members.groupBy("leader").agg(
+        F.expr("min(node) AS component"), F.expr("count(*) AS size")
+    )
     return skew_join(members, groups, "leader").drop("leader")
 
 
@@ -95,7 +97,9 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
     )
     walks, onward = nearest, nearest.toDF("last", "next")
     for _ in range(LEADER_JUMPS):
-        walks = skew_join(walks, onward, "last").selectExpr("node", "last AS before", "next AS last")
+        walks = skew_join(walks, onward, "last").selectExpr(
+            "node", "last AS before", "next AS last"
+        )
     return materialize(walks.selectExpr("node", "least(before, last) AS leader"))
 
 

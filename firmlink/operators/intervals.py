@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink.operators.joins import skew_join
-from firmlink.operators.rows import fan_out, spread
 from firmlink.operators.ordered import running_sum, scan_groups
+from firmlink.operators.rows import fan_out, spread
 from firmlink.scratch import materialize
 
 
@@ -56,7 +56,8 @@ def overlapping_pairs(ranges: DataFrame, key: str, item: str) -> DataFrame:
         "last_day AS earlier_last_day",
         "explode(sequence(number + 1, last_partner)) AS number",
     )
-    return skew_join(earlier, numbered, [key, "number"]).selectExpr(
+    # The planner does not see how far the partners multiply the rows, and might broadcast them.
+    return skew_join(earlier.hint("merge"), numbered, [key, "number"]).selectExpr(
         key,
         "earlier",
         f"{item} AS later",

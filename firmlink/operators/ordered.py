@@ -136,12 +136,18 @@ def scan_groups(
 
 
 def paginate(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], item: str, page_size: int
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    item: str,
+    page_size: int,
+    render: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """Each group's `item` values in `order`, as rows of (key, page_no, total, items).
 
     Pages are numbered from 0 and hold at most `page_size` items; `total` counts all of the group's.
-    A null item is not listed, but gives a group that has no others an empty page.
+    A null item is not listed, but gives a group that has no others an empty page. `render` turns
+    the item column into what is listed, after the shuffle.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one item")
@@ -149,7 +155,8 @@ def paginate(
     one = listed.cast("int")
     numbered = scan_groups(rows, key, order, _number=running_sum(one), total=group_sum(one))
     page_no = F.expr(f"greatest(_number - 1, 0) div {page_size}").alias("page_no")
-    items = F.sort_array(F.collect_list(F.when(listed, F.struct("_number", item))))[item]
+    entry = F.when(listed, F.struct("_number", render(item).alias("item")))
+    items = F.sort_array(F.collect_list(entry))["item"]
     return numbered.groupBy(*key, page_no, "total").agg(items.alias("items"))
 
 

@@ -13,8 +13,8 @@ STEPS_PER_PASS = 5
 def pagerank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
     """(node, score) after exactly `iterations` simultaneous updates from a uniform start.
 
-    `nodes` is one column of distinct ids and `arcs` is (src, dst, weight) among them. A node without
-    arcs spreads its score over all nodes.
+    `nodes` is one column of distinct ids and `arcs` is (src, dst, weight) among them. A node
+    without arcs spreads its score over all nodes.
 
     An update moves score along the arcs and then tops every node up by one common amount. That
     amount is a global sum, which would force a job per update. Since the update is linear, the job

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions.text import ngrams
 from firmlink.operators.joins import skew_join, tiled_join
-from firmlink.operators.rows import spread, with_column_once
+from firmlink.operators.rows import with_column_once
 from firmlink.scratch import materialize, snapshot
 
 FEW_FRAGMENTS = 128
@@ -45,7 +45,7 @@ def similar_texts(
     """
     if not 0.3 <= threshold <= 1:
         raise ValueError("the threshold must be between 0.3 and 1")
-    distinct = spread(texts.toDF("text").where("length(text) >= 3").distinct(), "text")
+    distinct = texts.toDF("text").where("length(text) >= 3").distinct()
     signatures = materialize(_signatures(distinct, threshold))
     banded = signatures.selectExpr("explode(buckets) AS bucket", "text", "size", "bits")
     sizes = snapshot(banded.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
@@ -60,11 +60,12 @@ def similar_texts(
     members = materialize(members)
 
     # Each bit in which two texts differ proves a trigram that only one of them has.
+    proven_unshared = F.expr("greatest(bit_count(a_bits ^ b_bits), abs(a_size - b_size))")
     most_unshared = F.expr("a_size + b_size") * ((1 - threshold) / (1 + threshold) + 1e-9)
     a, b = (members.toDF("bucket", side, f"{side}_size", f"{side}_bits") for side in "ab")
     proposals = (
         tiled_join(a, b, "bucket")
-        .where(F.expr("greatest(bit_count(a_bits ^ b_bits), abs(a_size - b_size))") <= most_unshared)
+        .where(proven_unshared <= most_unshared)
         .where("a < b")
         .select("a", "b", "a_size", "b_size")
         .distinct()
@@ -101,7 +102,7 @@ def _signatures(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _rarest_grams(texts: DataFrame, wanted: DataFrame, threshold: float) -> DataFrame:
-    """(text, gram): so many of a text's rarest trigrams that a similar text cannot lack them all."""
+    """(text, gram): so many of a text's rarest trigrams that any similar text has one of them."""
     ranked = (
         skew_join(_grams(wanted), _grams(texts).groupBy("gram").count(), "gram")
         .groupBy("text")

@@ -77,7 +77,9 @@ def shortest_path_tree(origins: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     vertex, via = ["id", "kind"], ["via_id", "via_kind"]
-    level = snapshot(origins.selectExpr(*vertex, "string(NULL) AS via_kind", "bigint(NULL) AS via_id"))
+    level = snapshot(
+        origins.selectExpr(*vertex, "string(NULL) AS via_kind", "bigint(NULL) AS via_id")
+    )
     found, earlier = [level.rows.withColumn("hops", F.lit(0))], []
     for hops in count(1):
         frontier = level.rows.select(*vertex)

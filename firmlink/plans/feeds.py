@@ -26,7 +26,9 @@ def publish_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each readable file as one message, and list the messages as they are read back."""
     folder = new_folder(spark, "published")
     log = MessageLog(spark, f"{folder}/log")
-    report = publish.publish_files(Inputs(spark, data_dir).files(), log, f"{folder}/report", SECOND_LOAD)
+    report = publish.publish_files(
+        Inputs(spark, data_dir).files(), log, f"{folder}/report", SECOND_LOAD
+    )
     return (
         log.read()
         .join(report, ["topic", "offset_no"])
@@ -40,7 +42,9 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Inputs(spark, data_dir).records(EMPLOYMENT)
     publish.publish_records(records, EMPLOYMENT, log, now=SECOND_LOAD)
     received = materialize(messages.read_topic(log.read(), EMPLOYMENT.topic))
-    numbered = scan_groups(received, ["person_id"], ["offset_no", "element_no"], record_no=row_number())
+    numbered = scan_groups(
+        received, ["person_id"], ["offset_no", "element_no"], record_no=row_number()
+    )
     others = [name for name in EMPLOYMENT.fields if name != "person_id"]
     return numbered.select("person_id", "record_no", *others, "partition_no", "offset_no")
 

@@ -77,7 +77,9 @@ def isolated_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquisitions_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list and count of every company's acquisition records."""
     inputs = Inputs(spark, data_dir)
-    return name_graph.acquisitions_by_parent(inputs.graph().company_ids, inputs.records(ACQUISITION))
+    return name_graph.acquisitions_by_parent(
+        inputs.graph().company_ids, inputs.records(ACQUISITION)
+    )
 
 
 def acquisition_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def find_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     wanted = inputs.questions("find").select("question_id", "company_id")
     return nodes.find_nodes(inputs.graph().nodes, wanted, "company_id").select(
-        "question_id", "label", "id", F.coalesce("company_name", "employment_title").alias("caption")
+        "question_id", "label", "id", F.coalesce(
+            "company_name", "employment_title"
+        ).alias("caption")
     )
 
 

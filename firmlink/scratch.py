@@ -59,7 +59,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them without their lineage.
 
-    The table lasts until the enclosing `temporary_tables` block ends, or else until the process does.
+    The table lasts until the enclosing `temporary_tables` block, or else the process, ends.
     """
     path = f"{_intermediates(rows.sparkSession)}/{uuid4().hex}"
     written = write_table(rows, path)

@@ -73,7 +73,9 @@ def read_records(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
         first_fault=F.min("fault"),
     )
     if records.totals["faults"]:
-        raise InputError("{faults} unusable file(s), such as {first_fault}".format(**records.totals))
+        raise InputError(
+            "{faults} unusable file(s), such as {first_fault}".format(**records.totals)
+        )
     if not records.count:
         raise InputError(f"{path} holds no files")
     return records.rows.drop("fault")

@@ -25,7 +25,7 @@ class MessageLog:
 
     spark: SparkSession
     path: str
-    max_files_per_batch: int | None = None
+    bytes_per_micro_batch: int = 8 << 30
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
@@ -33,8 +33,7 @@ class MessageLog:
     def stream(self) -> DataFrame:
         """All messages from the earliest on, and those that arrive later."""
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", self.bytes_per_micro_batch)
         # A file stream takes a folder or a glob, so a single file is named by a glob of one.
         folder, slash, name = self.path.rpartition("/")
         is_file = Location(self.spark, self.path).is_file()
@@ -112,7 +111,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def read_topic(
     messages: DataFrame, topic: str, from_offset: int = 0, mapping: TopicMapping = STANDARD_TOPICS
 ) -> DataFrame:
-    """The objects of one topic, valid or not, as typed rows from `from_offset` in each partition."""
+    """A topic's objects, valid or not, as typed rows from `from_offset` in each partition."""
     entity = mapping[topic]
     wanted = messages.where((F.col("topic") == topic) & (F.col("offset_no") >= from_offset))
     return (

@@ -121,7 +121,9 @@ class Store:
             commit = Commit(self, self._listings, pool)
             yield commit
             listings = self._listings | commit.wait()
-        state = {"properties": commit.properties, "tables": [t.to_json() for t in listings.values()]}
+        state = {
+            "properties": commit.properties, "tables": [t.to_json() for t in listings.values()]
+        }
         draft = Location(self.spark, f"{self.folder}/_commits/{uuid4().hex}.draft")
         draft.write_text(json.dumps(state, indent=1))
         if not draft.rename_unless_taken(self._commit_file(commit.version)):

@@ -82,8 +82,8 @@ def link_monitor(store: Store, known_company_ids: DataFrame) -> Consumer:
             waiting = store.read(LINKS, matching=newcomers).where("link_state = 'pending'")
             links = links.union(waiting.select(*LINKS.key, F.lit(0)))
         state = F.expr("if(has_arrived, 'linked', 'pending') AS link_state")
-        judged = is_listed(links, "company_id", arrived, "has_arrived").select(*links.columns, state)
-        commit.merge(LINKS, LINKS.combine(judged))
+        judged = is_listed(links, "company_id", arrived, "has_arrived")
+        commit.merge(LINKS, LINKS.combine(judged.select(*links.columns, state)))
 
     return Consumer("link_monitor", store, track, STANDARD_TOPICS.topics)
 
@@ -134,7 +134,8 @@ def alert_on_acquirer_hires(
     stints = as_stints(_valid_records(messages, EMPLOYMENT.topic))
     hires = stints.where(~has_ended("end_day", graph.today)).select(*JOB_KEY)
     alerts = AlumniWatchlist.of(graph).materialized().matches(hires).dropDuplicates()
-    return run_stream(alerts.writeStream.format("parquet").option("path", folder), checkpoint, follow)
+    writer = alerts.writeStream.format("parquet").option("path", folder)
+    return run_stream(writer, checkpoint, follow)
 
 
 def _valid_records(messages: DataFrame, *topics: str) -> DataFrame:

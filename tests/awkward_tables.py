@@ -24,7 +24,9 @@ NAMES = [
     "Birch | Sons", 'The "Q" \\ Co', "Tab\there", "ÉLAN Söhne", "Берёза", "100% Oak", "3:Cook",
     "\U0001f680 Rockets", "Ａ Wide", "Two\nLines", "{}", "null",
 ]
-TITLES = [None, "", "Cook", "cook ", "Senior  Cook", "Night\tPorter", 'A "B" | C', "調理師", "x" * 3000]
+TITLES = [
+    None, "", "Cook", "cook ", "Senior  Cook", "Night\tPorter", 'A "B" | C', "調理師", "x" * 3000
+]
 GOOD_DATES = [
     "1900-01-01", "2019-12-31", "2020-01-01", "2020-01-01 09:00:00", "2020-01-02", "2020-02-29",
     "2021-12-30", "2021-12-31 23:59:59", "2022-01-01", "2023-12-31", "2024-01-31 23:59:59",
@@ -38,7 +40,8 @@ ODD_VALUES = ["7", 7.5, 7.0, True, None, [1, "a"], {"company_id": 1}, 2**63, "",
 ODD_ELEMENTS = [None, 17, "ping", [], [{"company_id": 1}], {}, '{"company_id": 1, "person_id": 1}']
 BROKEN_TEXTS = [
     None, "", " ", "[]", " [ ] ", "null", "17", '"[]"', '{"company_id": 1}', '[{"company_id": 1},]',
-    '[{"company_id": 1}],', '[{"company_id": 1}] x', '[{"company_id": 1}]]', '[{"company_id": 1}][]',
+    '[{"company_id": 1}],', '[{"company_id": 1}] x', '[{"company_id": 1}]]',
+    '[{"company_id": 1}][]',
     '[{"company_id": 1}],[2]', "[{'company_id': 1}]", '[{"company_id": 1', '[{"company_id": 01}]',
     '[{"company_id": 1, "headcount": NaN}]', '[{company_id: 1}]', '[{"company_id": 1 /* a */}]',
     '[{"company_id": 2, "person_id": 2, "company_name": "raw\ttab", "employment_title": "a\nb"}]',
@@ -129,7 +132,9 @@ class AwkwardTables(random.Random):
 
     def acquisition(self) -> dict:
         merged = self.choice([None, False, True, True])
-        return _deal(self.any_company(), self.any_company()) | {"merged_into_parent_company": merged}
+        return _deal(self.any_company(), self.any_company()) | {
+            "merged_into_parent_company": merged
+        }
 
     def employment(self) -> dict:
         return {
@@ -152,7 +157,9 @@ class AwkwardTables(random.Random):
     def element(self, topic: str):
         if self.random() < 0.1:
             return self.choice(ODD_ELEMENTS)
-        makers = {"persons": self.employment, "acq_companies": self.acquisition, "offices": self.office}
+        makers = {
+            "persons": self.employment, "acq_companies": self.acquisition, "offices": self.office
+        }
         record = makers.get(topic, self.company)()
         field, damage = self.choice(list(record)), self.random()
         if damage < 0.15:
@@ -174,7 +181,9 @@ class AwkwardTables(random.Random):
         return texts
 
     def messages(self) -> list[dict]:
-        payloads = [(topic, None if text is None else text.encode()) for topic, text in self.texts()]
+        payloads = [
+            (topic, None if text is None else text.encode()) for topic, text in self.texts()
+        ]
         payloads.append(("companies", b'[{"company_id": 1, "company_name": "caf\xe9"}]'))
         ages = [-90, -30, 0, 959, 959.999999, 960, 3600, 86_400, 200_000]
         rows = []
@@ -186,7 +195,9 @@ class AwkwardTables(random.Random):
         return rows + retries + self.choices(rows, k=40)
 
     def files(self) -> list[dict]:
-        rows = [{"file_name": "a b.data", "entity": e, "file_text": text} for e, text in self.texts()]
+        rows = [
+            {"file_name": "a b.data", "entity": e, "file_text": text} for e, text in self.texts()
+        ]
         return self.numbered(rows, "file_id")
 
     def questions(self) -> list[dict]:

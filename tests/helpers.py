@@ -1,4 +1,4 @@
-"""Building small frames, and running independent Spark work side by side to keep the suite short."""
+"""Building small frames, and running independent Spark work side by side to save time."""
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor

@@ -1,4 +1,4 @@
-"""Building and changing a stored graph from JSON files. The broken files are made up for the tests."""
+"""Building and changing a graph from JSON files. The broken files are made up for the tests."""
 
 import json
 import shutil
@@ -6,7 +6,16 @@ from dataclasses import replace
 
 import pytest
 
-from firmlink import ACQUISITION, COMPANY, InputError, Store, StoredGraph, build_graph, tables, update_graph
+from firmlink import (
+    ACQUISITION,
+    COMPANY,
+    InputError,
+    Store,
+    StoredGraph,
+    build_graph,
+    tables,
+    update_graph,
+)
 from firmlink.analysis import ownership, quality, workforce
 from firmlink.analysis.nodes import recent_nodes
 from firmlink.loading.batch import load_nodes, patch_nodes
@@ -14,7 +23,20 @@ from firmlink.loading.edges import advance_day, replay_held_edges
 from firmlink.model import DEAL_KEY, JOB_KEY
 from firmlink.sources.files import import_delivery, read_records
 from tests.helpers import frame, rows
-from tests.story import ALDER, BIRCH, CEDAR, EVENING, LATE, MORNING, NIGHT, SUMMER, company, stint, write_inputs, write_json
+from tests.story import (
+    ALDER,
+    BIRCH,
+    CEDAR,
+    EVENING,
+    LATE,
+    MORNING,
+    NIGHT,
+    SUMMER,
+    company,
+    stint,
+    write_inputs,
+    write_json,
+)
 
 FIRST_EDGES = {
     ("ACQUIRED", ALDER, BIRCH),
@@ -61,12 +83,16 @@ def test_a_build_holds_the_last_records_their_edges_and_the_rejects(built):
 def test_analyses_run_on_a_stored_graph(built):
     moved = rows(workforce.ex_employees_at_acquirer(built))
     assert moved == [(1, BIRCH, ALDER, "Birch | Söhne", "Alder Works")]
-    assert rows(ownership.ultimate_parents(built)) == [(BIRCH, ALDER, ALDER, 1), (CEDAR, LATE, LATE, 1)]
+    assert rows(ownership.ultimate_parents(built)) == [
+        (BIRCH, ALDER, ALDER, 1), (CEDAR, LATE, LATE, 1)
+    ]
 
 
 def test_alumni_of_a_company_with_many_buyers_are_recognised_too(built):
     watchlist = workforce.AlumniWatchlist.of(built, few_buyers=0)
-    jobs = frame(built.store.spark, "person_id long, company_id long", [(1, ALDER), (1, CEDAR), (2, ALDER)])
+    jobs = frame(
+        built.store.spark, "person_id long, company_id long", [(1, ALDER), (1, CEDAR), (2, ALDER)]
+    )
     assert rows(watchlist.matches(jobs)) == [(1, BIRCH, ALDER)]
 
 
@@ -75,7 +101,9 @@ def test_ending_one_job_retires_only_its_edge(spark, folder, tmp_path):
     graph = update_graph(spark, folder, employments=leaving, now=EVENING)
     changed = {("WORKS_AT", 2, CEDAR), ("EX_EMPLOYEE_OF", 2, CEDAR)}
     assert edges(spark, folder) ^ FIRST_EDGES == changed
-    assert rows(recent_nodes(graph.nodes, EVENING), "label", "id", "created") == [("Person", 2, MORNING)]
+    assert rows(recent_nodes(graph.nodes, EVENING), "label", "id", "created") == [
+        ("Person", 2, MORNING)
+    ]
 
 
 def test_replay_links_a_late_company_once_and_respects_later_decisions(spark, folder, tmp_path):
@@ -151,9 +179,13 @@ def test_a_delivery_reports_its_unreadable_files(spark, tmp_path):
 def test_a_patch_by_a_composite_key_keeps_other_columns_and_can_be_repeated(spark, tmp_path):
     entity, store = replace(ACQUISITION, key=DEAL_KEY), Store(spark, str(tmp_path))
     key = "seq long, parent_company_id long, acquired_company_id long"
-    stored = frame(spark, f"{key}, merged_into_parent_company boolean", [(1, 1, 2, True), (2, 3, 2, False)])
+    stored = frame(
+        spark, f"{key}, merged_into_parent_company boolean", [(1, 1, 2, True), (2, 3, 2, False)]
+    )
     load_nodes(store, {entity: stored})
     for _ in range(2):
-        patch_nodes(store, entity, frame(spark, f"{key}, price long", [(1, 1, 2, 50), (2, 1, 4, 60)]))
+        patch_nodes(
+            store, entity, frame(spark, f"{key}, price long", [(1, 1, 2, 50), (2, 1, 4, 60)])
+        )
     patched = rows(store.read(tables.node_table(entity)), *entity.fields, "price")
     assert patched == [(1, 2, True, 50), (1, 4, None, 60), (3, 2, False, None)]

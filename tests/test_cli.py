@@ -6,7 +6,17 @@ import pytest
 
 from firmlink.cli import main
 from tests.helpers import rows, run_all
-from tests.story import ALDER, BIRCH, CEDAR, EVENING, LATE, MORNING, company, write_inputs, write_json
+from tests.story import (
+    ALDER,
+    BIRCH,
+    CEDAR,
+    EVENING,
+    LATE,
+    MORNING,
+    company,
+    write_inputs,
+    write_json,
+)
 
 ANSWERS = {
     ("ask", "acquirer", "--name", "cedar", "--partial"): [
@@ -41,9 +51,9 @@ def root(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("cli")
     write_json(root / "changes" / "1.data", [company(LATE, "Larch", 7)])
     (root / "changes" / "2.data").write_text('[{"company_id": 2},]')
-    graph, log = root / "graph", root / "log"
+    graph, log, changes = root / "graph", root / "log", root / "changes"
     assert run("build", "--open-properties", graph=graph, now=MORNING, **write_inputs(root)) == 0
-    assert run("publish", files=root / "changes", topic="companies", log=log, out=root / "sent") == 0
+    assert run("publish", files=changes, topic="companies", log=log, out=root / "sent") == 0
     assert run("stream", graph=graph, log=log, checkpoint=root / "checkpoint", now=EVENING) == 0
     assert run("compact", graph=graph) == 0
     return root

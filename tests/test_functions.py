@@ -40,7 +40,9 @@ def test_a_job_that_ends_today_is_current(spark):
 def test_minutes_are_truncated_toward_zero(spark):
     now = datetime(2024, 2, 1, tzinfo=UTC)
     instants = [now - timedelta(seconds=s) for s in (959.999999, 960, -59, -60)]
-    assert values_of(spark, minutes_since(F.col("x"), now), instants, "timestamp") == [15, 16, 0, -1]
+    assert values_of(
+        spark, minutes_since(F.col("x"), now), instants, "timestamp"
+    ) == [15, 16, 0, -1]
 
 
 def test_the_clock_is_utc():
@@ -73,7 +75,9 @@ def test_raw_control_characters_pass_only_when_not_strict(spark):
 
 
 def test_a_string_that_looks_like_an_object_is_none(spark):
-    kinds = F.transform(json_text.array_elements(F.col("x"), True), lambda e: json_text.is_object(e))
+    kinds = F.transform(
+        json_text.array_elements(F.col("x"), True), lambda e: json_text.is_object(e)
+    )
     texts = ['["{}", {}, null, " {}"]', '["\\u007b}", {"a": "{"}]']
     assert values_of(spark, kinds, texts) == [[False, True, False, False], [False, True]]
 
@@ -93,6 +97,8 @@ def test_any_objects_come_back_field_for_field(spark, objects):
     (decoded,) = values_of(spark, fields, [json.dumps(objects)])
 
     def value(field):
-        return field["value"] if field["json_type"] in ("string", "null") else json.loads(field["value"])
+        return field["value"] if field["json_type"] in (
+            "string", "null"
+        ) else json.loads(field["value"])
 
     assert [{field["name"]: value(field) for field in fields} for fields in decoded] == objects

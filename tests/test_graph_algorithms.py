@@ -58,14 +58,20 @@ def test_reach_finds_the_fewest_hops_through_cycles_and_a_long_chain(spark, max_
 def test_closure_is_the_same_when_shortcuts_stop_growing(spark, monkeypatch, shortcuts_per_arc):
     monkeypatch.setattr(traversal, "SHORTCUTS_PER_ARC", shortcuts_per_arc)
     arcs = random_arcs(1, 30, 35) + chain(29, 12)
-    expected = [(a, b, hops) for a, found in reachable(arcs).items() for b, hops in found.items() if hops]
+    expected = [
+        (a, b, hops) for a, found in reachable(arcs).items() for b, hops in found.items() if hops
+    ]
     assert rows(traversal.closure(frame(spark, ARCS, arcs))) == sorted(expected)
 
 
 def test_roots_are_found_for_chains_and_not_in_or_below_cycles(spark):
     endless = [(-1, -2), (-2, -3), (-3, -1), (-4, -1), (-5, -5)]
-    found = rows(traversal.follow_to_root(frame(spark, "node long, parent long", chain(0, 700) + endless)))
-    assert found == [(n, None, None) for n in range(-5, 0)] + [(n, 700, 700 - n) for n in range(700)]
+    found = rows(
+        traversal.follow_to_root(frame(spark, "node long, parent long", chain(0, 700) + endless))
+    )
+    assert found == [(n, None, None) for n in range(-5, 0)] + [
+        (n, 700, 700 - n) for n in range(700)
+    ]
 
 
 def test_components_of_a_hub_a_long_chain_and_scattered_edges(spark):
@@ -77,11 +83,17 @@ def test_components_of_a_hub_a_long_chain_and_scattered_edges(spark):
 
 @pytest.mark.parametrize("first_search_rows", [400, 10**6])
 def test_cycles_are_the_same_from_a_few_pivots_as_from_all(spark, first_search_rows):
-    rings = [(50, 51), (51, 50), (51, 52), (52, 53), (53, 54), (54, 53), (54, 54), (60, 60), (0, 50)]
+    rings = [
+        (50, 51), (51, 50), (51, 52), (52, 53), (53, 54), (54, 53), (54, 54), (60, 60), (0, 50)
+    ]
     arcs = random_arcs(3, 16, 45) + rings
     around = reachable(arcs)
-    mutual = {node: [other for other in found if node in around[other]] for node, found in around.items()}
-    expected = [(n, min(ring), len(ring)) for n, ring in mutual.items() if len(ring) > 1 or (n, n) in arcs]
+    mutual = {
+        node: [other for other in found if node in around[other]] for node, found in around.items()
+    }
+    expected = [
+        (n, min(ring), len(ring)) for n, ring in mutual.items() if len(ring) > 1 or (n, n) in arcs
+    ]
     assert rows(cyclic_components(frame(spark, ARCS, arcs), first_search_rows)) == sorted(expected)
 
 
@@ -92,7 +104,9 @@ def test_pagerank_equals_plain_iteration(spark):
     scores = [1 / 20] * 20
     for _ in range(7):
         stranded = sum(scores[node] for node in nodes if not total[node])
-        received = [sum(scores[a] * w / total[a] for a, b, w in arcs if b == node) for node in nodes]
+        received = [
+            sum(scores[a] * w / total[a] for a, b, w in arcs if b == node) for node in nodes
+        ]
         scores = [0.2 / 20 + 0.8 * (amount + stranded / 20) for amount in received]
     result = pagerank(spark.range(20), frame(spark, f"{ARCS}, weight long", arcs), 7, damping=0.8)
     assert [score for _, score in rows(result)] == pytest.approx(scores, rel=1e-12)

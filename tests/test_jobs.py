@@ -11,7 +11,9 @@ from tests.helpers import run_all
 from tests.sql_check import assert_matches_definition, assert_same_rows, query, rows_of
 
 DEFINED = [name for name in defined_jobs() if name in JOBS]
-PARTLY_DEFINED = ["export_graph_json", "publish_records", "replay_quarantine", "stream_company_updates"]
+PARTLY_DEFINED = [
+    "export_graph_json", "publish_records", "replay_quarantine", "stream_company_updates"
+]
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])

@@ -129,7 +129,9 @@ def test_acquirers_beat_the_most_frequent_buyers(output, medium_dir):
     frequent = most_frequent(parent for parent, _ in visible)
     proposed = ranked_lists(output("predict_acquirer", medium_dir))
     hits = sum(bool(buyers & set(proposed[company])) for company, buyers in hidden.items())
-    baseline = sum(bool(buyers & first_five(frequent, {company})) for company, buyers in hidden.items())
+    baseline = sum(
+        bool(buyers & first_five(frequent, {company})) for company, buyers in hidden.items()
+    )
     assert len(hidden) >= 50 and hits >= 1.5 * baseline > 0
 
 
@@ -137,7 +139,9 @@ def test_every_target_gets_five_other_organizations(output, awkward_dir):
     known = {company for (company,) in query(awkward_dir, "FROM known")}
     proposed = ranked_lists(output("predict_acquirer", awkward_dir))
     assert set(proposed) == set(hidden_buyers(awkward_dir))
-    assert all(len(set(five) & (known - {target})) == len(five) == 5 for target, five in proposed.items())
+    assert all(
+        len(set(five) & (known - {target})) == len(five) == 5 for target, five in proposed.items()
+    )
 
 
 @pytest.mark.parametrize("name", ["impute_headcount", "predict_acquirer"])
@@ -152,14 +156,17 @@ def test_labour_markets_keep_far_more_moves_inside_than_chance_would(output, med
     result = output("company_communities", medium_dir)
     assert [row[:1] for row in result] == query(medium_dir, "FROM known ORDER BY 1")
     markets = grouped((market, company) for company, market, *_ in result)
-    assert all((market, size) == (min(markets[market]), len(markets[market])) for _, market, size, *_ in result)
+    assert all(
+        (market, size) == (min(markets[market]), len(markets[market]))
+        for _, market, size, *_ in result
+    )
 
     market_of = {company: market for company, market, *_ in result}
     moves = query(
         medium_dir,
-        """SELECT lag(company_id) OVER (PARTITION BY person_id ORDER BY start_day, company_id) AS origin,
-                  company_id
+        """SELECT lag(company_id) OVER career AS origin, company_id
            FROM stints WHERE start_day IS NOT NULL AND company_id IN (FROM known)
+           WINDOW career AS (PARTITION BY person_id ORDER BY start_day, company_id)
            QUALIFY origin <> company_id""",
     )
     inside = sum(market_of[a] == market_of[b] for a, b in moves)
@@ -181,7 +188,9 @@ def test_decorated_titles_join_their_plain_form(spark):
         "Chargé d'études": "chargé d études",
     }
     records = [*titles, None, "", " - "] + ["Pastry Chef", "Data Engineer", "Trainee"] * 3
-    found = occupations.cluster_titles(frame(spark, "employment_title string", [(t,) for t in records]))
+    found = occupations.cluster_titles(
+        frame(spark, "employment_title string", [(t,) for t in records])
+    )
     assert dict(rows(found, "employment_title", "occupation")) == titles
 
 
@@ -195,11 +204,17 @@ def test_staff_and_moves_by_occupation_equal_a_plain_count(output, medium_dir):
            FROM stints ORDER BY person_id, start_day NULLS FIRST, company_id""",
     )
 
-    last_title = {(person, company): title for person, company, title, _, on_staff in stints if on_staff}
-    staff = Counter((company, occupation[t]) for (_, company), t in last_title.items() if t in occupation)
+    last_title = {
+        (person, company): title for person, company, title, _, on_staff in stints if on_staff
+    }
+    staff = Counter(
+        (company, occupation[t]) for (_, company), t in last_title.items() if t in occupation
+    )
     assert {row[:2]: row[2] for row in output("staff_by_occupation", medium_dir)} == staff
 
-    steps = [(person, occupation[t]) for person, _, t, start, _ in stints if start and t in occupation]
+    steps = [
+        (person, occupation[t]) for person, _, t, start, _ in stints if start and t in occupation
+    ]
     moves = Counter((a[1], b[1]) for a, b in zip(steps, steps[1:]) if a[0] == b[0])
     assert {row[:2]: row[2] for row in output("occupation_moves", medium_dir)} == moves
 
@@ -225,7 +240,11 @@ def test_duplicates_are_merged_on_evidence_and_their_edges_move(spark):
             "seq long, company_id long, company_name string, headcount long",
             [(key, key, *fields) for key, fields in companies.items()],
         ),
-        frame(spark, "seq long, parent_company_id long, acquired_company_id long", [(1, 1, 5), (2, 3, 8)]),
+        frame(
+            spark,
+            "seq long, parent_company_id long, acquired_company_id long",
+            [(1, 1, 5), (2, 3, 8)],
+        ),
         frame(
             spark,
             "seq long, person_id long, company_id long, start_date string, end_date string",

@@ -93,7 +93,9 @@ def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    facts = session.range(0, 100_000, 1, 8).selectExpr("if(id % 10 = 0, id, 0) AS key", "id AS value")
+    facts = session.range(0, 100_000, 1, 8).selectExpr(
+        "if(id % 10 = 0, id, 0) AS key", "id AS value"
+    )
     lookup = session.range(1000).groupBy(F.expr("id div 2").alias("key")).count()
 
     def plan_with(joined):
@@ -119,7 +121,10 @@ def test_prefilter_keeps_every_match_and_few_others(spark):
 def test_overlaps_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(1)
     starts = [date(2020, 1, 1) + timedelta(rng.randrange(60)) for _ in range(120)]
-    data = [(rng.randrange(3), n, day, day + timedelta(rng.randrange(6))) for n, day in enumerate(starts)]
+    data = [
+        (rng.randrange(3), n, day, day + timedelta(rng.randrange(6)))
+        for n, day in enumerate(starts)
+    ]
     ranges = frame(spark, "key long, item long, first_day date, last_day date", data)
     expected = [
         (a[0], a[1], b[1], b[2], min(a[3], b[3]))

@@ -1,4 +1,4 @@
-"""Stored tables change together or not at all, and intermediate tables stay in the shared folder."""
+"""Stored tables change together or not at all; intermediate ones stay in the shared folder."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -38,12 +38,16 @@ def test_parts_combine_by_the_rules_and_null_keys_are_equal(store, monkeypatch):
 
 
 def test_a_small_change_to_a_large_table_gives_the_same_rows(spark, store):
-    large = spark.range(20_000).selectExpr("nullif(id, 0) item", "1L seq", "md5(string(id)) name", "1L amount")
+    large = spark.range(20_000).selectExpr(
+        "nullif(id, 0) item", "1L seq", "md5(string(id)) name", "1L amount"
+    )
     with store.commit() as commit:
         commit.merge(STOCK, large)
     changes = [(None, 2, "a", 1), (7, 2, "b", 1), (-1, 2, "c", 1)]
     add_stock(store, *changes)
-    assert rows(store.read(STOCK)) == rows(STOCK.combine(large.union(frame(spark, COLUMNS, changes))))
+    assert rows(store.read(STOCK)) == rows(
+        STOCK.combine(large.union(frame(spark, COLUMNS, changes)))
+    )
 
 
 def test_a_failed_write_leaves_every_table_as_it_was(spark, store):

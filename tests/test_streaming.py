@@ -94,7 +94,9 @@ def test_alerts(spark, interrupted, awkward_dir):
     assert_matches_definition(alerts.toArrow(), "stream_acquirer_hires", awkward_dir)
 
 
-def test_delivering_everything_again_changes_nothing_not_even_stamps(spark, interrupted, awkward_dir):
+def test_delivering_everything_again_changes_nothing_not_even_stamps(
+    spark, interrupted, awkward_dir
+):
     store = interrupted("graph")
     before = {table.name: store.paths(table) for table in store.tables()}
     graph_loader(store).process(Inputs(spark, awkward_dir).log().read())
