@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.functions.json_text import object_fields
+from firmlink.functions.json_text import is_object, object_fields
 from firmlink.model import MESSAGE_KEY
 from firmlink.operators.ordered import previous, running_max, scan_groups
-from firmlink.sources.decoding import objects
+from firmlink.sources.decoding import split_arrays
 from firmlink.sources.messages import distinct_messages
 
 
@@ -14,7 +14,9 @@ def field_census(messages: DataFrame) -> DataFrame:
     """Which fields of which JSON type arrive on each topic, how often, and first and last when."""
     fields = F.inline(object_fields(F.col("element")))
     return (
-        objects(distinct_messages(messages))
+        split_arrays(distinct_messages(messages))
+        .select("topic", "sent_at", F.explode("elements").alias("element"))
+        .where(is_object(F.col("element")))
         .select("topic", "sent_at", fields)
         .groupBy("topic", F.col("name").alias("field_name"), "json_type")
         .agg(

@@ -16,15 +16,14 @@ def utc_clock(now: datetime | None = None) -> datetime:
     return now.replace(tzinfo=UTC) if now.tzinfo is None else now.astimezone(UTC)
 
 
-def day_of(column: str) -> Column:
+def day_of(text: Column | str) -> Column:
     """The day that a date text names; null unless the text is a real day, or day and time."""
-    text = F.col(column)
-    return F.when(text.rlike(_DATE_TEXT), text.substr(1, 10).try_cast("date"))
+    return F.when(F.rlike(text, F.lit(_DATE_TEXT)), F.substring(text, 1, 10).try_cast("date"))
 
 
-def is_bad_date(column: str) -> Column:
+def is_bad_date(text: Column | str) -> Column:
     """Whether a date text is present but names no real day."""
-    return F.isnotnull(column) & day_of(column).isNull()
+    return F.isnotnull(text) & day_of(text).isNull()
 
 
 def has_ended(end_day: str, today: date) -> Column:

@@ -9,10 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WITH_CONTROL_CHARACTERS = {**_STRICT, "allowUnquotedControlChars": "true"}
 _ENCODING = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -52,9 +51,29 @@ def is_object(element: Column) -> Column:
     return F.coalesce(element.startswith("{"), F.lit(False))
 
 
-def typed_record(element: Column, schema: StructType) -> Column:
-    """An object as a struct: absent and mistyped fields are null, unknown ones are dropped."""
-    return F.from_json(element, schema, _STRICT)
+def array_records(text: Column, schema: StructType, strict: bool) -> Column:
+    """The elements of a JSON array as structs; null unless the text is exactly one array.
+
+    An element that is no object is null, and so is an absent or mistyped field. Unknown fields are
+    dropped, and a field `_seal` is added that means nothing to the caller. A flawless text is
+    parsed in one go. Any other is split first, so that a bad element cannot affect its neighbours.
+    """
+    record = StructType([*schema, StructField("_seal", LongType())])
+    layout = StructType().add("values", ArrayType(ArrayType(record))).add("flawed", StringType())
+    seal = F.format_string('[{"_seal":%s}]', F.xxhash64(text))
+    sealed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+    def if_flawless(parsed: Column) -> Column:
+        first, records, last = (F.get(parsed["values"], at) for at in range(3))
+        seals = [F.get(end, 0)["_seal"] == F.xxhash64(text) for end in (first, last)]
+        return F.when(parsed["flawed"].isNull() & seals[0] & seals[1], records)
+
+    def parse_element(element: Column) -> Column:
+        return F.when(is_object(element), F.from_json(element, record, _STRICT))
+
+    options = _options(strict) | {"columnNameOfCorruptRecord": "flawed"}
+    at_once = _let(F.from_json(sealed, layout, options), if_flawless)
+    return F.coalesce(at_once, F.transform(array_elements(text, strict), parse_element))
 
 
 def encode(value: Column | str) -> Column:
@@ -100,13 +119,16 @@ def _only_value(text: Column, value_type: str, strict: bool) -> Column:
     """
     seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    options = _STRICT if strict else _WITH_CONTROL_CHARACTERS
     return _let(
-        F.from_json(sealed, f"array<{value_type}>", options),
+        F.from_json(sealed, f"array<{value_type}>", _options(strict)),
         lambda values: F.when(F.get(values, 1).cast("string") == seal, values),
     )
 
 
+def _options(strict: bool) -> dict[str, str]:
+    return _STRICT if strict else _STRICT | {"allowUnquotedControlChars": "true"}
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` with `value` computed once, however often `use` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -1,9 +1,10 @@
 """From JSON arrays to typed records. Files and messages share this path.
 
-The input has a `topic` and a `payload` column; every other column is carried along.
+The input has a `topic` and a `payload` column; every other column is carried along. Files are
+`strict`, while messages may hold raw control characters in their strings.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,74 +17,83 @@ from firmlink.operators.rows import with_column_once
 
 
 def split_arrays(batches: DataFrame, strict: bool = False) -> DataFrame:
-    """Add `elements`, the payload's array, and `problem`: invalid_json, not_array or null.
+    """Add `elements`, the JSON texts in the payload's array; null if it is not one array."""
+    return with_column_once(_with_text(batches), "elements", _elements(strict)).drop("text")
 
-    Files are `strict`; messages may hold raw control characters in their strings.
+
+def parse_arrays(batches: DataFrame, mapping: TopicMapping, strict: bool = False) -> DataFrame:
+    """Parse each payload by the schema of its topic, without exploding it.
+
+    Adds its `text`; `arrays`, which has an array of records per label and fills the topic's;
+    `element_count`; and `problem`, which is unknown_topic, invalid_json, not_array or null.
     """
-    text = F.col("_text")
-    parsed = with_column_once(batches, "_text", json_text.utf8_text("payload"))
-    parsed = with_column_once(parsed, "elements", json_text.array_elements(text, strict))
-    problem = F.when(json_text.is_json(text, strict), "not_array").otherwise("invalid_json")
-    return parsed.withColumn("problem", F.when(F.isnull("elements"), problem)).drop("_text")
+    topic = F.col("topic")
+    arrays = (F.when(topic == e.topic, _records(e, strict)).alias(e.label) for e in mapping)
+    element_count = F.coalesce(*(F.array_size(array_of(entity)) for entity in mapping))
+    problem = (
+        F.when(element_count.isNotNull(), None)
+        .when(~topic.isin(mapping.topics), "unknown_topic")
+        .when(json_text.is_json(F.col("text"), strict), "not_array")
+        .otherwise("invalid_json")
+    )
+    parsed = with_column_once(_with_text(batches), "arrays", F.struct(*arrays))
+    return parsed.withColumns({"element_count": element_count, "problem": problem})
 
 
-def objects(batches: DataFrame, strict: bool = False) -> DataFrame:
-    """One row per object in the well-formed payloads, with `element_no` and its JSON `element`."""
-    elements = F.posexplode("elements").alias("element_no", "element")
-    exploded = split_arrays(batches, strict).select(*_carried(batches), elements)
-    return exploded.where(json_text.is_object(F.col("element")))
+def array_of(entity: Entity) -> Column:
+    """The entity's records in a row of `parse_arrays`; null in the rows of other topics."""
+    return F.col(f"arrays.`{entity.label}`")
 
 
 def decode(
-    batches: DataFrame, mapping: TopicMapping, strict: bool = False, refuse_empty: bool = False
+    batches: DataFrame,
+    mapping: TopicMapping,
+    strict: bool = False,
+    refuse_empty: bool = False,
+    keep_raw: bool = False,
 ) -> DataFrame:
     """Decode every topic by its own schema in one pass, keeping what cannot be used.
 
     There is a row per array element, and one with `element_no` -1 per payload that fails as a
     whole. `record` has a struct per label, of which the topic's is filled. `reason` says why the
-    row must not be applied, and `raw` then holds its bytes. An empty array gives no row, or fails
-    as a whole if `refuse_empty`.
+    row must not be applied, and with `keep_raw` such a row has its bytes in `raw`. An empty array
+    gives no row, or fails as a whole if `refuse_empty`.
     """
-    mapped = F.col("topic").isin(mapping.topics)
-    problem = F.when(mapped, F.col("problem")).otherwise("unknown_topic")
+    carried = [name for name in batches.columns if name != "payload"]
+    problem = F.col("problem")
     if refuse_empty:
-        problem = F.coalesce(problem, F.when(F.array_size("elements") == 0, "empty"))
-    exploded = (
-        split_arrays(batches, strict)
-        .select(
-            *_carried(batches),
-            problem.alias("problem"),
-            F.when(problem.isNotNull(), F.col("payload").cast("binary")).alias("raw"),
-            F.when(mapped, F.col("elements")).alias("elements"),
-        )
-        .select("*", F.posexplode_outer("elements").alias("element_no", "element"))
-        .where("problem IS NOT NULL OR element_no IS NOT NULL")
+        problem = F.when(F.col("element_count") == 0, "empty").otherwise(problem)
+    arrays = {entity.label: array_of(entity) for entity in mapping}
+    content = ["record"]
+    if keep_raw:
+        arrays["_raw"] = F.when(reduce(or_, map(_has_reject, mapping)), _elements(strict))
+        raw = F.expr("if(reason IS NULL, NULL, coalesce(payload, binary(record._raw))) AS raw")
+        content = [F.col("record").dropFields("_raw").alias("record"), raw]
+
+    records = F.arrays_zip(*(F.coalesce(a, F.array()).alias(name) for name, a in arrays.items()))
+    failed_payload = F.when(problem.isNotNull(), F.col("payload").cast("binary"))
+    faults = (F.when(has_record(e), reject_reason(e, F.col("record")[e.label])) for e in mapping)
+    reason = F.coalesce("problem", F.when(~has_record(*mapping), "not_object"), *faults)
+    return (
+        parse_arrays(batches, mapping, strict)
+        .withColumns({"problem": problem, "payload": failed_payload, "records": records})
+        .select(*carried, "problem", "payload", F.posexplode_outer("records").alias("at", "record"))
+        .where("problem IS NOT NULL OR at IS NOT NULL")
+        .withColumn("reason", reason)
+        .select(*carried, F.expr("coalesce(at, -1) AS element_no"), "reason", *content)
     )
 
-    element = F.col("element")
-    is_object = json_text.is_object(element)
-    reason = F.when(F.isnotnull("problem"), F.col("problem")).when(~is_object, "not_object")
-    records = []
-    for entity in mapping:
-        on_topic = F.col("topic") == entity.topic
-        records.append(F.when(on_topic & is_object, _record(element, entity)).alias(entity.label))
-        reason = reason.when(on_topic, reject_reason(entity, f"record.`{entity.label}`."))
-    typed = with_column_once(exploded, "record", F.struct(*records))
-    return with_column_once(typed, "reason", reason).select(
-        *_carried(batches),
-        F.coalesce("element_no", F.lit(-1)).alias("element_no"),
-        "record",
-        "reason",
-        F.when(F.isnotnull("reason"), F.coalesce("raw", element.cast("binary"))).alias("raw"),
-    )
 
+def reject_reason(entity: Entity, record: Column | None = None) -> Column:
+    """Why a typed record cannot be applied: null_key, bad_<date field>, or null if it can.
 
-def reject_reason(entity: Entity, prefix: str = "") -> Column:
-    """Why a typed record cannot be applied: null_key, bad_<date field>, or null if it can."""
-    required = [F.isnull(prefix + name) for name in (*entity.key, *entity.required)]
+    The fields are those of the struct `record`, or else the columns of the row.
+    """
+    field = F.col if record is None else record.getField
+    required = [field(name).isNull() for name in (*entity.key, *entity.required)]
     reason = F.when(reduce(or_, required), "null_key")
     for name in entity.checked_dates:
-        reason = reason.when(is_bad_date(prefix + name), f"bad_{name}")
+        reason = reason.when(is_bad_date(field(name)), f"bad_{name}")
     return reason
 
 
@@ -101,14 +111,29 @@ def has_record(*entities: Entity) -> Column:
     return reduce(or_, (F.isnotnull(f"record.`{entity.label}`") for entity in entities))
 
 
-def _record(element: Column, entity: Entity) -> Column:
-    record = json_text.typed_record(element, entity.schema)
-    if not entity.open_properties:
-        return record
+def _has_reject(entity: Entity) -> Column:
+    return F.exists(array_of(entity), lambda record: reject_reason(entity, record).isNotNull())
+
+
+# The two parsing expressions are large, and a stream would build them again for each micro-batch.
+@cache
+def _elements(strict: bool) -> Column:
+    return json_text.array_elements(F.col("text"), strict)
+
+
+@cache
+def _records(entity: Entity, strict: bool) -> Column:
+    records = json_text.array_records(F.col("text"), entity.schema, strict)
+    if entity.open_properties:
+        return F.zip_with(records, _elements(strict), _with_properties)
+    return records
+
+
+def _with_properties(record: Column, element: Column) -> Column:
     present = F.filter(json_text.object_fields(element), lambda field: field["value"].isNotNull())
     entries = F.transform(present, lambda field: field.dropFields("json_type"))
     return record.withField("properties", F.map_from_entries(entries))
 
 
-def _carried(batches: DataFrame) -> list[str]:
-    return [name for name in batches.columns if name != "payload"]
+def _with_text(batches: DataFrame) -> DataFrame:
+    return with_column_once(batches, "text", json_text.utf8_text("payload"))

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.filesystem import Location
-from firmlink.functions import json_text
 from firmlink.model import STANDARD_TOPICS, Entity, InputError, TopicMapping
 from firmlink.operators.rows import union_all
 from firmlink.scratch import materialize, snapshot
-from firmlink.sources.decoding import decode, has_record, record_columns, split_arrays
+from firmlink.sources.decoding import array_of, decode, has_record, parse_arrays, record_columns
 
 
 def read_files(spark: SparkSession, path: str, topic: str) -> DataFrame:
@@ -52,7 +51,7 @@ def import_delivery(
     spark: SparkSession, folder: str, report_folder: str, mapping: TopicMapping = STANDARD_TOPICS
 ) -> DataFrame:
     """The `file_records` of a delivery. The files that give none are reported with the reason."""
-    decoded = materialize(decode(read_delivery(spark, folder), mapping, strict=True).drop("raw"))
+    decoded = materialize(decode(read_delivery(spark, folder), mapping, strict=True))
     identity = ("file_id", "path", "topic")
     decoded.where("element_no < 0").select(*identity, "reason").write.parquet(report_folder)
     objects = decoded.where(has_record(*mapping))
@@ -99,20 +98,18 @@ def check_files(files: DataFrame, mapping: TopicMapping = STANDARD_TOPICS) -> Da
     The status is the first that applies of unknown_entity, missing, invalid_json, not_array, empty
     and ok. Keyless are the elements that lack an id. The counts are null unless the file is usable.
     """
-    mapped = F.col("topic").isin(mapping.topics)
     status = (
-        F.when(~mapped, "unknown_entity")
+        F.when(F.col("problem") == "unknown_topic", "unknown_entity")
         .when(F.isnull("payload"), "missing")
         .when(F.isnotnull("problem"), F.col("problem"))
-        .when(F.array_size("elements") == 0, "empty")
+        .when(F.col("element_count") == 0, "empty")
         .otherwise("ok")
     )
-    keyless = [F.when(F.col("topic") == e.topic, _keyless_count(e)) for e in mapping]
-    return split_arrays(files, strict=True).select(
+    return parse_arrays(files, mapping, strict=True).select(
         *files.columns,
         status.alias("status"),
-        F.when(mapped, F.array_size("elements")).cast("long").alias("element_count"),
-        F.coalesce(*keyless).cast("long").alias("keyless_count"),
+        F.col("element_count").cast("long"),
+        F.coalesce(*map(_keyless_count, mapping)).cast("long").alias("keyless_count"),
     )
 
 
@@ -122,11 +119,8 @@ def is_readable() -> Column:
 
 
 def _keyless_count(entity: Entity) -> Column:
-    def parse(element: Column) -> Column:
-        return F.when(json_text.is_object(element), json_text.typed_record(element, entity.schema))
-
     def lacks_id(record: Column) -> Column:
         absent = [record[name].isNull() for name in (*entity.key, *entity.required)]
         return F.array_contains(F.array(*absent), True)
 
-    return F.array_size(F.filter(F.transform("elements", parse), lacks_id))
+    return F.array_size(F.filter(array_of(entity), lacks_id))

@@ -64,7 +64,7 @@ def _loading(
     def load_messages(commit: Commit, messages: DataFrame) -> None:
         valid = {e.label: F.isnull("reason") & (F.col("topic") == e.topic) for e in mapping}
         counts = {label: F.count_if(condition) for label, condition in valid.items()}
-        decoded = snapshot(decode(messages, mapping), **counts)
+        decoded = snapshot(decode(messages, mapping, keep_raw=True), **counts)
 
         if decoded.count > sum(decoded.totals.values()) or QUARANTINE not in commit.store:
             columns = (*MESSAGE_KEY, "element_no", "sent_at", "reason", "raw")

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta, timezone
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmlink.functions import json_text
 from firmlink.functions.dates import day_of, has_ended, minutes_since, utc_clock
@@ -69,6 +70,13 @@ def test_nothing_may_follow_an_array(spark):
     assert elements == [None] * 9 + [["1"]]
 
 
+def test_a_text_cannot_break_out_of_the_one_go_parse(spark):
+    texts = ['[]],"values":[[],[]', '[{"a": 1}],[{"a": 2}]', '[{"a": "\\x"}]', '{"a": 1}', "null"]
+    texts += ['[{"a": 1}, null]', '[{"a": "1"}, 2, {"a": 3}]', "[]"]
+    records = json_text.array_records(F.col("x"), StructType().add("a", "long"), strict=True)
+    assert values_of(spark, records["a"], texts) == [None] * 5 + [[1, None], [None, None, 3], []]
+
+
 def test_raw_control_characters_pass_only_when_not_strict(spark):
     both = F.array(*(json_text.is_json(F.col("x"), strict) for strict in (True, False)))
     assert values_of(spark, both, ['["a\tb"]', "[\t]"]) == [[False, True], [True, True]]
