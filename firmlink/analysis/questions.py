@@ -5,20 +5,22 @@ organization with its company_id or, without one, about all whose name equals it
 contains it if is_partial. Case is ignored, but nothing is trimmed and no character is a wildcard.
 """
 
+from operator import call
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.analysis.ownership import acquirers
 from firmlink.analysis.workforce import current_titles
-from firmlink.graph import Graph
-from firmlink.model import JOB_KEY
+from firmlink.graph import Graph, job_status
 from firmlink.operators.joins import skew_join, tiled_join
 from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.similarity import containing
 from firmlink.operators.traversal import reach
 from firmlink.scratch import concurrently, materialize
 
+_ASKED_PERSON = ("question_id", "person_id")
 _QUESTION = pa.schema(
     {
         "question_id": pa.int64(),
@@ -63,15 +65,20 @@ def related_companies(
     One row per question, company and relation ('acquisition' or 'person'), with the fewest hops.
     """
     matches = materialize(match_companies(graph, questions))
-    arcs = both_directions(graph.deals.toDF("src", "dst"))
-    related = reach(matches.toDF("origin", "node"), arcs, max_hops).selectExpr(
-        "origin AS question_id", "node AS company_id", "'acquisition' AS relation", "hops"
-    )
-    if via_people:
-        jobs = graph.jobs.select(*JOB_KEY)
-        people = skew_join(jobs, matches, "company_id").drop("company_id").distinct()
-        employers = skew_join(jobs, people, "person_id").select(*matches.columns).distinct()
-        related = related.union(employers.select("*", F.lit("person"), F.lit(1)))
+
+    def by_acquisition() -> DataFrame:
+        arcs = both_directions(graph.deals.toDF("src", "dst"))
+        return reach(matches.toDF("origin", "node"), arcs, max_hops).selectExpr(
+            "origin AS question_id", "node AS company_id", "'acquisition' AS relation", "hops"
+        )
+
+    def by_person() -> DataFrame:
+        people = materialize(_jobs_at(graph, matches).select(*_ASKED_PERSON).distinct())
+        employers = _jobs_of(graph, people).select(*matches.columns).distinct()
+        return employers.selectExpr("*", "'person' AS relation", "1 AS hops")
+
+    searches = [by_acquisition, by_person] if via_people else [by_acquisition]
+    related = union_all(concurrently(questions.sparkSession, call, searches))
     others = related.join(matches, matches.columns, "left_anti")
     return graph.with_name(others, "company_id", "company_name")
 
@@ -93,32 +100,41 @@ def ex_employees_at(graph: Graph, questions: DataFrame) -> DataFrame:
     named_formers = questions.withColumns(
         {"company_id": F.lit(None).cast("long"), "company_name": F.col("former_name")}
     )
-    jobs, currents, formers = concurrently(
+    currents, formers = concurrently(
         questions.sparkSession,
-        lambda build: materialize(build()),
-        [
-            lambda: graph.jobs,
-            lambda: match_companies(graph, questions),
-            lambda: match_companies(graph, named_formers),
-        ],
+        lambda asked: materialize(match_companies(graph, asked)),
+        [questions, named_formers],
     )
-    asker = ("question_id", "person_id")
-    staff = skew_join(jobs.where("is_current"), currents, "company_id")
-    staff = materialize(staff.selectExpr(*asker, "company_id AS current_company_id"))
-    left = skew_join(jobs.where("is_former"), staff.select(*asker).distinct(), "person_id")
-    left = skew_join(left, formers.withColumn("is_named", F.lit(True)), formers.columns, "left")
-    asked = (
-        skew_join(left, questions.select("question_id", "former_name"), "question_id")
+    staff = _jobs_at(graph, currents).where("is_current")
+    staff = materialize(staff.selectExpr(*_ASKED_PERSON, "company_id AS current_company_id"))
+    past = _jobs_of(graph, staff.select(*_ASKED_PERSON).distinct()).where("is_former")
+    past = skew_join(past, formers.withColumn("is_named", F.lit(True)), formers.columns, "left")
+    wanted = (
+        skew_join(past, questions.select("question_id", "former_name"), "question_id")
         .where("is_named OR former_name IS NULL")
-        .selectExpr(*asker, "company_id AS former_company_id")
+        .selectExpr(*_ASKED_PERSON, "company_id AS former_company_id")
+    )
+    return (
+        tiled_join(staff, wanted, *_ASKED_PERSON)
+        .where("former_company_id != current_company_id")
+        .select(*_ASKED_PERSON, "former_company_id", "current_company_id")
     )
-    moves = tiled_join(staff, asked, *asker).where("former_company_id != current_company_id")
-    return moves.select(*asker, "former_company_id", "current_company_id")
 
 
 def current_employees(graph: Graph, questions: DataFrame) -> DataFrame:
     """Who works at each match now, under the title of the current stint that started last."""
     matches = materialize(match_companies(graph, questions))
-    asked = skew_join(graph.stints, matches.select("company_id"), "company_id", "left_semi")
-    staff = skew_join(current_titles(asked, graph.today), matches, "company_id")
-    return staff.select("question_id", "company_id", "person_id", "employment_title", "start_day")
+    staff = current_titles(graph.stints_of(matches.select("company_id")), graph.today)
+    return skew_join(staff, matches, "company_id").select(
+        "question_id", "company_id", "person_id", "employment_title", "start_day"
+    )
+
+
+def _jobs_at(graph: Graph, companies: DataFrame) -> DataFrame:
+    jobs = job_status(graph.stints_of(companies.select("company_id")), graph.today)
+    return skew_join(jobs, companies, "company_id")
+
+
+def _jobs_of(graph: Graph, people: DataFrame) -> DataFrame:
+    jobs = job_status(graph.stints_of(people.select("person_id")), graph.today)
+    return skew_join(graph.at_known_company(jobs), people, "person_id")

@@ -76,8 +76,8 @@ class Graph(ABC):
     today: date
 
     @abstractmethod
-    def _table(self, table: Table, entity: Entity) -> DataFrame:
-        """The last of the entity's records for each key of the table."""
+    def _table(self, table: Table, entity: Entity, matching: DataFrame | None = None) -> DataFrame:
+        """The entity's last record for each key of the table, or each that is `matching`."""
 
     @cached_property
     def organizations(self) -> DataFrame:
@@ -144,6 +144,10 @@ class Graph(ABC):
             for entity, rows in labelled
         )
 
+    def stints_of(self, ids: DataFrame) -> DataFrame:
+        """The `stints` of some company_id or person_id values. The others are never shuffled."""
+        return self._table(tables.STINTS, EMPLOYMENT, ids)
+
     def at_known_company(self, rows: DataFrame, column: str = "company_id") -> DataFrame:
         """The rows whose `column` names an organization."""
         return skew_join(rows, self.company_ids.toDF(column), column, "left_semi")
@@ -172,8 +176,11 @@ class RecordGraph(Graph):
         self._records = {COMPANY: companies, ACQUISITION: acquisitions, EMPLOYMENT: employments}
         self.today = today
 
-    def _table(self, table: Table, entity: Entity) -> DataFrame:
-        return _reduced(self._records[entity], table, entity)
+    def _table(self, table: Table, entity: Entity, matching: DataFrame | None = None) -> DataFrame:
+        records = self._records[entity]
+        if matching is not None:
+            records = skew_join(records, matching.distinct(), matching.columns, "left_semi")
+        return _reduced(records, table, entity)
 
 
 class StoredGraph(Graph):
@@ -201,9 +208,9 @@ class StoredGraph(Graph):
         """The edges that later commits added or confirmed (`live`) or removed (not `live`)."""
         return self.store.read(tables.EDGES).where(F.col("commit_no") > since_version).drop("seq")
 
-    def _table(self, table: Table, entity: Entity) -> DataFrame:
+    def _table(self, table: Table, entity: Entity, matching: DataFrame | None = None) -> DataFrame:
         if table in self.store:
-            return self.store.read(table)
+            return self.store.read(table, matching)
         nothing = self.store.spark.createDataFrame([], entity.schema).limit(0)
         return _unstamped(_reduced(nothing.withColumn("seq", F.lit(0)), table, entity))
 
