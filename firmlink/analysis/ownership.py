@@ -73,7 +73,7 @@ def group_workforce(graph: Graph) -> DataFrame:
         tops.selectExpr("node AS company_id", "root"), "company_id", "left"
     ).selectExpr("company_id", "coalesce(root, company_id) AS group_id", "headcount")
     people = (
-        skew_join(graph.jobs.where("is_current"), members, "company_id")
+        skew_join(graph.all_jobs.where("is_current"), members, "company_id")
         .groupBy("group_id")
         .agg(F.count_distinct("person_id").alias("current_people"))
     )
@@ -87,6 +87,6 @@ def merged_employers(graph: Graph) -> DataFrame:
     """For current staff of a merged company: the first owner that was not merged in turn."""
     merged = owners(graph).where("is_merged").selectExpr("company_id AS node", "owner_id AS parent")
     survivors = follow_to_root(merged).toDF("company_id", "survivor_id", "hops")
-    affected = skew_join(graph.stints, survivors, "company_id", "left_semi")
+    affected = graph.stints_of(survivors.select("company_id"))
     staff = affected.where(~has_ended("end_day", graph.today)).select(*JOB_KEY).distinct()
     return skew_join(staff, survivors, "company_id")

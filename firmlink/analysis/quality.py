@@ -164,11 +164,14 @@ def _employment_rules(employments: DataFrame, known: DataFrame) -> DataFrame:
             F.expr("count_if(end_day < start_day) AS backwards"),
         )
     )
+    keyless = F.expr("person_id IS NULL OR company_id IS NULL AS keyless")
+    sums = (F.sum(name).alias(name) for name in ("n", "unreadable", "backwards"))
+    per_company = per_key.groupBy("company_id", keyless).agg(F.count("*").alias("keys"), *sums)
     return _tally(
         "employments",
-        is_listed(per_key, "company_id", known, "employer_known"),
-        null_key="if(person_id IS NULL OR company_id IS NULL, n, 0)",
-        repeated_key="if(person_id IS NULL OR company_id IS NULL, 0, n - 1)",
+        is_listed(per_company, "company_id", known, "employer_known"),
+        null_key="if(keyless, n, 0)",
+        repeated_key="if(keyless, 0, n - keys)",
         bad_date="unreadable",
         end_before_start="backwards",
         orphan="if(company_id IS NOT NULL AND NOT employer_known, n, 0)",

@@ -37,7 +37,7 @@ def current_rosters(graph: Graph) -> DataFrame:
 
 def company_profiles(graph: Graph) -> DataFrame:
     """Per organization: staff, alumni, purchases, buyers, and whether staff exceed headcount."""
-    people = graph.jobs.groupBy("company_id").agg(
+    people = graph.all_jobs.groupBy("company_id").agg(
         F.count_if("is_current").alias("current_people"),
         F.count_if("is_former").alias("former_people"),
     )
@@ -64,7 +64,7 @@ def company_profiles(graph: Graph) -> DataFrame:
 
 def ex_employees_at_acquirer(graph: Graph) -> DataFrame:
     """Everyone who left an acquired organization and now works at one that bought it."""
-    moves = AlumniWatchlist.of(graph).matches(graph.jobs.where("is_current").select(*JOB_KEY))
+    moves = AlumniWatchlist.of(graph).matches(graph.all_jobs.where("is_current").select(*JOB_KEY))
     moves = graph.with_name(moves, "former_company_id", "former_name")
     return graph.with_name(moves, "current_company_id", "current_name")
 
@@ -84,8 +84,10 @@ class AlumniWatchlist:
 
     @classmethod
     def of(cls, graph: Graph, few_buyers: int = FEW_BUYERS) -> "AlumniWatchlist":
-        deals = graph.deals.toDF("current_company_id", "former_company_id").where(
-            "current_company_id != former_company_id"
+        deals = (
+            graph.at_known_company(graph.deals, "acquired_company_id")
+            .toDF("current_company_id", "former_company_id")
+            .where("current_company_id != former_company_id")
         )
         crowded = deals.groupBy("former_company_id").count().where(F.col("count") > few_buyers)
         buyers = (
@@ -93,7 +95,7 @@ class AlumniWatchlist:
             .selectExpr("former_company_id", "if(count IS NULL, current_company_id, NULL) AS buyer")
             .distinct()
         )
-        alumni = graph.jobs.where("is_former").selectExpr(
+        alumni = graph.all_jobs.where("is_former").selectExpr(
             "person_id", "company_id AS former_company_id"
         )
         entries = skew_join(alumni, buyers, "former_company_id")

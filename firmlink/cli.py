@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from firmlink.plans.catalog import JOBS
 from firmlink.sources import files, messages
 from firmlink.sources.store import Store
 from firmlink.streaming.loaders import graph_loader, node_loader
+from firmlink.tables import REJECTS
 
 QUESTIONS = {
     "related": questions.related_companies,
@@ -63,12 +65,15 @@ REPORTS: dict[str, Callable[[Graph], DataFrame]] = {
 def build(spark: SparkSession, args: Namespace) -> None:
     """Write a new graph from JSON-array files."""
     batches, job_history = _batches(spark, args), not args.latest_only
-    batch.build_graph(spark, args.graph, *batches, args.now, job_history, args.open_properties)
+    _print_outcome(
+        batch.build_graph(spark, args.graph, *batches, args.now, job_history, args.open_properties)
+    )
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
     """Apply a further load of JSON-array files to a graph."""
-    batch.update_graph(spark, args.graph, *_batches(spark, args), args.now, args.open_properties)
+    batches = _batches(spark, args)
+    _print_outcome(batch.update_graph(spark, args.graph, *batches, args.now, args.open_properties))
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -173,7 +178,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName("firmlink").getOrCreate()
     try:
         result = args.command(spark, args)
-    except (InputError, FileExistsError) as error:
+    except (InputError, FileExistsError, AnalysisException) as error:
         print(f"firmlink: {error}", file=sys.stderr)
         return 1
     if result is not None and args.out:
@@ -183,6 +188,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _print_outcome(graph: StoredGraph) -> None:
+    store = graph.store
+    rejected = store.read(REJECTS).where(F.col("seq.load_no") == store.properties["loads"]).count()
+    print(f"{store.folder} is at version {store.version}; {rejected} record(s) were rejected")
+
+
 def _batches(spark: SparkSession, args: Namespace) -> list[batch.Batch | None]:
     paths = (args.companies, args.acquisitions, args.employments)
     return [spark.read.parquet(p) if p and p.endswith(".parquet") else p for p in paths]

@@ -115,7 +115,7 @@ def _only_value(text: Column, value_type: str, strict: bool) -> Column:
     """An array that starts with the text's value; null if the text is not exactly one value.
 
     The text is parsed inside an array that ends in a seal. The parser only arrives at the seal if
-    nothing follows the value, and the seal is the text's hash, so the text cannot supply it.
+    nothing follows the value, and the seal is the text's hash, which the text will not contain.
     """
     seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))

@@ -114,10 +114,15 @@ class Graph(ABC):
         """(parent_company_id, acquired_company_id) for every purchase by an organization."""
         return self.at_known_company(self.acquisitions.select(*DEAL_KEY), "parent_company_id")
 
+    @cached_property
+    def all_jobs(self) -> DataFrame:
+        """(person_id, company_id, is_current, is_former), whether the company is known or not."""
+        return job_status(self.stints, self.today)
+
     @cached_property
     def jobs(self) -> DataFrame:
-        """(person_id, company_id, is_current, is_former) for every job at an organization."""
-        return self.at_known_company(job_status(self.stints, self.today))
+        """Those of `all_jobs` that are at an organization."""
+        return self.at_known_company(self.all_jobs)
 
     @cached_property
     def derived_edges(self) -> DataFrame:

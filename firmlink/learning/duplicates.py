@@ -52,7 +52,7 @@ def resolve_companies(graph: Graph, merge_score: float = MERGE_SCORE) -> DataFra
     A merged organization also has the `matched_id` it was compared with, and that comparison's
     `name_similarity`, `shared_people` and `score`.
     """
-    jobs = materialize(graph.jobs.select(*JOB_KEY))
+    jobs = materialize(graph.all_jobs.select(*JOB_KEY))
     companies = materialize(
         graph.organizations.join(jobs.groupBy("company_id").count(), "company_id", "left").select(
             "company_id",

@@ -23,7 +23,7 @@ def impute_headcount(graph: Graph, held_out: Column | None = None) -> DataFrame:
     'test', and the rest are 'train'. Only the last inform the model, a regression of the logarithm
     of the headcount, since company sizes span many orders of magnitude.
     """
-    staff = graph.jobs.groupBy("company_id").agg(
+    staff = graph.all_jobs.groupBy("company_id").agg(
         F.count("*").alias("people"), F.count_if("is_current").alias("current_people")
     )
     split = F.when(F.expr("headcount IS NULL OR headcount < 0"), "missing")

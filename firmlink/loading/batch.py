@@ -117,17 +117,15 @@ def apply_to_graph(load: Load, records: Records, job_history: bool = True) -> No
         load.upsert(tables.STINTS, stints)
     apply_to_nodes(load, records)
 
-    decisions, company_ids, released = [], None, None
+    decisions, arriving = [], None
     if ACQUISITION.label in by_label:
         load.upsert(tables.ACQUISITIONS, by_label[ACQUISITION.label])
         decisions.append(edges.acquisition_decisions(load))
-    if COMPANY.label in by_label:
-        company_ids = load.commit.written(tables.ORGANIZATIONS).select("company_id")
-        if load.streamed:
-            released = edges.held_for(load.commit.store, company_ids)
     if employments is not None:
         decisions.append(edges.employment_decisions(load, stints))
-    edges.store_edges(load, decisions, company_ids, released)
+    if COMPANY.label in by_label:
+        arriving = load.commit.written(tables.ORGANIZATIONS).select("company_id")
+    edges.store_edges(load, decisions, arriving)
 
 
 def read_batches(

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.filesystem import Location
 from firmlink.functions.json_text import encode
 from firmlink.model import STANDARD_TOPICS, Entity, TopicMapping
 from firmlink.operators.ordered import paginate, row_number, scan_groups
@@ -25,6 +26,9 @@ def publish_files(
     Messages follow `file_id`. Writes and returns a report with each file's `status`,
     `element_count` and `offset_no`; for a refused file the status is the reason.
     """
+    # Failing on the report only after sending would make a second attempt send everything twice.
+    if Location(files.sparkSession, report_folder).exists():
+        raise FileExistsError(f"{report_folder} already exists")
     checked = materialize(check_files(files, mapping).drop("keyless_count"))
     numbered = scan_groups(
         checked.where(is_readable()), ["topic"], ["file_id"], number=row_number()

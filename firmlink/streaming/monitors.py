@@ -78,7 +78,8 @@ def link_monitor(store: Store, known_company_ids: DataFrame) -> Consumer:
         arrived = newcomers
         links = unknown.where(F.col("topic").isin(ACQUISITION.topic, EMPLOYMENT.topic))
         if LINKS in store:
-            arrived = newcomers.union(store.read(_ARRIVED_COMPANIES)).distinct()
+            earlier = store.read(_ARRIVED_COMPANIES, matching=links.select("company_id"))
+            arrived = newcomers.union(earlier).distinct()
             waiting = store.read(LINKS, matching=newcomers).where("link_state = 'pending'")
             links = links.union(waiting.select(*LINKS.key, F.lit(0)))
         state = F.expr("if(has_arrived, 'linked', 'pending') AS link_state")

@@ -82,6 +82,12 @@ def test_the_publisher_reports_each_file_and_the_topic_reads_back(spark, root, c
     assert "Larch" in capsys.readouterr().out
 
 
+def test_nothing_is_sent_if_the_report_cannot_be_written(spark, root):
+    options = {"files": root / "changes", "log": root / "log", "out": root / "sent"}
+    assert run("publish", topic="companies", **options) == 1
+    assert spark.read.parquet(str(root / "log")).count() == 1
+
+
 def test_the_export_is_json_lines_with_all_properties(root):
     run("export", graph=root / "graph", out=root / "export")
     text = "".join(file.read_text("utf-8") for file in (root / "export").glob("part-*"))
