@@ -3,6 +3,7 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from firmlink.learning import duplicates, headcount, occupations
 from firmlink.loading import batch, edges
 from firmlink.loading.export import export_json
 from firmlink.loading.publish import publish_files
-from firmlink.model import STANDARD_TOPICS, InputError
+from firmlink.model import STANDARD_TOPICS, Entity, InputError
 from firmlink.plans.catalog import JOBS
 from firmlink.sources import files, messages
 from firmlink.sources.store import Store
@@ -195,8 +196,16 @@ def _print_outcome(graph: StoredGraph) -> None:
 
 
 def _batches(spark: SparkSession, args: Namespace) -> list[batch.Batch | None]:
+    def as_batch(path: str | None, entity: Entity) -> batch.Batch | None:
+        if path and path.endswith(".parquet"):
+            return spark.read.parquet(path)
+        if path and path.endswith(".jsonl"):
+            keep_all = getattr(args, "open_properties", False)
+            return files.read_json_lines(spark, path, replace(entity, open_properties=keep_all))
+        return path
+
     paths = (args.companies, args.acquisitions, args.employments)
-    return [spark.read.parquet(p) if p and p.endswith(".parquet") else p for p in paths]
+    return list(map(as_batch, paths, STANDARD_TOPICS))
 
 
 def _transport(spark: SparkSession, args: Namespace, topics: list[str]) -> messages.Transport:
@@ -250,7 +259,7 @@ def _inputs(*required: str) -> Callable[[ArgumentParser], None]:
             options.add_argument(
                 f"--{name}",
                 required=name in required,
-                help="JSON-array file, folder or glob, or a .parquet table with a seq column",
+                help="JSON arrays, or by its ending .jsonl, or .parquet with a seq column",
             )
 
     return add

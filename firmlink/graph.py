@@ -209,6 +209,17 @@ class StoredGraph(Graph):
             return _unstamped(self.derived_edges.limit(0))
         return self.store.read(tables.EDGES).where("live").drop("live", "seq", "commit_no")
 
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """All nodes. Those of entities that a caller declared have only their key, and no `id`."""
+        standard = {entity.label for entity in STANDARD_TOPICS}
+        declared = (
+            self.store.read(table).withColumn("label", F.lit(table.label))
+            for table in self.store.tables()
+            if table.label and table.label not in standard
+        )
+        return union_all([super().nodes, *declared]).drop("seq", "record_count")
+
     def edge_changes(self, since_version: int) -> DataFrame:
         """The edges that later commits added or confirmed (`live`) or removed (not `live`)."""
         return self.store.read(tables.EDGES).where(F.col("commit_no") > since_version).drop("seq")

@@ -1,6 +1,7 @@
 """The SQL statements, in DuckDB's dialect, that define what the ready-made jobs return.
 
 They read the input tables as views of the same names and share the views in `sql/_shared.sql`.
+Those in `sql/partial` leave out columns that the inputs do not fix, such as processing times.
 """
 
 from importlib.resources import files
@@ -9,14 +10,14 @@ _SQL = files(__package__) / "sql"
 
 
 def defined_jobs() -> list[str]:
-    """The names of the jobs that have a statement."""
-    names = (file.name.removesuffix(".sql") for file in _SQL.iterdir())
+    """The names of the jobs that have a statement for their whole result."""
+    names = (file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
     return sorted(name for name in names if not name.startswith("_"))
 
 
-def definition(job: str) -> str:
-    """The complete statement for one job."""
-    return with_shared_views((_SQL / f"{job}.sql").read_text("utf-8"))
+def definition(name: str) -> str:
+    """The complete statement for a job, or for `partial/<name>`."""
+    return with_shared_views((_SQL / f"{name}.sql").read_text("utf-8"))
 
 
 def with_shared_views(statement: str) -> str:

@@ -1,6 +1,6 @@
 """Files that each hold one JSON array of records.
 
-A JSON array cannot be split, so a file is parsed by one task: deliver many files, not a huge one.
+A JSON array cannot be split, so a file is parsed by one task: deliver many files, or JSON Lines.
 The functions that take `files` expect a row per file with `topic` (the kind of record), `payload`
 (its content, null if it is missing) and whatever columns identify it.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from firmlink.filesystem import Location
 from firmlink.model import STANDARD_TOPICS, Entity, InputError, TopicMapping
+from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import union_all
 from firmlink.scratch import materialize, snapshot
 from firmlink.sources.decoding import array_of, decode, has_record, parse_arrays, record_columns
@@ -22,16 +23,7 @@ def read_files(spark: SparkSession, path: str, topic: str) -> DataFrame:
 
     Columns are file_id (the rank of the path, which is the order of arrival), path, topic, payload.
     """
-    try:
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise InputError(f"{path} does not exist") from error
-        raise
-    # The listing spells an empty authority out (file:///), while the scan leaves it off (file:/).
-    paths = pa.array(sorted(uri.replace(":///", ":/", 1) for uri in scan.inputFiles()), pa.string())
-    ranks = pa.array(range(len(paths)), pa.int64())
-    listing = spark.createDataFrame(pa.table({"file_id": ranks, "path": paths}))
+    scan, listing = _scan(spark, path, "binaryFile")
     contents = scan.selectExpr("_metadata.file_path AS path", "content AS payload")
     # Spark lists files of zero bytes but does not scan them, and they must not go unnoticed.
     unscanned = listing.join(contents, "path", "left_anti").withColumn("payload", F.lit(b""))
@@ -65,19 +57,31 @@ def read_records(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """
     files = read_files(spark, path, entity.topic)
     decoded = decode(files, TopicMapping(entity), strict=True, refuse_empty=True)
-    fault = F.when(F.col("element_no") < 0, F.concat_ws(": ", "path", "reason")).alias("fault")
-    records = snapshot(
-        decoded.select(*record_columns(entity), file_order(), fault),
-        faults=F.count("fault"),
-        first_fault=F.min("fault"),
+    fault = F.when(F.col("element_no") < 0, F.col("reason"))
+    return _faultless(decoded.withColumn("fault", fault), entity, path)
+
+
+def read_json_lines(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    """`read_records` for files with one JSON object per line, which many tasks can share."""
+    scan, listing = _scan(spark, path, "text")
+    lines = scan.selectExpr(
+        "value",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "int(monotonically_increasing_id() % 2147483648) AS line_no",
     )
-    if records.totals["faults"]:
-        raise InputError(
-            "{faults} unusable file(s), such as {first_fault}".format(**records.totals)
-        )
-    if not records.count:
-        raise InputError(f"{path} holds no files")
-    return records.rows.drop("fault")
+    # Each split counts as a file of its own, placed by its file and then by its first byte.
+    splits = skew_join(lines.where(F.col("value").rlike(r"\S")), listing, "path").select(
+        "path",
+        "line_no",
+        F.expr("shiftleft(file_id, 40) + split_start AS file_id"),
+        F.lit(entity.topic).alias("topic"),
+        F.expr("concat('[', value, ']') AS payload"),
+    )
+    decoded = decode(splits, TopicMapping(entity), strict=True).withColumns(
+        {"fault": F.when(F.col("element_no") != 0, "invalid_json"), "element_no": F.col("line_no")}
+    )
+    return _faultless(decoded, entity, path)
 
 
 def file_order() -> Column:
@@ -118,6 +122,35 @@ def is_readable() -> Column:
     return F.col("status").isin("ok", "empty")
 
 
+def _scan(spark: SparkSession, path: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """The files' contents through a Spark source, and their listing as (file_id, path)."""
+    try:
+        scan = spark.read.format(source).option("recursiveFileLookup", True).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise InputError(f"{path} does not exist") from error
+        raise
+    # The listing spells an empty authority out (file:///), while the scan leaves it off (file:/).
+    paths = pa.array(sorted(uri.replace(":///", ":/", 1) for uri in scan.inputFiles()), pa.string())
+    ranks = pa.array(range(len(paths)), pa.int64())
+    return scan, spark.createDataFrame(pa.table({"file_id": ranks, "path": paths}))
+
+
+def _faultless(decoded: DataFrame, entity: Entity, path: str) -> DataFrame:
+    """The decoded records, parsed once. Raises InputError if there are none, or on a `fault`."""
+    fault = F.concat("path", F.lit(": "), "fault").alias("fault")
+    records = snapshot(
+        decoded.select(*record_columns(entity), file_order(), fault),
+        faults=F.count("fault"),
+        first_fault=F.min("fault"),
+    )
+    if records.totals["faults"]:
+        raise InputError("{faults} fault(s), such as {first_fault}".format(**records.totals))
+    if not records.count:
+        raise InputError(f"{path} holds no records")
+    return records.rows.drop("fault")
+
+
 def _keyless_count(entity: Entity) -> Column:
     def lacks_id(record: Column) -> Column:
         absent = [record[name].isNull() for name in (*entity.key, *entity.required)]

@@ -10,7 +10,10 @@ from tests.awkward_tables import AwkwardTables, write_tables
 def spark():
     """A session in which any cross join fails, and whose time zone is deliberately not UTC."""
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",

@@ -22,8 +22,12 @@ def query(data_dir: str, statement: str) -> list[tuple]:
     return connect(data_dir).sql(with_shared_views(statement)).fetchall()
 
 
-def assert_matches_definition(result: pa.Table, job: str, data_dir: str) -> None:
-    expected = connect(data_dir).sql(definition(job))
+def assert_matches_definition(result: pa.Table, name: str, data_dir: str) -> None:
+    assert_matches_statement(result, definition(name), data_dir)
+
+
+def assert_matches_statement(result: pa.Table, statement: str, data_dir: str) -> None:
+    expected = connect(data_dir).sql(statement)
     assert result.column_names == list(expected.columns)
     assert_same_rows(rows_of(result), expected.fetchall())
 

@@ -21,7 +21,8 @@ from firmlink.analysis.nodes import recent_nodes
 from firmlink.loading.batch import load_nodes, patch_nodes
 from firmlink.loading.edges import advance_day, replay_held_edges
 from firmlink.model import DEAL_KEY, JOB_KEY
-from firmlink.sources.files import import_delivery, read_records
+from firmlink.plans.streams import OFFICE
+from firmlink.sources.files import import_delivery, read_json_lines, read_records
 from tests.helpers import frame, rows
 from tests.story import (
     ALDER,
@@ -166,6 +167,26 @@ def test_files_arrive_in_the_order_of_their_names_whatever_those_hold(spark, tmp
     assert len(records) == 6
 
 
+def test_json_lines_keep_their_order_across_splits_and_a_broken_line_fails(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    for name, ids in (("a.jsonl", range(100)), ("b.jsonl", range(100, 300))):
+        (tmp_path / name).write_text("".join(f"{json.dumps(company(n, 'Oak'))}\n\n" for n in ids))
+    records = read_json_lines(session, str(tmp_path), COMPANY).orderBy("seq").collect()
+    assert [record.company_id for record in records] == list(range(300))
+
+    (tmp_path / "c.jsonl").write_text('{"company_id": 1}, {"company_id": 2}')
+    with pytest.raises(InputError, match="c.jsonl: invalid_json"):
+        read_json_lines(session, str(tmp_path), COMPANY)
+
+
+def test_a_declared_entity_is_listed_among_the_nodes(spark, folder, tmp_path):
+    path = write_json(tmp_path / "offices.json", [{"company_id": ALDER, "office_code": "HQ"}])
+    load_nodes(Store(spark, folder), {OFFICE: read_records(spark, path, OFFICE)}, EVENING)
+    changed = recent_nodes(StoredGraph(spark, folder).nodes, EVENING)
+    assert rows(changed, "label", "id", *OFFICE.key) == [("Office", None, ALDER, "HQ")]
+
+
 def test_a_delivery_reports_its_unreadable_files(spark, tmp_path):
     write_json(tmp_path / "in" / "companies" / "good", [company(1, "Oak")])
     write_json(tmp_path / "in" / "ships" / "unknown", [])

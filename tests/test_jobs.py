@@ -8,7 +8,7 @@ import pytest
 from firmlink.plans.catalog import JOBS
 from firmlink.plans.definitions import defined_jobs
 from tests.helpers import run_all
-from tests.sql_check import assert_matches_definition, assert_same_rows, query, rows_of
+from tests.sql_check import assert_matches_definition, rows_of
 
 DEFINED = [name for name in defined_jobs() if name in JOBS]
 PARTLY_DEFINED = [
@@ -47,28 +47,15 @@ def test_replayed_messages_load_as_if_their_topic_had_been_mapped(result, data_d
 
 @pytest.mark.parametrize("job", ["stream_company_updates"])
 def test_streamed_companies_beat_stored_ones_and_are_stamped(result, data_dir):
-    expected = query(
-        data_dir,
-        """SELECT company_id, company_name, headcount, seq > 0 FROM (
-               SELECT company_id, company_name, headcount, 0 AS seq FROM organizations
-               UNION ALL
-               SELECT company_id, company_name, headcount, seq FROM log_records
-               WHERE topic = 'companies')
-           QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY seq DESC) = 1""",
-    )
-    assert_same_rows(rows_of(result.drop_columns("updated")), expected)
+    fixed = result.drop_columns("updated")
+    assert_matches_definition(fixed, "partial/streamed_companies", data_dir)
     assert all(row["updated"] for row in result.to_pylist() if row["streamed"])
 
 
 @pytest.mark.parametrize("job", ["publish_records"])
 def test_published_records_decode_to_the_same_records_in_order(result, data_dir):
-    expected = query(
-        data_dir,
-        """SELECT person_id, row_number() OVER (PARTITION BY person_id ORDER BY seq),
-                  company_id, employment_title, start_date, end_date
-           FROM employments""",
-    )
-    assert_same_rows(rows_of(result.drop_columns(["partition_no", "offset_no"])), expected)
+    fixed = result.drop_columns(["partition_no", "offset_no"])
+    assert_matches_definition(fixed, "partial/published_records", data_dir)
     homes = set(rows_of(result.select(["person_id", "partition_no"])))
     assert len(homes) == len({person for person, _ in homes})
     assert max(Counter(rows_of(result.select(["partition_no", "offset_no"]))).values()) <= 1000
@@ -76,14 +63,8 @@ def test_published_records_decode_to_the_same_records_in_order(result, data_dir)
 
 @pytest.mark.parametrize("job", ["export_graph_json"])
 def test_export_has_one_line_per_element_with_its_text_intact(result, data_dir):
-    expected = query(
-        data_dir,
-        """SELECT 'node', 'Organization', company_id, NULL, company_name FROM organizations
-           UNION ALL SELECT 'node', 'Subsidiary', acquired_company_id, NULL, NULL FROM subsidiaries
-           UNION ALL SELECT 'node', 'Person', person_id, NULL, employment_title FROM persons
-           UNION ALL SELECT 'relationship', *, NULL FROM edges""",
-    )
-    assert_same_rows(rows_of(result.drop_columns("json_line")), expected)
+    fixed = result.drop_columns("json_line")
+    assert_matches_definition(fixed, "partial/exported_elements", data_dir)
     for line in map(json.loads, result["json_line"].to_pylist()):
         assert line["properties"]["created"] == "2024-02-01T06:00:00.000000Z"
         assert "updated" in line["properties"]

@@ -70,7 +70,7 @@ def test_every_record_is_applied_once(interrupted, awkward_dir):
     companies = interrupted("companies").read(tables.ORGANIZATIONS).selectExpr(
         *COMPANY.fields, "seq.partition_no", "seq.offset_no", "record_count AS records_applied"
     )
-    assert_matches_definition(companies.toArrow(), "stream_resume", awkward_dir)
+    assert_matches_definition(companies.toArrow(), "partial/applied_companies", awkward_dir)
 
 
 def test_traffic(interrupted, awkward_dir):
