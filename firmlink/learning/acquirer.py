@@ -38,7 +38,8 @@ def predict_acquirer(
     """
     deals = materialize(deals.toDF("buyer", "company").where("buyer != company"))
     subjects = (
-        targets.toDF("company").selectExpr("company", "true AS is_target")
+        targets.toDF("company")
+        .selectExpr("company", "true AS is_target")
         .union(deals.selectExpr("company", "false"))
         .groupBy("company")
         .agg(

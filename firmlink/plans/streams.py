@@ -130,10 +130,9 @@ def stream_staff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_acquirer_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a company employs a former employee of one that it bought."""
-    inputs, folder = Inputs(spark, data_dir), new_folder(spark, "alerts")
-    checkpoint = new_folder(spark, "checkpoint")
-    monitors.alert_on_acquirer_hires(inputs.log().stream(), inputs.graph(), folder, checkpoint)
-    return spark.read.schema(monitors.ALERT_SCHEMA).parquet(folder)
+    inputs = Inputs(spark, data_dir)
+    monitor = monitors.hire_monitor(new_store(spark), inputs.graph())
+    return _drain(monitor, inputs.log()).read(monitors.ALERTS)
 
 
 def _offices(store: Store) -> DataFrame:

@@ -98,7 +98,7 @@ class Store:
         return [listing.table for listing in self._listings.values()]
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with `matching` in some of the key columns."""
+        """The table's rows, or only those that agree with `matching` in its (key) columns."""
         if table not in self:
             raise InputError(f"{self.folder} has no table {table.name}")
         listing = self._listings[table.name]

@@ -2,7 +2,8 @@
 
 Spark's checkpoint says where to resume, but a micro-batch may run twice and a log may hold the same
 message twice, any time apart. Each consumer therefore keeps the offsets it has applied, as bitmaps,
-in the same commit as their effects. Unlike a watermark this never drops a late message.
+in the same commit as their effects. Unlike a watermark this never drops a late message, and unlike
+Spark's stateful operators it leaves adaptive execution on, which is what splits a hot key.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from firmlink.scratch import temporary_tables
 from firmlink.sources.messages import distinct_messages
@@ -36,9 +37,17 @@ class Consumer:
     topics: list[str] | None = None
 
     def start(self, messages: DataFrame, checkpoint: str, follow: bool = False) -> StreamingQuery:
-        """Consume a stream of messages; see `run_stream`."""
+        """Resume the stream from `checkpoint`, apply all that is waiting and stop.
+
+        With `follow` the query is instead returned running, and goes on until the caller stops it.
+        """
         writer = messages.writeStream.foreachBatch(lambda batch, _: self.process(batch))
-        return run_stream(writer, checkpoint, follow)
+        writer = writer.option("checkpointLocation", checkpoint)
+        if follow:
+            return writer.start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
     def process(self, messages: DataFrame) -> None:
         """Apply those messages of a batch that are new. Also serves for backfills."""
@@ -58,16 +67,3 @@ class Consumer:
                     "bits IS NULL OR bit_get(bits, int(offset_no & 63)) = 0"
                 )
             self.apply(commit, new.select(*messages.columns))
-
-
-def run_stream(writer: DataStreamWriter, checkpoint: str, follow: bool) -> StreamingQuery:
-    """Resume from `checkpoint`, handle all that is waiting and stop.
-
-    With `follow` the query is instead returned running, and goes on until the caller stops it.
-    """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if follow:
-        return writer.start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query

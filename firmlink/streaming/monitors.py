@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from firmlink.analysis.workforce import AlumniWatchlist
 from firmlink.functions.dates import has_ended, utc_clock
@@ -15,7 +14,7 @@ from firmlink.operators.rows import last_per_key, union_all
 from firmlink.scratch import materialize
 from firmlink.sources.decoding import decode, record_columns, split_arrays
 from firmlink.sources.store import Commit, Store, Table
-from firmlink.streaming.consumer import Consumer, run_stream
+from firmlink.streaming.consumer import Consumer
 
 
 def _sums(*columns: str) -> dict[str, str]:
@@ -32,7 +31,7 @@ LINKS = Table(
     ("company_id", "topic", "other_id"),
     {"record_count": "sum(record_count)", "link_state": "min(link_state)"},
 )
-ALERT_SCHEMA = "person_id bigint, former_company_id bigint, current_company_id bigint"
+ALERTS = Table("alerts")
 
 _ARRIVED_COMPANIES = Table("arrived_companies", ("company_id",))
 _COUNTED_STINTS = Table("counted_stints", STINT_KEY)
@@ -124,19 +123,23 @@ def staff_monitor(store: Store, today: date | None = None) -> Consumer:
     return Consumer("staff_monitor", store, recount, [EMPLOYMENT.topic])
 
 
-def alert_on_acquirer_hires(
-    messages: DataFrame, graph: Graph, folder: str, checkpoint: str, follow: bool = False
-) -> StreamingQuery:
-    """Append an alert when a company employs a former employee of a company that it bought.
+def hire_monitor(store: Store, graph: Graph) -> Consumer:
+    """Appends to ALERTS when a company employs a former employee of a company that it bought.
 
-    Each (person_id, former_company_id, current_company_id) is written to the Parquet table in
-    `folder` once, also across restarts. The stream's state is one key per alert.
+    `graph` is read once and never changed. Each alert is raised once, also across restarts.
     """
-    stints = as_stints(_valid_records(messages, EMPLOYMENT.topic))
-    hires = stints.where(~has_ended("end_day", graph.today)).select(*JOB_KEY)
-    alerts = AlumniWatchlist.of(graph).materialized().matches(hires).dropDuplicates()
-    writer = alerts.writeStream.format("parquet").option("path", folder)
-    return run_stream(writer, checkpoint, follow)
+    watchlist = AlumniWatchlist.of(graph).materialized()
+
+    def alert(commit: Commit, messages: DataFrame) -> None:
+        stints = as_stints(_valid_records(messages, EMPLOYMENT.topic))
+        hires = stints.where(~has_ended("end_day", graph.today)).select(*JOB_KEY).distinct()
+        alerts = watchlist.matches(materialize(hires))
+        if ALERTS in store:
+            alerts = materialize(alerts)
+            alerts = alerts.join(store.read(ALERTS, matching=alerts), alerts.columns, "left_anti")
+        commit.merge(ALERTS, alerts)
+
+    return Consumer("hire_monitor", store, alert, [EMPLOYMENT.topic])
 
 
 def _valid_records(messages: DataFrame, *topics: str) -> DataFrame:

@@ -15,6 +15,7 @@ from firmlink.model import MESSAGE_KEY
 from firmlink.plans.inputs import FIRST_LOAD, SECOND_LOAD, TODAY, Inputs
 from firmlink.sources import messages
 from firmlink.streaming import monitors
+from firmlink.streaming.consumer import Consumer
 from firmlink.streaming.loaders import graph_loader, node_loader
 from tests.helpers import frame, rows, run_all
 from tests.sql_check import assert_matches_definition
@@ -34,21 +35,19 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
         "traffic": monitors.traffic_monitor,
         "links": lambda store: monitors.link_monitor(store, inputs.graph().company_ids),
         "staff": lambda store: monitors.staff_monitor(store, TODAY),
+        "alerts": lambda store: monitors.hire_monitor(store, inputs.graph()),
     }
 
     def resume(name):
         folder, checkpoint = str(root / name), str(root / f"{name}-checkpoint")
-        if name == "alerts":
-            monitors.alert_on_acquirer_hires(log.stream(), inputs.graph(), folder, checkpoint)
-        else:
-            consumers[name](Store(spark, folder)).start(log.stream(), checkpoint)
+        consumers[name](Store(spark, folder)).start(log.stream(), checkpoint)
 
     whole = pq.read_table(f"{awkward_dir}/topic_messages.parquet")
     order = random.Random(0).sample(range(len(whole)), len(whole))
     Path(log.path).mkdir()
     for part in range(3):
         pq.write_table(whole.take(order[part::3] + order[:30]), f"{log.path}/{part}.parquet")
-        for run in run_all(resume, [*consumers, "alerts"]).values():
+        for run in run_all(resume, consumers).values():
             run.result()
     return lambda name: Store(spark, str(root / name))
 
@@ -89,8 +88,8 @@ def test_staff_counts(interrupted, awkward_dir):
     assert_matches_definition(counts.toArrow(), "stream_staff_counts", awkward_dir)
 
 
-def test_alerts(spark, interrupted, awkward_dir):
-    alerts = spark.read.parquet(interrupted("alerts").folder)
+def test_alerts(interrupted, awkward_dir):
+    alerts = interrupted("alerts").read(monitors.ALERTS)
     assert_matches_definition(alerts.toArrow(), "stream_acquirer_hires", awkward_dir)
 
 
@@ -148,6 +147,19 @@ def test_loads_and_a_following_stream_overrule_each_other_in_turn(spark, tmp_pat
     assert rows(log.read(), "offset_no") == [(0,), (1,)]
 
 
+def test_micro_batches_are_planned_adaptively_so_that_hot_keys_are_split(
+    spark, small_dir, tmp_path
+):
+    plans = []
+
+    def note_plan(commit, batch):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+
+    consumer = Consumer("planner", Store(spark, str(tmp_path / "store")), note_plan)
+    consumer.start(Inputs(spark, small_dir).log().stream(), str(tmp_path / "checkpoint"))
+    assert plans and all(plan.startswith("AdaptiveSparkPlan") for plan in plans)
+
+
 def test_mappings_and_entities_are_checked_when_they_are_declared():
     with pytest.raises(ValueError, match="at least one"):
         TopicMapping()
