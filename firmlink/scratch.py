@@ -31,6 +31,11 @@ class Snapshot:
     rows: DataFrame
     count: int
     totals: dict[str, Any]
+    path: str
+
+    def discard(self) -> None:
+        """Remove the table, once nothing is left to read it."""
+        Location(self.rows.sparkSession, self.path).remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,20 +66,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lasts until the enclosing `temporary_tables` block, or else the process, ends.
     """
-    path = f"{_intermediates(rows.sparkSession)}/{uuid4().hex}"
-    written = write_table(rows, path)
-    if (made := _made_in_block.get()) is not None:
-        made.append(path)
-    return written
+    return write_table(rows, _new_intermediate(rows.sparkSession))
 
 
 def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
     """`materialize`, counting the rows and taking the given aggregates in the same job."""
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    written = materialize(rows.observe(observation, F.expr("count(*) AS _rows"), *named))
+    path = _new_intermediate(rows.sparkSession)
+    written = write_table(rows.observe(observation, F.expr("count(*) AS _rows"), *named), path)
     observed = dict(observation.get)
-    return Snapshot(written, observed.pop("_rows"), observed)
+    return Snapshot(written, observed.pop("_rows"), observed, path)
 
 
 @contextmanager
@@ -100,8 +102,11 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
         return [run.result() for run in runs]
 
 
-def _intermediates(spark: SparkSession) -> str:
-    """The subfolder for this process's intermediate tables, which is removed when it ends."""
+def _new_intermediate(spark: SparkSession) -> str:
+    """An unused path in this process's own subfolder, which is removed when the process ends."""
     folder = f"{shared_folder(spark)}/intermediate-{_PROCESS_ID}"
     Location(spark, folder).create_until_exit()
-    return folder
+    path = f"{folder}/{uuid4().hex}"
+    if (made := _made_in_block.get()) is not None:
+        made.append(path)
+    return path
