@@ -53,6 +53,15 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def runs_within(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal true runs of each sequence, and their offsets."""
+    joined = np.zeros(len(inside) + 1, bool)
+    np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
+    joined[offsets] = False
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    return starts, np.flatnonzero(inside & ~joined[1:]) + 1, np.searchsorted(starts, offsets)
+
+
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` positions lie in any of the half-open intervals."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -11,14 +11,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.llm.html_extraction import extract_main_text
+from firmlink.llm.jaccard import Similarity, similar_groups
 from firmlink.llm.mixing import Mixer, Share, Source, word_count
 from firmlink.llm.packing import pack_pieces
+from firmlink.llm.pii import PiiModel, fit_pii
+from firmlink.llm.pii_examples import made_up_examples
 from firmlink.llm.quality import REPETITIVE, TOO_SHORT, check_quality
 from firmlink.llm.runtime import checkpoint
+from firmlink.llm.substring_dedup import remove_repeats
 from firmlink.llm.token_counts import count_tokens
 from firmlink.llm.tokenizing import cut_into_pieces, tokenize
 from firmlink.llm.top_k import top_inner_products
+from firmlink.llm.toxicity import fit_toxicity
 
+HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
+TOXIC_SCORE = 0.5
 SOURCE_WEIGHTS = (1, 2, 3)
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -32,6 +40,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def standard_pii_model(spark: SparkSession) -> PiiModel:
+    return fit_pii(made_up_examples(spark))
+
+
+def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with `score` and `toxic_spans`, learned from the labels that are not held out."""
+    return fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}")).score(docs)
+
+
 def standard_shares(mixer: Mixer) -> dict[Source, Share]:
     """Sources weigh 1, 2, 3, 1, ... in the order of their names, and are read at most thrice."""
     return mixer.shares(dict(zip(mixer.sizes, cycle(SOURCE_WEIGHTS))), max_passes=3)
@@ -43,6 +60,36 @@ def token_pieces(docs: DataFrame) -> DataFrame:
     return cut_into_pieces(tokenized, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: all spans of personal data, and the counts and digest of the certain ones."""
+    found = standard_pii_model(spark).find(read_table(spark, sf_dir, "documents"))
+
+    def spelled(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)))"
+
+    return found.selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(pii, s -> s.certain AND s.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({spelled('filter(pii, s -> s.certain)')}, 256) AS base_sha256",
+        f"{spelled('pii')} AS spans",
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its score and verdict, and the toxic spans."""
+    scored = with_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return scored.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_SCORE}) AS predicted",
+        "concat_ws(',', transform(toxic_spans, s -> s.start || ':' || s.end)) AS toxic_spans",
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes."""
     docs = read_table(spark, sf_dir, "documents")
@@ -71,6 +118,34 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_tokens(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its 4-word shingles, and its group and links at a similarity of 0.85."""
+    return similar_groups(read_table(spark, sf_dir, "documents"), Similarity(words=4, threshold=0.85))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: its main text, the length of that, and how many blocks were dropped and why."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).selectExpr(
+        "page_id",
+        "url",
+        "text",
+        "bigint(length(text)) AS n_chars",
+        "n_repeated_blocks",
+        "n_marked_blocks",
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the bytes that repeat an earlier 100-byte string, and a digest of the rest."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=100).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every vector whose id is a multiple of 50, the five with the greatest inner product.
 

@@ -132,6 +132,17 @@ def readable(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
 
 
+def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
+    """The fields of the struct `doc` as columns, with `added` ones replacing any of the same name.
+
+    Operators carry the caller's row in that struct, where its names cannot clash with their own.
+    """
+    doc = F.col("doc")
+    for name, value in added.items():
+        doc = doc.withField(name, value)
+    return rows.select(doc.alias("doc")).select("doc.*")
+
+
 def quoted(name: str) -> Column:
     """The column of exactly this name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from firmlink.llm.arrays import GOLDEN, mix, offsets_of, ranges, sums
+from firmlink.llm.arrays import GOLDEN, binary_array, mix, offsets_of, ranges, runs_within, sums
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -46,6 +46,10 @@ class Spans:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends - self.starts)
 
+    def strings(self, inside: np.ndarray) -> pa.Array:
+        """The spans as strings, given the bytes that they cover."""
+        return binary_array(self.data[inside], offsets_of(self.ends - self.starts)).view(pa.string())
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every `size` consecutive spans of one text: their hash, first span and offsets by text."""
         counts = np.maximum(self.counts - size + 1, 0)
@@ -93,12 +97,7 @@ class Texts:
 
     def runs(self, inside: np.ndarray) -> Spans:
         """The maximal runs of bytes that are `inside`, none of which crosses into another text."""
-        joined = np.zeros(len(inside) + 1, bool)
-        np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
-        joined[self.offsets] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
-        return Spans(self.data, starts, ends, np.searchsorted(starts, self.offsets))
+        return Spans(self.data, *runs_within(inside, self.offsets))
 
     @cached_property
     def begins_character(self) -> np.ndarray:
