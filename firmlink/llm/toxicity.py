@@ -140,25 +140,34 @@ def fit_toxicity(
     ).where("label IN (0, 1)")
     texts = docs.select(F.col(doc_id).alias("id"), F.make_valid_utf8(text).alias("text"))
     sample = _draw_sample(texts, marked, sample_documents, sample_bytes)
+    return _fit_sample(
+        sample["text"].combine_chunks(),
+        sample["label"].to_numpy() == 1,
+        sample["spans"].combine_chunks() if spans else None,
+        share=marked.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0],
+    )
+
 
-    toxic = sample["label"].to_numpy() == 1
-    tokens = _Tokens.of(sample["text"].combine_chunks())
+def _fit_sample(
+    texts: pa.Array, toxic: np.ndarray, spans: pa.Array | None, share: float
+) -> ToxicityModel:
+    """The model for a corpus in which `share` of the documents are toxic."""
+    tokens = _Tokens.of(texts)
     known, holdings = _common_features(tokens)
     numbers = _numbers(known, tokens.features)
-    if spans:
-        tags = _marked_tokens(tokens, sample["spans"].combine_chunks())
-    else:
+    if spans is None:
         is_cued = np.isin(numbers, _choose_cues(numbers, holdings, toxic)).any(axis=1)
         tags = is_cued[tokens.words] & toxic[owners_of(tokens.spans.offsets)]
+    else:
+        tags = _marked_tokens(tokens, spans)
     weights, bias, coupling = crf.fit(
         numbers, tokens.words, tags, tokens.spans.offsets, ridge=0.1, iterations=40
     )
 
-    # Each class weighs what it does among all labels. An empty text is added as a clean example.
-    sizes = dict(marked.groupBy("label").count().collect())
-    share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
+    # Each class weighs what it does in the corpus. An empty text is added as a clean example.
     toxic = np.append(toxic, False)
-    importance = len(toxic) * np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / (~toxic).sum())
+    per_example = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / (~toxic).sum())
+    importance = len(toxic) * per_example
     tagger = ToxicityModel(known, weights, bias, coupling, np.zeros(0))
     evidence = _evidence(tagger.marginals(tokens), np.append(tokens.spans.offsets, len(tags)))
     return replace(tagger, calibration=fit_logistic(evidence, toxic, importance, ridge=0.1))
