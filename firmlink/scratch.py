@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -37,6 +38,17 @@ class Snapshot:
         """Remove the table, once nothing is left to read it."""
         Location(self.rows.sparkSession, self.path).remove()
 
+    def replaced_by(self, rows: DataFrame, **totals: Column) -> "Snapshot":
+        """The `snapshot` of the next state of a loop. This table is removed once it is written."""
+        successor = snapshot(rows, **totals)
+        self.discard()
+        return successor
+
+
+def discard(tables: Iterable[Snapshot]) -> None:
+    for table in tables:
+        table.discard()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without it."""
@@ -46,8 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmlink-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -80,12 +91,15 @@ def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `materialize` writes within the block, once it ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that `materialize` writes within the block, once it ends.
+
+    The block is given their paths, and may take one off that list to keep its table.
+    """
     made: list[str] = []
     token = _made_in_block.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_block.reset(token)
         for path in made:
@@ -102,6 +116,11 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
         return [run.result() for run in runs]
 
 
+@cache
+def _local_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="firmlink-")
+
+
 def _new_intermediate(spark: SparkSession) -> str:
     """An unused path in this process's own subfolder, which is removed when the process ends."""
     folder = f"{shared_folder(spark)}/intermediate-{_PROCESS_ID}"
