@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.llm import queries
+from firmlink.llm.columns import carried, carried_names, restored
 from firmlink.llm.jaccard import Similarity, drop_near_duplicates
 from firmlink.llm.mixing import Mixer, word_count
 from firmlink.llm.packing import pack_pieces
-from firmlink.llm.runtime import checkpoint, unwrapped
+from firmlink.llm.runtime import checkpoint
+from firmlink.scratch import discard, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are less likely toxic than not. Repeated rows share their fate."""
     labels = queries.read_table(spark, sf_dir, "labels")
-    scored = queries.with_toxicity(_wrapped(docs, "doc_id", "text"), labels)
-    return unwrapped(scored.where(F.col("score") < queries.TOXIC_SCORE))
+    scored = queries.with_toxicity(docs.select(*carried(docs), "doc_id", "text"), labels)
+    return restored(scored.where(F.col("score") < queries.TOXIC_SCORE), docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +40,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in shuffled shards, each up to three times, as its source's weight asks."""
-    mixer = Mixer(
-        _wrapped(docs), size=word_count("doc.text"), source="doc.source", doc_id="doc.doc_id"
-    )
-    return unwrapped(mixer.mix(queries.standard_shares(mixer)))
+    rows, names = docs.select(*carried(docs)), carried_names(docs)
+    mixer = Mixer(rows, word_count(names["text"]), names["source"], names["doc_id"])
+    return restored(mixer.mix(queries.standard_shares(mixer)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,16 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. A stage's table is removed once the next is written."""
-    docs, written = queries.read_table(spark, sf_dir, "documents"), None
+    """Apply all stages to the documents. Every table is removed once it has been used."""
+    docs, written = queries.read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        superseded, written = written, checkpoint(stage(spark, docs, sf_dir))
-        if superseded:
-            superseded.discard()
-        docs = written.rows
+        with temporary_tables(spark) as intermediates:
+            result = checkpoint(stage(spark, docs, sf_dir))
+            intermediates.remove(result.path)
+        discard(written)
+        docs, written = result.rows, [result]
     return docs
-
-
-def _wrapped(docs: DataFrame, *shown: str) -> DataFrame:
-    """Each row as the struct `doc`, safe from the columns that an operator adds."""
-    return docs.select(F.struct("*").alias("doc"), *shown)

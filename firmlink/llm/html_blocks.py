@@ -5,6 +5,7 @@ from collections import Counter
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 
 class Zone(IntEnum):
@@ -16,6 +17,14 @@ class Zone(IntEnum):
     ARTICLE = 3
 
 
+class Block(NamedTuple):
+    """A block's text and zone, and the names of the tags that lead up to it or lie within it."""
+
+    text: str
+    zone: Zone
+    tags: list[str]
+
+
 # Kinds of HTML elements, and the roles and class words by which pages mark their parts.
 UNSHOWN = frozenset("iframe noscript script style template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -24,6 +33,7 @@ BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu
     nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 FURNITURE_ELEMENTS = frozenset("aside button dialog footer form menu nav select svg".split())
 FURNITURE_WORDS = frozenset(
@@ -42,6 +52,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in UNSHOWN}
+_WORD_CHARACTER = re.compile(r"\w")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 
 
@@ -66,14 +77,14 @@ def _zone_within(name: str, attributes: str, outer: Zone) -> Zone:
     return outer
 
 
-def read_blocks(html: str) -> list[tuple[str, Zone]]:
+def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    blocks, pieces = [], []
+    blocks, pieces, tags = [], [], []
     names, zones, is_open = [""], [Zone.UNMARKED], Counter()
-    block_zone = Zone.UNMARKED
+    block_zone, in_link, has_own_words = Zone.UNMARKED, False, False
 
     def add_text(raw: str) -> None:
-        nonlocal block_zone
+        nonlocal block_zone, has_own_words
         if "&" in raw:
             raw = unescape(_HUGE_REFERENCE.sub("�", raw))
         # Inline furniture, such as a button, is left out of the block that surrounds it.
@@ -84,11 +95,18 @@ def read_blocks(html: str) -> list[tuple[str, Zone]]:
             block_zone = zones[-1]
         if zones[-1] or not block_zone:
             pieces.append(raw)
+            if not (has_own_words or in_link):
+                has_own_words = bool(_WORD_CHARACTER.search(raw))
 
     def end_block() -> None:
+        nonlocal has_own_words
         if text := " ".join("".join(pieces).split()):
-            blocks.append((text, block_zone))
+            only_links = not has_own_words and "a" in tags and HEADINGS.isdisjoint(tags)
+            is_menu = only_links and block_zone == Zone.UNMARKED
+            blocks.append(Block(text, Zone.FURNITURE if is_menu else block_zone, tags.copy()))
+            tags.clear()
         pieces.clear()
+        has_own_words = False
 
     def close(name: str) -> None:
         while True:
@@ -107,8 +125,13 @@ def read_blocks(html: str) -> list[tuple[str, Zone]]:
         if not name:
             continue
         name = name.lower()
-        if pieces and name in BLOCKS:
-            end_block()
+        if name in BLOCKS:
+            in_link = False
+            if pieces:
+                end_block()
+        elif name == "a":
+            in_link = "href" in attributes
+        tags.append(is_end + name)
         if is_end:
             if is_open[name]:
                 close(name)

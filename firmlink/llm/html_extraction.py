@@ -1,6 +1,6 @@
 """Extracting the main text of web pages by removing what the pages of their host repeat.
 
-Each page becomes a stream of tokens: its visible words and the ends of its blocks. A suffix array
+Each page becomes a stream of tokens: the names of its tags and its visible words. A suffix array
 over a host's concatenated streams tells for every token on how many distinct pages the long
 substrings around it occur. `segments` divides that array among tasks by content, so a host of any
 size is covered whole. Blocks that such repeats cover are boilerplate, and the unique runs stay.
@@ -20,15 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.arrays import binary_array, changes, offsets_of, owners_of, run_offsets
-from firmlink.llm.html_blocks import Zone, read_blocks
-from firmlink.llm.runtime import (
-    Columns,
-    checkpoint,
-    map_whole_groups,
-    readable,
-    unwrapped,
-    with_computed,
-)
+from firmlink.llm.columns import carried, carried_names, readable, restored
+from firmlink.llm.html_blocks import Block, Zone, read_blocks
+from firmlink.llm.runtime import Columns, checkpoint, map_whole_groups, with_computed
 from firmlink.llm.segments import KEY_SEGMENTS, Windows, shared_segments
 from firmlink.llm.suffixes import long_suffixes, suffix_array, terminated
 from firmlink.llm.texts import Texts
@@ -45,24 +39,25 @@ class Boilerplate:
         min_tokens: The length from which a repeated substring counts.
         covered: The share of a block's words that such substrings must cover.
         unmarked_share: The share of the host's pages that must hold them, for unmarked blocks.
-        article_share: The same inside a declared article, where `article_pages` is the minimum.
+        edge_pages: So many pages are enough before the first and after the last unique block.
+        article_share: The share inside a declared article, where `article_pages` is the minimum.
         use_markup: If false, all blocks are unmarked and repeats alone decide.
     """
 
     min_tokens: int = 16
     covered: float = 0.8
     unmarked_share: float = 0.2
+    edge_pages: int = 3
     article_share: float = 0.6
     article_pages: int = 5
     use_markup: bool = True
 
-    def pages_needed(self, zone: Zone, host_pages: int, copies: int) -> int:
+    def pages_needed(self, zone: Zone, host_pages: int, copies: int, at_edge: bool) -> int:
         """A block must also be far more widespread than the page itself, which may have copies."""
-        if zone == Zone.FURNITURE:
-            return 2
         if zone == Zone.ARTICLE:
             return max(self.article_pages, math.ceil(self.article_share * host_pages), 2 * copies)
-        return max(math.ceil(self.unmarked_share * host_pages), 2 * copies)
+        widespread = math.ceil(self.unmarked_share * host_pages)
+        return max(min(widespread, self.edge_pages) if at_edge else widespread, 2 * copies)
 
 
 def host_of(url: Column) -> Column:
@@ -89,20 +84,21 @@ def extract_main_text(
     """
     rows = _identified(pages, url, html)
     repeats = repeated_runs(rows, rules.min_tokens, key_segments)
+    source = readable(carried_names(pages)[html]).alias("html")
     extracted = with_computed(
         rows.join(repeats, "stream", "left"),
-        F.struct(readable(f"doc.`{html}`").alias("html"), "repeats", "host_pages"),
+        F.struct(source, "repeats", "host_pages"),
         "text string, n_repeated_blocks long, n_marked_blocks long",
         partial(_extract, rules),
     )
     added = ("text", "n_repeated_blocks", "n_marked_blocks")
-    return unwrapped(extracted, **{name: F.col(name) for name in added})
+    return restored(extracted, pages, **{name: F.col(name) for name in added})
 
 
 def _identified(pages: DataFrame, url: str, html: str) -> DataFrame:
     host, stream = host_of(F.col(url).cast("string")), F.xxhash64(url, html)
     return pages.select(
-        F.struct("*").alias("doc"),
+        *carried(pages),
         stream.alias("stream"),
         F.when(host.isNull(), stream).otherwise(F.xxhash64(host)).alias("scope"),
         readable(html).alias("html"),
@@ -116,7 +112,7 @@ def repeated_runs(rows: DataFrame, min_tokens: int, key_segments: int = KEY_SEGM
     occurs on that many distinct pages of the host.
     """
     windows = Windows(min_tokens, anchor=min(4, min_tokens), width=2)
-    streams = with_computed(rows, F.col("html"), "symbols binary", _token_streams)
+    streams = with_computed(rows, F.col("html"), "symbols binary", partial(_streams, min_tokens))
     segments = shared_segments(streams.select("stream", "scope", "symbols"), windows, key_segments)
 
     # Pages that hold the same segments under a key collapse into one weighted row before the index.
@@ -141,9 +137,15 @@ def repeated_runs(rows: DataFrame, min_tokens: int, key_segments: int = KEY_SEGM
     return checkpoint(repeats.join(skew_join(members, sizes, "scope"), "stream").drop("scope")).rows
 
 
-def _token_streams(pages: pa.Array) -> Columns:
+def page_tokens(html: str, min_tokens: int) -> str:
+    """A page's tokens, separated by spaces. Its end counts as half a repeat, for short footers."""
+    blocks = (" <".join(["", *block.tags]) + " " + block.text for block in read_blocks(html))
+    return "".join(blocks) + " <" * (min_tokens // 2)
+
+
+def _streams(min_tokens: int, pages: pa.Array) -> Columns:
     """A 16-bit hash per token. A collision can lengthen a repeat by a token, but not invent one."""
-    spelled = ["".join(text + " \0 " for text, _ in read_blocks(page)) for page in pages.to_pylist()]
+    spelled = [page_tokens(page, min_tokens) for page in pages.to_pylist()]
     tokens = Texts.of(pa.array(spelled, pa.string())).words
     return {"symbols": binary_array(tokens.hashes.astype("<u2"), tokens.offsets)}
 
@@ -192,30 +194,32 @@ def _extract(rules: Boilerplate, pages: pa.Array) -> Columns:
 def _main_text(
     rules: Boilerplate, html: str, repeats: list[dict] | None, host_pages: int | None
 ) -> tuple[str, int, int]:
-    blocks = [(text, zone if rules.use_markup else Zone.UNMARKED) for text, zone in read_blocks(html)]
-    main_zone = max([Zone.UNMARKED, *(zone for _, zone in blocks)])
-    spreads = _spreads([text.count(" ") + 1 for text, _ in blocks], repeats or [], rules.covered)
-    own = (pages for pages, (_, zone) in zip(spreads, blocks, strict=True) if zone == main_zone)
-    copies = min(own, default=1)
-    needed = [
-        rules.pages_needed(zone, host_pages or 1, copies) for zone in (Zone.FURNITURE, main_zone)
-    ]
-    unique = [
-        (text, zone)
-        for pages, (text, zone) in zip(spreads, blocks, strict=True)
-        if pages < needed[zone == main_zone]
-    ]
-    kept = [text for text, zone in unique if zone == main_zone]
-    return "\n".join(kept), len(blocks) - len(unique), len(unique) - len(kept)
-
-
-def _spreads(block_words: list[int], repeats: list[dict], covered: float) -> list[int]:
+    blocks = read_blocks(html)
+    zones = [block.zone if rules.use_markup else Zone.UNMARKED for block in blocks]
+    main_zone = max([Zone.UNMARKED, *zones])
+    inside, outside = [], []
+    for block, zone, pages in zip(blocks, zones, _spreads(blocks, repeats or [], rules.covered)):
+        (inside if zone == main_zone else outside).append((block.text, pages))
+
+    copies = min((pages for _, pages in inside), default=1)
+    needed = partial(rules.pages_needed, main_zone, host_pages or 1, copies)
+    at_edge, within = needed(at_edge=True), needed(at_edge=False)
+    unique = [number for number, (_, pages) in enumerate(inside) if pages < at_edge]
+    body = inside[unique[0] : unique[-1] + 1] if unique else []
+    kept = [text for text, pages in body if pages < within]
+    marked = sum(pages == 1 for _, pages in outside)
+    return "\n".join(kept), len(blocks) - len(kept) - marked, marked
+
+
+def _spreads(blocks: list[Block], repeats: list[dict], covered: float) -> list[int]:
     """Per block, the most pages such that repeats on so many cover that share of its words."""
-    pages = [1] * (sum(block_words) + len(block_words))
+    bounds, end = [], 0
+    for block in blocks:
+        start = end + len(block.tags)
+        end = start + block.text.count(" ") + 1
+        bounds.append((start, end))
+    pages = [1] * end
     for repeat in sorted(repeats, key=itemgetter("pages")):
-        pages[repeat["start"] : repeat["end"]] = [repeat["pages"]] * (repeat["end"] - repeat["start"])
-    spreads, start = [], 0
-    for words in block_words:
-        spreads.append(sorted(pages[start : start + words])[-math.ceil(covered * words)])
-        start += words + 1
-    return spreads
+        start, end = repeat["start"], repeat["end"]
+        pages[start:end] = [repeat["pages"]] * (end - start)
+    return [sorted(pages[start:end])[-math.ceil(covered * (end - start))] for start, end in bounds]

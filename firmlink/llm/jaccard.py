@@ -20,15 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.arrays import GOLDEN, changes, list_array, mix, offsets_of, owners_of, sums
+from firmlink.llm.columns import carried, carried_names, readable, restored
 from firmlink.llm.metric_join import REGION_WEIGHT, linked_sets
-from firmlink.llm.runtime import (
-    Columns,
-    checkpoint,
-    map_chunks,
-    readable,
-    unwrapped,
-    with_computed,
-)
+from firmlink.llm.runtime import Columns, checkpoint, map_chunks, with_computed
 from firmlink.llm.texts import Texts
 from firmlink.operators.components import connected_components
 from firmlink.operators.joins import skew_join
@@ -116,18 +110,18 @@ def drop_near_duplicates(
         .where("NOT stays OR repeats > 1")
     )
     verdicts = checkpoint(verdicts, tied=F.count_if("stays"))
-    kept = rows.join(verdicts.rows, "row", "left_anti").select("doc")
+    columns = carried_names(docs).values()
+    kept = rows.join(verdicts.rows, "row", "left_anti").select(*columns)
     if verdicts.totals["tied"]:
         tied = skew_join(rows, verdicts.rows.where("stays"), "row", "left_semi")
-        kept = kept.union(tied.groupBy("row").agg(F.min_by("doc", F.to_json("doc"))).drop("row"))
-    return unwrapped(kept)
+        least = F.min_by(F.struct(*columns), F.to_json(F.struct(*columns))).alias("least")
+        kept = kept.union(tied.groupBy("row").agg(least).select("least.*"))
+    return restored(kept, docs)
 
 
 def _identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc, id, text, row), where `row` tells apart different texts with one id."""
-    rows = docs.select(
-        F.struct("*").alias("doc"), F.col(doc_id).alias("id"), readable(text).alias("text")
-    )
+    """The carried columns, `id`, `text`, and `row`, which tells apart the texts of one id."""
+    rows = docs.select(*carried(docs), F.col(doc_id).alias("id"), readable(text).alias("text"))
     return rows.withColumn("row", F.struct("id", F.xxhash64("id", "text").alias("hash")))
 
 

@@ -6,6 +6,10 @@ most twice the join radius farther away than its own. It is copied there as a gu
 divided again until they are small, and then joined directly (Jacox and Samet, "Metric Space
 Similarity Joins", 2008). A region compares its residents with each other and with its guests, and
 the copying goes one way only, so every pair meets exactly once.
+
+One pivot is the region's centre: the elements that most of its sets have. The sets within half the
+radius of it form a cell of their own, the core. By the triangle inequality they all link with each
+other, so a crowd of close copies is counted and never compared.
 """
 
 from fractions import Fraction
@@ -20,7 +24,8 @@ from pyspark.sql import functions as F
 from firmlink.llm.arrays import changes, flattened, owners_of, run_offsets
 from firmlink.llm.runtime import Columns, checkpoint, map_whole_groups
 from firmlink.operators.joins import skew_join
-from firmlink.operators.rows import spread, union_all
+from firmlink.operators.rows import spread, union_all, with_column_once
+from firmlink.scratch import Snapshot
 
 PIVOTS = 6
 OUTER_DISTANCE = 0.5
@@ -30,94 +35,139 @@ REGION_WEIGHT = 1 << 18
 _ROW_WEIGHT = 256
 _MUST_SHRINK_TO = 0.75
 _MATRIX_CELLS = 1 << 22
+_ROUNDING = 1e-9
+_SET = ("node", "size", "copies", "elements")
 
 
-def linked_sets(sets: DataFrame, threshold: Fraction, region_weight: int = REGION_WEIGHT) -> DataFrame:
+def linked_sets(
+    sets: DataFrame, threshold: Fraction, region_weight: int = REGION_WEIGHT
+) -> DataFrame:
     """Join the sets of each `region` whose Jaccard similarity is at least `threshold`.
 
-    `sets` has the longs `region`, `node`, `size` and `copies`, and `elements`: at least those of the
-    set's elements that any other set has. Pairs are never listed. Each result row (node, leader,
+    `sets` has the longs `region`, `node`, `size` and `copies`, and `elements`: at least those of
+    its elements that any other set has. Pairs are never listed. Each result row (node, leader,
     links) says that `node` is connected with `leader`, and counts the copies of some partners. A
     node's rows together count all of its partners, and all rows span the connected components.
     """
-    members = checkpoint(
-        sets.selectExpr(
-            "region", "node", "size", "copies", "elements", "false AS guest", "double('inf') AS parent"
-        )
-    ).rows
-    tiles = []
+    flags = ("false AS guest", "false AS in_core", "double('inf') AS parent")
+    members = checkpoint(sets.selectExpr("region", *_SET, *flags)).rows
+    tiles, cores = [], []
     for depth in count():
-        weight = f"size(elements) + {_ROW_WEIGHT}"
-        large = checkpoint(
-            members.groupBy("region")
-            .agg(
-                F.expr(f"sum(if(guest, 0, {weight})) / {region_weight} AS residents"),
-                F.expr(f"sum(if(guest, {weight}, 0)) / {region_weight} AS guests"),
-                F.expr("max(parent) AS before"),
-            )
-            .where("residents = 0 OR greatest(residents, guests) > 1")
-            .withColumn("divide", F.expr(f"residents > 1 AND residents <= {_MUST_SHRINK_TO} * before")),
-            dividing=F.count_if("divide"),
-        )
-        sized = members.join(large.rows, "region", "left")
+        large = _large_regions(members, region_weight)
+        sized = skew_join(members, large.rows, "region", "left")
         tiles.append(_tiled(sized.where("divide IS NOT TRUE AND NOT residents <=> 0")))
         if not large.totals["dividing"]:
             break
         members = checkpoint(_divided(sized.where("divide"), float(1 - threshold), depth)).rows
-
-    schema = "node long, leader long, links long"
-    return map_whole_groups(union_all(tiles), "tile", schema, partial(_join_tiles, threshold))
+        cores.append(_core_links(members.where("in_core")))
+
+    schema, join = "node long, leader long, links long", partial(_join_tiles, threshold)
+    return union_all([map_whole_groups(union_all(tiles), "tile", schema, join), *cores])
+
+
+def _large_regions(members: DataFrame, region_weight: int) -> Snapshot:
+    """The regions that exceed a tile or have no resident, with their weights in tiles."""
+    weight = f"size(elements) + {_ROW_WEIGHT}"
+    divide = f"residents > 1 AND residents <= {_MUST_SHRINK_TO} * before AND NOT is_core"
+    return checkpoint(
+        members.groupBy("region")
+        .agg(
+            F.expr(f"sum(if(guest, 0, {weight})) / {region_weight} AS residents"),
+            F.expr(f"sum(if(guest, {weight}, 0)) / {region_weight} AS guests"),
+            F.expr("max(parent) AS before"),
+            F.expr("bool_or(in_core) AS is_core"),
+        )
+        .where("residents = 0 OR greatest(residents, guests) > 1")
+        .selectExpr("region", "residents", "guests", f"{divide} AS divide"),
+        dividing=F.count_if("divide"),
+    )
 
 
-def _divided(members: DataFrame, radius: float, depth: int) -> DataFrame:
-    """The members of the Voronoi cells of each region, with the boundary windows as guests."""
+def _pivots(residents: DataFrame, depth: int) -> DataFrame:
+    """Per region, `pivots`: its centre, and then some of its residents, drawn by a hash."""
     draw = f"xxhash64(node, {depth})"
-    pivots = (
-        members.where("NOT guest")
-        .groupBy("region", F.expr(f"pmod({draw}, {PIVOTS})"))
-        .agg(F.expr(f"min_by(struct(node, size, elements), {draw}) AS pivot"))
+    drawn = (
+        residents.groupBy("region", F.expr(f"pmod({draw}, {PIVOTS})"))
+        .agg(F.expr(f"min_by(struct(node, size, elements), {draw}) AS pivot"), F.expr("count(*) n"))
         .groupBy("region")
-        .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
+        .agg(F.expr("sort_array(collect_list(pivot)) AS drawn"), F.expr("sum(n) AS sets"))
     )
-    shared = "transform(pivots, p -> if(p.node = node, size, size(array_intersect(elements, p.elements))))"
-    distances = f"zip_with(pivots, {shared}, (p, both) -> 1 - both / (size + p.size - both))"
-    # The outer cell acts as a pivot at the same distance from everything; no other is wider than that.
-    reach = f"least(array_min(distances) + {2 * radius}D, {OUTER_DISTANCE + radius}D) + 1e-9"
+    drawn = checkpoint(drawn).rows
+    holdings = residents.select("region", F.explode("elements").alias("element"))
+    # No more than twice the elements of an average set can each be in most of the sets.
+    centres = (
+        skew_join(holdings.groupBy("region", "element").count(), drawn.drop("drawn"), "region")
+        .where("2 * count > sets")
+        .groupBy("region")
+        .agg(F.collect_list("element").alias("common"))
+    )
+    centre = "struct(bigint(NULL) AS node, bigint(size(elements)) AS size, elements)"
     return (
-        skew_join(spread(members, "node"), checkpoint(pivots).rows, "region")
-        .withColumn("distances", F.expr(f"explode(array(array_append({distances}, {OUTER_DISTANCE}D)))"))
-        .withColumn("home", F.expr("array_position(distances, array_min(distances)) - 1"))
-        .select("*", F.posexplode("distances").alias("cell", "distance"))
-        .where(f"distance <= {reach} AND (guest OR cell <= home)")
+        drawn.join(centres, "region", "left")
+        .withColumn("elements", F.coalesce("common", F.array()))
+        .selectExpr("region", f"array_prepend(drawn, {centre}) AS pivots")
+    )
+
+
+def _divided(members: DataFrame, radius: float, depth: int) -> DataFrame:
+    """The members of the cells of each region, with the boundary windows as guests.
+
+    Cell 0 is the core. The last is the outer cell, which acts as a pivot at the same distance from
+    everything, so that no other cell is wider than that.
+    """
+    pivots = checkpoint(_pivots(members.where("NOT guest"), depth)).rows
+    shared = "if(p.node = node, size, size(array_intersect(elements, p.elements)))"
+    to_pivots = f"""zip_with(pivots, transform(pivots, p -> {shared}),
+        (p, both) -> 1 - both / (size + p.size - both))"""
+    distances = F.array_append(F.expr(to_pivots), OUTER_DISTANCE)
+    near = skew_join(spread(members, "node"), pivots, "region")
+
+    to_centre, nearest = F.col("distances")[0], F.array_min("distances")
+    in_core = to_centre <= radius / 2 - _ROUNDING
+    home = F.when(in_core, 0).otherwise(F.expr("array_position(distances, array_min(distances))"))
+    window = F.least(nearest + 2 * radius, F.lit(OUTER_DISTANCE + radius))
+    reach = F.when(F.col("cell") == 0, 1.5 * radius).otherwise(window) + _ROUNDING
+    cells = F.posexplode(F.array_prepend("distances", to_centre)).alias("cell", "distance")
+    return (
+        with_column_once(near, "distances", distances)
+        .select("*", home.alias("home"), cells)
+        .where((F.col("distance") <= reach) & F.expr("guest OR cell <= home"))
         .selectExpr(
             "xxhash64(region, cell) AS region",
-            *("node", "size", "copies", "elements"),
+            *_SET,
             "guest OR cell != home AS guest",
+            "NOT guest AND home = 0 AS in_core",
             "residents AS parent",
         )
     )
 
 
+def _core_links(members: DataFrame) -> DataFrame:
+    """The links among the residents of each core, which has them all."""
+    cores = members.groupBy("region").agg(F.expr("min(node) leader"), F.expr("sum(copies) total"))
+    linked = skew_join(members, cores, "region").where("total > copies")
+    return linked.selectExpr("node", "leader", "total - copies AS links")
+
+
 def _tiled(members: DataFrame) -> DataFrame:
     """Deal each region into tiles of two slices; a small one is a single tile.
 
-    This spreads what pivots cannot divide, such as a large group of near copies.
+    This spreads what pivots cannot divide, such as a crowd of copies at about the join radius. The
+    residents have the first `homes` slices, and the guests the next `visits`.
     """
+    own = "if(guest AND visits > 0, homes + pmod(hash(node), visits), pmod(hash(node), homes))"
+    first = "if(in_core AND residents IS NOT NULL, homes, 0)"
+    last = "homes - 1 + if(guest, 0, visits)"
+    others = f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))"
     return (
         members.withColumn("homes", F.expr("coalesce(ceil(residents), 1)"))
         .withColumn("visits", F.expr("coalesce(ceil(guests), 0)"))
-        .withColumn(
-            "slice",
-            F.expr(
-                "if(guest AND visits > 0, homes + pmod(hash(node), visits), pmod(hash(node), homes))"
-            ),
-        )
-        .withColumn("other", F.expr("explode(sequence(0, homes - 1 + if(guest, 0, visits)))"))
+        .selectExpr("*", f"{own} AS slice", f"{others} AS other")
         .selectExpr(
             "xxhash64(region, least(slice, other), greatest(slice, other)) AS tile",
-            *("node", "size", "copies", "elements"),
+            *_SET,
             "slice <= other AND NOT guest AS is_row",
-            "slice >= other AS is_column",
+            "slice >= other AND NOT in_core AS is_column",
         )
     )
 
@@ -141,7 +191,8 @@ def _join_tiles(threshold: Fraction, batch: pa.RecordBatch) -> Columns:
         links[columns] += copies[rows] @ linked
         ones, others = np.nonzero(linked)
         leaders[low:high] = low + _components(rows[ones] - low, columns[others] - low, high - low)
-    return {"node": nodes[links > 0], "leader": nodes[leaders[links > 0]], "links": links[links > 0]}
+    found = links > 0
+    return {"node": nodes[found], "leader": nodes[leaders[found]], "links": links[found]}
 
 
 def _intersections(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.arrays import ranges
+from firmlink.llm.columns import carried, carried_names, restored
 from firmlink.llm.runtime import Columns, checkpoint, map_chunks
 from firmlink.operators.ordered import running_sum, scan_groups
 
@@ -103,9 +104,9 @@ class Mixer:
     ) -> None:
         size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
         draw = F.pmod(F.xxhash64(F.lit(seed), "id", "size"), F.lit(_DRAWS))
-        self._spark, self._seed = docs.sparkSession, seed
+        self._docs, self._spark, self._seed = docs, docs.sparkSession, seed
         self._rows = docs.select(
-            F.struct("*").alias("doc"),
+            *carried(docs),
             F.col(source).cast("string").alias("source"),
             F.col(doc_id).alias("id"),
             F.explode(F.array(size)).alias("size"),
@@ -143,7 +144,7 @@ class Mixer:
             .withColumn("uses", F.expr(f"passes + int({in_last_pass})"))
             .withColumn("pass_no", F.expr("explode(if(uses > 0, sequence(0, int(uses) - 1), NULL))"))
             .selectExpr(
-                "doc",
+                *carried_names(self._docs).values(),
                 "draw",
                 "pass_no",
                 "source_no",
@@ -156,8 +157,7 @@ class Mixer:
             .repartition("shard")
             .sortWithinPartitions("shard", F.xxhash64("draw", "pass_no", "source_no"))
         )
-        doc = F.col("doc").withField("pass_no", F.col("pass_no")).withField("shard", F.col("shard"))
-        return dealt.select(doc.alias("doc")).select("doc.*")
+        return restored(dealt, self._docs, pass_no=F.col("pass_no"), shard=F.col("shard"))
 
     def _plan(self, shares: Mapping[Source, Share], block_size: int) -> pa.Table:
         """Per source: its whole `passes`, what the partial one takes, and its quota of blocks."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.arrays import run_offsets
+from firmlink.llm.columns import carried, restored
 from firmlink.llm.runtime import Columns, checkpoint, map_whole_groups
 from firmlink.operators.rows import union_all
 
@@ -63,10 +64,8 @@ def pack_pieces(
         raise ValueError("capacity and group_pieces must be positive")
     size = F.coalesce(F.col(length).cast("long"), F.lit(0))
     numbered = checkpoint(
-        pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("piece"),
-            size.alias("length"),
-            F.monotonically_increasing_id().alias("item"),
+        pieces.select(
+            *carried(pieces), size.alias("length"), F.monotonically_increasing_id().alias("item")
         ),
         misfits=F.count_if(~F.col("length").between(0, capacity)),
     )
@@ -88,8 +87,8 @@ def pack_pieces(
         waiting = placed.rows.where("open").drop("open")
         groups = math.ceil(placed.totals["waiting"] / group_pieces)
 
-    places = union_all(finished).selectExpr("item", "bin AS sequence_id", "offset")
-    return numbered.rows.join(places, "item").select("piece.*", "sequence_id", "offset")
+    located = numbered.rows.join(union_all(finished).select("item", "bin", "offset"), "item")
+    return restored(located, pieces, sequence_id=F.col("bin"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame, ids: str = "ids") -> DataFrame:

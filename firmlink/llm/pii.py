@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlink.llm.columns import carried, carried_names, readable, restored
 from firmlink.llm.fitting import Split, boost_trees, fit_logistic, sigmoid, tree_sql, tree_values
 from firmlink.llm.pii_candidates import FEATURES, KINDS, running, with_candidates
-from firmlink.llm.runtime import readable, unwrapped
 from firmlink.operators.rows import with_column_once
 
 SAMPLE_CANDIDATES = 50_000
@@ -45,13 +45,13 @@ class PiiModel:
         Every row is searched alone, so repeated rows and nulls in other columns pass through. A
         null text has no spans, no rows give no rows, and an input column `pii` is replaced.
         """
-        ordered = """sort_array(transform(spans, s -> struct(
-            s.start AS start, s.kind AS kind, s.end AS end, s.certain AS certain, s.chance AS chance)))"""
+        ordered = """sort_array(transform(spans, s -> named_struct(
+            'start', s.start, 'kind', s.kind, 'span', s))).span"""
         listed = f"""transform({ordered}, s -> named_struct(
             'kind', {_KIND_NAMES}[s.kind], 'start', s.start, 'end', s.end,
             'certain', s.certain, 'probability', s.chance))"""
         found = with_column_once(self._with_spans(docs, text), "pii", F.expr(listed))
-        return unwrapped(found, pii=F.col("pii"))
+        return restored(found, docs, pii=F.col("pii"))
 
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Replace in `text` each span that `find` gives by its kind, such as [EMAIL].
@@ -59,32 +59,35 @@ class PiiModel:
         Spans that overlap become one mark. A null text stays null, and all else passes through.
         """
         done = "coalesce(get(reached, n - 1), 0)"
-        pieces = f"""transform(spans, (s, n) -> if(s.low < {done}, '',
-            string(substring(bytes, {done} + 1, s.low - {done})) || '[' || upper({_KIND_NAMES}[s.kind]) || ']'))"""
+        gap = f"string(substring(bytes, {done} + 1, s.low - {done}))"
+        mark = f"'[' || upper({_KIND_NAMES}[s.kind]) || ']'"
+        pieces = f"transform(spans, (s, n) -> if(s.low < {done}, '', {gap} || {mark}))"
         redacted = f"concat_ws('', {pieces}) || string(substring(bytes, array_max(reached) + 1))"
         rows = self._with_spans(docs, text)
         rows = with_column_once(rows, "bytes", F.col("text").cast("binary"))
         rows = with_column_once(rows, "reached", F.expr(running("spans.high", "greatest(x, y)")))
-        result = F.when(F.size("spans") > 0, F.expr(redacted)).otherwise(F.col("doc")[text])
-        return unwrapped(rows, **{text: result})
+        original = F.col(carried_names(docs)[text])
+        result = F.when(F.size("spans") > 0, F.expr(redacted)).otherwise(original)
+        return restored(rows, docs, **{text: result})
 
     def _with_spans(self, docs: DataFrame, text: str) -> DataFrame:
-        """(doc, text, spans), with the selected spans ordered by start, the longest first."""
+        """The carried columns, `text`, and the selected `spans` by start, the longest first."""
         margin = " + ".join(tree_sql(tree, "f") for tree in self.trees)
         chance = f"1 / (1 + exp(-({self.slope!r}D * ({margin}) + {self.intercept!r}D)))"
-        scored = f"""zip_with(candidates, transform(candidates.features, f -> {chance}),
-            (c, chance) -> named_struct(
-                'start', c.start, 'shortness', -c.end, 'doubt', if(c.certain, -2D, -chance),
-                'kind', c.kind, 'end', c.end, 'low', c.low, 'high', c.high,
-                'certain', c.certain, 'chance', if(c.certain, 1D, chance)))"""
+        chances = f"transform(candidates.features, f -> if(f IS NULL, 1D, {chance}))"
+        scored = f"""zip_with(candidates, {chances}, (c, chance) -> named_struct(
+            'start', c.start, 'shortness', -c.end, 'doubt', if(c.certain, -2D, -chance),
+            'kind', c.kind, 'end', c.end, 'low', c.low, 'high', c.high,
+            'certain', c.certain, 'chance', chance))"""
         thresholds = ", ".join(f"{threshold!r}D" for threshold in self.thresholds)
         selected = f"sort_array(filter({scored}, s -> s.chance >= array({thresholds})[s.kind]))"
-        outermost = "filter(selected, (s, n) -> s.certain OR s.end > coalesce(get(covered, n - 1), 0))"
+        reaches_further = "s.end > coalesce(get(covered, n - 1), 0)"
+        outermost = f"filter(selected, (s, n) -> s.certain OR {reaches_further})"
 
-        rows = docs.select(F.struct("*").alias("doc"), readable(text).alias("text"))
+        rows = docs.select(*carried(docs), readable(text).alias("text"))
         rows = with_column_once(with_candidates(rows), "selected", F.expr(selected))
         rows = with_column_once(rows, "covered", F.expr(running("selected.end", "greatest(x, y)")))
-        return with_column_once(rows, "spans", F.expr(outermost)).select("doc", "text", "spans")
+        return with_column_once(rows, "spans", F.expr(outermost))
 
 
 def fit_pii(
@@ -93,17 +96,17 @@ def fit_pii(
     """Learn from `examples` (text, spans), where spans lists every true (kind, start, end).
 
     Up to `sample_candidates` of their uncertain candidates are drawn by a hash. Those of three
-    quarters of the texts grow the trees. The others calibrate the probabilities, and set each kind's
-    threshold to the lowest from 0.5 up that reaches `precision`. Null spans mean none, and a kind
-    without true examples gets only its certain spans.
+    quarters of the texts grow the trees. The others calibrate the probabilities, and set each
+    kind's threshold to the lowest from 0.5 up that reaches `precision`. Null spans mean none, and a
+    kind without true examples gets only its certain spans.
     """
-    is_true = f"""coalesce(exists(spans, s ->
-        s.kind = {_KIND_NAMES}[c.kind] AND s.start = c.start AND s.end = c.end), false)"""
+    label = f"""coalesce(exists(spans, s ->
+        s.kind = {_KIND_NAMES}[c.kind] AND s.start = c.start AND s.end = c.end), false) AS label"""
     sample = (
         with_candidates(examples.select(readable("text").alias("text"), "spans"))
         .selectExpr("xxhash64(text) AS draw", "spans", "explode_outer(candidates) AS c")
         .where("NOT c.certain")
-        .selectExpr("xxhash64(draw, c) AS draw", "draw % 4 = 0 AS held", f"{is_true} AS label", "c.features")
+        .selectExpr("xxhash64(draw, c) AS draw", "draw % 4 = 0 AS held", label, "c.features")
         .orderBy("draw", "label")
         .limit(sample_candidates)
         .collect()
@@ -114,7 +117,8 @@ def fit_pii(
     trees = boost_trees(features[~held], labels[~held], TREES, DEPTH)
     features, labels = features[held], labels[held]
     margins = sum(tree_values(tree, features) for tree in trees)
-    slope, intercept = fit_logistic(margins[:, None], labels, np.ones(len(labels)), ridge=1.0).tolist()
+    scaling = fit_logistic(margins[:, None], labels, np.ones(len(labels)), ridge=1.0)
+    slope, intercept = scaling.tolist()
     chances = sigmoid(slope * margins + intercept)
     of_kinds = (features[:, list(FEATURES).index(f"is_{kind}")] == 1 for kind in KINDS)
     thresholds = tuple(_threshold(chances[own], labels[own], precision) for own in of_kinds)

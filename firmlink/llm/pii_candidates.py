@@ -169,7 +169,7 @@ def with_candidates(rows: DataFrame) -> DataFrame:
     """Add `candidates` in the column `text`, which is not null.
 
     Each has its `start` and `end` in code points, the same in bytes as `low` and `high`, the number
-    of its `kind`, whether it is `certain`, and its `features`. Candidates may overlap.
+    of its `kind`, whether it is `certain`, and if not its `features`. Candidates may overlap.
     """
     needs = list(dict.fromkeys(generator.needs for generator in GENERATORS))
     # One scan settles most prose: it holds no trace of any candidate.
@@ -184,7 +184,8 @@ def with_candidates(rows: DataFrame) -> DataFrame:
     features = ", ".join(f"least(int({feature}), 63)" for feature in FEATURES.values())
     described = f"""transform(candidates, c -> named_struct(
         'start', c.start, 'end', c.end, 'low', c.low, 'high', c.high, 'kind', c.kind,
-        'certain', c.certain AND c.passes, 'features', array({features})))"""
+        'certain', c.certain AND c.passes,
+        'features', if(c.certain AND c.passes, NULL, array({features}))))"""
     return (
         rows.withColumn("traces", F.expr(traces))
         .withColumn("candidates", F.expr(f"concat({', '.join(proposals)})"))

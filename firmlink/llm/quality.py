@@ -10,6 +10,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.arrays import GOLDEN, changes, coverage, owners_of, sums
-from firmlink.llm.runtime import Columns, map_chunks, readable, with_computed
+from firmlink.llm.columns import readable
+from firmlink.llm.runtime import Columns, map_chunks, with_computed
 from firmlink.llm.texts import Texts
 
 SAMPLE_ROWS = 4_000
@@ -120,6 +122,16 @@ class _Survivors:
         return rejected
 
 
+def run_cascade(cascade: Sequence[Rule], report: Sequence[str], values: pa.Array) -> Columns:
+    """The columns of `check_quality` for a batch of texts, by the rules in the given order."""
+    survivors = _Survivors(Texts.of(values))
+    reported = {name: survivors.measure(name) for name in report}
+    rejected_by = np.full(len(values), None)
+    for rule in cascade:
+        rejected_by[survivors.reject(rule)] = rule.name
+    return reported | {"kept": survivors.alive, "rejected_by": rejected_by}
+
+
 def cheapest_order(costs: Sequence[float], outcomes: Mapping[frozenset[int], int]) -> list[int]:
     """Rule numbers, each with the most rejections per cost among what its predecessors let pass.
 
@@ -186,15 +198,6 @@ def check_quality(
     pass through. A null text is empty, no rows give no rows, and input columns that have the name
     of an added one are replaced. Lines and word windows are compared by 64-bit hashes.
     """
-    cascade = plan_cascade(docs, rules, text, sample_rows)
-
-    def judge(values: pa.Array) -> Columns:
-        survivors = _Survivors(Texts.of(values))
-        reported = {name: survivors.measure(name) for name in report}
-        rejected_by = np.full(len(values), None)
-        for rule in cascade:
-            rejected_by[survivors.reject(rule)] = rule.name
-        return reported | {"kept": survivors.alive, "rejected_by": rejected_by}
-
+    judge = partial(run_cascade, plan_cascade(docs, rules, text, sample_rows), report)
     schema = ", ".join([*(f"{name} long" for name in report), "kept boolean, rejected_by string"])
     return with_computed(docs, readable(text), schema, judge)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmlink.filesystem import Location
+from firmlink.llm.columns import quoted
 from firmlink.operators.rows import spread
 from firmlink.scratch import Snapshot, new_folder, snapshot
 
@@ -127,27 +128,6 @@ def map_whole_groups(
     return _map_pieces(spread(rows, key).sortWithinPartitions(key), schema, work, aligned)
 
 
-def readable(text: str) -> Column:
-    """A text column with null as the empty text and bytes that are not UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
-
-
-def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
-    """The fields of the struct `doc` as columns, with `added` ones replacing any of the same name.
-
-    Operators carry the caller's row in that struct, where its names cannot clash with their own.
-    """
-    doc = F.col("doc")
-    for name, value in added.items():
-        doc = doc.withField(name, value)
-    return rows.select(doc.alias("doc")).select("doc.*")
-
-
-def quoted(name: str) -> Column:
-    """The column of exactly this name, whatever characters it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _map_pieces(rows: DataFrame, schema: str, work: Callable, divide: Callable) -> DataFrame:
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))

@@ -15,13 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.llm.arrays import offsets_of, owners_of, runs_within, span_lists
-from firmlink.llm.runtime import (
-    Columns,
-    checkpoint,
-    map_whole_groups,
-    unwrapped,
-    with_computed,
-)
+from firmlink.llm.columns import carried, carried_names, restored
+from firmlink.llm.runtime import Columns, checkpoint, map_whole_groups, with_computed
 from firmlink.llm.segments import KEY_SEGMENTS, Windows, shared_segments
 from firmlink.llm.suffixes import burrows_wheeler, long_suffixes, merge_transforms, terminated
 
@@ -49,12 +44,12 @@ def remove_repeats(
     rows. Other columns pass through, but for those with the name of an added one.
     """
     windows = Windows(min_bytes, anchor=max(1, min_bytes // 3))
-    rows = docs.select(
-        F.struct("*").alias("doc"),
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("rank"),
-        F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("symbols"),
-    ).withColumns({"stream": F.xxhash64("rank", "symbols"), "scope": F.lit(0).cast("long")})
-    segments = shared_segments(rows.drop("doc"), windows, key_segments)
+    content = F.col(carried_names(docs)[text]).cast("binary")
+    symbols = F.coalesce(content, F.lit(b"")).alias("symbols")
+    rank = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("rank")
+    rows = docs.select(*carried(docs), rank).withColumn("stream", F.xxhash64("rank", symbols))
+    streams = rows.select("rank", "stream", symbols, F.expr("0L AS scope"))
+    segments = shared_segments(streams, windows, key_segments)
 
     # Copies of a segment collapse before the shuffle: only the earliest can hold anything new.
     earliest = (
@@ -89,10 +84,10 @@ def remove_repeats(
     gaps = """zip_with(
         array_prepend(removed.end, 0L), array_append(removed.start, bigint(length(symbols))),
         (low, high) -> string(substring(symbols, int(low + 1), int(high - low))))"""
-    marked = rows.join(removals, ["rank", "stream"], "left").withColumn(
-        "removed", F.coalesce("removed", F.array())
-    )
-    return unwrapped(marked, removed=F.col("removed"), kept=F.expr(f"binary(concat_ws('', {gaps}))"))
+    removed = F.coalesce("removed", F.array()).alias("removed")
+    marked = rows.join(removals, ["rank", "stream"], "left").select(*rows.columns, symbols, removed)
+    kept = F.expr(f"binary(concat_ws('', {gaps}))")
+    return restored(marked, docs, removed=F.col("removed"), kept=kept)
 
 
 def _first_occurrences(windows: Windows, shard_bytes: int, segments: pa.RecordBatch) -> Columns:

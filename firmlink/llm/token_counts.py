@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from firmlink.llm.arrays import binary_array, sums
-from firmlink.llm.runtime import Columns, readable, with_computed
+from firmlink.llm.columns import readable
+from firmlink.llm.runtime import Columns, with_computed
 from firmlink.llm.texts import Texts
 
 CACHED_WORDS = 1_000_000

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from firmlink.llm.arrays import binary_array, offsets_of, ranges
-from firmlink.llm.runtime import Columns, readable, with_computed
+from firmlink.llm.columns import readable
+from firmlink.llm.runtime import Columns, with_computed
 from firmlink.llm.texts import Texts
 
 ID_TYPE = np.dtype("<u4")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from firmlink.llm import crf
 from firmlink.llm.arrays import changes, coverage, mix, owners_of, runs_within, span_lists, sums
+from firmlink.llm.columns import readable
 from firmlink.llm.fitting import fit_logistic, sigmoid
-from firmlink.llm.runtime import Columns, readable, with_computed
+from firmlink.llm.runtime import Columns, checkpoint, with_computed
 from firmlink.llm.texts import Spans, Texts, hash_spans
+from firmlink.operators.rows import union_all
 
 SAMPLE_DOCUMENTS = 3_000
 SAMPLE_BYTES = 5 << 20
@@ -24,7 +26,8 @@ PREFIX_BYTES = range(3, 11)
 
 MIN_FEATURE_DOCUMENTS = 2
 MIN_CUE_LIFT = 8.0
-MIN_CUE_EVIDENCE = 4.0
+MIN_CUE_EVIDENCE = 8.0
+MIN_CUE_GAIN = 2.0
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,12 @@ def _numbers(known: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per document: its expected toxic tokens, those that are fairly sure, and their density."""
-    expected, sure = sums(marginals, offsets), sums(marginals**2, offsets)
-    return np.log1p(np.column_stack([expected, sure, 100 * expected / (np.diff(offsets) + 50)]))
+    """Per document: how near it is to having several sure toxic tokens, and their density.
+
+    Neither grows with length alone, so a long text is not condemned by many faint marginals.
+    """
+    sure = sums(marginals**2, offsets)
+    return np.column_stack([np.tanh(sure / 2), np.log1p(100 * sure / (np.diff(offsets) + 50))])
 
 
 @dataclass(frozen=True)
@@ -128,9 +134,10 @@ def fit_toxicity(
     """Learn from the documents whose `label` in `labels` is 1 (toxic) or 0.
 
     `spans` may name a column of `labels` with the toxic (start, end) spans; else they are inferred.
-    Of each class, up to `sample_documents` distinct whole texts with up to `sample_bytes` in all are
-    drawn by a hash of the text. Null ids, labels and texts are not drawn; a text with both labels is
-    toxic. Without any toxic example, the model scores every text near 0.
+    Of each class, up to `sample_documents` distinct whole texts with up to `sample_bytes` in all
+    are drawn by a hash of the text; none may take more than a tenth of that. Null ids, labels and
+    texts are not drawn, and a text with both labels is toxic. Without any toxic example, the model
+    scores every text near 0.
     """
     marks = F.col(spans) if spans else F.lit(None)
     marked = labels.select(
@@ -176,17 +183,18 @@ def _fit_sample(
 def _draw_sample(texts: DataFrame, marked: DataFrame, documents: int, size: int) -> pa.Table:
     """(text, label, spans). Only hashes and lengths are shuffled to choose the texts."""
     hashed = texts.where("text IS NOT NULL").withColumn("draw", F.xxhash64("text"))
-    in_class = Window.partitionBy("label").orderBy("draw")
-    chosen = (
+    examples = checkpoint(
         hashed.select("id", "draw", F.octet_length("text").alias("bytes"))
+        .where(F.col("bytes") <= size // 10)
         .join(marked, "id")
         .groupBy("draw", "bytes")
         .agg(F.max(F.struct("label", "id", "spans")).alias("example"))
         .select("draw", "bytes", "example.*")
-        .withColumn("place", F.row_number().over(in_class))
-        .where(F.col("place") <= documents)
-        .where(F.col("bytes") <= size)
-        .withColumn("filled", F.sum("bytes").over(in_class))
+    ).rows
+    classes = (examples.where(F.col("label") == label) for label in (0, 1))
+    chosen = (
+        union_all(members.orderBy("draw").limit(documents) for members in classes)
+        .withColumn("filled", F.sum("bytes").over(Window.partitionBy("label").orderBy("draw")))
         .where(F.col("filled") <= size)
     )
     sample = hashed.join(F.broadcast(chosen), ["id", "draw"]).dropDuplicates(["draw"])
@@ -213,37 +221,34 @@ def _choose_cues(
 ) -> list[int]:
     """The features that explain why the toxic documents are toxic.
 
-    A candidate must be much more common in toxic documents than in clean ones. Candidates are then
-    taken greedily, and a document counts half as much for each cue that it already holds. That
-    keeps out the rare words that merely happen to stand beside an insult.
+    A feature is sighted once for each different word of a document that has it. A candidate must be
+    sighted much more often in toxic documents than in clean ones. Candidates are then taken
+    greedily, and a document counts half as much for each sighting of a cue in it. That keeps out
+    the rare words that merely happen to stand beside an insult.
     """
     documents, words = holdings
     count = int(numbers.max(initial=0)) + 1
-    holder, held = _distinct_pairs(documents[:, None], numbers[words])
-    in_toxic = np.bincount(held[toxic[holder]], minlength=count)
-    in_clean = np.bincount(held, minlength=count) - in_toxic
-    usual = (in_toxic.sum() + 1) / (len(held) + 2)
-    precision = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
-    evidence = in_toxic * np.log(precision / usual) + in_clean * np.log(
-        (1 - precision) / (1 - usual)
-    )
+
+    def sightings(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        per_word = np.bincount(words, weights, len(numbers))
+        return np.bincount(numbers.ravel(), per_word.repeat(numbers.shape[1]), count)
+
+    in_toxic, in_clean = sightings(words, toxic[documents]), sightings(words, ~toxic[documents])
+    usual = (toxic[documents].sum() + 1) / (len(documents) + 2)
+    share = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
+    evidence = in_toxic * np.log(share / usual) + in_clean * np.log((1 - share) / (1 - usual))
     lifted = in_toxic * (1 - usual) >= MIN_CUE_LIFT * in_clean * usual
     is_candidate = lifted & (evidence >= MIN_CUE_EVIDENCE) & (np.arange(count) > 0)
+    worth = is_candidate * evidence / np.maximum(in_toxic, 1)
 
-    offered = np.where(is_candidate[numbers], numbers, 0)
-    open_rows = toxic[documents] & offered.any(axis=1)[words]
-    documents, offered = documents[open_rows], offered[words[open_rows]]
+    is_open = toxic[documents] & is_candidate[numbers].any(axis=1)[words]
+    documents, words = documents[is_open], words[is_open]
     cues, need = [], np.ones(len(toxic))
-    while len(documents):
-        row, column = np.nonzero(offered)
-        holder, held = _distinct_pairs(documents[row], offered[row, column])
-        gains = np.bincount(held, need[holder], count) * evidence / np.maximum(in_toxic, 1)
-        if gains.max() < MIN_CUE_EVIDENCE / 2:
-            break
+    while (gains := worth * sightings(words, need[documents])).max() >= MIN_CUE_GAIN:
         cues.append(int(gains.argmax()))
-        need[holder[held == cues[-1]]] /= 2
-        unexplained = (offered != cues[-1]).all(axis=1)
-        documents, offered = documents[unexplained], offered[unexplained]
+        is_cued = (numbers[words] == cues[-1]).any(axis=1)
+        np.divide.at(need, documents[is_cued], 2)
+        documents, words = documents[~is_cued], words[~is_cued]
     return cues
 
 
