@@ -1,15 +1,18 @@
 """Exact JSON parsing with Spark's built-in parser.
 
-`from_json` is lenient in two ways that would let bad input into the graph. It stops after the first
-value and ignores whatever follows, and it unquotes strings, so that the string "{}" looks like an
-object. The expressions here close both gaps without leaving the JVM.
+`from_json` is lenient in ways that would let bad input into the graph. It stops after the first
+value and ignores whatever follows. It unquotes strings, so that the string "{}" looks like an
+object. It passes decimals through a double, even where it returns them as text. And of a repeated
+field it keeps the last value that fits the type. The expressions here close these gaps without
+leaving the JVM.
 """
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENCODING = {
@@ -18,6 +21,15 @@ _ENCODING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# A number that no input contains, as no sender can know it.
+_SEAL = secrets.randbits(63)
+
+# Punctuation, strings and integers, and then a number with a fraction, an exponent or a minus zero.
+_UP_TO_DECIMAL = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+)
+
 
 def utf8_text(payload: str) -> Column:
     """Bytes as text; null if they are not UTF-8."""
@@ -35,7 +47,7 @@ def array_elements(text: Column, strict: bool) -> Column:
     Exactly the objects start with a brace. The rare text with a string that starts with one is
     parsed a second time to find that string, which then keeps its quotes.
     """
-    elements = _only_value(text, "array<string>", strict)[0]
+    elements = F.transform(_only_value(_shielded(text), "array<string>", strict)[0], _restored)
     marked = _only_value(_mark_strings(text), "array<string>", strict)[0]
 
     def quote_if_string(element: Column, mark: Column) -> Column:
@@ -55,25 +67,18 @@ def array_records(text: Column, schema: StructType, strict: bool) -> Column:
     """The elements of a JSON array as structs; null unless the text is exactly one array.
 
     An element that is no object is null, and so is an absent or mistyped field. Unknown fields are
-    dropped, and a field `_seal` is added that means nothing to the caller. A flawless text is
-    parsed in one go. Any other is split first, so that a bad element cannot affect its neighbours.
+    dropped, and a field `_seal` is added that means nothing to the caller. A plain text is parsed
+    in one go. Any other is split first, so that a bad element cannot affect its neighbours, and
+    that element is read field by field.
     """
     record = StructType([*schema, StructField("_seal", LongType())])
-    layout = StructType().add("values", ArrayType(ArrayType(record))).add("flawed", StringType())
-    seal = F.format_string('[{"_seal":%s}]', F.xxhash64(text))
-    sealed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-
-    def if_flawless(parsed: Column) -> Column:
-        first, records, last = (F.get(parsed["values"], at) for at in range(3))
-        seals = [F.get(end, 0)["_seal"] == F.xxhash64(text) for end in (first, last)]
-        return F.when(parsed["flawed"].isNull() & seals[0] & seals[1], records)
 
     def parse_element(element: Column) -> Column:
-        return F.when(is_object(element), F.from_json(element, record, _STRICT))
+        alone = F.get(_plain_records(_in_brackets(element), record, strict), 0)
+        return F.when(is_object(element), F.coalesce(alone, _field_by_field(element, record)))
 
-    options = _options(strict) | {"columnNameOfCorruptRecord": "flawed"}
-    at_once = _let(F.from_json(sealed, layout, options), if_flawless)
-    return F.coalesce(at_once, F.transform(array_elements(text, strict), parse_element))
+    by_element = F.transform(array_elements(text, strict), parse_element)
+    return F.coalesce(_plain_records(text, record, strict), by_element)
 
 
 def encode(value: Column | str) -> Column:
@@ -93,11 +98,11 @@ def object_fields(element: Column) -> Column:
     def describe(field: Column, marked: Column) -> Column:
         return F.struct(
             field["key"].alias("name"),
-            field["value"].alias("value"),
+            _restored(field["value"]).alias("value"),
             _json_type(marked["value"]).alias("json_type"),
         )
 
-    fields = F.zip_with(entries(element), entries(_mark_strings(element)), describe)
+    fields = F.zip_with(entries(_shielded(element)), entries(_mark_strings(element)), describe)
     return _let(F.array_sort(fields, _by_name), _last_of_each_name)
 
 
@@ -111,20 +116,85 @@ def _last_of_each_name(fields: Column) -> Column:
     return F.filter(fields, lambda f, at: ~f["name"].eqNullSafe(F.get(fields, at + 1)["name"]))
 
 
+def _plain_records(text: Column, record: StructType, strict: bool) -> Column:
+    """The records of a JSON array in which every field has its declared type; null for others."""
+    layout = StructType().add("values", ArrayType(ArrayType(record))).add("flawed", StringType())
+    seal = f'[{{"_seal":{_SEAL}}}]'
+    sealed = F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}"))
+
+    def if_flawless(parsed: Column) -> Column:
+        first, records, last = (F.get(parsed["values"], at) for at in range(3))
+        seals = [F.get(end, 0)["_seal"] == _SEAL for end in (first, last)]
+        return F.when(parsed["flawed"].isNull() & seals[0] & seals[1], records)
+
+    # A number, array or object under the name of a text field, or under a name with an escape.
+    names = [rf'"\Q{name}\E"' for name in _text_fields(record)]
+    escaped = rf'\\[^"]{{1,{max(map(len, names), default=1)}}}"'
+    non_string = rf'"(?=\s*+:\s*+[-0-9\[{{])(?<={"|".join([*names, escaped])})'
+    options = _options(strict) | {"columnNameOfCorruptRecord": "flawed"}
+    return F.when(~text.rlike(non_string), _let(F.from_json(sealed, layout, options), if_flawless))
+
+
+def _text_fields(schema: StructType) -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _text_fields(field.dataType)
+        elif isinstance(field.dataType, StringType):
+            yield field.name
+
+
+def _field_by_field(element: Column, schema: StructType) -> Column:
+    """An object as a struct, by taking the last value of each field as text and typing it alone."""
+
+    def texts(source: Column, prefix: str) -> Column:
+        layout = StructType([StructField(prefix + name, StringType()) for name in schema.names])
+        return F.from_json(source, layout, _STRICT)
+
+    def typed_fields(parsed: Column) -> Column:
+        values, marked = parsed["values"], parsed["marked"]
+        typed = (_typed(values[f.name], marked[" " + f.name], f.dataType) for f in schema)
+        return F.struct(*(value.alias(name) for name, value in zip(schema.names, typed)))
+
+    values, marked = texts(_shielded(element), ""), texts(_mark_strings(element), " ")
+    return _let(F.struct(values.alias("values"), marked.alias("marked")), typed_fields)
+
+
+def _typed(shielded: Column, marked: Column, kind: DataType) -> Column:
+    value = _restored(shielded)
+    if isinstance(kind, StringType):
+        return value
+    if isinstance(kind, StructType):
+        return F.when(is_object(marked), _field_by_field(value, kind))
+    alone = F.when(marked.startswith(" "), F.to_json(F.array(value))).otherwise(_in_brackets(value))
+    return F.get(F.from_json(alone, ArrayType(kind), _STRICT), 0)
+
+
 def _only_value(text: Column, value_type: str, strict: bool) -> Column:
     """An array that starts with the text's value; null if the text is not exactly one value.
 
-    The text is parsed inside an array that ends in a seal. The parser only arrives at the seal if
-    nothing follows the value, and the seal is the text's hash, which the text will not contain.
+    The text is parsed inside an array that ends in the seal, at which the parser only arrives if
+    nothing follows the value.
     """
-    seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    sealed = F.concat(F.lit("["), text, F.lit(f",[{_SEAL}]]"))
     return _let(
         F.from_json(sealed, f"array<{value_type}>", _options(strict)),
-        lambda values: F.when(F.get(values, 1).cast("string") == seal, values),
+        lambda values: F.when(F.get(values, 1).cast("string") == f"[{_SEAL}]", values),
     )
 
 
+def _shielded(text: Column) -> Column:
+    """Wrap each number that the parser would respell into an object that holds it as a string."""
+    return F.regexp_replace(text, _UP_TO_DECIMAL, f'$1{{"{_SEAL}":"$2"}}')
+
+
+def _restored(text: Column) -> Column:
+    return F.regexp_replace(text, rf'\{{"{_SEAL}":"([^"]*)"\}}', "$1")
+
+
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def _options(strict: bool) -> dict[str, str]:
     return _STRICT if strict else _STRICT | {"allowUnquotedControlChars": "true"}
 

@@ -97,6 +97,35 @@ def test_of_a_repeated_field_the_last_counts(spark):
     assert len(fields) == 3 and types == {"a": "string", "b": "object", "A": "boolean"}
 
 
+def test_numbers_keep_their_spelling_wherever_they_become_text(spark):
+    numbers = ["0.12345678901234567890123", "1e999", "12345678.5", "1.50", "-0", "-1.0E-02"]
+    texts = [f'[{{"a": {n}, "b": [ {n}, {{"c": "x\\"{n}"}} ]}}]' for n in numbers]
+    nested = [f'[{n},{{"c":"x\\"{n}"}}]' for n in numbers]
+
+    fields = json_text.object_fields(json_text.array_elements(F.col("x"), strict=True)[0])
+    assert values_of(spark, fields["value"], texts) == list(map(list, zip(numbers, nested)))
+    assert values_of(spark, fields["json_type"], texts) == [["number", "array"]] * len(texts)
+    record = json_text.array_records(F.col("x"), StructType.fromDDL("a string, b string"), True)[0]
+    assert values_of(spark, record.dropFields("_seal"), [*texts, '[{"\\u0061": 1.50}]']) == [
+        {"a": a, "b": b} for a, b in [*zip(numbers, nested), ("1.50", None)]
+    ]
+
+
+def test_a_mistyped_last_value_of_a_field_hides_the_earlier_ones(spark):
+    schema = StructType.fromDDL("a long, day date, geo struct<lat: double, name: string>")
+    texts = [
+        '[{"a": 3, "a": "x", "day": "2020-02-29", "geo": {"lat": 1.5}, "geo": 7}]',
+        '[{"a": "x", "a": -0, "geo": {"lat": 1, "lat": "1", "name": 2.50}}]',
+        '[{"a": 3, "a": 3.0, "geo": {"lat": 2.50}}]',
+    ]
+    record = json_text.array_records(F.col("x"), schema, strict=True)[0].dropFields("_seal")
+    assert values_of(spark, record, texts) == [
+        {"a": None, "day": date(2020, 2, 29), "geo": None},
+        {"a": 0, "day": None, "geo": {"lat": None, "name": "2.50"}},
+        {"a": None, "day": None, "geo": {"lat": 2.5, "name": None}},
+    ]
+
+
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.dictionaries(st.text(), JSON_VALUES, max_size=4), min_size=5, max_size=15))
 def test_any_objects_come_back_field_for_field(spark, objects):
