@@ -9,6 +9,7 @@ from firmlink.model import (
     STANDARD_TOPICS,
     Entity,
     InputError,
+    Link,
     TopicMapping,
 )
 from firmlink.sources.messages import KafkaTopics, MessageLog
@@ -23,6 +24,7 @@ __all__ = [
     "Graph",
     "InputError",
     "KafkaTopics",
+    "Link",
     "MessageLog",
     "RecordGraph",
     "Store",

@@ -28,7 +28,7 @@ def job_changes(stints: DataFrame) -> DataFrame:
     )
     before = previous("to_company_id", "end_day")
     return (
-        scan_groups(dated, ["person_id"], _CAREER_ORDER, before=before)
+        scan_groups(materialize(dated), ["person_id"], _CAREER_ORDER, before=before)
         .where("before.to_company_id != to_company_id")
         .selectExpr(
             "person_id",

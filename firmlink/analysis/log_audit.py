@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firmlink.functions.json_text import is_object, object_fields
 from firmlink.model import MESSAGE_KEY
 from firmlink.operators.ordered import previous, running_max, scan_groups
+from firmlink.scratch import materialize
 from firmlink.sources.decoding import split_arrays
 from firmlink.sources.messages import distinct_messages
 
@@ -34,7 +35,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     lower offset. Payloads are compared by SHA-256, so that none is shuffled.
     """
     digest = F.sha2("payload", 256).alias("digest")
-    distinct = messages.groupBy(*MESSAGE_KEY, "sent_at", digest).count()
+    distinct = materialize(messages.groupBy(*MESSAGE_KEY, "sent_at", digest).count())
     partition = ["topic", "partition_no"]
     compared = scan_groups(
         distinct, partition, ["offset_no"], before=previous("digest"), latest=running_max("sent_at")

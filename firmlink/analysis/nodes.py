@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.dates import minutes_since
-from firmlink.model import COMPANY, STANDARD_TOPICS, Entity, TopicMapping
+from firmlink.graph import Graph
+from firmlink.model import COMPANY, STANDARD_TOPICS, Entity, InputError, TopicMapping
 from firmlink.operators.joins import skew_join
 from firmlink.operators.ordered import following, previous, row_number, running_max, scan_groups
 from firmlink.scratch import materialize
 from firmlink.sources.messages import message_records
 
 
-def find_nodes(nodes: DataFrame, wanted: DataFrame, property_name: str) -> DataFrame:
+def find_nodes(graph: Graph, wanted: DataFrame, property_name: str) -> DataFrame:
     """The nodes whose property equals that column of a `wanted` row, joined with that row."""
-    return skew_join(nodes.where(F.isnotnull(property_name)), wanted, property_name)
+    candidates = graph.nodes_ever_holding(wanted.select(property_name))
+    return skew_join(candidates, wanted, property_name)
+
+
+def having_property(nodes: DataFrame, name: str, text: str) -> DataFrame:
+    """The nodes whose declared or open property has the value that `text` spells."""
+    if name in nodes.columns:
+        return nodes.where(F.col(name) == F.lit(text).try_cast(nodes.schema[name].dataType))
+    if "properties" in nodes.columns:
+        return nodes.where(F.col("properties")[name] == text)
+    raise InputError(f"no node has the property {name}")
 
 
 def recent_nodes(

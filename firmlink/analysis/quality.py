@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmlink.functions.dates import has_ended
 from firmlink.functions.json_text import encode
 from firmlink.graph import StoredGraph, accepted, as_stints, with_days
-from firmlink.model import ACQUISITION, COMPANY, DEAL_KEY, EMPLOYMENT, STINT_KEY
+from firmlink.model import ACQUISITION, COMPANY, DEAL_KEY, EMPLOYMENT, STANDARD_EDGES, STINT_KEY
 from firmlink.operators.joins import is_listed, skew_join
 from firmlink.operators.rows import fan_out, union_all
 from firmlink.tables import EDGE_KEY
@@ -106,7 +106,8 @@ def edge_drift(graph: StoredGraph) -> DataFrame:
     `drift` is 'missing' for an edge that awaits a replay or a move to a later day. It is
     'unsupported' for one that no record calls for now, as when an ended job was reopened.
     """
-    stored = graph.edges.select(*EDGE_KEY, F.lit("unsupported").alias("drift"))
+    standard = graph.edges.where(F.col("edge_type").isin(*STANDARD_EDGES))
+    stored = standard.select(*EDGE_KEY, F.lit("unsupported").alias("drift"))
     return (
         stored.union(graph.derived_edges.withColumn("drift", F.lit("missing")))
         .groupBy(*EDGE_KEY)

@@ -11,7 +11,6 @@ from firmlink.graph import Graph
 from firmlink.model import JOB_KEY
 from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import fan_out
-from firmlink.scratch import concurrently, materialize
 
 FEW_BUYERS = 16
 
@@ -98,15 +97,7 @@ class AlumniWatchlist:
         alumni = graph.all_jobs.where("is_former").selectExpr(
             "person_id", "company_id AS former_company_id"
         )
-        entries = skew_join(alumni, buyers, "former_company_id")
-        return cls(
-            entries.selectExpr("struct(person_id, buyer) AS job", "former_company_id"), deals
-        )
-
-    def materialized(self) -> "AlumniWatchlist":
-        """The same list computed once, for use in many micro-batches."""
-        spark = self.deals.sparkSession
-        return AlumniWatchlist(*concurrently(spark, materialize, [self.entries, self.deals]))
+        return cls(skew_join(alumni, buyers, "former_company_id"), deals)
 
     def matches(self, jobs: DataFrame) -> DataFrame:
         """(person_id, former_company_id, current_company_id) for a batch or stream of jobs."""
@@ -115,6 +106,7 @@ class AlumniWatchlist:
             "company_id AS current_company_id",
             "explode(array(company_id, NULL)) AS buyer",
         ).withColumn("job", F.struct("person_id", "buyer"))
-        listed = skew_join(probes, self.entries, "job")
+        entries = self.entries.selectExpr("struct(person_id, buyer) AS job", "former_company_id")
+        listed = skew_join(probes, entries, "job")
         confirmed = skew_join(listed, self.deals, self.deals.columns, "left_semi")
         return confirmed.select("person_id", "former_company_id", "current_company_id")

@@ -22,7 +22,7 @@ from firmlink.loading.publish import publish_files
 from firmlink.model import STANDARD_TOPICS, Entity, InputError
 from firmlink.plans.catalog import JOBS
 from firmlink.sources import files, messages
-from firmlink.sources.store import Store
+from firmlink.sources.store import BUCKET_ROWS, Store
 from firmlink.streaming.loaders import graph_loader, node_loader
 from firmlink.tables import REJECTS
 
@@ -90,7 +90,7 @@ def advance(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table as one Parquet folder, and print the folders that are no longer used."""
     store = StoredGraph(spark, args.graph).store
-    store.compact()
+    store.compact(args.bucket_rows)
     print(*store.unused_paths(), sep="\n")
 
 
@@ -123,7 +123,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def read_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a topic from an offset on, as typed records."""
-    log = _transport(spark, args, [args.topic]).read()
+    log = _transport(spark, args, [args.topic]).read(args.from_offset)
     return messages.read_topic(log, args.topic, args.from_offset)
 
 
@@ -132,7 +132,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     mapping = STANDARD_TOPICS.only(*args.topics)
     loader = node_loader if args.nodes_only else graph_loader
     consumer = loader(Store(spark, args.graph), mapping, args.now)
-    source = _transport(spark, args, mapping.topics).stream()
+    consumer = replace(consumer, compact_every=args.compact_every)
+    transport = _transport(spark, args, mapping.topics)
+    source = transport.stream_from_latest(args.checkpoint) if args.latest else transport.stream()
     consumer.start(source, args.checkpoint, args.follow).awaitTermination()
 
 
@@ -147,11 +149,7 @@ def find(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the nodes of any label: all, those with a property value, or those recently changed."""
     found = StoredGraph(spark, args.graph).nodes
     if args.property:
-        name, value = args.property
-        if name not in found.columns and "properties" not in found.columns:
-            raise InputError(f"no node has the property {name}")
-        column = F.col(name) if name in found.columns else F.col("properties")[name]
-        found = found.where(column.cast("string") == value)
+        found = nodes.having_property(found, *args.property)
     if args.minutes is not None:
         found = nodes.recent_nodes(found, utc_clock(args.now), args.minutes)
     return found
@@ -210,7 +208,7 @@ def _batches(spark: SparkSession, args: Namespace) -> list[batch.Batch | None]:
 
 def _transport(spark: SparkSession, args: Namespace, topics: list[str]) -> messages.Transport:
     if args.kafka:
-        return messages.KafkaTopics(spark, args.kafka, topics)
+        return messages.KafkaTopics(spark, args.kafka, topics, dict(args.option), args.partitions)
     return messages.MessageLog(spark, args.log)
 
 
@@ -233,7 +231,7 @@ def _parser() -> ArgumentParser:
     command(update, _graph, _inputs(), _open_properties, _clock)
     command(replay, _graph, _clock)
     command(advance, _graph, _clock)
-    command(compact, _graph)
+    command(compact, _graph).add_argument("--bucket-rows", type=int, default=BUCKET_ROWS)
     command(export, _graph, _new_folder)
     command(name_graph, every_input, _new_folder)
     command(check_files, _files, _topic, _rows)
@@ -285,6 +283,15 @@ def _messages(options: ArgumentParser) -> None:
     either = options.add_mutually_exclusive_group(required=True)
     either.add_argument("--log", help="a folder of messages as Parquet")
     either.add_argument("--kafka", help="bootstrap servers")
+    options.add_argument("--partitions", type=int, default=1, help="of each Kafka topic")
+    options.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="for the Kafka connector, such as maxOffsetsPerTrigger",
+    )
 
 
 def _new_folder(options: ArgumentParser) -> None:
@@ -302,6 +309,8 @@ def _stream_options(options: ArgumentParser) -> None:
     options.add_argument("--topics", nargs="+", choices=topics, default=topics)
     options.add_argument("--nodes-only", action="store_true", help="derive no edges")
     options.add_argument("--follow", action="store_true", help="wait for further messages")
+    options.add_argument("--latest", action="store_true", help="skip all before the first start")
+    options.add_argument("--compact-every", type=int, metavar="BATCHES", help="default: never")
 
 
 def _question(options: ArgumentParser) -> None:

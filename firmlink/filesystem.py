@@ -1,13 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
     """A file or folder on the storage that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -16,16 +18,23 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def find(self, names: str) -> list[str]:
+        """The files that this path or glob gives, and all entries below them, of matching names."""
+        hadoop, level, found = self._hadoop, self._path, []
+        if parent := level.getParent():
+            pattern, given = hadoop.Path(parent, names), hadoop.GlobFilter(level.getName())
+            found += [entry for entry in self._fs.globStatus(pattern, given) if entry.isFile()]
+        while self._fs.globStatus(level):
+            found += self._fs.globStatus(hadoop.Path(level, names))
+            level = hadoop.Path(level, "*")
+        return [entry.getPath().toUri().toString() for entry in found]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -56,3 +65,13 @@ class Location:
     def remove(self) -> None:
         """Only for the intermediate tables that this process has written."""
         self._fs.delete(self._path, True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark has listed for a scan. None passes through Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    # The listing spells an empty authority out (file:///), while the scan leaves it off (file:/).
+    path = F.regexp_replace("value", "^([^/]*):///", "$1:/").alias("path")
+    return DataFrame(listed.toDF(), spark).select(path)

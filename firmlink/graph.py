@@ -1,11 +1,13 @@
 """The graph as a set of DataFrames, derived from raw records or read from a stored folder."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from firmlink import tables
 from firmlink.functions.dates import day_of, has_ended, utc_clock
@@ -24,6 +26,7 @@ from firmlink.model import (
 )
 from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import fan_out, last_per_key, union_all
+from firmlink.scratch import materialize
 from firmlink.sources.decoding import reject_reason
 from firmlink.sources.store import Store, Table
 
@@ -38,6 +41,12 @@ def latest_nodes(records: DataFrame, entity: Entity) -> DataFrame:
     return last_per_key(accepted(records, entity), entity.key)
 
 
+def node_id(records: DataFrame, key: Sequence[str]) -> Column:
+    """The id by which edges name a node: its key if that is one integer, or else a 64-bit hash."""
+    is_number = len(key) == 1 and isinstance(records.schema[key[0]].dataType, IntegralType)
+    return F.col(key[0]).cast("long") if is_number else F.xxhash64(*key)
+
+
 def with_days(employments: DataFrame) -> DataFrame:
     """Add the `start_day` and `end_day` that the date texts name; null if they name none."""
     days = {"start_day": day_of("start_date"), "end_day": day_of("end_date")}
@@ -71,9 +80,15 @@ class Graph(ABC):
 
     Attributes:
         today: The day by which a job has ended or is current.
+        entities: The kinds of its nodes.
     """
 
     today: date
+    entities: Iterable[Entity] = STANDARD_TOPICS
+
+    @abstractmethod
+    def _records(self, entity: Entity) -> DataFrame:
+        """The entity's records, superseded ones included."""
 
     @abstractmethod
     def _table(self, table: Table, entity: Entity, matching: DataFrame | None = None) -> DataFrame:
@@ -138,16 +153,23 @@ class Graph(ABC):
     @cached_property
     def nodes(self) -> DataFrame:
         """All nodes as label, id and properties; those of the other labels are null."""
-        labelled = zip(STANDARD_TOPICS, (self.organizations, self.subsidiaries, self.persons))
-        return union_all(
-            rows.select(
-                F.lit(entity.label).alias("label"),
-                F.col(entity.key[0]).alias("id"),
-                *entity.fields,
-                *rows.drop("seq", "record_count", *entity.fields).columns,
-            )
-            for entity, rows in labelled
-        )
+        return union_all(map(self._nodes, self.entities))
+
+    def nodes_ever_holding(self, values: DataFrame) -> DataFrame:
+        """The `nodes` of which any record has one of `values`, a column named as the property.
+
+        Only their records are reduced to the last one.
+        """
+        (name,) = values.columns
+        found = [self.nodes.limit(0)]
+        for entity in self.entities:
+            records = self._records(entity)
+            if entity.key == (name,):
+                found.append(self._nodes(entity, values))
+            elif name in records.columns:
+                keys = skew_join(records, values, name, "left_semi").select(*entity.key)
+                found.append(self._nodes(entity, materialize(keys)))
+        return union_all(found)
 
     def stints_of(self, ids: DataFrame) -> DataFrame:
         """The `stints` of some company_id or person_id values. The others are never shuffled."""
@@ -168,6 +190,15 @@ class Graph(ABC):
         for name in names.split():
             getattr(self, name).createOrReplaceTempView(name)
 
+    def _nodes(self, entity: Entity, matching: DataFrame | None = None) -> DataFrame:
+        rows = self._table(tables.node_table(entity), entity, matching)
+        others = rows.drop("seq", "record_count", *entity.fields).columns
+        return rows.select(
+            F.lit(entity.label).alias("label"),
+            node_id(rows, entity.key).alias("id"),
+            *(name for name in (*entity.fields, *others) if name not in ("label", "id")),
+        )
+
 
 class RecordGraph(Graph):
     """The graph that one load of raw records gives, without storing anything.
@@ -178,11 +209,14 @@ class RecordGraph(Graph):
     def __init__(
         self, companies: DataFrame, acquisitions: DataFrame, employments: DataFrame, today: date
     ) -> None:
-        self._records = {COMPANY: companies, ACQUISITION: acquisitions, EMPLOYMENT: employments}
+        self._inputs = {COMPANY: companies, ACQUISITION: acquisitions, EMPLOYMENT: employments}
         self.today = today
 
+    def _records(self, entity: Entity) -> DataFrame:
+        return self._inputs[entity]
+
     def _table(self, table: Table, entity: Entity, matching: DataFrame | None = None) -> DataFrame:
-        records = self._records[entity]
+        records = self._records(entity)
         if matching is not None:
             records = skew_join(records, matching.distinct(), matching.columns, "left_semi")
         return _reduced(records, table, entity)
@@ -207,22 +241,27 @@ class StoredGraph(Graph):
         """The stored edges, with `created` and `updated`."""
         if tables.EDGES not in self.store:
             return _unstamped(self.derived_edges.limit(0))
-        return self.store.read(tables.EDGES).where("live").drop("live", "seq", "commit_no")
+        linked = self.store.read(tables.EDGES).where("live AND NOT held")
+        return linked.select(*tables.EDGE_KEY, "created", "updated")
 
     @cached_property
-    def nodes(self) -> DataFrame:
-        """All nodes. Those of entities that a caller declared have only their key, and no `id`."""
-        standard = {entity.label for entity in STANDARD_TOPICS}
-        declared = (
-            self.store.read(table).withColumn("label", F.lit(table.label))
-            for table in self.store.tables()
-            if table.label and table.label not in standard
-        )
-        return union_all([super().nodes, *declared]).drop("seq", "record_count")
+    def entities(self) -> list[Entity]:
+        """The standard entities, and those that a caller declared as their tables show them."""
+        entities = {entity.label: entity for entity in STANDARD_TOPICS}
+        for table in self.store.tables():
+            if table.label and table.label not in entities:
+                fields = self.store.scan(table).drop("seq", "record_count").schema
+                entities[table.label] = Entity(table.name, table.label, table.key, fields)
+        return list(entities.values())
 
     def edge_changes(self, since_version: int) -> DataFrame:
         """The edges that later commits added or confirmed (`live`) or removed (not `live`)."""
-        return self.store.read(tables.EDGES).where(F.col("commit_no") > since_version).drop("seq")
+        linked = self.store.read(tables.EDGES).where("NOT held").drop("held", "company_id", "seq")
+        return linked.where(F.col("commit_no") > since_version)
+
+    def _records(self, entity: Entity) -> DataFrame:
+        table = tables.node_table(entity)
+        return self.store.scan(table) if table in self.store else self._table(table, entity)
 
     def _table(self, table: Table, entity: Entity, matching: DataFrame | None = None) -> DataFrame:
         if table in self.store:

@@ -16,7 +16,7 @@ from firmlink.model import ACQUISITION, COMPANY, EMPLOYMENT, Entity, InputError
 from firmlink.operators.rows import last_per_key, union_all
 from firmlink.scratch import concurrently, temporary_tables
 from firmlink.sources.decoding import reject_reason
-from firmlink.sources.files import read_records
+from firmlink.sources.files import REJECT, read_records
 from firmlink.sources.store import Store
 
 # A path to JSON-array files, or records with their entity's fields and the arrival order `seq`.
@@ -33,18 +33,21 @@ def build_graph(
     now: datetime | None = None,
     job_history: bool = True,
     open_properties: bool = False,
+    declared: Mapping[Entity, Batch] | None = None,
 ) -> StoredGraph:
     """Write a new graph to `folder`, stamped and judged by the one clock `now`.
 
     Without `job_history` a person keeps only the last record received, and so at most one edge.
     With `open_properties` the undeclared fields in files are kept too, in a map named `properties`.
+    `declared` holds the batches of any further entities, which are loaded with their links.
     Raises InputError if an input is missing, empty or not valid JSON.
     """
     store = Store(spark, folder)
     if store.version:
         raise FileExistsError(f"{folder} already holds a graph")
     with temporary_tables(spark):
-        records = read_batches(spark, companies, acquisitions, employments, open_properties)
+        standard = (companies, acquisitions, employments)
+        records = read_batches(spark, *standard, open_properties, declared)
         load_graph(store, records, now, job_history)
     return StoredGraph(spark, folder)
 
@@ -57,12 +60,13 @@ def update_graph(
     employments: Batch | None = None,
     now: datetime | None = None,
     open_properties: bool = False,
+    declared: Mapping[Entity, Batch] | None = None,
 ) -> StoredGraph:
     """Apply a further load to the graph in `folder`. If it fails, the graph stays as it was."""
     store = StoredGraph(spark, folder).store
     with temporary_tables(spark):
-        records = read_batches(spark, companies, acquisitions, employments, open_properties)
-        load_graph(store, records, now)
+        standard = (companies, acquisitions, employments)
+        load_graph(store, read_batches(spark, *standard, open_properties, declared), now)
     return StoredGraph(spark, folder)
 
 
@@ -123,6 +127,8 @@ def apply_to_graph(load: Load, records: Records, job_history: bool = True) -> No
         decisions.append(edges.acquisition_decisions(load))
     if employments is not None:
         decisions.append(edges.employment_decisions(load, stints))
+    for entity, rows in records.items():
+        decisions += [edges.link_decisions(load, entity, link, rows) for link in entity.links]
     if COMPANY.label in by_label:
         arriving = load.commit.written(tables.ORGANIZATIONS).select("company_id")
     edges.store_edges(load, decisions, arriving)
@@ -134,17 +140,20 @@ def read_batches(
     acquisitions: Batch | None,
     employments: Batch | None,
     open_properties: bool = False,
+    declared: Mapping[Entity, Batch] | None = None,
 ) -> Records:
     """The records of the inputs given. Raises InputError if one is missing, empty or invalid."""
     offered = {COMPANY: companies, ACQUISITION: acquisitions, EMPLOYMENT: employments}
     given = {entity: batch for entity, batch in offered.items() if batch is not None}
+    given |= declared or {}
     if not given:
         raise InputError("a load needs at least one batch")
 
     def read(entity: Entity) -> DataFrame:
         batch = given[entity]
         if isinstance(batch, str):
-            return read_records(spark, batch, replace(entity, open_properties=open_properties))
+            keep_all = open_properties or entity.open_properties
+            return read_records(spark, batch, replace(entity, open_properties=keep_all))
         if batch.isEmpty():
             raise InputError(f"the batch of {entity.topic} is empty")
         return batch
@@ -154,15 +163,21 @@ def read_batches(
 
 def _screen(load: Load, records: Records) -> Records:
     """Write the records that cannot be applied to the rejects table and return the others."""
-    rejects = union_all(
-        rows.select(
-            F.lit(entity.topic).alias("topic"),
-            load.arrival(rows).alias("seq"),
-            reject_reason(entity).alias("reason"),
-            encode(F.struct(*rows.drop("seq").columns)).alias("record"),
-            F.lit(load.now).alias("rejected_at"),
-        )
-        for entity, rows in records.items()
+    rejects = union_all(_rejects(load, entity, rows) for entity, rows in records.items())
+    load.commit.merge(tables.REJECTS, rejects.hint("rebalance"))
+    return {entity: accepted(rows, entity).drop(REJECT) for entity, rows in records.items()}
+
+
+def _rejects(load: Load, entity: Entity, rows: DataFrame) -> DataFrame:
+    """The bad records as JSON: as they were written if they come from files, or else as typed."""
+    if REJECT in rows.columns:
+        reason, record = F.col(REJECT)["reason"], F.col(REJECT)["raw"].cast("string")
+    else:
+        reason, record = reject_reason(entity), encode(F.struct(*rows.drop("seq").columns))
+    return rows.where(reason.isNotNull()).select(
+        F.lit(entity.topic).alias("topic"),
+        load.arrival(rows).alias("seq"),
+        reason.alias("reason"),
+        record.alias("record"),
+        F.lit(load.now).alias("rejected_at"),
     )
-    load.commit.merge(tables.REJECTS, rejects.where("reason IS NOT NULL").hint("rebalance"))
-    return {entity: accepted(rows, entity) for entity, rows in records.items()}

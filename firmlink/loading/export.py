@@ -1,6 +1,6 @@
 """The whole graph as JSON lines, one object per node or edge.
 
-A node is {"kind": "node", "label", "id", "properties"}; the id of a composite key is an object.
+A node is {"kind": "node", "label", "id", "properties"}; a key that is no number is hashed to an id.
 An edge is {"kind": "relationship", "label", "source", "target", "properties"}, and each of its ends
 is {"label", "id"}. Properties include nulls and the audit stamps.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.json_text import encode
-from firmlink.graph import StoredGraph
+from firmlink.graph import StoredGraph, node_id
 from firmlink.model import ACQUIRED, ACQUISITION, COMPANY, EMPLOYMENT
 from firmlink.operators.rows import union_all
 from firmlink.sources.store import Table
@@ -19,26 +19,28 @@ def export_json(graph: StoredGraph, folder: str) -> None:
     """Write every node, custom labels included, and every edge to a new folder of UTF-8 files."""
     store = graph.store
     nodes = [_node_lines(table, store.read(table)) for table in store.tables() if table.label]
-    union_all([*nodes, _edge_lines(graph.edges)]).write.text(folder)
+    edges = _edge_lines(graph.edges, store.properties.get("link_sources", {}))
+    union_all([*nodes, edges]).write.text(folder)
 
 
 def _node_lines(table: Table, nodes: DataFrame) -> DataFrame:
-    node_id = F.col(table.key[0]) if len(table.key) == 1 else F.struct(*table.key)
-    properties = F.struct(*nodes.drop("seq", "record_count").columns)
-    return nodes.select(_line("node", label=F.lit(table.label), id=node_id, properties=properties))
+    label, properties = F.lit(table.label), F.struct(*nodes.drop("seq", "record_count").columns)
+    line = _line("node", label=label, id=node_id(nodes, table.key), properties=properties)
+    return nodes.select(line)
 
 
-def _edge_lines(edges: DataFrame) -> DataFrame:
-    def end(column: str, label_in_deal: str, label_in_job: str) -> Column:
-        label = F.when(F.col("edge_type") == ACQUIRED, label_in_deal).otherwise(label_in_job)
+def _edge_lines(edges: DataFrame, link_sources: dict[str, str]) -> DataFrame:
+    def end(column: str, labels: dict[str, str], otherwise: str) -> Column:
+        by_type = F.create_map(*(F.lit(name) for pair in labels.items() for name in pair))
+        label = F.coalesce(by_type[F.col("edge_type")], F.lit(otherwise))
         return F.struct(label.alias("label"), F.col(column).alias("id"))
 
     return edges.select(
         _line(
             "relationship",
             label=F.col("edge_type"),
-            source=end("src_id", COMPANY.label, EMPLOYMENT.label),
-            target=end("dst_id", ACQUISITION.label, COMPANY.label),
+            source=end("src_id", {ACQUIRED: COMPANY.label} | link_sources, EMPLOYMENT.label),
+            target=end("dst_id", {ACQUIRED: ACQUISITION.label}, COMPANY.label),
             properties=F.struct("created", "updated"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 ACQUIRED = "ACQUIRED"
 WORKS_AT = "WORKS_AT"
 EX_EMPLOYEE_OF = "EX_EMPLOYEE_OF"
+STANDARD_EDGES = (ACQUIRED, WORKS_AT, EX_EMPLOYEE_OF)
 
 DEAL_KEY = ("parent_company_id", "acquired_company_id")
 JOB_KEY = ("person_id", "company_id")
@@ -19,6 +20,21 @@ class InputError(ValueError):
     """An input is missing, empty or unreadable, so the job cannot start."""
 
 
+@dataclass(frozen=True)
+class Link:
+    """A kind of edge, from a record's node to the organization whose id is in its `field`.
+
+    Like any edge it waits for a company that has not arrived. It is never removed.
+    """
+
+    edge_type: str
+    field: str
+
+    def __post_init__(self) -> None:
+        if not self.edge_type or self.edge_type in STANDARD_EDGES:
+            raise ValueError(f"a link needs an edge type of its own, not {self.edge_type!r}")
+
+
 @dataclass(frozen=True)
 class Entity:
     """One kind of record. Declaring it is all that the batch and stream loaders need.
@@ -31,6 +47,7 @@ class Entity:
         required: Further fields without which a record is rejected.
         checked_dates: Fields that must be null or a valid date text.
         open_properties: Also keep every field of the JSON object, in a map named `properties`.
+        links: The edges that its records give when they are loaded into a graph.
     """
 
     topic: str
@@ -40,12 +57,13 @@ class Entity:
     required: tuple[str, ...] = ()
     checked_dates: tuple[str, ...] = ()
     open_properties: bool = False
+    links: tuple[Link, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.key:
             raise ValueError(f"{self.label} needs a key")
-        undeclared = {*self.key, *self.required, *self.checked_dates} - set(self.schema.names)
-        if undeclared:
+        used = {*self.key, *self.required, *self.checked_dates, *(e.field for e in self.links)}
+        if undeclared := used - set(self.schema.names):
             raise ValueError(f"{self.label} has no field {', '.join(sorted(undeclared))}")
 
     @property
@@ -60,6 +78,7 @@ class Entity:
             schema=StructType([field for field in self.schema if field.name in columns]),
             required=tuple(name for name in self.required if name in columns),
             checked_dates=tuple(name for name in self.checked_dates if name in columns),
+            links=tuple(link for link in self.links if link.field in columns),
         )
 
 

@@ -1,6 +1,7 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from firmlink.operators.rows import spread
 
 TILE_ROWS = 512
-BITMAP_WORDS = 1 << 22
 
 
 def skew_join(
@@ -21,24 +21,22 @@ def skew_join(
     """`left.join(right, on, how)`, planned so that adaptive execution can split a hot key.
 
     Spark declines to split a skewed join that shares its shuffle with an aggregation or another
-    join, which is the shape of nearly every lookup here. Passing the keys through an identity
-    expression gives the join a shuffle of its own. A side that turns out small is still broadcast.
+    join, which is the shape of nearly every lookup here. So a hash of the key, seeded by `how` and
+    the names in `right`, is joined on as well, which gives the join a shuffle of its own. Filters
+    on the key still reach both scans, and a side that turns out small is still broadcast.
 
     `how` is inner, left, left_semi or left_anti; in the last three the skewed side must be `left`.
     `where` is a further join condition.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    # Both greatest(k, NULL) and least(k, NULL) equal k, but the planner takes them for other keys.
-    equal = F.expr(" AND ".join(f"greatest(`{k}`, NULL) = greatest(`_{k}`, NULL)" for k in keys))
-    joined = left.join(
-        right.withColumnsRenamed({key: "_" + key for key in keys}),
-        equal if where is None else equal & where,
-        how,
-    )
-    kept = [f"least(`{c}`, NULL) AS `{c}`" if c in keys else f"`{c}`" for c in left.columns]
-    if how in ("inner", "left"):
-        kept += [f"`{c}`" for c in right.columns if c not in keys]
-    return joined.selectExpr(*kept)
+    first, seed = left.schema[keys[0]], crc32(repr([how, *right.columns]).encode())
+    theirs = f"try_cast(`_{first.name}` AS {first.dataType.simpleString()})"
+    equalities = [f"`{key}` = `_{key}`" for key in keys]
+    equalities.append(f"hash(`{first.name}`, '{seed:08x}') = hash({theirs}, '{seed:08x}')")
+    equal = F.expr(" AND ".join(equalities))
+    renamed = {key: "_" + key for key in keys}
+    condition = equal if where is None else equal & where
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def is_listed(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
@@ -66,17 +64,3 @@ def tiled_join(
     )
     tile = [*keys, "_tile"]
     return spread(dealt, *tile).join(spread(copied, *tile).hint("merge"), tile).drop("_tile")
-
-
-def prefilter(rows: DataFrame, keys: DataFrame, words: int = BITMAP_WORDS) -> DataFrame:
-    """The rows that agree with a row of `keys` in its columns, and a few others, without a shuffle.
-
-    The keys are hashed into a bitmap of at most `words` 64-bit words, which is broadcast. Ahead of
-    an exact join this keeps most of a large table out of the shuffle, however many the keys are.
-    """
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.pmod(F.shiftright(digest, 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

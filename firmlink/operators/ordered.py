@@ -118,7 +118,7 @@ def scan_groups(
     local = _assign_slices(placed, cuts, "left").select(
         *rows.columns, "_slice", *(scan.within(in_slice).alias(n) for n, scan in scans.items())
     )
-    # A group has at most MAX_CUTS + 1 slices, which bounds this window.
+    # There are fewer than twice MAX_CUTS slices, which bounds this window and the broadcast.
     slices = Window.partitionBy("_group").orderBy("_slice")
     received = [scan.across(F.col(name), slices).alias(name) for name, scan in scans.items()]
     carried = (
@@ -130,7 +130,7 @@ def scan_groups(
     results = [scan.combine(F.col(n), F.col("_carried")[n]).alias(n) for n, scan in scans.items()]
     return (
         local.withColumn("_group", F.struct(*key))
-        .join(carried, ["_group", "_slice"], "left")
+        .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .select(*rows.columns, *results)
     )
 

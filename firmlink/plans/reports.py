@@ -21,11 +21,9 @@ def find_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each 'find' question, the organization and persons that hold its company_id."""
     inputs = Inputs(spark, data_dir)
     wanted = inputs.questions("find").select("question_id", "company_id")
-    return nodes.find_nodes(inputs.graph().nodes, wanted, "company_id").select(
-        "question_id", "label", "id", F.coalesce(
-            "company_name", "employment_title"
-        ).alias("caption")
-    )
+    caption = F.coalesce("company_name", "employment_title").alias("caption")
+    found = nodes.find_nodes(inputs.graph(), wanted, "company_id")
+    return found.select("question_id", "label", "id", caption)
 
 
 def related_companies(spark: SparkSession, data_dir: str) -> DataFrame:

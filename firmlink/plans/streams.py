@@ -18,6 +18,7 @@ from firmlink.model import (
     EMPLOYMENT,
     MESSAGE_KEY,
     Entity,
+    Link,
     TopicMapping,
 )
 from firmlink.operators.rows import union_all
@@ -39,6 +40,7 @@ OFFICE = Entity(
     .add("city", StringType())
     .add("floor_area", DoubleType())
     .add("geo", StructType().add("lat", DoubleType()).add("lon", DoubleType())),
+    links=(Link("OFFICE_OF", "company_id"),),
 )
 
 
@@ -98,6 +100,7 @@ def stream_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first load, keep the whole graph current from the log, and list its edges."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     load_graph(store, inputs.first_load(), FIRST_LOAD)
+    store.compact()
     _drain(graph_loader(store, now=SECOND_LOAD), inputs.log())
     return StoredGraph(spark, store.folder).edges.select(*tables.EDGE_KEY)
 

@@ -5,28 +5,40 @@ The functions that take `files` expect a row per file with `topic` (the kind of
 (its content, null if it is missing) and whatever columns identify it.
 """
 
-import pyarrow as pa
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.filesystem import Location
+from firmlink.filesystem import Location, listed_files
 from firmlink.model import STANDARD_TOPICS, Entity, InputError, TopicMapping
 from firmlink.operators.joins import skew_join
+from firmlink.operators.ordered import row_number, scan_groups
 from firmlink.operators.rows import union_all
 from firmlink.scratch import materialize, snapshot
 from firmlink.sources.decoding import array_of, decode, has_record, parse_arrays, record_columns
 
+# The column in which a record that cannot be applied keeps the reason and its raw JSON.
+REJECT = "_reject"
+
+# Names with a leading underscore that are the markers of writers, or that Spark does not hide.
+_EXEMPT = re.compile(
+    r"/_(SUCCESS|(common_|spark_)?metadata|temporary|(started|committed)_[^/]*|[^/]*=[^/]*)$"
+)
+
 
 def read_files(spark: SparkSession, path: str, topic: str) -> DataFrame:
     """The files at a path, folder or glob, whatever their extension.
 
     Columns are file_id (the rank of the path, which is the order of arrival), path, topic, payload.
+    Spark opens nothing whose name starts with an underscore; such an entry has a null payload.
     """
     scan, listing = _scan(spark, path, "binaryFile")
     contents = scan.selectExpr("_metadata.file_path AS path", "content AS payload")
     # Spark lists files of zero bytes but does not scan them, and they must not go unnoticed.
-    unscanned = listing.join(contents, "path", "left_anti").withColumn("payload", F.lit(b""))
+    nothing = F.when(~F.col("hidden"), F.lit(b""))
+    unscanned = listing.join(contents, "path", "left_anti").withColumn("payload", nothing)
     files = contents.join(listing, "path").unionByName(unscanned)
     return files.select("file_id", "path", F.lit(topic).alias("topic"), "payload")
 
@@ -43,7 +55,7 @@ def import_delivery(
     spark: SparkSession, folder: str, report_folder: str, mapping: TopicMapping = STANDARD_TOPICS
 ) -> DataFrame:
     """The `file_records` of a delivery. The files that give none are reported with the reason."""
-    decoded = materialize(decode(read_delivery(spark, folder), mapping, strict=True))
+    decoded = materialize(_decoded(read_delivery(spark, folder), mapping))
     identity = ("file_id", "path", "topic")
     decoded.where("element_no < 0").select(*identity, "reason").write.parquet(report_folder)
     objects = decoded.where(has_record(*mapping))
@@ -53,10 +65,10 @@ def import_delivery(
 def read_records(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """Every element of the files at `path` as a typed record with its `seq`, ready to be loaded.
 
-    Raises InputError if the path is missing or any file is not a JSON array with elements.
+    Raises InputError if the path is missing, or any file is hidden or no JSON array with elements.
     """
     files = read_files(spark, path, entity.topic)
-    decoded = decode(files, TopicMapping(entity), strict=True, refuse_empty=True)
+    decoded = _decoded(files, TopicMapping(entity), refuse_empty=True, keep_raw=True)
     fault = F.when(F.col("element_no") < 0, F.col("reason"))
     return _faultless(decoded.withColumn("fault", fault), entity, path)
 
@@ -70,16 +82,18 @@ def read_json_lines(spark: SparkSession, path: str, entity: Entity) -> DataFrame
         "_metadata.file_block_start AS split_start",
         "int(monotonically_increasing_id() % 2147483648) AS line_no",
     )
+    lines = skew_join(lines.where(F.col("value").rlike(r"\S")), listing, "path")
     # Each split counts as a file of its own, placed by its file and then by its first byte.
-    splits = skew_join(lines.where(F.col("value").rlike(r"\S")), listing, "path").select(
+    splits = union_all([lines, listing.where("hidden")]).select(
         "path",
         "line_no",
         F.expr("shiftleft(file_id, 40) + split_start AS file_id"),
         F.lit(entity.topic).alias("topic"),
         F.expr("concat('[', value, ']') AS payload"),
     )
-    decoded = decode(splits, TopicMapping(entity), strict=True).withColumns(
-        {"fault": F.when(F.col("element_no") != 0, "invalid_json"), "element_no": F.col("line_no")}
+    fault = F.expr("CASE sign(element_no) WHEN -1 THEN reason WHEN 1 THEN 'invalid_json' END")
+    decoded = _decoded(splits, TopicMapping(entity), keep_raw=True).withColumns(
+        {"fault": fault, "element_no": F.col("line_no")}
     )
     return _faultless(decoded, entity, path)
 
@@ -123,24 +137,32 @@ def is_readable() -> Column:
 
 
 def _scan(spark: SparkSession, path: str, source: str) -> tuple[DataFrame, DataFrame]:
-    """The files' contents through a Spark source, and their listing as (file_id, path)."""
+    """The files' contents through a Spark source, and their listing as (path, hidden, file_id)."""
     try:
         scan = spark.read.format(source).option("recursiveFileLookup", True).load(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise InputError(f"{path} does not exist") from error
         raise
-    # The listing spells an empty authority out (file:///), while the scan leaves it off (file:/).
-    paths = pa.array(sorted(uri.replace(":///", ":/", 1) for uri in scan.inputFiles()), pa.string())
-    ranks = pa.array(range(len(paths)), pa.int64())
-    return scan, spark.createDataFrame(pa.table({"file_id": ranks, "path": paths}))
+    paths = listed_files(scan).withColumn("hidden", F.lit(False))
+    if hidden := [found for found in Location(spark, path).find("_*") if not _EXEMPT.search(found)]:
+        paths = paths.union(spark.range(1).select(F.explode(F.lit(hidden)), F.lit(True)))
+    ranked = scan_groups(paths.withColumn("all", F.lit(0)), ["all"], ["path"], number=row_number())
+    return scan, materialize(ranked.selectExpr("path", "hidden", "number - 1 AS file_id"))
+
+
+def _decoded(files: DataFrame, mapping: TopicMapping, **options: bool) -> DataFrame:
+    marked = files.withColumn("hidden", F.isnull("payload"))
+    reason = F.expr("if(hidden, 'hidden_name', reason)")
+    return decode(marked, mapping, strict=True, **options).withColumn("reason", reason)
 
 
 def _faultless(decoded: DataFrame, entity: Entity, path: str) -> DataFrame:
     """The decoded records, parsed once. Raises InputError if there are none, or on a `fault`."""
     fault = F.concat("path", F.lit(": "), "fault").alias("fault")
+    reject = F.when(F.isnotnull("reason"), F.struct("reason", "raw")).alias(REJECT)
     records = snapshot(
-        decoded.select(*record_columns(entity), file_order(), fault),
+        decoded.select(*record_columns(entity), file_order(), reject, fault),
         faults=F.count("fault"),
         first_fault=F.min("fault"),
     )

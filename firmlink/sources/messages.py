@@ -1,5 +1,6 @@
 """Message transports. Both deliver rows of MESSAGE_SCHEMA, as a batch or as a stream."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -17,6 +18,9 @@ from firmlink.sources.decoding import decode, has_record, record_columns
 MESSAGE_SCHEMA = (
     "topic string, partition_no int, offset_no bigint, sent_at timestamp, payload binary"
 )
+MESSAGES_PER_MICRO_BATCH = 100_000
+
+_PARTITION = ("topic", "partition_no")
 
 
 @dataclass(frozen=True)
@@ -27,8 +31,10 @@ class MessageLog:
     path: str
     bytes_per_micro_batch: int = 8 << 30
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+    def read(self, from_offset: int | None = None) -> DataFrame:
+        """All messages, or those from an offset on in each partition."""
+        log = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return log if from_offset is None else log.where(F.col("offset_no") >= from_offset)
 
     def stream(self) -> DataFrame:
         """All messages from the earliest on, and those that arrive later."""
@@ -39,37 +45,60 @@ class MessageLog:
         is_file = Location(self.spark, self.path).is_file()
         return reader.parquet(f"{folder}{slash}{{{name}}}" if is_file else self.path)
 
+    def stream_from_latest(self, checkpoint: str) -> DataFrame:
+        """The messages beyond those that were there when `checkpoint` was first used."""
+        noted = f"{checkpoint}/log_ends"
+        if not Location(self.spark, f"{noted}/_SUCCESS").exists():
+            self._ends().write.mode("append").parquet(noted)
+        ends = self.spark.read.parquet(noted)
+        placed = self.stream().join(ends, list(_PARTITION), "left")
+        return placed.where("next_offset IS NULL OR offset_no >= next_offset").drop("next_offset")
+
     def send(self, outgoing: DataFrame, now: datetime | None = None) -> DataFrame:
         """Append rows of (topic, partition_no, position, payload); return them with `offset_no`.
 
         `position` counts from 0 in each partition. Offsets continue where the partition ends.
         """
-        partition = ["topic", "partition_no"]
         offset = F.col("position").cast("long")
         if Location(self.spark, self.path).exists():
-            ends = self.read().groupBy(*partition).agg(F.expr("max(offset_no) + 1 AS next_offset"))
-            outgoing = skew_join(outgoing, materialize(ends), partition, "left")
+            outgoing = skew_join(outgoing, materialize(self._ends()), _PARTITION, "left")
             offset += F.coalesce("next_offset", F.lit(0))
         sent = outgoing.withColumns({"offset_no": offset, "sent_at": F.lit(utc_clock(now))})
         sent.select(*MESSAGE_KEY, "sent_at", "payload").write.mode("append").parquet(self.path)
         return sent
 
+    def _ends(self) -> DataFrame:
+        return self.read().groupBy(*_PARTITION).agg(F.expr("max(offset_no) + 1 AS next_offset"))
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Messages on a Kafka cluster. Needs Spark's spark-sql-kafka package on the class path."""
+    """Messages on a Kafka cluster. Needs Spark's spark-sql-kafka package on the class path.
+
+    Attributes:
+        options: Any options of the connector, which override those that are set here.
+        partitions: How many each topic has. The connector needs that to start at an offset.
+    """
 
     spark: SparkSession
     servers: str
     topics: Sequence[str] = tuple(STANDARD_TOPICS.topics)
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
+    messages_per_micro_batch: int = MESSAGES_PER_MICRO_BATCH
 
-    def read(self) -> DataFrame:
-        return self._subscribe(self.spark.read)
+    def read(self, from_offset: int | None = None) -> DataFrame:
+        """All messages, or those from an offset on in each partition; no earlier one is fetched."""
+        offsets = dict.fromkeys(self.topics, dict.fromkeys(range(self.partitions), from_offset))
+        return self._subscribe(self.spark.read, json.dumps(offsets) if from_offset else "earliest")
 
     def stream(self) -> DataFrame:
-        """All messages from the earliest on, unless `options` set other starting offsets."""
-        return self._subscribe(self.spark.readStream)
+        """All messages from the earliest on, and those that arrive later."""
+        return self._stream("earliest")
+
+    def stream_from_latest(self, checkpoint: str) -> DataFrame:
+        """As for a `MessageLog`. Spark itself notes the starting offsets in the checkpoint."""
+        return self._stream("latest")
 
     def send(self, outgoing: DataFrame, now: datetime | None = None) -> DataFrame:
         """As `MessageLog.send`, but the broker sets times and offsets, so `offset_no` is null."""
@@ -79,8 +108,12 @@ class KafkaTopics:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _subscribe(self, reader) -> DataFrame:
-        options = {"subscribe": ",".join(self.topics), "startingOffsets": "earliest"}
+    def _stream(self, start: str) -> DataFrame:
+        limit = self.messages_per_micro_batch
+        return self._subscribe(self.spark.readStream, start, maxOffsetsPerTrigger=limit)
+
+    def _subscribe(self, reader, start: str, **limits: int) -> DataFrame:
+        options = {"subscribe": ",".join(self.topics), "startingOffsets": start, **limits}
         return from_kafka(reader.format("kafka").options(**options | self._connection()).load())
 
 

@@ -2,33 +2,37 @@
 
 Parquet has no MERGE, and rewriting a large table for every small change would dominate the cost of
 a load. A commit therefore writes only its own rows, as a new part of each table, and then lists the
-parts in a numbered JSON file. Reading a table aggregates its parts by key. Until that file appears
-readers see none of the commit, so a failed job leaves the tables whole.
+parts in a numbered manifest. Reading a table aggregates its parts by key. Until the manifest
+appears readers see none of the commit, so a failed job leaves the tables whole.
 """
 
 import json
-from collections.abc import Iterator
+import math
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlink.filesystem import Location
 from firmlink.model import InputError
-from firmlink.operators.joins import prefilter, skew_join
+from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import last_per_key
 
-MAX_PARTS = 12
-BROADCAST_BYTES = 8 << 20
-PREFILTER_BYTES = 1 << 30
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 65_536
 PARALLEL_WRITES = 8
 
+# The bucket of the rows that were added since a table was last compacted.
+_MIXED = -1
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed first. Nothing was changed, and the work can be run again."""
@@ -36,19 +40,23 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """How the rows of a stored table combine.
+    """How the rows of a stored table combine, and how they are laid out.
 
     Attributes:
         name: Its folder.
         key: Rows with the same key become one. Without a key the table only grows.
         rules: A SQL aggregate per column. Other columns come from the row with the greatest `seq`.
         label: The node label, if the rows are nodes.
+        partitioned_by: The columns by which every part is divided into folders.
+        looked_up_by: The column by whose hash `Store.compact` divides the table into buckets.
     """
 
     name: str
     key: tuple[str, ...] = ()
     rules: dict[str, str] = field(default_factory=dict)
     label: str | None = None
+    partitioned_by: tuple[str, ...] = ()
+    looked_up_by: str | None = None
 
     def combine(self, rows: DataFrame) -> DataFrame:
         if not self.key:
@@ -59,22 +67,34 @@ class Table:
 
 @dataclass(frozen=True)
 class _Listing:
-    """A table as a commit file lists it. `parts` maps folders to their bytes, oldest first."""
+    """A table as a manifest lists it, with its parts from the oldest on."""
 
     table: Table
     schema: StructType
-    parts: dict[str, int]
+    parts: tuple[str, ...] = ()
+    buckets: int = 1
 
     def to_json(self) -> dict:
-        return {**asdict(self.table), "schema": self.schema.jsonValue(), "parts": self.parts}
+        return vars(self) | {"table": asdict(self.table), "schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, entry: dict) -> "_Listing":
-        table = Table(entry["name"], tuple(entry["key"]), entry["rules"], entry["label"])
-        return cls(table, StructType.fromJson(entry["schema"]), entry["parts"])
+        table = {k: tuple(v) if isinstance(v, list) else v for k, v in entry["table"].items()}
+        schema = StructType.fromJson(entry["schema"])
+        return cls(Table(**table), schema, tuple(entry["parts"]), entry["buckets"])
+
+    def bucket(self) -> Column:
+        column = self.schema[self.table.looked_up_by]
+        return F.pmod(F.xxhash64(F.col(column.name).cast(column.dataType)), F.lit(self.buckets))
 
-    def scan(self, store: "Store", parts: list[str]) -> DataFrame:
-        return store.spark.read.schema(self.schema).parquet(*(f"{store.folder}/{p}" for p in parts))
+    def scan(self, store: "Store", parts: Sequence[str], buckets: Sequence[int] = ()) -> DataFrame:
+        """The rows of these parts, from all buckets unless some are named."""
+        folder = f"{store.folder}/{self.table.name}"
+        reader = store.spark.read.schema(self.schema).option("basePath", folder)
+        rows = reader.parquet(*(f"{folder}/{part}" for part in parts))
+        if buckets:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})")
+        return rows.select(*self.schema.names)
 
 
 class Store:
@@ -83,13 +103,20 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        names = Location(spark, f"{folder}/_commits").children()
-        self._open(max((int(name[:-5]) for name in names if name.endswith(".json")), default=0))
+        self._open(0)
+        self.refresh()
 
     def refresh(self) -> None:
-        """Move on to what other jobs have committed since."""
-        while self._commit_file(self.version + 1).exists():
-            self._open(self.version + 1)
+        """Move on to the latest commit. Manifests have no gaps, so bisection finds it."""
+
+        def is_beyond(step: int) -> bool:
+            return not self._manifest(self.version + step).exists()
+
+        step = 1
+        while not is_beyond(step):
+            step *= 2
+        if newer := bisect_left(range(1, step), True, key=is_beyond):
+            self._open(self.version + newer)
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._listings
@@ -99,20 +126,21 @@ class Store:
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or only those that agree with `matching` in its (key) columns."""
+        rows = self.scan(table, matching)
+        return table.combine(rows) if len(self.paths(table)) > 1 else rows
+
+    def scan(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """`read`, before the parts are combined. Buckets that hold no match are not opened."""
         if table not in self:
             raise InputError(f"{self.folder} has no table {table.name}")
-        listing = self._listings[table.name]
-        oldest, *recent = listing.parts
-        if table.key and recent and matching is None:
-            recent_bytes = sum(listing.parts[part] for part in recent)
-            if recent_bytes < min(BROADCAST_BYTES, listing.parts[oldest] / 3):
-                return _overlay(table, listing.scan(self, [oldest]), listing.scan(self, recent))
-        rows = listing.scan(self, [oldest, *recent])
-        if matching is not None:
-            if sum(listing.parts.values()) > PREFILTER_BYTES:
-                rows = prefilter(rows, matching)
-            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
-        return table.combine(rows) if recent else rows
+        listing, buckets = self._listings[table.name], []
+        if matching is None:
+            return listing.scan(self, listing.parts)
+        if listing.buckets > 1 and listing.table.looked_up_by in matching.columns:
+            wanted = matching.select(listing.bucket()).distinct().collect()
+            buckets = [_MIXED, *(bucket for (bucket,) in wanted)]
+        rows = listing.scan(self, listing.parts, buckets)
+        return skew_join(rows, matching.distinct(), matching.columns, "left_semi")
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -126,20 +154,27 @@ class Store:
         }
         draft = Location(self.spark, f"{self.folder}/_commits/{uuid4().hex}.draft")
         draft.write_text(json.dumps(state, indent=1))
-        if not draft.rename_unless_taken(self._commit_file(commit.version)):
+        if not draft.rename_unless_taken(self._manifest(commit.version)):
             raise ConcurrentCommitError(f"{self.folder} already has version {commit.version}")
         self._open(commit.version)
 
-    def compact(self) -> None:
-        """Rewrite every table as one part, which any Parquet reader can use as it is."""
+    def compact(self, bucket_rows: int = BUCKET_ROWS) -> None:
+        """Rewrite every table as one part, which any Parquet reader can use as it is.
+
+        A table that is looked up by key is partitioned into buckets of about `bucket_rows` rows,
+        so that a small load reads only the buckets of its own keys, however large the table is.
+        """
         with self.commit() as commit:
-            for table in self.tables():
-                if len(self.paths(table)) > 1:
-                    commit.replace(table, self.read(table))
+            for listing in self._listings.values():
+                table, buckets = listing.table, 1
+                if table.looked_up_by:
+                    buckets = min(math.ceil(self.scan(table).count() / bucket_rows), MAX_BUCKETS)
+                if len(listing.parts) > 1 or buckets > listing.buckets:
+                    commit.replace(table, self.read(table), max(buckets, 1))
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
-        return [f"{self.folder}/{part}" for part in self._listings[table.name].parts]
+        return [f"{self.folder}/{table.name}/{part}" for part in self._listings[table.name].parts]
 
     def unused_paths(self) -> list[str]:
         """Parts that were superseded or never committed. Removing them is left to the owner."""
@@ -151,12 +186,13 @@ class Store:
         return unused
 
     def _open(self, version: int) -> None:
-        state = json.loads(self._commit_file(version).read_text()) if version else {}
+        state = json.loads(self._manifest(version).read_text()) if version else {}
         self.version = version
         self.properties: dict[str, Any] = state.get("properties", {})
-        self._listings = {t["name"]: _Listing.from_json(t) for t in state.get("tables", [])}
+        listings = map(_Listing.from_json, state.get("tables", []))
+        self._listings = {listing.table.name: listing for listing in listings}
 
-    def _commit_file(self, version: int) -> Location:
+    def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/_commits/{version:010d}.json")
 
 
@@ -172,63 +208,39 @@ class Commit:
         self._writes: dict[str, Future[_Listing]] = {}
 
     def merge(self, table: Table, rows: DataFrame) -> None:
-        """Merge rows, at most one per key, into the table."""
-        self._start(table, rows, self._stored.get(table.name))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Merge rows into the table. Its first rows must have distinct keys."""
+        stored = self._stored.get(table.name, _Listing(table, rows.schema))
+        listing = replace(stored, schema=_widened_schema(stored, table, rows.schema))
+        if listing.buckets > 1:
+            rows = rows.withColumn("_bucket", F.lit(_MIXED))
+        self._start(listing, rows)
+
+    def replace(self, table: Table, rows: DataFrame, buckets: int = 1) -> None:
         """Make these rows the whole table."""
-        self._start(table, rows, None)
+        listing = _Listing(table, rows.schema, buckets=buckets)
+        if buckets > 1:
+            rows = rows.withColumn("_bucket", listing.bucket()).hint("rebalance", "_bucket")
+        self._start(listing, rows)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that were given for the table, read back so that they are computed only once."""
         listing = self._writes[table.name].result()
-        return listing.scan(self.store, list(listing.parts)[-1:])
+        return listing.scan(self.store, listing.parts[-1:])
 
     def wait(self) -> dict[str, _Listing]:
         return {name: write.result() for name, write in self._writes.items()}
 
-    def _start(self, table: Table, rows: DataFrame, stored: _Listing | None) -> None:
-        if table.name in self._writes:
-            raise ValueError(f"{table.name} is already part of this commit")
+    def _start(self, listing: _Listing, rows: DataFrame) -> None:
+        if listing.table.name in self._writes:
+            raise ValueError(f"{listing.table.name} is already part of this commit")
         write = inheritable_thread_target(self.store.spark)(self._write)
-        self._writes[table.name] = self._pool.submit(write, table, rows, stored)
-
-    def _write(self, table: Table, rows: DataFrame, stored: _Listing | None) -> _Listing:
-        if stored is None:
-            return _Listing(table, rows.schema, self._write_part(table, rows))
-        schema, parts = _widened_schema(stored, table, rows.schema), stored.parts
-        if len(parts) >= MAX_PARTS:
-            small = _parts_to_merge(parts)
-            merged = self._write_part(table, table.combine(stored.scan(self.store, small)))
-            parts = {part: size for part, size in parts.items() if part not in small} | merged
-        return _Listing(table, schema, parts | self._write_part(table, rows))
-
-    def _write_part(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        part = f"{table.name}/{self.version:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.store.folder}/{part}")
-        return {part: Location(self.store.spark, f"{self.store.folder}/{part}").size()}
+        self._writes[listing.table.name] = self._pool.submit(write, listing, rows)
 
-
-def _overlay(table: Table, large: DataFrame, recent: DataFrame) -> DataFrame:
-    """Combine a large part with a few recent rows, shuffling only the keys that those name.
-
-    Keys are compared by hash. A false match merely takes a row through the aggregation unchanged.
-    """
-    changed = F.broadcast(recent.select(F.xxhash64(*table.key).alias("_changed")))
-    is_changed = F.xxhash64(*table.key) == F.col("_changed")
-    touched = large.join(changed, is_changed, "left_semi").unionByName(recent)
-    return large.join(changed, is_changed, "left_anti").unionByName(table.combine(touched))
-
-
-def _parts_to_merge(parts: dict[str, int]) -> list[str]:
-    """The newest parts, at least two, up to one that is much larger than all of them together."""
-    chosen, total = [], 0
-    for part, size in reversed(parts.items()):
-        if len(chosen) >= 2 and size > 2 * total:
-            break
-        chosen.append(part)
-        total += size
-    return chosen
+    def _write(self, listing: _Listing, rows: DataFrame) -> _Listing:
+        table, part = listing.table, f"_part={self.version:010d}-{uuid4().hex[:12]}"
+        folders = ["_bucket"] * (listing.buckets > 1) + list(table.partitioned_by)
+        rows.write.parquet(f"{self.store.folder}/{table.name}/{part}", partitionBy=folders)
+        return replace(listing, parts=(*listing.parts, part))
 
 
 def _widened_schema(stored: _Listing, table: Table, incoming: StructType) -> StructType:

@@ -29,12 +29,14 @@ class Consumer:
         store: Where it writes.
         apply: Adds the effects of messages, each new and given once, to a commit.
         topics: The topics it reads; all if None.
+        compact_every: If set, the store is compacted after every so many micro-batches.
     """
 
     name: str
     store: Store
     apply: Callable[[Commit, DataFrame], None]
     topics: list[str] | None = None
+    compact_every: int | None = None
 
     def start(self, messages: DataFrame, checkpoint: str, follow: bool = False) -> StreamingQuery:
         """Resume the stream from `checkpoint`, apply all that is waiting and stop.
@@ -53,7 +55,8 @@ class Consumer:
         """Apply those messages of a batch that are new. Also serves for backfills."""
         if self.topics is not None:
             messages = messages.where(F.col("topic").isin(self.topics))
-        applied = Table(f"{self.name}_offsets", _BLOCK_KEY, {"bits": "bit_or(bits)"})
+        rules = {"bits": "bit_or(bits)"}
+        applied = Table(f"{self.name}_offsets", _BLOCK_KEY, rules, looked_up_by="block")
         batch = messages.withColumn("block", F.shiftright("offset_no", 6))
         bits = F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS bits")
 
@@ -67,3 +70,5 @@ class Consumer:
                     "bits IS NULL OR bit_get(bits, int(offset_no & 63)) = 0"
                 )
             self.apply(commit, new.select(*messages.columns))
+        if self.compact_every and len(self.store.paths(applied)) > self.compact_every:
+            self.store.compact()

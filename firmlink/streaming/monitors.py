@@ -1,4 +1,8 @@
-"""Standing reports on the stream: traffic, waiting links, staff counts and hiring alerts."""
+"""Standing reports on the stream: traffic, waiting links, staff counts and hiring alerts.
+
+A micro-batch looks up only its own keys in the stored state. Once the store has been compacted,
+that opens only the buckets of those keys.
+"""
 
 from datetime import date
 
@@ -30,11 +34,15 @@ LINKS = Table(
     "links",
     ("company_id", "topic", "other_id"),
     {"record_count": "sum(record_count)", "link_state": "min(link_state)"},
+    looked_up_by="company_id",
 )
-ALERTS = Table("alerts")
+ALERTS = Table("alerts", looked_up_by="person_id")
 
-_ARRIVED_COMPANIES = Table("arrived_companies", ("company_id",))
-_COUNTED_STINTS = Table("counted_stints", STINT_KEY)
+_KNOWN_COMPANIES = Table("known_companies", looked_up_by="company_id")
+_ARRIVED_COMPANIES = Table("arrived_companies", ("company_id",), looked_up_by="company_id")
+_COUNTED_STINTS = Table("counted_stints", STINT_KEY, looked_up_by="person_id")
+_WATCHED_ALUMNI = Table("watched_alumni", looked_up_by="person_id")
+_WATCHED_DEALS = Table("watched_deals", looked_up_by="current_company_id")
 
 
 def traffic_monitor(store: Store) -> Consumer:
@@ -61,7 +69,12 @@ def link_monitor(store: Store, known_company_ids: DataFrame) -> Consumer:
     """Keeps LINKS: the streamed relationships whose parent or employer is not yet known.
 
     A link is 'pending', without expiry, until its company appears on the stream; then 'linked'.
+    `known_company_ids` are read once, when the store is new.
     """
+    if _KNOWN_COMPANIES not in store:
+        with store.commit() as commit:
+            commit.replace(_KNOWN_COMPANIES, known_company_ids)
+        store.compact()
 
     def track(commit: Commit, messages: DataFrame) -> None:
         records = _valid_records(messages, *STANDARD_TOPICS.topics).selectExpr(
@@ -69,8 +82,9 @@ def link_monitor(store: Store, known_company_ids: DataFrame) -> Consumer:
             "topic",
             "coalesce(acquired_company_id, person_id) AS other_id",
         )
-        counted = records.groupBy(*LINKS.key).agg(F.count("*").alias("record_count"))
-        unknown = materialize(skew_join(counted, known_company_ids, "company_id", "left_anti"))
+        counted = materialize(records.groupBy(*LINKS.key).agg(F.count("*").alias("record_count")))
+        known = store.read(_KNOWN_COMPANIES, matching=counted.select("company_id"))
+        unknown = materialize(skew_join(counted, known, "company_id", "left_anti"))
         newcomers = unknown.where(F.col("topic") == COMPANY.topic).select("company_id")
         commit.merge(_ARRIVED_COMPANIES, newcomers)
 
@@ -126,14 +140,24 @@ def staff_monitor(store: Store, today: date | None = None) -> Consumer:
 def hire_monitor(store: Store, graph: Graph) -> Consumer:
     """Appends to ALERTS when a company employs a former employee of a company that it bought.
 
-    `graph` is read once and never changed. Each alert is raised once, also across restarts.
+    `graph` is read once, when the store is new. Each alert is raised once, also across restarts.
     """
-    watchlist = AlumniWatchlist.of(graph).materialized()
+    if _WATCHED_ALUMNI not in store:
+        whole = AlumniWatchlist.of(graph)
+        with store.commit() as commit:
+            commit.replace(_WATCHED_ALUMNI, whole.entries)
+            commit.replace(_WATCHED_DEALS, whole.deals)
+        store.compact()
 
     def alert(commit: Commit, messages: DataFrame) -> None:
         stints = as_stints(_valid_records(messages, EMPLOYMENT.topic))
         hires = stints.where(~has_ended("end_day", graph.today)).select(*JOB_KEY).distinct()
-        alerts = watchlist.matches(materialize(hires))
+        hires = materialize(hires)
+        watchlist = AlumniWatchlist(
+            store.read(_WATCHED_ALUMNI, hires.select("person_id")),
+            store.read(_WATCHED_DEALS, hires.selectExpr("company_id AS current_company_id")),
+        )
+        alerts = watchlist.matches(hires)
         if ALERTS in store:
             alerts = materialize(alerts)
             alerts = alerts.join(store.read(ALERTS, matching=alerts), alerts.columns, "left_anti")

@@ -19,7 +19,8 @@ _RECORD_RULES = {**_STAMP_RULES, "record_count": "sum(record_count)"}
 
 def node_table(entity: Entity) -> Table:
     """The table that holds the nodes of an entity."""
-    return Table(f"{entity.label.lower()}_nodes", entity.key, _RECORD_RULES, entity.label)
+    name = f"{entity.label.lower()}_nodes"
+    return Table(name, entity.key, _RECORD_RULES, entity.label, looked_up_by=entity.key[0])
 
 
 ORGANIZATIONS = node_table(COMPANY)
@@ -28,14 +29,18 @@ PERSONS = node_table(EMPLOYMENT)
 
 # The records that edges derive from, including those that name an unknown company.
 ACQUISITIONS = Table("acquisitions", DEAL_KEY, _RECORD_RULES)
-STINTS = Table("stints", STINT_KEY, _RECORD_RULES)
-
-# An edge that was removed stays with `live` false. `seq` is the commit that decided on it, and
-# `commit_no` the one that applied the decision, which is later if the edge was held.
-EDGES = Table("edges", EDGE_KEY, {**_STAMP_RULES, "commit_no": "max(commit_no)"})
-
-# Edges that wait for the company `company_id` to arrive.
-HELD_EDGES = Table("held_edges", ("company_id", *EDGE_KEY))
+STINTS = Table("stints", STINT_KEY, _RECORD_RULES, looked_up_by="person_id")
+
+# An edge is `held` while the organization that it needs, `company_id`, has not arrived. One that
+# was removed, or waits no more, stays with `live` false. `seq` is the commit that decided on it,
+# and `commit_no` the one that applied the decision, which is later if the edge was held.
+EDGES = Table(
+    "edges",
+    (*EDGE_KEY, "company_id", "held"),
+    {**_STAMP_RULES, "commit_no": "max(commit_no)"},
+    partitioned_by=("held", "edge_type"),
+    looked_up_by="company_id",
+)
 
 # What batch loads and streams, respectively, could not apply, with the reason.
 REJECTS = Table("rejects")

@@ -23,6 +23,24 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows_of(chosen.toArrow()), key=sortable)
 
 
+def final_plan(result: DataFrame) -> str:
+    """The plan by which the result was really computed."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the tasks of an action read from files. Nothing else may run meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().nextJobId())
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+
+
 def run_all(action: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
     """The finished run of `action` for each case. A failure is raised by its `result()`."""
     with ThreadPoolExecutor(6) as pool:

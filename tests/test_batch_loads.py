@@ -3,6 +3,7 @@
 import json
 import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -17,13 +18,14 @@ from firmlink import (
     update_graph,
 )
 from firmlink.analysis import ownership, quality, workforce
-from firmlink.analysis.nodes import recent_nodes
+from firmlink.analysis.nodes import having_property, recent_nodes
 from firmlink.loading.batch import load_nodes, patch_nodes
 from firmlink.loading.edges import advance_day, replay_held_edges
+from firmlink.loading.export import export_json
 from firmlink.model import DEAL_KEY, JOB_KEY
 from firmlink.plans.streams import OFFICE
-from firmlink.sources.files import import_delivery, read_json_lines, read_records
-from tests.helpers import frame, rows
+from firmlink.sources.files import REJECT, import_delivery, read_json_lines, read_records
+from tests.helpers import final_plan, frame, rows
 from tests.story import (
     ALDER,
     BIRCH,
@@ -180,21 +182,66 @@ def test_json_lines_keep_their_order_across_splits_and_a_broken_line_fails(spark
         read_json_lines(session, str(tmp_path), COMPANY)
 
 
-def test_a_declared_entity_is_listed_among_the_nodes(spark, folder, tmp_path):
-    path = write_json(tmp_path / "offices.json", [{"company_id": ALDER, "office_code": "HQ"}])
-    load_nodes(Store(spark, folder), {OFFICE: read_records(spark, path, OFFICE)}, EVENING)
-    changed = recent_nodes(StoredGraph(spark, folder).nodes, EVENING)
-    assert rows(changed, "label", "id", *OFFICE.key) == [("Office", None, ALDER, "HQ")]
+def test_a_declared_entity_has_ids_and_edges_that_wait_for_their_company(spark, tmp_path):
+    offices = [{"company_id": company_id, "office_code": "HQ"} for company_id in (ALDER, LATE)]
+    declared = {OFFICE: write_json(tmp_path / "offices.json", offices)}
+    first, late = (write_json(tmp_path / str(n), [company(n, "Oak")]) for n in (ALDER, LATE))
+    graph = build_graph(spark, str(tmp_path / "graph"), first, declared=declared)
+    ids = dict(rows(graph.nodes.where("label = 'Office'"), "company_id", "id"))
+    assert rows(graph.edges, *tables.EDGE_KEY) == [("OFFICE_OF", ids[ALDER], ALDER)]
+
+    replay_held_edges(update_graph(spark, graph.store.folder, late).store)
+    export_json(StoredGraph(spark, graph.store.folder), str(tmp_path / "export"))
+    exported = spark.read.json(str(tmp_path / "export")).where("kind = 'relationship'")
+    assert {(line.source.label, line.source.id, line.target.id) for line in exported.collect()} == {
+        ("Office", office_id, company_id) for company_id, office_id in ids.items()
+    }
+
+
+def test_rejects_keep_what_the_file_said(spark, tmp_path):
+    (tmp_path / "in.json").write_text('[{"company_id": "42", "note": 1.50}, 17, {"company_id": 1}]')
+    graph = build_graph(spark, str(tmp_path / "graph"), str(tmp_path / "in.json"))
+    assert rows(graph.store.read(tables.REJECTS), "reason", "record") == [
+        ("not_object", "17"), ("null_key", '{"company_id":"42","note":1.50}')
+    ]
+    assert REJECT not in graph.organizations.columns
+
+
+@pytest.mark.parametrize(
+    "read, path", [(read_records, ""), (read_records, "/day/*.json"), (read_json_lines, "/day")]
+)
+def test_a_file_that_spark_would_skip_fails_the_load_but_a_marker_does_not(
+    spark, tmp_path, read, path
+):
+    for name in ("a.json", "_b.json", "_SUCCESS"):
+        (tmp_path / "day").mkdir(exist_ok=True)
+        (tmp_path / "day" / name).write_text('[{"company_id": 1}]')
+    with pytest.raises(InputError, match=r"1 fault\(s\), such as .*_b.json: hidden_name"):
+        read(spark, f"{tmp_path}{path}", COMPANY)
+
+
+def test_a_search_by_property_is_pushed_down_to_the_stored_tables(built):
+    assert "EqualTo(company_id,3)" in final_plan(having_property(built.nodes, "company_id", "3"))
+
+
+def test_edges_are_stored_in_folders_by_their_type(built):
+    (part,) = built.store.paths(tables.EDGES)
+    assert {folder.name for folder in Path(part).glob("held=false/*")} == {
+        f"edge_type={edge_type}" for edge_type, _, _ in FIRST_EDGES
+    }
 
 
 def test_a_delivery_reports_its_unreadable_files(spark, tmp_path):
     write_json(tmp_path / "in" / "companies" / "good", [company(1, "Oak")])
     write_json(tmp_path / "in" / "ships" / "unknown", [])
+    write_json(tmp_path / "in" / "companies" / "_skipped", [company(2, "Elm")])
     (tmp_path / "in" / "companies" / "blank").touch()
     records = import_delivery(spark, str(tmp_path / "in"), str(tmp_path / "report"))
     assert rows(records, "topic", "company_name") == [("companies", "Oak")]
     report = rows(spark.read.parquet(str(tmp_path / "report")), "topic", "reason")
-    assert report == [("companies", "invalid_json"), ("ships", "unknown_topic")]
+    assert report == [
+        ("companies", "hidden_name"), ("companies", "invalid_json"), ("ships", "unknown_topic")
+    ]
 
 
 def test_a_patch_by_a_composite_key_keeps_other_columns_and_can_be_repeated(spark, tmp_path):

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from firmlink import RecordGraph
 from firmlink.operators import ordered
 from firmlink.operators.intervals import overlap_counts, overlapping_pairs
-from firmlink.operators.joins import prefilter, skew_join, tiled_join
+from firmlink.operators.joins import skew_join, tiled_join
 from firmlink.operators.rows import last_per_key
-from tests.helpers import frame, rows
+from firmlink.plans.inputs import TODAY, Inputs
+from firmlink.plans.reports import find_nodes
+from tests.helpers import final_plan, frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -27,9 +30,14 @@ def skewed(spark):
     return frame(spark, "key long, seq long, value long", data)
 
 
-def final_plan(result) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def splitting(spark):
+    """A session that broadcasts nothing unasked, and splits even small skewed partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    return session
 
 
 @pytest.mark.parametrize("slice_rows", [1, 40, 10**9])
@@ -61,6 +69,12 @@ def test_no_window_sees_a_large_group_whole(skewed):
     assert scanned.agg(F.max("seen")).first()[0] < 200
 
 
+def test_a_scan_shuffles_its_rows_only_once(splitting):
+    data = splitting.range(2000).selectExpr("id % 2 AS key", "id AS seq")
+    plan = final_plan(ordered.scan_groups(data, ["key"], ["seq"], 50, number=ordered.row_number()))
+    assert "_slice" in plan and "SortMergeJoin" not in plan
+
+
 def test_pages_hold_every_item_in_order(skewed):
     listed = {}
     for key, _, value in sorted(rows(skewed), key=lambda row: row[1]):
@@ -88,15 +102,11 @@ def test_skew_join_equals_join(spark, skewed, how):
     assert rows(skew_join(skewed, names, "key", how)) == rows(skewed.join(names, "key", how))
 
 
-def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    facts = session.range(0, 100_000, 1, 8).selectExpr(
+def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(splitting):
+    facts = splitting.range(0, 100_000, 1, 8).selectExpr(
         "if(id % 10 = 0, id, 0) AS key", "id AS value"
     )
-    lookup = session.range(1000).groupBy(F.expr("id div 2").alias("key")).count()
+    lookup = splitting.range(1000).groupBy(F.expr("id div 2").alias("key")).count()
 
     def plan_with(joined):
         return final_plan(joined.groupBy("key").agg(F.sum("value"), F.max("count")))
@@ -112,10 +122,27 @@ def test_tiled_join_equals_join(skewed):
     assert rows(tiled_join(skewed, right, "key", tile_rows=50)) == rows(skewed.join(right, "key"))
 
 
-def test_prefilter_keeps_every_match_and_few_others(spark):
-    wanted = spark.range(0, 100_000, 500).select(F.col("id").cast("int"))
-    kept = set(rows(prefilter(spark.range(100_000), wanted, words=256)))
-    assert set(rows(wanted)) <= kept and len(kept) < 3000
+def test_a_filter_on_the_employer_reaches_the_scans_of_both_jobs_and_companies(spark, small_dir):
+    jobs = Inputs(spark, small_dir).graph().jobs.where("company_id = 5")
+    assert jobs._jdf.queryExecution().executedPlan().toString().count("EqualTo(company_id,5)") == 2
+
+
+def test_the_jobs_at_a_hot_employer_are_split(splitting):
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    companies = splitting.range(1000).selectExpr("id AS seq", "id AS company_id")
+    employments = splitting.range(0, 100_000, 1, 8).selectExpr(
+        *("id AS seq", "id AS person_id", "if(id % 10 = 0, id % 999, 0) AS company_id"),
+        *("string(NULL) AS start_date", "string(NULL) AS end_date"),
+    )
+    jobs = RecordGraph(companies, None, employments, TODAY).jobs
+    assert "skew=true" in final_plan(jobs.groupBy("company_id").agg(F.max("person_id")))
+
+
+def test_finding_nodes_shuffles_only_the_records_of_candidates(spark, small_dir):
+    lines = final_plan(find_nodes(spark, small_dir)).splitlines()
+    (scan,) = (n for n, line in enumerate(lines) if "employments.parquet" in line)
+    above = [line for line in lines[:scan] if "Join" in line or "Exchange" in line]
+    assert "BroadcastHashJoin" in above[-1] and "LeftSemi" in above[-1]
 
 
 def test_overlaps_equal_a_comparison_of_all_pairs(spark):

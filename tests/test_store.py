@@ -8,11 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from firmlink import InputError, Store, scratch
-from firmlink.sources import store as store_module
 from firmlink.sources.store import ConcurrentCommitError, Table
 from tests.helpers import frame, rows
 
-STOCK = Table("stock", ("item",), {"amount": "sum(amount)"})
+STOCK = Table("stock", ("item",), {"amount": "sum(amount)"}, looked_up_by="item")
 NOTES = Table("notes")
 COLUMNS = "item long, seq long, name string, amount long"
 
@@ -27,27 +26,24 @@ def add_stock(store, *data):
         commit.merge(STOCK, frame(store.spark, COLUMNS, data))
 
 
-def test_parts_combine_by_the_rules_and_null_keys_are_equal(store, monkeypatch):
+def test_parts_combine_by_the_rules_and_null_keys_are_equal(store):
     add_stock(store, (1, 5, "new", 1), (None, 1, "old", 1), (2, 1, "kept", 1))
     add_stock(store, (1, 4, "stale", 2), (None, 2, None, 2))
     assert rows(store.read(STOCK)) == [(None, 2, None, 3), (1, 5, "new", 3), (2, 1, "kept", 1)]
 
-    monkeypatch.setattr(store_module, "PREFILTER_BYTES", 0)
     wanted = frame(store.spark, "item long", [(1,), (1,), (9,)])
     assert rows(store.read(STOCK, matching=wanted)) == [(1, 5, "new", 3)]
 
 
-def test_a_small_change_to_a_large_table_gives_the_same_rows(spark, store):
-    large = spark.range(20_000).selectExpr(
-        "nullif(id, 0) item", "1L seq", "md5(string(id)) name", "1L amount"
-    )
-    with store.commit() as commit:
-        commit.merge(STOCK, large)
-    changes = [(None, 2, "a", 1), (7, 2, "b", 1), (-1, 2, "c", 1)]
-    add_stock(store, *changes)
-    assert rows(store.read(STOCK)) == rows(
-        STOCK.combine(large.union(frame(spark, COLUMNS, changes)))
-    )
+def test_a_lookup_finds_the_rows_in_buckets_and_those_added_since(spark, store):
+    add_stock(store, *((item or None, 1, "old", 1) for item in range(100)))
+    store.compact(bucket_rows=10)
+    add_stock(store, (None, 2, "a", 1), (7, 2, "b", 1), (-1, 2, "c", 1))
+
+    reopened, wanted = Store(spark, store.folder), frame(spark, "item int", [(-1,), (7,), (8,)])
+    assert len(list(Path(reopened.paths(STOCK)[0]).glob("_bucket=*"))) == 10
+    assert rows(reopened.read(STOCK, wanted)) == [(-1, 2, "c", 1), (7, 2, "b", 2), (8, 1, "old", 1)]
+    assert reopened.read(STOCK).count() == 101
 
 
 def test_a_failed_write_leaves_every_table_as_it_was(spark, store):
@@ -80,11 +76,10 @@ def test_the_second_of_two_writers_is_refused_and_can_try_again(spark, store):
     assert rows(rival.read(STOCK)) == [(1, 2, "b", 2)]
 
 
-def test_parts_are_merged_as_they_pile_up_and_compaction_leaves_plain_parquet(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+def test_the_latest_commit_is_found_and_compaction_leaves_plain_parquet(spark, store):
     for seq in range(6):
         add_stock(store, (seq % 2, seq, str(seq), 1))
-        assert len(store.paths(STOCK)) <= 3
+        assert Store(spark, store.folder).version == seq + 1
     store.compact()
     (path,) = store.paths(STOCK)
     assert rows(store.spark.read.parquet(path)) == [(0, 4, "4", 3), (1, 5, "5", 3)]
@@ -111,6 +106,9 @@ def test_intermediate_tables_go_to_the_configured_folder_and_only_they_are_remov
     with scratch.temporary_tables(session):
         (passing,) = scratch.concurrently(session, scratch.materialize, [session.range(3)])
         assert Path(passing.inputFiles()[0].removeprefix("file://")).is_relative_to(tmp_path)
+        with scratch.temporary_tables(session, keep_last=True):
+            result = scratch.materialize(scratch.materialize(session.range(4)))
+        assert result.count() == 4 and len(list(tmp_path.glob("*/*"))) == 3
     assert set(tmp_path.rglob("*")) == before and lasting.count() == 2
 
 

@@ -1,14 +1,27 @@
 """Streams give the same tables however the log is cut, reordered, repeated or interrupted."""
 
+import json
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firmlink import COMPANY, STANDARD_TOPICS, MessageLog, Store, StoredGraph, TopicMapping, tables
+from firmlink import (
+    COMPANY,
+    STANDARD_TOPICS,
+    KafkaTopics,
+    MessageLog,
+    RecordGraph,
+    Store,
+    StoredGraph,
+    TopicMapping,
+    tables,
+)
 from firmlink.loading.batch import load_graph, load_nodes
 from firmlink.loading.publish import publish_records
 from firmlink.model import MESSAGE_KEY
@@ -17,8 +30,9 @@ from firmlink.sources import messages
 from firmlink.streaming import monitors
 from firmlink.streaming.consumer import Consumer
 from firmlink.streaming.loaders import graph_loader, node_loader
-from tests.helpers import frame, rows, run_all
+from tests.helpers import bytes_read, frame, rows, run_all
 from tests.sql_check import assert_matches_definition
+from tests.story import company, stint
 
 COMPANY_COLUMNS = "seq long, company_id long, company_name string, headcount long"
 
@@ -147,6 +161,62 @@ def test_loads_and_a_following_stream_overrule_each_other_in_turn(spark, tmp_pat
     assert rows(log.read(), "offset_no") == [(0,), (1,)]
 
 
+def test_a_stream_from_the_latest_skips_only_what_preceded_its_first_start(spark, tmp_path):
+    log, store = MessageLog(spark, str(tmp_path / "log")), Store(spark, str(tmp_path / "graph"))
+    loader = replace(node_loader(store, TopicMapping(COMPANY)), compact_every=1)
+    checkpoint = str(tmp_path / "checkpoint")
+    for company_id in (1, 2):
+        publish_records(frame(spark, COMPANY_COLUMNS, [(1, company_id, "Oak", 5)]), COMPANY, log, 1)
+        loader.start(log.stream_from_latest(checkpoint), checkpoint)
+    assert rows(store.read(tables.ORGANIZATIONS), "company_id") == [(2,)]
+    assert len(store.paths(tables.ORGANIZATIONS)) == 1
+
+
+def as_messages(spark, first_offset, **records):
+    payloads = [(topic, json.dumps(listed).encode()) for topic, listed in records.items()]
+    data = [(topic, 0, first_offset, SECOND_LOAD, payload) for topic, payload in payloads]
+    return frame(spark, messages.MESSAGE_SCHEMA, data)
+
+
+STATEFUL = {
+    "graph": lambda store, graph: graph_loader(store, now=SECOND_LOAD),
+    "links": lambda store, graph: monitors.link_monitor(store, graph.company_ids),
+    "staff": lambda store, graph: monitors.staff_monitor(store, TODAY),
+    "alerts": monitors.hire_monitor,
+}
+
+
+@pytest.fixture(scope="module")
+def compacted(spark, tmp_path_factory):
+    """Each consumer after 2,000 or 20,000 hires, in a graph of half as many known companies."""
+    root = tmp_path_factory.mktemp("sizes")
+
+    def fill(case):
+        name, size = case
+        ids = spark.range(0, size, 2).selectExpr("id AS seq", "id AS company_id")
+        deals = ids.selectExpr("seq", "seq + 2 AS parent_company_id", "seq AS acquired_company_id")
+        dates = ("'2010-01-01' AS start_date", "'2011-01-01' AS end_date")
+        graph = RecordGraph(ids, deals, ids.selectExpr("*", "seq + 2 AS person_id", *dates), TODAY)
+        consumer = STATEFUL[name](Store(spark, str(root / f"{name}-{size}")), graph)
+        hires = [stint(n, n, "2020-01-01") for n in range(size)]
+        companies = [company(n, "Oak") for n in range(0, size, 3)]
+        consumer.process(as_messages(spark, 0, persons=hires, companies=companies))
+        consumer.store.compact(bucket_rows=1000)
+        return consumer
+
+    return run_all(fill, [(name, size) for name in STATEFUL for size in (2_000, 20_000)])
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_a_small_batch_reads_no_more_of_a_tenfold_store(spark, compacted, name):
+    batch = as_messages(spark, 1, persons=[stint(4, 4, None)], companies=[company(5, "Elm")])
+    small, large = (
+        bytes_read(spark, partial(compacted[name, size].result().process, batch))
+        for size in (2_000, 20_000)
+    )
+    assert 0 < large < 1.5 * small
+
+
 def test_micro_batches_are_planned_adaptively_so_that_hot_keys_are_split(
     spark, small_dir, tmp_path
 ):
@@ -183,3 +253,22 @@ def test_kafka_rows_map_to_messages_and_back(spark):
 
     consumed = produced.selectExpr("*", "binary(NULL) key", "7L offset", "now() timestamp")
     assert messages.from_kafka(consumed).dtypes == frame(spark, messages.MESSAGE_SCHEMA, []).dtypes
+
+
+def test_kafka_is_asked_for_bounded_batches_and_for_the_start_position():
+    session = MagicMock()
+    streamed, read = (reader.format().options for reader in (session.readStream, session.read))
+    kafka = KafkaTopics(session, "broker.example:9092", ["persons"], partitions=2)
+
+    kafka.stream()
+    assert streamed.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "persons",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 100_000,
+    }
+    replace(kafka, options={"maxOffsetsPerTrigger": "7"}).stream_from_latest("checkpoint")
+    assert streamed.call_args.kwargs["startingOffsets"] == "latest"
+    assert streamed.call_args.kwargs["maxOffsetsPerTrigger"] == "7"
+    kafka.read(from_offset=10)
+    assert json.loads(read.call_args.kwargs["startingOffsets"]) == {"persons": {"0": 10, "1": 10}}
