@@ -91,15 +91,19 @@ def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+def temporary_tables(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
     """Remove the tables that `materialize` writes within the block, once it ends.
 
-    The block is given their paths, and may take one off that list to keep its table.
+    With `keep_last` the last of them is the block's result, and lasts as if it was written outside.
     """
-    made: list[str] = []
+    outside, made = _made_in_block.get(), []
     token = _made_in_block.set(made)
     try:
-        yield made
+        yield
+        if keep_last:
+            result = made.pop()
+            if outside is not None:
+                outside.append(result)
     finally:
         _made_in_block.reset(token)
         for path in made:
