@@ -63,9 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Every table is removed once it has been used."""
     docs, written = queries.read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        with temporary_tables(spark) as intermediates:
+        with temporary_tables(spark, keep_last=True):
             result = checkpoint(stage(spark, docs, sf_dir))
-            intermediates.remove(result.path)
         discard(written)
         docs, written = result.rows, [result]
     return docs

@@ -5,8 +5,8 @@ apart. So two lossless bounds first find the regions of the space that hold anyt
 `metric_join` then finds every link within them:
 
 1. A document with too many shingles that no other has is similar to none.
-2. With shingles ordered from the rarest, two similar sets share one among their first few. Sets
-   that are connected through such shingles form a region.
+2. With shingles ordered from the rarest, two similar sets share one among their first few. The
+   sets that share such a shingle are a circle, and circles that overlap form a region.
 """
 
 from dataclasses import dataclass
@@ -26,6 +26,8 @@ from firmlink.llm.runtime import Columns, checkpoint, map_chunks, with_computed
 from firmlink.llm.texts import Texts
 from firmlink.operators.components import connected_components
 from firmlink.operators.joins import skew_join
+from firmlink.operators.rows import union_all
+from firmlink.scratch import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -102,14 +104,15 @@ def drop_near_duplicates(
     Null ids come last, and of rows that tie exactly one stays. Texts without words all stay.
     """
     rows = _identified(docs, doc_id, text)
-    verdicts = (
-        _grouped(rows, similarity, region_weight)
-        .where("n_links > 0")
-        .groupBy("row")
-        .agg(F.expr("bool_or(row = first.row) AS stays"), F.count("*").alias("repeats"))
-        .where("NOT stays OR repeats > 1")
-    )
-    verdicts = checkpoint(verdicts, tied=F.count_if("stays"))
+    with temporary_tables(docs.sparkSession, keep_last=True):
+        verdicts = checkpoint(
+            _grouped(rows, similarity, region_weight)
+            .where("n_links > 0")
+            .groupBy("row")
+            .agg(F.expr("bool_or(row = first.row) AS stays"), F.count("*").alias("repeats"))
+            .where("NOT stays OR repeats > 1"),
+            tied=F.count_if("stays"),
+        )
     columns = carried_names(docs).values()
     kept = rows.join(verdicts.rows, "row", "left_anti").select(*columns)
     if verdicts.totals["tied"]:
@@ -134,22 +137,30 @@ def _slack(size: Column, ratio: Fraction) -> Column:
 def _grouped(rows: DataFrame, similarity: Similarity, region_weight: int) -> DataFrame:
     """(id, row, n_shingles, first, n_links); the last two are null for some rows without links."""
     sets = checkpoint(_screened_sets(rows, similarity)).rows
+    with temporary_tables(rows.sparkSession, keep_last=True):
+        placed = _placed_classes(sets.where("digest IS NOT NULL"), similarity.ratio, region_weight)
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
+    results = skew_join(placed.drop("first"), firsts, "component")
+    members = sets.drop("elements")
+    return union_all([skew_join(members, results, "digest"), members.where("digest IS NULL")])
+
+
+def _placed_classes(sets: DataFrame, ratio: Fraction, region_weight: int) -> DataFrame:
+    """(digest, first, component, n_links) for each class of equal sets."""
     classes = checkpoint(
-        sets.where("digest IS NOT NULL")
-        .groupBy("digest")
+        sets.groupBy("digest")
         .agg(
             F.expr("first(elements) AS elements"),
             F.expr("count(*) AS copies"),
             F.expr("min(struct(id IS NULL AS unnamed, id, row)) AS first"),
         )
-        .withColumns({"size": F.size("elements").cast("long"), "node": F.monotonically_increasing_id()})
-    ).rows
-    links = checkpoint(
-        linked_sets(_in_regions(classes, similarity.ratio), similarity.ratio, region_weight)
+        .withColumn("size", F.size("elements").cast("long"))
+        .withColumn("node", F.monotonically_increasing_id())
     ).rows
+    links = checkpoint(linked_sets(_in_regions(classes, ratio), ratio, region_weight)).rows
 
     edges = links.where("node != leader").selectExpr("node AS src", "leader AS dst").distinct()
-    placed = checkpoint(
+    return checkpoint(
         classes.drop("elements")
         .join(connected_components(edges).drop("size"), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -160,11 +171,6 @@ def _grouped(rows: DataFrame, similarity: Similarity, region_weight: int) -> Dat
             "coalesce(links, 0) + copies - 1 AS n_links",
         )
     ).rows
-    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
-    results = skew_join(placed.drop("first"), firsts, "component")
-    members = sets.drop("elements")
-    alone = members.where("digest IS NULL")
-    return members.join(results, "digest").unionByName(alone, allowMissingColumns=True)
 
 
 def _screened_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,7 +192,8 @@ def _screened_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
         texts, own = values.flatten()
         shingles, offsets = similarity.shingles(texts)
         sizes = np.diff(offsets)
-        is_open = (sizes > 0) & ((sizes - own.to_numpy()) * ratio.denominator >= sizes * ratio.numerator)
+        shareable = sizes - own.to_numpy()
+        is_open = (sizes > 0) & (shareable * ratio.denominator >= sizes * ratio.numerator)
         digests = [
             xxhash.xxh3_128_digest(shingles[low:high]) if wanted else None
             for (low, high), wanted in zip(pairwise(offsets), is_open, strict=True)
@@ -211,7 +218,7 @@ def _screened_sets(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_regions(classes: DataFrame, ratio: Fraction) -> DataFrame:
-    """The sets that share a prefix shingle with another, with their `region` and shared elements."""
+    """The sets that are in any circle, as `linked_sets` takes them."""
     holdings = classes.select("node", F.explode("elements").alias("shingle"))
     common = holdings.groupBy("shingle").count().where("count > 1")
     ordered = checkpoint(
@@ -224,7 +231,16 @@ def _in_regions(classes: DataFrame, ratio: Fraction) -> DataFrame:
         .where("prefix > 0")
     ).rows
     prefixes = ordered.selectExpr("node", "explode(slice(elements, 1, int(prefix))) AS shingle")
-    hubs = prefixes.groupBy("shingle").agg(F.min("node").alias("dst"))
-    edges = skew_join(prefixes, hubs, "shingle").selectExpr("node AS src", "dst").where("src != dst")
+    circles = prefixes.groupBy("shingle").agg(
+        F.expr("bit_xor(xxhash64(node)) AS circle"),
+        F.expr("min(node) AS hub"),
+        F.expr("count(*) AS n"),
+    )
+    seats = skew_join(prefixes, circles.where("n > 1"), "shingle").drop("shingle").distinct()
+    seats = checkpoint(seats).rows
+    edges = seats.where("node != hub").selectExpr("node AS src", "hub AS dst")
     regions = connected_components(edges.distinct()).selectExpr("node", "component AS region")
-    return ordered.join(regions, "node")
+    own = seats.groupBy("node").agg(
+        F.expr("sort_array(collect_list(circle)) AS circles"), F.expr("sum(n) AS circle_sizes")
+    )
+    return ordered.join(regions.join(own, "node"), "node")

@@ -10,6 +10,9 @@ the copying goes one way only, so every pair meets exactly once.
 One pivot is the region's centre: the elements that most of its sets have. The sets within half the
 radius of it form a cell of their own, the core. By the triangle inequality they all link with each
 other, so a crowd of close copies is counted and never compared.
+
+Pivots cannot divide a region whose sets are nearly all far from each other. Such a region is
+scattered over its circles, small overlapping groups of which any two partners share one.
 """
 
 from fractions import Fraction
@@ -34,9 +37,10 @@ REGION_WEIGHT = 1 << 18
 # A set weighs its elements plus this, which bounds the rows of a region as well as its bytes.
 _ROW_WEIGHT = 256
 _MUST_SHRINK_TO = 0.75
+_SPARSE = 0.25
 _MATRIX_CELLS = 1 << 22
 _ROUNDING = 1e-9
-_SET = ("node", "size", "copies", "elements")
+_SET = ("node", "size", "copies", "elements", "circles", "circle_sizes", "met_in")
 
 
 def linked_sets(
@@ -45,20 +49,29 @@ def linked_sets(
     """Join the sets of each `region` whose Jaccard similarity is at least `threshold`.
 
     `sets` has the longs `region`, `node`, `size` and `copies`, and `elements`: at least those of
-    its elements that any other set has. Pairs are never listed. Each result row (node, leader,
-    links) says that `node` is connected with `leader`, and counts the copies of some partners. A
-    node's rows together count all of its partners, and all rows span the connected components.
+    its elements that any other set has. `circles` names the set's circles in ascending order, and
+    `circle_sizes` is the sum of their members.
+
+    Pairs are never listed. Each result row (node, leader, links) says that `node` is connected with
+    `leader`, and counts the copies of some partners. A node's rows together count all of its
+    partners, and all rows span the connected components.
     """
     flags = ("false AS guest", "false AS in_core", "double('inf') AS parent")
-    members = checkpoint(sets.selectExpr("region", *_SET, *flags)).rows
+    unmet = sets.withColumn("met_in", F.array().cast("array<long>"))
+    members = checkpoint(unmet.selectExpr("region", *_SET, *flags)).rows
     tiles, cores = [], []
     for depth in count():
         large = _large_regions(members, region_weight)
         sized = skew_join(members, large.rows, "region", "left")
-        tiles.append(_tiled(sized.where("divide IS NOT TRUE AND NOT residents <=> 0")))
-        if not large.totals["dividing"]:
+        tiles.append(_tiled(sized.where("step IS NULL AND NOT residents <=> 0")))
+        smaller = []
+        if "divide" in large.totals["steps"]:
+            smaller.append(_divided(sized.where("step = 'divide'"), float(1 - threshold), depth))
+        if "scatter" in large.totals["steps"]:
+            smaller.append(_scattered(sized.where("step = 'scatter'")))
+        if not smaller:
             break
-        members = checkpoint(_divided(sized.where("divide"), float(1 - threshold), depth)).rows
+        members = checkpoint(union_all(smaller)).rows
         cores.append(_core_links(members.where("in_core")))
 
     schema, join = "node long, leader long, links long", partial(_join_tiles, threshold)
@@ -66,9 +79,12 @@ def linked_sets(
 
 
 def _large_regions(members: DataFrame, region_weight: int) -> Snapshot:
-    """The regions that exceed a tile or have no resident, with their weights in tiles."""
+    """The regions that exceed a tile or have no resident: their weights in tiles, and `step`."""
     weight = f"size(elements) + {_ROW_WEIGHT}"
-    divide = f"residents > 1 AND residents <= {_MUST_SHRINK_TO} * before AND NOT is_core"
+    step = f"""CASE
+        WHEN residents <= 1 OR is_core THEN NULL
+        WHEN residents <= {_MUST_SHRINK_TO} * before THEN 'divide'
+        WHEN density <= {_SPARSE} THEN 'scatter' END"""
     return checkpoint(
         members.groupBy("region")
         .agg(
@@ -76,10 +92,11 @@ def _large_regions(members: DataFrame, region_weight: int) -> Snapshot:
             F.expr(f"sum(if(guest, {weight}, 0)) / {region_weight} AS guests"),
             F.expr("max(parent) AS before"),
             F.expr("bool_or(in_core) AS is_core"),
+            F.expr("avg(circle_sizes) / count(*) AS density"),
         )
         .where("residents = 0 OR greatest(residents, guests) > 1")
-        .selectExpr("region", "residents", "guests", f"{divide} AS divide"),
-        dividing=F.count_if("divide"),
+        .selectExpr("region", "residents", "guests", f"{step} AS step"),
+        steps=F.concat_ws(" ", F.collect_set("step")),
     )
 
 
@@ -123,7 +140,7 @@ def _divided(members: DataFrame, radius: float, depth: int) -> DataFrame:
     near = skew_join(spread(members, "node"), pivots, "region")
 
     to_centre, nearest = F.col("distances")[0], F.array_min("distances")
-    in_core = to_centre <= radius / 2 - _ROUNDING
+    in_core = (to_centre <= radius / 2 - _ROUNDING) & (F.size("met_in") == 0)
     home = F.when(in_core, 0).otherwise(F.expr("array_position(distances, array_min(distances))"))
     window = F.least(nearest + 2 * radius, F.lit(OUTER_DISTANCE + radius))
     reach = F.when(F.col("cell") == 0, 1.5 * radius).otherwise(window) + _ROUNDING
@@ -142,6 +159,19 @@ def _divided(members: DataFrame, radius: float, depth: int) -> DataFrame:
     )
 
 
+def _scattered(members: DataFrame) -> DataFrame:
+    """The members of each circle as a region. A pair counts only in the first that holds it."""
+    changed = {
+        "region": F.xxhash64("region", "circle"),
+        "met_in": F.expr("slice(circles, 1, earlier)"),
+        "circles": F.array("circle"),
+        "circle_sizes": F.lit(None).cast("long"),
+        "parent": F.lit(float("inf")),
+    }
+    each = members.selectExpr("*", "posexplode(circles) AS (earlier, circle)")
+    return each.withColumns(changed).select("region", *_SET, "guest", "in_core", "parent")
+
+
 def _core_links(members: DataFrame) -> DataFrame:
     """The links among the residents of each core, which has them all."""
     cores = members.groupBy("region").agg(F.expr("min(node) leader"), F.expr("sum(copies) total"))
@@ -177,16 +207,15 @@ def _join_tiles(threshold: Fraction, batch: pa.RecordBatch) -> Columns:
         batch[name].to_numpy(zero_copy_only=False)
         for name in ("node", "size", "copies", "is_row", "is_column")
     )
-    elements, offsets = flattened(batch["elements"])
     leaders, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
     for low, high in pairwise(run_offsets(batch["tile"].to_numpy())):
         rows, columns = np.flatnonzero(is_row[low:high]), np.flatnonzero(is_column[low:high])
-        own = offsets[low : high + 1]
-        shared = _intersections(elements[own[0] : own[-1]], own - own[0], rows, columns)
+        shared = _intersections(batch["elements"][low:high], rows, columns)
+        have_met = _intersections(batch["met_in"][low:high], rows, columns) > 0
         rows, columns = low + rows, low + columns
         united = sizes[rows, None] + sizes[columns] - shared
         linked = shared * threshold.denominator >= united * threshold.numerator
-        linked &= (rows[:, None] < columns) | ~is_row[columns]
+        linked &= ((rows[:, None] < columns) | ~is_row[columns]) & ~have_met
         links[rows] += linked @ copies[columns]
         links[columns] += copies[rows] @ linked
         ones, others = np.nonzero(linked)
@@ -195,10 +224,9 @@ def _join_tiles(threshold: Fraction, batch: pa.RecordBatch) -> Columns:
     return {"node": nodes[found], "leader": nodes[leaders[found]], "links": links[found]}
 
 
-def _intersections(
-    elements: np.ndarray, offsets: np.ndarray, rows: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
+def _intersections(sets: pa.Array, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The sizes of the intersections of the sets `rows` with the sets `columns`, if different."""
+    elements, offsets = flattened(sets)
     order = np.argsort(elements)
     begins = np.append(changes(elements[order]), True)
     several = ~(begins[:-1] & begins[1:])

@@ -3,8 +3,10 @@
 import re
 import string
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations
+from operator import mul
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -98,3 +100,46 @@ def pages_per_token(streams: list[list[str]], size: int) -> list[list[int]]:
             pages = len(holders[tuple(stream[at : at + size])])
             spread[at : at + size] = [max(pages, before) for before in spread[at : at + size]]
     return spreads
+
+
+def targets(sizes: dict, weights: dict) -> dict:
+    """Shares of the total size by weight, with all beyond three passes shared out again."""
+    capped = {}
+    while True:
+        free = [source for source in sizes if source not in capped]
+        left, weight = sum(sizes.values()) - sum(capped.values()), sum(weights[s] for s in free)
+        shares = {source: Fraction(left * weights[source], weight) for source in free}
+        above = {source: 3 * sizes[source] for source in free if shares[source] > 3 * sizes[source]}
+        if not above:
+            return capped | shares
+        capped |= above
+
+
+def top_inner_products(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    """(query id, rank, vector id, score) for (id, components) rows."""
+    hits = []
+    for query_id, query in queries:
+        scores = {n: sum(map(mul, query, vector)) for n, vector in vectors if n != query_id}
+        best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
+        hits += [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
+    return hits
+
+
+def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
+    """How full each bin ends up."""
+    fills = []
+    for size in sorted(sizes, reverse=True):
+        if fitting := [fill for fill in fills if fill + size <= capacity]:
+            fills[fills.index(max(fitting))] += size
+        else:
+            fills.append(size)
+    return fills
+
+
+def sequence_lengths(places: Iterable[tuple]) -> list[int]:
+    """The length of each sequence, whose (sequence, offset, length) pieces must leave no gap."""
+    ends = Counter()
+    for sequence, offset, length in sorted(places):
+        assert offset == ends[sequence]
+        ends[sequence] += length
+    return list(ends.values())
