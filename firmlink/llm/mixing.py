@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from firmlink.llm.arrays import ranges
 from firmlink.llm.columns import carried, carried_names, restored
 from firmlink.llm.runtime import Columns, checkpoint, map_chunks
-from firmlink.operators.ordered import running_sum, scan_groups
+from firmlink.operators.ordered import running_sum, scan_groups, top_per_group
 
 MAX_SOURCES = 100_000
 SHARD_SIZE = 1 << 21
@@ -28,6 +28,7 @@ BLOCKS_PER_SHARD = 256
 # NumPy draws hypergeometric numbers only from fewer than 10^9 items.
 _MAX_BLOCKS = 900_000_000
 _DRAWS = 1 << 62
+_TRIED_EXCEPTIONS = 64
 
 Source = str | None
 
@@ -87,8 +88,9 @@ class Mixer:
 
     `size` is what targets are measured in, by default the words of `text`. A null or negative size
     is 0, and a null source is a source like any other. Rows of a source that agree in `doc_id` and
-    size, such as repeated rows, all count but are taken or left together. Results depend on `seed`
-    and never on partitioning. There may be up to `MAX_SOURCES` sources, and no rows give no rows.
+    size, such as repeated rows, all count but are taken or left as one document. Results depend on
+    `seed` and never on partitioning. No rows give no rows. Weights are given per source, so more
+    than `MAX_SOURCES` sources are refused.
 
     Attributes:
         sizes: The total size of each source, in the order of code points, with null last.
@@ -138,11 +140,12 @@ class Mixer:
         plan = self._plan(shares, block_size)
         shard_of_block = self._deal(plan["quota"].to_numpy(), max(1, math.ceil(total / shard_size)))
 
-        in_last_pass = "(draw < cut OR draw <=> extra)"
+        in_last_pass = "(draw < cut) != array_contains(exceptions, draw)"
+        by_source = F.broadcast(self._spark.createDataFrame(plan))
         uses = (
-            self._rows.join(F.broadcast(self._spark.createDataFrame(plan)), F.expr("source <=> name"))
-            .withColumn("uses", F.expr(f"passes + int({in_last_pass})"))
-            .withColumn("pass_no", F.expr("explode(if(uses > 0, sequence(0, int(uses) - 1), NULL))"))
+            self._rows.join(by_source, F.expr("source <=> name"))
+            .withColumn("uses", F.expr(f"int(passes) + int({in_last_pass})"))
+            .withColumn("pass_no", F.expr("explode(if(uses > 0, sequence(0, uses - 1), NULL))"))
             .selectExpr(
                 *carried_names(self._docs).values(),
                 "draw",
@@ -165,34 +168,51 @@ class Mixer:
         partial = self._partial_passes({s: rest for s, (_, rest) in split.items() if rest})
         plan = []
         for number, (source, (passes, _)) in enumerate(split.items()):
-            cut, extra = partial.get(source, (0, None))
+            cut, exceptions = partial.get(source, (0, []))
             blocks = max(1, math.ceil(shares[source].size / block_size))
             quota = passes * blocks + (cut * blocks // _DRAWS + 1 if source in partial else 0)
-            plan.append((source, number, passes, cut, extra, blocks, quota))
-        numbers = ("source_no", "passes", "cut", "extra", "blocks", "quota")
-        fields = pa.struct([("name", pa.string()), *((name, pa.int64()) for name in numbers)])
+            plan.append((source, exceptions, number, passes, cut, blocks, quota))
+        numbers = dict.fromkeys(("source_no", "passes", "cut", "blocks", "quota"), pa.int64())
+        fields = pa.struct({"name": pa.string(), "exceptions": pa.list_(pa.int64()), **numbers})
         return pa.Table.from_struct_array(pa.array(plan, fields))
 
-    def _partial_passes(self, wanted: Mapping[Source, int]) -> dict[Source, tuple[int, int | None]]:
-        """The draw below which documents fit into `wanted`, and a later one to fill the gap."""
+    def _partial_passes(self, wanted: Mapping[Source, int]) -> dict[Source, tuple[int, list[int]]]:
+        """Per source, the draw below which documents are taken, and exceptions to meet `wanted`.
+
+        The document that crosses the goal is left, and later ones fill the gap; or it is taken, and
+        earlier ones are given back. Whichever comes nearer wins.
+        """
         names, sizes = pa.array(wanted.keys(), pa.string()), pa.array(wanted.values(), pa.int64())
         goals = self._spark.createDataFrame(pa.table({"name": names, "wanted": sizes}))
         summed = scan_groups(self._units, ["source"], ["draw"], upto=running_sum(F.col("size")))
-        cuts = (
+        both_ways = """explode(array(
+            struct(name, draw AS cut, wanted - (upto - size) AS gap),
+            struct(name, draw + 1 AS cut, upto - wanted AS gap))) AS way"""
+        ways = (
             summed.join(F.broadcast(goals), F.expr("source <=> name"))
             .where("upto - size <= wanted AND wanted < upto")
-            .selectExpr("name", "draw AS cut", "wanted - (upto - size) AS gap")
+            .selectExpr("name", "draw AS crossing", both_ways)
+        )
+        helps = "size <= way.gap AND (draw > crossing) = (way.cut = crossing)"
+        options = self._units.join(
+            F.broadcast(ways), F.expr(f"source <=> name AND (draw = crossing OR {helps})")
         )
-        filler = "min(if(abs(size - gap) < gap, struct(abs(size - gap), draw), NULL)).draw"
+        largest_first = """aggregate(
+            sort_array(collect_list(struct(size, draw)), false),
+            named_struct('miss', way.gap, 'draws', cast(array() AS array<long>)),
+            (fix, doc) -> if(doc.size > fix.miss, fix, named_struct(
+                'miss', fix.miss - doc.size, 'draws', array_append(fix.draws, doc.draw))))"""
         chosen = (
-            self._units.join(F.broadcast(cuts), F.expr("source <=> name AND draw >= cut"))
-            .groupBy("source", "cut")
-            .agg(F.expr(filler))
+            top_per_group(options, "way", ["draw"], _TRIED_EXCEPTIONS)
+            .groupBy("way")
+            .agg(F.expr(largest_first).alias("fix"))
+            .groupBy("way.name")
+            .agg(F.expr("min(struct(fix.miss, way.cut, fix.draws))"))
         )
-        return {source: (cut, extra) for source, cut, extra in chosen.collect()}
+        return {source: (best.cut, best.draws) for source, best in chosen.collect()}
 
     def _deal(self, quotas: np.ndarray, shards: int) -> DataFrame:
-        """(source_no, block, shard): shards take disjoint ranges of each source's permuted blocks."""
+        """(source_no, block, shard): shards take disjoint ranges of a source's permuted blocks."""
         seed, random = self._seed, np.random.default_rng(self._seed)
         moduli = np.maximum(quotas, 1)
         shifts, strides = random.integers(moduli), random.integers(moduli)
@@ -207,4 +227,5 @@ class Mixer:
             return {"source_no": source, "block": blocks, "shard": np.full(len(blocks), shard)}
 
         schema = "source_no long, block long, shard long"
-        return checkpoint(map_chunks(self._spark.range(shards), schema, draw_blocks, chunk_bytes=1)).rows
+        one_by_one = map_chunks(self._spark.range(shards), schema, draw_blocks, chunk_bytes=1)
+        return checkpoint(one_by_one).rows
