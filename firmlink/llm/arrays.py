@@ -53,7 +53,9 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
-def runs_within(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def runs_within(
+    inside: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts and ends of the maximal true runs of each sequence, and their offsets."""
     joined = np.zeros(len(inside) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])

@@ -88,7 +88,8 @@ def boost_trees(
             feature, limit = divmod(int(gains.argmax()), levels)
             if gains[feature, limit] > slope**2 / (curvature + 1) + 0.05:
                 low = features[rows, feature] <= limit
-                sides = (grow(side, slopes, curvatures, left - 1) for side in (rows[low], rows[~low]))
+                halves = (rows[low], rows[~low])
+                sides = (grow(half, slopes, curvatures, left - 1) for half in halves)
                 return Split(feature, limit, *sides)
         step = float(-rate * slope / (curvature + 1))
         margins[rows] += step
@@ -97,7 +98,8 @@ def boost_trees(
     forest = []
     for _ in range(trees):
         chances = sigmoid(margins)
-        forest.append(grow(np.arange(len(labels)), chances - labels, chances * (1 - chances), depth))
+        slopes, curvatures = chances - labels, chances * (1 - chances)
+        forest.append(grow(np.arange(len(labels)), slopes, curvatures, depth))
     return forest
 
 

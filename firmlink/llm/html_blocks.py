@@ -39,8 +39,8 @@ FURNITURE_ELEMENTS = frozenset("aside button dialog footer form menu nav select
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies dialog footer masthead menu menubar
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply search
-    share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 STATE_WORDS = frozenset("category has is no tag with without".split())
 

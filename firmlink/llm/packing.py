@@ -58,7 +58,7 @@ def pack_pieces(
 
     Every row is a piece of its own, even if it repeats another, and all other columns pass through,
     but for those with the name of an added one. A null length counts as 0; one that is negative or
-    above `capacity` is an error. Of equal pieces the earlier row is placed first. No rows give none.
+    above `capacity` is an error. Equal pieces may be placed in any order. No rows give none.
     """
     if capacity < 1 or group_pieces < 1:
         raise ValueError("capacity and group_pieces must be positive")
@@ -76,7 +76,8 @@ def pack_pieces(
     groups, finished = math.ceil(numbered.count / group_pieces), []
     for level in count():
         allowance = group_pieces // FAN_IN if groups > 1 else 0
-        grouped = waiting.withColumn("group", F.expr(f"pmod(xxhash64(bin, {level}), {groups or 1})"))
+        group = F.pmod(F.xxhash64("bin", F.lit(level)), F.lit(max(groups, 1)))
+        grouped = waiting.withColumn("group", group)
         placed = checkpoint(
             _pack_groups(grouped, capacity, nearly_full * capacity, allowance),
             waiting=F.count_if("open"),

@@ -1,8 +1,8 @@
 """Finding and redacting personal data with gradient-boosted trees over candidate spans.
 
-High-recall generators propose overlapping spans. Boosted trees judge each by its format and context,
-and a calibrated threshold per kind selects the redactions. Well-formed e-mail addresses, IPv4
-addresses, card numbers and international phone numbers are always selected.
+High-recall generators propose overlapping spans. Boosted trees judge each by its format and
+context, and a calibrated threshold per kind selects the redactions. Well-formed e-mail addresses,
+IPv4 addresses, card numbers and international phone numbers are always selected.
 
 The trees are compiled into a SQL expression, so finding and redacting run inside the JVM, row by
 row, without a shuffle.
@@ -40,7 +40,7 @@ class PiiModel:
         """Add `pii`: the (kind, start, end, certain, probability) of each span of personal data.
 
         Places are code points of the whole text, end exclusive. Spans are ordered by start and then
-        as in `KINDS`. Certain spans always stay; a learned one that lies within another is left out.
+        as in `KINDS`. Certain spans always stay; a learned one within another is left out.
 
         Every row is searched alone, so repeated rows and nulls in other columns pass through. A
         null text has no spans, no rows give no rows, and an input column `pii` is replaced.

@@ -41,8 +41,8 @@ _PASSES_LUHN = f"""aggregate(
     transform(split(reverse({_DIGITS}), ''), (digit, place) -> int(digit) * (1 + place % 2)),
     0, (total, term) -> total + term % 10 + int(term > 9)) % 10 = 0"""
 _PASSES_MOD_97 = """aggregate(
-    split(replace(substr(c.value, 5), ' ', '') || left(c.value, 4), ''),
-    0, (rest, symbol) -> (rest * if(symbol <= '9', 10, 100) + int(conv(symbol, 36, 10))) % 97) = 1"""
+    split(replace(substr(c.value, 5), ' ', '') || left(c.value, 4), ''), 0,
+    (rest, symbol) -> (rest * if(symbol <= '9', 10, 100) + int(conv(symbol, 36, 10))) % 97) = 1"""
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,9 @@ def _mentions(words: str) -> str:
     return matches("c.before", rf"(?<!\p{{L}})(?:{words})(?!\p{{L}})")
 
 
-_OWN_CUE = " ".join(f"WHEN {KINDS.index(kind)} THEN {_mentions(words)}" for kind, words in CUES.items())
+_OWN_CUE = " ".join(f"WHEN {n} THEN {_mentions(CUES[kind])}" for n, kind in enumerate(KINDS))
+_AFTER_CURRENCY = matches("c.before", "[$€£#] ?$")
+_BEFORE_UNIT = matches("c.after", r"^ ?(?:%|€|usd|eur|km|kg)")
 FEATURES = {
     **{f"is_{kind}": f"c.kind = {number}" for number, kind in enumerate(KINDS)},
     "passes_check": "c.passes",
@@ -161,7 +163,7 @@ FEATURES = {
     "own_cue": f"CASE c.kind {_OWN_CUE} END",
     "other_cue": _mentions(OTHER_CUES),
     "assigned": matches("c.before", r"""[=:] ?["']?$"""),
-    "amount": matches("c.before", "[$€£#] ?$") + " OR " + matches("c.after", r"^ ?(?:%|€|usd|eur|km|kg)"),
+    "amount": f"{_AFTER_CURRENCY} OR {_BEFORE_UNIT}",
 }
 
 
@@ -218,6 +220,5 @@ def _proposals(generator: Generator) -> str:
         'before', lower(right(gaps[n], {CONTEXT_CHARACTERS})),
         'after', lower(left(gaps[n + 1], {CONTEXT_CHARACTERS}))))"""
     with_gaps = _let("gaps", f"split(text, {pattern}, -1)", placed)
-    return _let(
-        "found", f"regexp_extract_all(text, {pattern}, 0)", f"if(size(found) > 0, {with_gaps}, array())"
-    )
+    found = f"regexp_extract_all(text, {pattern}, 0)"
+    return _let("found", found, f"if(size(found) > 0, {with_gaps}, array())")

@@ -22,8 +22,8 @@ _PLACEHOLDERS = {
 
 _NEUTRAL = ["", "~~~~ ~~ ", "It is ", "~~~~~, ~~~~~~~ ", "~~~. ", "and then ", "^~~~~~ ~~~~~~~~ "]
 _OTHER = [
-    *("Order no. ", "invoice ", "ISBN ", "serial: ", "ticket ", "Ref: ", "version ", "tracking number "),
-    *("commit ", "checksum=", 'sha = "', "build ", "total: ", "on pages ", "item ", "$"),
+    "Order no. ", "invoice ", "ISBN ", "serial: ", "ticket ", "Ref: ", "version ", "commit ",
+    "tracking number ", "checksum=", 'sha = "', "build ", "total: ", "on pages ", "item ", "$",
 ]
 _ANNOUNCING = {
     "email": ["Write to ", "e-mail: ", "contact ", "You can reach me via "],
@@ -43,24 +43,28 @@ _TELLING = {
         "~~~~[at]~~~~~~~.com",
         "~~~~_~~ AT ~~~~ DOT co DOT uk",
     ],
-    "ip": ["2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%"],
+    "ip": [
+        "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%"
+    ],
     "phone": ["(###) ###-####", "###-###-####", "###.###.####", "(###)###-####"],
     "national_id": ["###-##-####"],
-    "account": ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### ###"],
+    "account": [
+        "DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### ###"
+    ],
     "secret": ["AKIA" + "^" * 16, "AKIA^^#^^^^#^^^^^#^^", "ghp_#" + "*" * 35, "sk-#" + "*" * 31],
 }
 _AMBIGUOUS = {
     "card": ["#### #### #### ####", "####-####-####-####", "#" * 16, "#### ###### #####"],
     "phone": ["#" * 10, "### ### ####", "0## #######", "0# ## ## ## ##", "0###/######", "###-####"],
     "national_id": ["#" * 9, "### ## ####"],
-    "secret": ["#" + "%" * 17, "#" + "%" * 31, "#" + "%" * 39, "#" + "*" * 23, "^~~~~~##!", "~~~~~~#"],
+    "secret": [*("#" + "%" * n for n in (17, 31, 39)), "#" + "*" * 23, "^~~~~~##!", "~~~~~~#"],
 }
 _HARMLESS = [
-    *("20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "1#:##:##", "20##-0#-1# 1#:##:##"),
-    *("#.#", "#.##.#", "##", "####", "#,###,###", "### ### ###", "#####.##", "#.########", "#", "## ## ##"),
-    *("978-#-###-#####-#", "3##.4##.#.##", "#.#.#.7##", "+# ###", "^^-####-^^", "^^^#_~~~~~~~_~~~~~~~"),
-    *("~~~~~~~~", "^~~~~~~~~~", "~~~~-~~~~~~-~~~~-20##", "https://~~~~~~.example/~~~~", "look at ~~~~.com"),
-    "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
+    "20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "1#:##:##", "20##-0#-1# 1#:##:##",
+    "#.#", "#.##.#", "##", "####", "#,###,###", "### ### ###", "#####.##", "#.########", "#",
+    "## ## ##", "978-#-###-#####-#", "3##.4##.#.##", "#.#.#.7##", "+# ###", "^^-####-^^",
+    "^^^#_~~~~~~~_~~~~~~~", "~~~~~~~~", "^~~~~~~~~~", "~~~~-~~~~~~-~~~~-20##",
+    "https://~~~~~~.example/~~~~", "look at ~~~~.com", "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
 ]
 
 
@@ -89,11 +93,12 @@ def made_up_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
         for mark, symbols in _PLACEHOLDERS.items()
     )
     ending = "array('', '. ^~~~ ~~', ' ~~~~ ~~~', ', ~~~~~')[pmod(hash(id, -2), 4)]"
-    filled = f"transform(split(lead || shape || {ending}, ''), (mark, place) -> CASE mark {choices} ELSE mark END)"
+    marks = f"split(lead || shape || {ending}, '')"
+    text = f"concat_ws('', transform({marks}, (mark, place) -> CASE mark {choices} ELSE mark END))"
     span = "named_struct('kind', kind, 'start', length(lead), 'end', length(lead || shape))"
     return (
         spark.range(count)
         .select("id", F.inline(F.array(pattern)))
         .withColumn("lead", F.expr("leads[pmod(hash(id, -1), size(leads))]"))
-        .selectExpr(f"concat_ws('', {filled}) AS text", f"if(kind IS NULL, array(), array({span})) AS spans")
+        .selectExpr(f"{text} AS text", f"if(kind IS NULL, array(), array({span})) AS spans")
     )

@@ -168,8 +168,9 @@ def plan_cascade(
     if len(rules) < 2:
         return list(rules)
     sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    schema = "broken array<int>, seconds array<double>"
     outcomes = (
-        map_chunks(sample.select(readable(text)), "broken array<int>, seconds array<double>", profile)
+        map_chunks(sample.select(readable(text)), schema, profile)
         .groupBy("broken")
         .agg(
             F.count("*").alias("documents"),

@@ -45,7 +45,7 @@ def standard_pii_model(spark: SparkSession) -> PiiModel:
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with `score` and `toxic_spans`, learned from the labels that are not held out."""
+    """The documents with `score` and `toxic_spans`, learned from the labels not held out."""
     return fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}")).score(docs)
 
 
@@ -80,8 +80,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: whether its label was held out, its score and verdict, and the toxic spans."""
-    scored = with_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return scored.selectExpr(
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return with_toxicity(docs, labels).selectExpr(
         "doc_id",
         f"{HELD_OUT} AS held_out",
         "score",
@@ -93,8 +93,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes."""
     docs = read_table(spark, sf_dir, "documents")
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    sized = checkpoint(docs.select(row_no, "doc_id", "source", word_count("text").alias("size"))).rows
+    row_no, size = F.monotonically_increasing_id().alias("row_no"), word_count("text").alias("size")
+    sized = checkpoint(docs.select(row_no, "doc_id", "source", size)).rows
     mixer = Mixer(sized, F.col("size"))
     shares = standard_shares(mixer)
     uses = mixer.mix(shares).groupBy("row_no").agg(F.sum("size").alias("taken"))
@@ -108,7 +108,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (
         sized.join(F.broadcast(spark.createDataFrame(targets)), F.expr("source <=> name"))
         .join(uses, "row_no", "left")
-        .selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
+        .fillna(0, "taken")
+        .select("doc_id", "size", "source_size", "target", "taken", "source")
     )
 
 
@@ -120,7 +121,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its 4-word shingles, and its group and links at a similarity of 0.85."""
-    return similar_groups(read_table(spark, sf_dir, "documents"), Similarity(words=4, threshold=0.85))
+    docs = read_table(spark, sf_dir, "documents")
+    return similar_groups(docs, Similarity(words=4, threshold=0.85))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,3 +170,17 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per piece of a document: its place in one of the sequences of at most 1,024 tokens."""
     pieces = token_pieces(read_table(spark, sf_dir, "documents"))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+JOBS = (
+    page_texts,
+    quality_verdicts,
+    toxicity_scores,
+    similar_documents,
+    repeated_passages,
+    personal_data,
+    token_counts,
+    source_mix,
+    packed_pieces,
+    nearest_vectors,
+)

@@ -54,7 +54,7 @@ def checkpoint(rows: DataFrame, **totals: Column) -> Snapshot:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def chunks[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, limit: int = CHUNK_BYTES) -> Iterator[Rows]:
+def chunks[T: (pa.Array, pa.RecordBatch)](rows: T, limit: int = CHUNK_BYTES) -> Iterator[T]:
     """Consecutive non-empty slices of at most `limit` bytes, or of one larger row."""
     if len(rows) > 1 and rows.nbytes > limit:
         half = len(rows) // 2

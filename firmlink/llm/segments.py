@@ -53,7 +53,7 @@ class Windows:
         return raw.data.view(f"<u{self.width}"), raw.offsets // self.width
 
     def runs(self, streams: pa.Array) -> dict[str, np.ndarray]:
-        """Per segment: its `stream`, `start`, `count` of windows, `lead` to the anchor, and `key`."""
+        """Per segment: its `stream`, `start`, `count` of windows, `lead` to the anchor, `key`."""
         parts, done = [], 0
         for part in chunks(streams, _CACHE_BYTES):
             parts.append(self._runs(part))
@@ -82,12 +82,13 @@ class Windows:
         starts, ends, stream = (column[ends > starts] for column in (starts, ends, stream))
         anchors = (least[starts] & 0xFFFFFFFF).astype(np.int64)
         anchor_bytes = np.full(len(anchors), self.anchor * self.width)
+        keys = hash_spans(symbols.view(np.uint8), anchors * self.width, anchor_bytes)
         return {
             "stream": stream,
             "start": starts - offsets[stream],
             "count": ends - starts,
             "lead": anchors - starts,
-            "key": hash_spans(symbols.view(np.uint8), anchors * self.width, anchor_bytes).view("i8"),
+            "key": keys.view(np.int64),
         }
 
 
@@ -172,7 +173,7 @@ def _cut_segments(windows: Windows, batch: pa.RecordBatch) -> Columns:
 def _refined(segments: DataFrame, windows: Windows, choices: int) -> DataFrame:
     """Split segments so that a key allows only `choices` places of the anchor within a window.
 
-    The fewer the places, the longer the core that all such windows hold, and the core joins the key.
+    The fewer the places, the longer the core that all such windows hold, which joins the key.
     So the many contexts of a common phrase part ways, while equal windows still stay together.
     """
     length, width = windows.length, windows.width

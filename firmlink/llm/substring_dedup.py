@@ -35,9 +35,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Add `removed`, the maximal (start, end) runs of UTF-8 bytes to drop, and the `kept` bytes.
 
-    A byte is dropped if it lies in a string of `min_bytes` that also starts earlier in the input: in
-    a document with a smaller integer id, or earlier in its own. Matches never cross documents, and
-    are found by comparing bytes, not hashes. A cut may divide a character.
+    A byte is dropped if it lies in a string of `min_bytes` that also starts earlier in the input:
+    in a document with a smaller integer id, or earlier in its own. Matches never cross documents,
+    and are found by comparing bytes, not hashes. A cut may divide a character.
 
     A null text is empty. Null ids come last, and different texts with one id are ordered by a hash.
     Rows that are equal in id and text are one document, and each gets its result. No rows give no

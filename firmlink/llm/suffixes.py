@@ -33,7 +33,7 @@ class SuffixOrder:
         for level, (ranks, onward) in reversed(list(enumerate(self.levels))):
             equal = ranks[ones] == ranks[others]
             lengths += equal.astype(np.int64) << level
-            ones, others = np.where(equal, onward[ones], ones), np.where(equal, onward[others], others)
+            ones, others = (np.where(equal, onward[side], side) for side in (ones, others))
         return lengths
 
     def intervals(self, is_long: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,13 +77,13 @@ def burrows_wheeler(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndar
 
 
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> SuffixOrder:
-    """Interleave the rows of several transforms into the order of the transform of all their strings.
+    """Interleave the rows of several transforms as in the transform of all their strings.
 
     Rows are numbered through the transforms. The interleave starts sorted by one symbol and is
     refined until it is right for `depth` symbols, or stable (Holt and McMillan, "Merging of
     multi-string BWTs with applications", 2014). A pass splits each block of tied rows by the block
     that the inverse LF mapping leads to; squaring that mapping doubles the depth with every pass.
-    Only the transforms are read, and the rows of each stay in their order: a pass merges sorted runs.
+    Only the transforms are read, and the rows of each keep their order: a pass merges sorted runs.
     """
     firsts, onwards = [], []
     for transform, base in zip(transforms, offsets_of(list(map(len, transforms))), strict=False):

@@ -48,10 +48,11 @@ class Spans:
 
     def strings(self, inside: np.ndarray) -> pa.Array:
         """The spans as strings, given the bytes that they cover."""
-        return binary_array(self.data[inside], offsets_of(self.ends - self.starts)).view(pa.string())
+        offsets = offsets_of(self.ends - self.starts)
+        return binary_array(self.data[inside], offsets).view(pa.string())
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every `size` consecutive spans of one text: their hash, first span and offsets by text."""
+        """Every `size` consecutive spans of a text: their hash, first span and offsets by text."""
         counts = np.maximum(self.counts - size + 1, 0)
         firsts = ranges(self.offsets[:-1], counts)
         rolled = np.zeros(max(len(self.starts) - size + 1, 0), np.uint64)

@@ -24,7 +24,7 @@ from firmlink.llm.texts import Texts
 
 CACHED_WORDS = 1_000_000
 
-# SentencePiece's mark for a space, and how far below the worst piece it scores an unknown character.
+# SentencePiece's mark for a space, and how far below the worst piece it scores what is unknown.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -61,7 +61,7 @@ class UnigramCounter(dict):
         # Matches come by their end, the longest first; only a better score replaces an earlier one.
         matches = self._automaton.iter(text)
         if not self._characters.issuperset(text):
-            strange = ((at, self._unknown) for at, c in enumerate(text) if c not in self._characters)
+            strange = ((n, self._unknown) for n, c in enumerate(text) if c not in self._characters)
             matches = merge(matches, strange, key=itemgetter(0))
         best = [-np.inf] * len(text) + [0.0]
         pieces = [0] * (len(text) + 1)

@@ -102,7 +102,8 @@ class TextEncoder:
             or (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
             or (splitter["add_prefix_space"], splitter["use_regex"]) != (False, True)
             or any(map(model.get, affixes))
-            or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in settings["added_tokens"])
+            or any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+            or any(" " in token for token in self._added)
         ):
             return False
         merged = ["".join(pair) for pair in model["merges"]]

@@ -31,7 +31,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class Box:
-    """A node of a KD-tree: the tight bounds of its vectors, and either two halves or the vectors."""
+    """A node of a KD-tree: the tight bounds of its vectors, and two halves or else the vectors."""
 
     low: np.ndarray
     high: np.ndarray
@@ -42,13 +42,13 @@ class Box:
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> "Box":
-        """Split at the median of the widest dimension until at most `leaf_rows` vectors are left."""
+        """Split at the median of the widest dimension until at most `leaf_rows` are left."""
         low, high = vectors.min(axis=0), vectors.max(axis=0)
         if len(ids) <= leaf_rows:
             compact = np.min_scalar_type(-int(np.abs(vectors).max()) - 1)
             return cls(low, high, ids.min(), ids=ids, vectors=vectors.astype(compact))
         order = np.lexsort((ids, vectors[:, np.argmax(high - low)]))
-        halves = (cls.build(ids[half], vectors[half], leaf_rows) for half in np.array_split(order, 2))
+        halves = (cls.build(ids[own], vectors[own], leaf_rows) for own in np.array_split(order, 2))
         return cls(low, high, ids.min(), tuple(halves))
 
 
@@ -76,8 +76,10 @@ class TreeSearch:
         frontier, arrival = [], count()
 
         def push(box: Box, asking: np.ndarray) -> None:
-            bounds = rising[asking] @ box.high.astype(exact) + falling[asking] @ box.low.astype(exact)
-            heapq.heappush(frontier, (-bounds.max(), box.least_id, next(arrival), box, asking, bounds))
+            high, low = box.high.astype(exact), box.low.astype(exact)
+            bounds = rising[asking] @ high + falling[asking] @ low
+            priority = (-bounds.max(), box.least_id, next(arrival))
+            heapq.heappush(frontier, (*priority, box, asking, bounds))
 
         push(root, np.arange(len(queries)))
         while frontier:
@@ -105,7 +107,8 @@ class TreeSearch:
         hit = np.concatenate([ids[column], self.hits[improved].ravel()])
         found = np.concatenate([np.ones(len(row), bool), self.found[improved].ravel()])
         order = np.lexsort((hit, -score, owner))
-        best = order[np.searchsorted(owner[order], np.arange(len(improved)))[:, None] + np.arange(k)]
+        firsts = np.searchsorted(owner[order], np.arange(len(improved)))
+        best = order[firsts[:, None] + np.arange(k)]
         self.scores[improved], self.hits[improved] = score[best], hit[best]
         self.found[improved] = found[best]
 
