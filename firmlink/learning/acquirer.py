@@ -22,9 +22,8 @@ _FEATURES = {
     "buyer_is_its_subsidiary": "double(sold)",
 }
 _COUNTS = ("left_for", "came_from", "bought", "sold")
-# Ranks by staff moves when the known deals are too few to learn from.
+# Ranks by staff moves where there is no true buyer, or no false one, to learn from.
 _UNTRAINED_WEIGHTS = {"share_left_for": 2.0, "share_came_from": 1.0, "log_other_purchases": 0.01}
-MIN_EXAMPLES = 10
 
 
 def predict_acquirer(
@@ -53,7 +52,7 @@ def predict_acquirer(
         negative=F.expr("count_if(is_example AND bought = 0)"),
     )
     weights = _UNTRAINED_WEIGHTS
-    if min(candidates.totals.values()) >= MIN_EXAMPLES:
+    if all(candidates.totals.values()):
         weights = _trained_weights(candidates.rows.where("is_example"))
 
     score = sum(F.col(name) * weight for name, weight in weights.items())

@@ -17,7 +17,6 @@ from firmlink.scratch import materialize
 
 # Words for a rank, which are no occupation even where they are a common title by themselves.
 RANK_WORDS = ("intern", "jr", "junior", "lead", "principal", "senior", "sr", "trainee")
-LONGEST_OCCUPATION = 4
 
 
 def cluster_titles(employments: DataFrame) -> DataFrame:
@@ -29,23 +28,33 @@ def cluster_titles(employments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"))
         .withColumn("phrase", F.coalesce(F.nullif(unranked, F.lit("")), words))
     ).where("phrase != ''")
-    usage = titles.groupBy("phrase").agg(F.sum("records").alias("uses"))
-
-    runs = (
-        F.regexp_extract_all("phrase", F.lit(f"(?=([^ ]+(?: [^ ]+){{{more}}}))[^ ]+"), 1)
-        for more in range(LONGEST_OCCUPATION)
-    )
-    # A digest stands for the phrase, so that a long title is not repeated for each of its runs.
-    digest = F.unhex(F.md5("phrase")).alias("digest")
-    inside = usage.select(digest, F.explode(F.concat(F.array("phrase"), *runs)).alias("run"))
+    # A digest stands for the phrase, so that a long title is not repeated for each of its words.
+    titles = titles.withColumn("digest", F.unhex(F.md5("phrase")))
+    phrases = materialize(titles.groupBy("digest", "phrase").agg(F.sum("records").alias("uses")))
     occupations = (
-        skew_join(inside, usage.toDF("run", "uses"), "run")
+        skew_join(_possible_phrases(phrases), phrases.withColumnRenamed("digest", "run"), "run")
         .groupBy("digest")
-        .agg(F.expr("max(struct(uses, -length(run), run)).run AS occupation"))
+        .agg(F.expr("max(struct(uses, -length(phrase), phrase)).phrase AS occupation"))
     )
-    return skew_join(titles.select("*", digest), occupations, "digest").select(
-        "employment_title", "occupation", "records"
+    clustered = skew_join(titles, occupations, "digest")
+    return clustered.select("employment_title", "occupation", "records")
+
+
+def _possible_phrases(phrases: DataFrame) -> DataFrame:
+    """(digest, run) for the runs of words in each phrase that may be a phrase themselves.
+
+    A run of any length is tried, if some phrase has its first word and that length.
+    """
+    split = phrases.select("digest", F.split("phrase", " ").alias("words"))
+    lengths = split.groupBy(F.expr("words[0] AS word")).agg(F.collect_set(F.size("words")))
+    places = split.selectExpr("digest", "size(words) AS size", "posexplode(words) AS (at, word)")
+    cuts = (
+        skew_join(places, lengths.toDF("word", "lengths"), "word")
+        .withColumn("length", F.explode("lengths"))
+        .where("at + length <= size")
     )
+    run = "unhex(md5(array_join(slice(words, at + 1, length), ' '))) AS run"
+    return cuts.join(split, "digest").selectExpr("digest", run)
 
 
 def staff_by_occupation(graph: Graph, occupations: DataFrame) -> DataFrame:
