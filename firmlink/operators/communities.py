@@ -5,6 +5,8 @@ there. Joining two sets of nodes gains their common weight, less the product of
 the total volume; a node's volume is the weight of its arcs.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,43 +14,52 @@ from firmlink.operators.components import relabel
 from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.traversal import follow_to_root
-from firmlink.scratch import concurrently, materialize, snapshot
+from firmlink.scratch import Snapshot, concurrently, discard, materialize, snapshot
+
+TOLERANCE = 0.001
+MOVING_SHARE = 0.8
 
 
-def communities(edges: DataFrame, max_merges: int = 10, refinements: int = 2) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """(node, community) for the ends of `edges`, which are (src, dst, weight) without loops.
 
-    Communities first merge, many at a time, on a graph that shrinks with every pass. Then single
-    nodes move to the neighbouring community that suits them best. The result is deterministic.
+    Communities first merge, many at a time, on a graph that shrinks with every pass, until no merge
+    gains anything. Then single nodes move to the neighbouring community that suits them best, until
+    all possible moves together would gain at most `tolerance`. The result is deterministic.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     arcs = snapshot(_summed(both_directions(edges)), volume=F.sum("weight"))
     total = float(arcs.totals["volume"] or 1)
     volumes = materialize(arcs.rows.groupBy("src").sum("weight").toDF("node", "volume"))
-
-    merged, merged_volumes = arcs.rows, volumes
-    moves = [volumes.selectExpr("node", "node AS parent").limit(0)]
-    for _ in range(max_merges):
-        wishes = snapshot(_best_larger_neighbours(merged, merged_volumes, total))
-        if not wishes.count:
-            break
-        # A node that others want to join stays, or they would end up together without it.
-        wanted = wishes.rows.selectExpr("parent AS node").distinct()
-        moves.append(wishes.rows.join(wanted, "node", "left_anti"))
-        contracted = [_summed(relabel(merged, moves[-1])), _pooled(merged_volumes, moves[-1])]
-        merged, merged_volumes = concurrently(edges.sparkSession, materialize, contracted)
-
-    members = volumes.join(follow_to_root(union_all(moves)), "node", "left").selectExpr(
+    roots = follow_to_root(_merges(arcs.rows, volumes, total))
+    members = volumes.join(roots, "node", "left").selectExpr(
         "node", "volume", "coalesce(root, node) AS community"
     )
-    for turn in range(refinements):
-        members = _refined(materialize(members), arcs.rows, total, turn)
-    return members.select("node", "community")
+    refined = _refined(materialize(members), arcs.rows, total, tolerance)
+    arcs.discard()
+    return refined.select("node", "community")
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
+def _merges(arcs: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
+    """(node, parent) for every community that joins another, in any pass."""
+    moves, contracted = [volumes.selectExpr("node", "node AS parent").limit(0)], []
+    while (wishes := snapshot(_best_larger_neighbours(arcs, volumes, total))).count:
+        # A node that others want to join stays, or they would end up together without it.
+        wanted = wishes.rows.selectExpr("parent AS node").distinct()
+        moves.append(wishes.rows.join(wanted, "node", "left_anti"))
+        smaller = [_summed(relabel(arcs, moves[-1])), _pooled(volumes, moves[-1])]
+        superseded, contracted = contracted, concurrently(arcs.sparkSession, snapshot, smaller)
+        discard(superseded)
+        arcs, volumes = (table.rows for table in contracted)
+    discard(contracted)
+    return union_all(moves)
+
+
 def _pooled(volumes: DataFrame, moves: DataFrame) -> DataFrame:
     moved = volumes.join(moves, "node", "left")
     return moved.groupBy(F.coalesce("parent", "node")).sum("volume").toDF("node", "volume")
@@ -67,8 +78,29 @@ def _best_larger_neighbours(arcs: DataFrame, volumes: DataFrame, total: float) -
     )
 
 
-def _refined(members: DataFrame, arcs: DataFrame, total: float, turn: int) -> DataFrame:
-    """Move each node to its best community. A fifth sit the turn out, so that swaps die down."""
+def _refined(members: DataFrame, arcs: DataFrame, total: float, tolerance: float) -> DataFrame:
+    """Move nodes to their best communities, a random share of them per turn.
+
+    Moves made together can undo each other. Such a turn is taken back, and fewer nodes move from
+    then on. The best move is always among them, and on its own it cannot fail.
+    """
+    state, share = _offers(members, arcs, total), MOVING_SHARE
+    for turn in count():
+        if not state.count or state.totals["on_offer"] <= tolerance:
+            return state.rows
+        drawn = F.pmod(F.xxhash64("node", F.lit(str(turn))), F.lit(1 << 62)) < int(share * 2**62)
+        moves = drawn | (F.col("node") == state.totals["keenest"])
+        community = F.when(moves, F.col("option")).otherwise(F.col("community")).alias("community")
+        trial = _offers(state.rows.select("node", "volume", community), arcs, total)
+        if trial.totals["quality"] > state.totals["quality"]:
+            state, trial = trial, state
+        else:
+            share /= 2
+        trial.discard()
+
+
+def _offers(members: DataFrame, arcs: DataFrame, total: float) -> Snapshot:
+    """The members with their best `option`; `quality` is their modularity up to a constant."""
     neighbours = skew_join(arcs, members.selectExpr("node AS dst", "community AS option"), "dst")
     options = (
         neighbours.selectExpr("src AS node", "option", "weight")
@@ -77,12 +109,16 @@ def _refined(members: DataFrame, arcs: DataFrame, total: float, turn: int) -> Da
         .agg(F.sum("weight").alias("weight"))
     )
     sizes = members.groupBy("community").sum("volume").toDF("option", "option_volume")
-    weighed = skew_join(skew_join(options, sizes, "option"), members, "node")
-    stays = F.expr("option = community")
     others = F.expr("option_volume - if(option = community, volume, 0)")
-    gain = F.col("weight") - F.col("volume") / total * others
-    return (
-        weighed.where(stays | (F.xxhash64("node", F.lit(turn)) % 5 != 0))
-        .groupBy("node", "volume")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("community"))
+    offers = (
+        skew_join(skew_join(options, sizes, "option"), members, "node")
+        .withColumn("fit", (F.col("weight") - F.col("volume") / total * others) / total)
+        .groupBy("node", "volume", "community")
+        .agg(
+            F.expr("max(struct(fit, option = community, option)) AS best"),
+            F.expr("max(if(option = community, fit, NULL)) AS fit"),
+        )
+        .selectExpr(*members.columns, "best.option", "fit", "2 * (best.fit - fit) AS gain")
     )
+    keenest = F.expr("max(struct(gain, node)).node")
+    return snapshot(offers, quality=F.sum("fit"), on_offer=F.sum("gain"), keenest=keenest)

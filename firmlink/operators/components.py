@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.joins import skew_join
+from firmlink.operators.joins import is_listed, skew_join
 from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.traversal import closure, reach
 from firmlink.scratch import Snapshot, concurrently, materialize, snapshot
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining.count or not merges:
         merges.append(_leaders(remaining.rows, salt=len(merges)))
-        remaining = snapshot(
+        remaining = remaining.replaced_by(
             relabel(remaining.rows, merges[-1])
             .where("src != dst")
             .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
@@ -40,6 +40,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _named(final)
 
 
+def separated_components(edges: DataFrame, apart: DataFrame) -> DataFrame:
+    """`connected_components` of weighted edges, split so that none holds both ends of `apart`.
+
+    The ends of such a pair are rivals. They are cut out, and each remaining piece rejoins only the
+    rival to which it has the edge of the greatest `weight`.
+    """
+    whole = materialize(connected_components(edges))
+    pairs = apart.toDF("src", "dst").where("src != dst")
+    for end in ("src", "dst"):
+        pairs = skew_join(pairs, whole.drop("size").toDF(end, f"{end}_component"), end)
+    united = pairs.where("src_component = dst_component")
+    rivals = snapshot(united.selectExpr("explode(array(src, dst)) AS src").distinct())
+    if not rivals.count:
+        return whole
+
+    arcs = skew_join(both_directions(edges), rivals.rows, "src", "left_anti")
+    arcs = materialize(is_listed(arcs, "dst", rivals.rows, "to_rival"))
+    pieces = connected_components(arcs.selectExpr("src", "if(to_rival, src, dst) AS dst"))
+    pieces = materialize(pieces.selectExpr("node AS src", "component"))
+    choices = (
+        skew_join(arcs.where("to_rival"), pieces, "src")
+        .groupBy("component")
+        .agg(F.expr("max(struct(weight, dst)).dst AS rival"))
+    )
+    members = skew_join(pieces, choices, "component", "left").selectExpr(
+        "src AS node", "coalesce(rival, component) AS leader"
+    )
+    return _named(members.union(rivals.rows.select("src", "src")))
+
+
 def cyclic_components(arcs: DataFrame, first_search_rows: int = FIRST_SEARCH_ROWS) -> DataFrame:
     """(node, component, size) for every node that can reach itself.
 
@@ -60,7 +90,7 @@ def cyclic_components(arcs: DataFrame, first_search_rows: int = FIRST_SEARCH_ROW
         members.append(mutual.selectExpr("explode(array(origin, node)) AS node", "origin"))
         if one_in == 1:
             break
-        remaining = _trimmed(snapshot(_unsettled_arcs(remaining.rows, sightings)))
+        remaining = _trimmed(remaining.replaced_by(_unsettled_arcs(remaining.rows, sightings)))
 
     leader = F.expr("coalesce(min(origin), node) AS leader")
     return _named(union_all(members).groupBy("node").agg(leader))
@@ -90,17 +120,17 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
     Such a walk soon swings between two nodes, and the lesser of its last two is the leader. A walk
     that has not settled yet only leaves more for the next pass.
     """
-    nearest = materialize(
+    nearest = snapshot(
         both_directions(edges)
         .groupBy(F.col("src").alias("node"))
         .agg(F.min_by("dst", F.xxhash64("dst", F.lit(str(salt)))).alias("last"))
     )
-    walks, onward = nearest, nearest.toDF("last", "next")
+    walks, onward = nearest.rows, nearest.rows.toDF("last", "next")
     for _ in range(LEADER_JUMPS):
         walks = skew_join(walks, onward, "last").selectExpr(
             "node", "last AS before", "next AS last"
         )
-    return materialize(walks.selectExpr("node", "least(before, last) AS leader"))
+    return nearest.replaced_by(walks.selectExpr("node", "least(before, last) AS leader")).rows
 
 
 def _trimmed(arcs: Snapshot) -> Snapshot:
@@ -111,7 +141,7 @@ def _trimmed(arcs: Snapshot) -> Snapshot:
         kept = arcs.rows
         for end in ("src", "dst"):
             kept = skew_join(kept, passable.where("sides = 3").toDF(end, "sides"), end, "left_semi")
-        before, arcs = arcs.count, snapshot(kept)
+        before, arcs = arcs.count, arcs.replaced_by(kept)
         if not arcs.count or 2 * arcs.count > before:
             return arcs
 

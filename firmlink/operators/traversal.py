@@ -15,6 +15,7 @@ from firmlink.scratch import Snapshot, materialize, snapshot
 
 JUMPS_PER_PASS = 4
 MAX_LEVEL_TABLES = 16
+SETTLED_PER_FRONTIER = 8
 SHORTCUTS_FROM_DEPTH = 16
 SHORTCUTS_PER_ARC = 64
 
@@ -69,6 +70,8 @@ def shortest_path_tree(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     The result is (kind, id, hops, via_kind, via_id), the last two being the least neighbour that is
     one hop nearer. A level's neighbours lie within one hop of it, so only two levels are looked at.
+    Once the search has passed its peak, the arcs into settled vertices are dropped, and again each
+    time its depth has doubled, so that a long tail of levels reads only what is left.
     """
     arcs = edges.select(
         fan_out(
@@ -81,7 +84,13 @@ def shortest_path_tree(origins: DataFrame, edges: DataFrame) -> DataFrame:
         origins.selectExpr(*vertex, "string(NULL) AS via_kind", "bigint(NULL) AS via_id")
     )
     found, earlier = [level.rows.withColumn("hops", F.lit(0))], []
+    settled, pruned_at, write_arcs = 0, 0, snapshot
     for hops in count(1):
+        settled += level.count
+        if settled > SETTLED_PER_FRONTIER * level.count and hops >= 2 * pruned_at:
+            done = union_all(found).select(*vertex)
+            left = write_arcs(skew_join(arcs, done, vertex, "left_anti"))
+            arcs, pruned_at, write_arcs = left.rows, hops, left.replaced_by
         frontier = level.rows.select(*vertex)
         level = snapshot(
             skew_join(arcs, frontier.toDF(*via), via, "left_semi")
@@ -113,7 +122,8 @@ def follow_to_root(pointers: DataFrame) -> DataFrame:
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_done, true) AS done",
             )
-        state = snapshot(jumped.union(state.rows.where("done")), finished=F.count_if("done"))
+        jumped = jumped.union(state.rows.where("done"))
+        state = state.replaced_by(jumped, finished=F.count_if("done"))
         # While any chain with an end is unfinished, every pass finishes at least one node.
         if state.totals["finished"] in (finished, state.count):
             return state.rows.selectExpr(

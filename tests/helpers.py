@@ -29,8 +29,8 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The bytes that the tasks of an action read from files. Nothing else may run meanwhile."""
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the tasks of an action read from files. Nothing else may run meanwhile."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextJobId()
     action()
@@ -38,7 +38,7 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = range(first, context.dagScheduler().nextJobId())
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 def run_all(action: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:

@@ -3,14 +3,20 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from firmlink.operators import traversal
 from firmlink.operators.communities import communities
-from firmlink.operators.components import connected_components, cyclic_components
+from firmlink.operators.components import (
+    connected_components,
+    cyclic_components,
+    separated_components,
+)
 from firmlink.operators.pagerank import pagerank
-from tests.helpers import frame, rows
+from firmlink.scratch import materialize, shared_folder
+from tests.helpers import frame, rows, rows_read
 
 ARCS = "src long, dst long"
 
@@ -81,6 +87,35 @@ def test_components_of_a_hub_a_long_chain_and_scattered_edges(spark):
     assert rows(connected_components(frame(spark, ARCS, edges))) == expected
 
 
+def test_no_component_holds_a_pair_that_must_stay_apart(spark):
+    edges = [(1, 2, 1), (2, 3, 1), (3, 4, 5), (0, 1, 1), (1, 4, 9), (7, 8, 1)]
+    apart = frame(spark, ARCS, [(1, 4), (0, 8), (7, 7)])
+    found = separated_components(frame(spark, f"{ARCS}, weight long", edges), apart)
+    assert dict(rows(found, "node", "component")) == {0: 0, 1: 0, 2: 2, 3: 2, 4: 2, 7: 7, 8: 7}
+
+
+def test_a_loop_leaves_only_the_table_of_its_last_pass(spark):
+    def tables():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("intermediate-*/*"))
+
+    before = tables()
+    traversal.follow_to_root(frame(spark, "node long, parent long", chain(0, 30)))
+    assert len(tables() - before) == 1
+
+
+def test_a_long_tail_of_levels_does_not_read_the_settled_arcs_again(spark):
+    star = spark.range(10_000).selectExpr("0L AS src", "xxhash64(id) AS dst")
+    kinds = ("'company' AS src_kind", "'company' AS dst_kind")
+    edges = materialize(star.union(frame(spark, ARCS, chain(0, 20))).selectExpr("*", *kinds))
+    origin = frame(spark, "kind string, id long", [("company", 0)])
+
+    def search():
+        tail = traversal.shortest_path_tree(origin, edges).where("hops > 1")
+        assert rows(tail, "id", "hops", "via_id") == [(n, n, n - 1) for n in range(2, 21)]
+
+    assert rows_read(spark, search) < 14 * edges.count()
+
+
 @pytest.mark.parametrize("first_search_rows", [400, 10**6])
 def test_cycles_are_the_same_from_a_few_pivots_as_from_all(spark, first_search_rows):
     rings = [
@@ -123,3 +158,10 @@ def test_planted_communities_are_recovered(spark):
     for node, community in rows(communities(frame(spark, f"{ARCS}, weight long", edges))):
         groups[community].append(node)
     assert sorted(groups.values()) == [list(range(first, first + 15)) for first in (0, 15, 30, 45)]
+
+
+def test_communities_merge_for_as_many_passes_as_it_takes(brisk):
+    # Only the lightest node of the path can join its neighbour in a pass, so it takes twelve.
+    edges = [(node, node + 1, 4**node) for node in range(13)] + [(100, 101, 4**20)]
+    found = dict(rows(communities(frame(brisk, f"{ARCS}, weight long", edges))))
+    assert len({found[node] for node in range(14)}) == 1 and found[0] != found[100] == found[101]

@@ -30,7 +30,7 @@ from firmlink.sources import messages
 from firmlink.streaming import monitors
 from firmlink.streaming.consumer import Consumer
 from firmlink.streaming.loaders import graph_loader, node_loader
-from tests.helpers import bytes_read, frame, rows, run_all
+from tests.helpers import frame, rows, rows_read, run_all
 from tests.sql_check import assert_matches_definition
 from tests.story import company, stint
 
@@ -211,7 +211,7 @@ def compacted(spark, tmp_path_factory):
 def test_a_small_batch_reads_no_more_of_a_tenfold_store(spark, compacted, name):
     batch = as_messages(spark, 1, persons=[stint(4, 4, None)], companies=[company(5, "Elm")])
     small, large = (
-        bytes_read(spark, partial(compacted[name, size].result().process, batch))
+        rows_read(spark, partial(compacted[name, size].result().process, batch))
         for size in (2_000, 20_000)
     )
     assert 0 < large < 1.5 * small
