@@ -1,16 +1,15 @@
 """Finding the company ids that stand for one real company.
 
-Organizations with the same name, legal form aside, are compared with the best-staffed of them, and
-the best-staffed bearers of similar names with each other. The comparisons are therefore linear in
-the number of namesakes. Evidence adds up to a score:
+Organizations with the same or a similar name, legal form aside, form a block. Each is compared with
+the next in its block by headcount, and with the next that has employed one of its people. The
+comparisons are therefore linear in the jobs, however common a name is. Evidence adds up to a score:
 
-    the same name             2      or 0 if it is so common that it identifies nobody
-    a similar name            1      likewise
-    people in common          up to 4, by their share of the lesser company's people
-    headcounts within 2x      1
-    headcounts beyond 5x     -1
+    the name            up to 1.5; less the more the names differ and the more companies bear them
+    people in common    up to 4, by their share of the lesser company's people
+    the headcounts      from 1.5 if they are large and equal, down to -1 at a ratio of 5
 
-A score of 2 merges, unless one of the two bought the other.
+A score of 2 links two ids, so a name alone never does. Linked ids are one company, except that a
+buyer and a company that it bought always stay apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 from firmlink.functions.text import fold_text, plain_words
 from firmlink.graph import Graph
 from firmlink.model import ACQUIRED, JOB_KEY
+from firmlink.operators.components import separated_components
 from firmlink.operators.joins import skew_join
+from firmlink.operators.ordered import group_size, previous, scan_groups
 from firmlink.operators.rows import both_directions
 from firmlink.operators.similarity import similar_texts
-from firmlink.operators.traversal import follow_to_root
 from firmlink.scratch import materialize
 from firmlink.tables import EDGE_KEY
 
@@ -36,7 +36,6 @@ PLACEHOLDERS = (
     "confidential", "freelance", "n a", "none", "private practice", "self employed", "undisclosed",
     "unknown",
 )
-COMMON_NAME_BEARERS = 10
 MERGE_SCORE = 2.0
 
 
@@ -49,38 +48,30 @@ def similar_names(organizations: DataFrame, threshold: float = 0.8) -> DataFrame
 def resolve_companies(graph: Graph, merge_score: float = MERGE_SCORE) -> DataFrame:
     """One row per organization with `canonical_id`, the id that stands for its real company.
 
-    A merged organization also has the `matched_id` it was compared with, and that comparison's
-    `name_similarity`, `shared_people` and `score`.
+    That is the id with the most people, and among equals the least. An organization that is merged
+    with others also has its best link: `matched_id`, `name_similarity`, `shared_people`, `score`.
     """
     jobs = materialize(graph.all_jobs.select(*JOB_KEY))
-    companies = materialize(
-        graph.organizations.join(jobs.groupBy("company_id").count(), "company_id", "left").select(
-            "company_id",
-            "company_name",
-            _bare_name("company_name").alias("name"),
-            # The least of these is the best-staffed company, and among equals the least id.
-            F.expr(
-                "struct(-coalesce(count, 0) AS minus_people, company_id AS id, headcount) AS own"
-            ),
-        )
-    )
-    pairs = materialize(_comparisons(companies.where("name != ''")))
-    traded = both_directions(graph.deals.toDF("src", "dst")).toDF("company_id", "matched_id")
-    evidence = ("score", "matched_id", "name_similarity", "shared_people")
-    matches = materialize(
-        _scored(pairs, jobs)
-        .where(F.col("score") >= merge_score)
-        .join(traded, traded.columns, "left_anti")
-        .groupBy("company_id")
-        .agg(F.max(F.struct(*evidence)).alias("best"))
-        .select("company_id", "best.*")
+    staffed = graph.organizations.join(jobs.groupBy("company_id").count(), "company_id", "left")
+    name, people = _bare_name("company_name").alias("name"), F.expr("coalesce(count, 0) AS people")
+    companies = materialize(staffed.select("company_id", "company_name", "headcount", name, people))
+    pairs = materialize(_comparisons(materialize(_block_members(companies)), jobs))
+    links = materialize(_scored(pairs, jobs).where(F.col("weight") >= merge_score))
+
+    groups = separated_components(links, apart=graph.deals)
+    groups = materialize(groups.selectExpr("node AS company_id", "component"))
+    leader = F.expr("min(struct(-people, company_id)).company_id AS leader")
+    leaders = companies.join(groups, "company_id").groupBy("component").agg(leader)
+    arcs = skew_join(both_directions(links), groups.toDF("dst", "their_component"), "dst")
+    evidence = "struct(weight AS score, dst AS matched_id, name_similarity, shared_people)"
+    merged = (
+        skew_join(arcs.withColumnRenamed("src", "company_id"), groups, "company_id")
+        .where("component = their_component")
+        .groupBy("company_id", "component")
+        .agg(F.expr(f"max({evidence}) AS best"))
     )
-    roots = follow_to_root(matches.selectExpr("company_id AS node", "matched_id AS parent"))
-    merged = matches.join(roots.selectExpr("node AS company_id", "root"), "company_id")
-    return companies.join(merged, "company_id", "left").select(
-        "company_id", "company_name", F.coalesce(
-            "root", "company_id"
-        ).alias("canonical_id"), *evidence
+    return companies.join(skew_join(merged, leaders, "component"), "company_id", "left").selectExpr(
+        "company_id", "company_name", "coalesce(leader, company_id) AS canonical_id", "best.*"
     )
 
 
@@ -104,43 +95,63 @@ def _bare_name(column: str) -> Column:
     return F.regexp_replace(plain_words(column), f"(?: (?:{'|'.join(LEGAL_FORMS)})){{1,4}}$", "")
 
 
-def _comparisons(companies: DataFrame) -> DataFrame:
-    """(own, other, name_similarity, is_common); `other` is the better-staffed of the two."""
-    is_common = (F.count("*") >= COMMON_NAME_BEARERS) | F.col("name").isin(*PLACEHOLDERS)
-    names = companies.groupBy("name").agg(F.min("own").alias("other"), is_common.alias("is_common"))
-    namesakes = (
-        skew_join(companies, names, "name")
-        .where("own.id != other.id")
-        .selectExpr("own", "other", "1D AS name_similarity", "is_common")
-    )
-    similar = similar_texts(companies.select("name"))
+def _block_members(companies: DataFrame) -> DataFrame:
+    """Each company, as `own`, in the block of its name and of every similar, more common name."""
+    named = companies.where(~F.col("name").isin("", *PLACEHOLDERS))
+    names = materialize(named.groupBy("name").count())
+    similar = similar_texts(names.select("name"))
     for side in "ab":
-        similar = skew_join(similar, names.toDF(side, f"first_{side}", f"common_{side}"), side)
-    return namesakes.union(
-        similar.selectExpr(
-            "greatest(first_a, first_b) AS own",
-            "least(first_a, first_b) AS other",
-            "similarity",
-            "common_a OR common_b",
+        similar = skew_join(similar, names.toDF(side, f"{side}_bearers"), side)
+    blocks = similar.selectExpr(
+        "if(a_bearers < b_bearers, a, b) AS name",
+        "if(a_bearers < b_bearers, b, a) AS block",
+        "similarity",
+        "a_bearers + b_bearers AS bearers",
+    ).union(names.selectExpr("name", "name", "1D", "count"))
+    own = F.struct("people", "company_id", "headcount", "name", "similarity", "bearers")
+    members = skew_join(named, blocks, "name")
+    return members.select("block", "company_id", "headcount", own.alias("own"))
+
+
+def _comparisons(members: DataFrame, jobs: DataFrame) -> DataFrame:
+    """(src, dst) with the evidence of their names and sizes; `src` has the fewer people."""
+    neighbour = previous("own")
+    by_size = scan_groups(
+        members, ["block"], ["headcount", "company_id"], before=neighbour, size=group_size()
+    )
+    by_size = materialize(by_size.where("size > 1"))
+    staff = materialize(skew_join(jobs, by_size.select("block", "company_id", "own"), "company_id"))
+    by_person = scan_groups(staff, ["block", "person_id"], ["company_id"], before=neighbour)
+
+    similarity = "if(a.name = b.name, 1, a.similarity * b.similarity)"
+    rarity = "1 / (1 + log10(greatest(a.bearers, b.bearers) / 2))"
+    gap = "abs(ln(a.headcount) - ln(b.headcount))"
+    coincidence = f"least(log10(least(a.headcount, b.headcount)) / 2, 1.5) * exp(-10 * {gap})"
+    return (
+        by_size.select("own", "before")
+        .union(by_person.select("own", "before"))
+        .where("before IS NOT NULL")
+        .selectExpr("least(own, before.own) AS a", "greatest(own, before.own) AS b")
+        .groupBy(F.expr("a.company_id AS src"), F.expr("b.company_id AS dst"))
+        .agg(
+            F.expr(f"max({similarity}) AS name_similarity"),
+            F.expr(f"max(1.5 * {similarity} * {rarity}) AS by_name"),
+            F.expr(f"coalesce(max({coincidence} - least({gap} / ln(5), 1)), 0) AS by_size"),
         )
     )
 
 
 def _scored(pairs: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add `shared_people` and `score`. Only the lesser company's people are looked up."""
-    pairs = pairs.selectExpr("*", "own.id AS company_id", "other.id AS matched_id")
-    shared = (
-        skew_join(jobs, pairs, "company_id")
-        .join(jobs.toDF("person_id", "matched_id"), ["person_id", "matched_id"], "left_semi")
-        .groupBy("company_id", "matched_id")
-        .agg(F.count("*").alias("shared_people"))
+    """Add `shared_people`, and the score as `weight`. Only the people of `src` are looked up."""
+    staff = skew_join(jobs.toDF("person_id", "src"), pairs.select("src", "dst"), "src")
+    theirs = jobs.toDF("person_id", "dst").withColumn("is_shared", F.lit(True))
+    overlaps = (
+        skew_join(staff, theirs, ["person_id", "dst"], "left")
+        .groupBy("src", "dst")
+        .agg(F.count("is_shared").alias("shared_people"), F.count("*").alias("people"))
     )
-    name = F.when(F.col("is_common"), 0).when(F.col("name_similarity") == 1, 2).otherwise(1)
-    people = F.expr("4 * sqrt(shared_people / (3 - own.minus_people))")
-    ratio = F.expr("exp(abs(ln(own.headcount) - ln(other.headcount)))")
-    size = F.when(ratio <= 2, 1).when(ratio > 5, -1).otherwise(0)
     return (
-        pairs.join(shared, ["company_id", "matched_id"], "left")
-        .fillna(0, "shared_people")
-        .withColumn("score", name + people + size)
+        pairs.join(overlaps, ["src", "dst"], "left")
+        .fillna(0, ["shared_people", "people"])
+        .withColumn("weight", F.expr("by_name + by_size + 4 * sqrt(shared_people / (people + 3))"))
     )
