@@ -1,10 +1,11 @@
 """Predicting which companies a person will join, from the moves that others have made.
 
-A company scores by the share of moves into or out of one of the person's recent employers that
-involve it. Shares resting on few moves lean toward the company's general popularity, which is also
-a source of its own, so that every person gets a full list.
+A company scores by the share of moves into or out of one of the person's employers that involve it,
+and an employer counts the less the further back it lies. Shares resting on few moves lean toward
+the company's general popularity, which is also a source of its own, so every list is full.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,17 +18,31 @@ from firmlink.operators.ordered import group_size, previous, row_number, scan_gr
 from firmlink.operators.rows import both_directions
 from firmlink.scratch import Snapshot, materialize, snapshot
 
-# How much the last employer counts, the one before, and the one before that.
-RECENCY_WEIGHTS = (1.0, 0.7, 0.5)
-POPULARITY_WEIGHT = 0.5
-PRIOR_MOVES = 10
-
 # A source of suggestions is either an employer or general popularity.
 _SOURCE = ("source_id", "is_general")
 
 
+@dataclass(frozen=True)
+class Weights:
+    """How much the sources count, where the last employer counts 1.
+
+    Attributes:
+        decay: What each earlier employer counts, as a share of the next.
+        popularity: What general popularity counts; above 0.
+        prior_moves: The moves by which popularity smooths an employer's own.
+    """
+
+    decay: float = 0.7
+    popularity: float = 0.5
+    prior_moves: float = 10.0
+
+
 def predict_next_employer(
-    company_ids: DataFrame, employments: DataFrame, before: date, count: int = 5
+    company_ids: DataFrame,
+    employments: DataFrame,
+    before: date,
+    count: int = 5,
+    weights: Weights = Weights(),
 ) -> DataFrame:
     """(person_id, rank_no, company_id): the `count` likeliest new employers of each person.
 
@@ -51,14 +66,17 @@ def predict_next_employer(
             employers=group_size(),
         )
     )
-    suggestions = materialize(_ranked_suggestions(careers))
+    suggestions = materialize(_ranked_suggestions(careers, weights.prior_moves))
 
     # A company scores its best over the sources, and a person rules out only their own employers.
     # So the first `count + employers` suggestions of each source hold the person's best `count`.
+    # The kth has a share of at most 1 / k, and is futile once that cannot beat the popularity of
+    # even a single job. So a long career reads long lists for only its last few dozen employers.
+    useful = F.floor(F.col("weight") * (careers.count / weights.popularity)) + 1
+    depth = F.least(F.col("employers") + count, F.col("length"), useful)
     lengths = suggestions.where("position = 1").select(*_SOURCE, "length")
-    wanted = skew_join(_sources(careers.rows), lengths, _SOURCE).withColumn(
-        "position", F.expr(f"explode(sequence(1L, least(employers + {count}, length)))")
-    )
+    sources = skew_join(_sources(careers.rows, weights), lengths, _SOURCE)
+    wanted = sources.withColumn("position", F.explode(F.sequence(F.lit(1), depth)))
     offered = skew_join(wanted, suggestions.drop("length"), [*_SOURCE, "position"])
     scored = (
         offered.select(*JOB_KEY, F.expr("weight * share AS score"))
@@ -71,7 +89,7 @@ def predict_next_employer(
     return best.select("person_id", "rank_no", "company_id")
 
 
-def _ranked_suggestions(careers: Snapshot) -> DataFrame:
+def _ranked_suggestions(careers: Snapshot, prior_moves: float) -> DataFrame:
     """Each source's companies with their `share`, their `position` and the list's `length`."""
     popularity = careers.rows.groupBy("company_id").agg(
         (F.count("*") / max(careers.count, 1)).alias("popularity")
@@ -83,7 +101,7 @@ def _ranked_suggestions(careers: Snapshot) -> DataFrame:
         "id AS source_id",
         "false AS is_general",
         "company_id",
-        f"(moves + {PRIOR_MOVES} * popularity) / (total + {PRIOR_MOVES}) AS share",
+        f"(moves + {prior_moves}D * popularity) / (total + {prior_moves}D) AS share",
     )
     general = popularity.selectExpr("0L", "true", "company_id", "popularity")
     shares = materialize(by_employer.union(general)).withColumn("descending", -F.col("share"))
@@ -92,17 +110,17 @@ def _ranked_suggestions(careers: Snapshot) -> DataFrame:
     ).drop("descending")
 
 
-def _sources(careers: DataFrame) -> DataFrame:
+def _sources(careers: DataFrame, weights: Weights) -> DataFrame:
     """Each person's sources with their `weight`."""
-    age = F.expr("int(employers - number)")
-    recent = careers.where(age < len(RECENCY_WEIGHTS)).select(
+    age = F.expr("employers - number")
+    own = careers.select(
         "person_id",
         "employers",
         F.col("company_id").alias("source_id"),
         F.lit(False).alias("is_general"),
-        F.get(F.lit(list(RECENCY_WEIGHTS)), age).alias("weight"),
+        F.pow(weights.decay, age).alias("weight"),
     )
     general = careers.where(age == 0).select(
-        "person_id", "employers", F.lit(0), F.lit(True), F.lit(POPULARITY_WEIGHT)
+        "person_id", "employers", F.lit(0), F.lit(True), F.lit(weights.popularity)
     )
-    return recent.union(general)
+    return own.union(general)

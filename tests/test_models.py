@@ -7,43 +7,47 @@ import math
 import shutil
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import islice
+from itertools import islice, pairwise
+from pathlib import Path
 from statistics import mean, median
 
 import pytest
 
 from firmlink import RecordGraph
-from firmlink.learning import duplicates, occupations
-from firmlink.plans import models
+from firmlink.learning import acquirer, duplicates, next_employer, occupations
+from firmlink.plans import models, reports
+from firmlink.scratch import shared_folder
 from tests.helpers import frame, rows, run_all
 from tests.sql_check import assert_same_rows, connect, query
 
-PREDICTORS = ("impute_headcount", "predict_next_employer", "predict_acquirer")
+PREDICTORS = ("impute_headcount", "predict_acquirer", "predict_next_employer")
 GROUPINGS = ("company_communities", "cluster_job_titles", "staff_by_occupation", "occupation_moves")
 
-# Everything that the predictors must not learn from is replaced.
+# For each of the predictors, a table in which all that it must not learn from is replaced.
 SCRAMBLED = {
     "companies": "if(company_id % 5 = 0 AND headcount >= 0, 77777, headcount) AS headcount",
     "acquisitions": """if(acquired_company_id % 5 = 0 AND parent_company_id <> acquired_company_id
         AND parent_company_id IN (SELECT company_id FROM companies), 101, parent_company_id)
         AS parent_company_id""",
+    "employments": "if(start_date >= '2022', 101, company_id) AS company_id, 'soon' AS end_date",
 }
 
 
 @pytest.fixture(scope="module")
-def scrambled_dir(awkward_dir, tmp_path_factory):
-    folder = shutil.copytree(awkward_dir, tmp_path_factory.mktemp("models") / "scrambled")
-    for table, column in SCRAMBLED.items():
+def scrambled_dirs(awkward_dir, tmp_path_factory):
+    folders = {name: str(tmp_path_factory.mktemp("models") / name) for name in PREDICTORS}
+    for folder, (table, column) in zip(folders.values(), SCRAMBLED.items(), strict=True):
+        shutil.copytree(awkward_dir, folder)
         statement = f"COPY (SELECT * REPLACE ({column}) FROM {table}) TO '{folder}/{table}.parquet'"
         connect(awkward_dir).execute(statement)
-    return str(folder)
+    return folders
 
 
 @pytest.fixture(scope="module")
-def output(spark, medium_dir, awkward_dir, scrambled_dir):
+def output(spark, medium_dir, awkward_dir, scrambled_dirs):
     cases = [(name, medium_dir) for name in GROUPINGS + PREDICTORS]
     cases += [(name, awkward_dir) for name in PREDICTORS]
-    cases += [("impute_headcount", scrambled_dir), ("predict_acquirer", scrambled_dir)]
+    cases += scrambled_dirs.items()
     runs = run_all(lambda case: rows(getattr(models, case[0])(spark, case[1])), cases)
     return lambda name, data_dir: runs[name, data_dir].result()
 
@@ -123,6 +127,29 @@ def test_every_person_gets_five_new_employers(output, awkward_dir):
         assert len(proposed[person]) == min(5, len(employers - own))
 
 
+def test_even_the_first_of_many_employers_gives_suggestions(spark):
+    careers = {1: [10, 11, 12, 13, 14], 2: [10, 99]} | {n: [n] for n in range(20, 80)}
+    jobs = [(p, c, f"{2000 + n}-01-01") for p, own in careers.items() for n, c in enumerate(own)]
+    employments = frame(spark, "person_id long, company_id long, start_date string", jobs)
+    known = spark.range(100).toDF("company_id")
+    proposed = next_employer.predict_next_employer(known, employments, date(2022, 1, 1), count=2)
+    assert ranked_lists(rows(proposed))[1] == [99, 20]
+
+
+def test_even_two_known_deals_are_learned_from(spark):
+    # In both deals staff came from the buyer, while untrained weights favour where they went.
+    moves = [(100 + n, n) for n in (1, 2, 3)] + [(n, 200 + n) for n in (1, 2, 3)]
+    jobs = [
+        (person, company, date(2000 + step, 1, 1), None)
+        for person, move in enumerate(moves)
+        for step, company in enumerate(move)
+    ]
+    stints = frame(spark, "person_id long, company_id long, start_day date, end_day date", jobs)
+    deals = frame(spark, "parent long, acquired long", [(101, 1), (102, 2)])
+    proposed = acquirer.predict_acquirer(spark.range(3, 4), deals, spark.range(300), stints, 1)
+    assert rows(proposed) == [(3, 1, 103)]
+
+
 def test_acquirers_beat_the_most_frequent_buyers(output, medium_dir):
     hidden = hidden_buyers(medium_dir)
     visible = query(medium_dir, "FROM deals WHERE parent <> acquired AND acquired % 5 <> 0")
@@ -144,12 +171,12 @@ def test_every_target_gets_five_other_organizations(output, awkward_dir):
     )
 
 
-@pytest.mark.parametrize("name", ["impute_headcount", "predict_acquirer"])
-def test_held_out_answers_do_not_influence_predictions(output, awkward_dir, scrambled_dir, name):
+@pytest.mark.parametrize("name", PREDICTORS)
+def test_held_out_answers_do_not_influence_predictions(output, awkward_dir, scrambled_dirs, name):
     def predictions(data_dir):
         return [(*row[:2], row[-1]) for row in output(name, data_dir)]
 
-    assert_same_rows(predictions(scrambled_dir), predictions(awkward_dir))
+    assert_same_rows(predictions(scrambled_dirs[name]), predictions(awkward_dir))
 
 
 def test_labour_markets_keep_far_more_moves_inside_than_chance_would(output, medium_dir):
@@ -186,6 +213,8 @@ def test_decorated_titles_join_their_plain_form(spark):
         "Trainee": "trainee",
         "Trainee Welder": "welder",
         "Chargé d'études": "chargé d études",
+        "Head of Research and Development": "head of research and development",
+        "Acting Head of Research and Development (nights)": "head of research and development",
     }
     records = [*titles, None, "", " - "] + ["Pastry Chef", "Data Engineer", "Trainee"] * 3
     found = occupations.cluster_titles(
@@ -210,30 +239,63 @@ def test_staff_and_moves_by_occupation_equal_a_plain_count(output, medium_dir):
     staff = Counter(
         (company, occupation[t]) for (_, company), t in last_title.items() if t in occupation
     )
-    assert {row[:2]: row[2] for row in output("staff_by_occupation", medium_dir)} == staff
+    totals = Counter(company for company, _ in staff.elements())
+    shares = [(*key, people, people / totals[key[0]]) for key, people in staff.items()]
+    assert_same_rows(output("staff_by_occupation", medium_dir), shares)
 
     steps = [
-        (person, occupation[t]) for person, _, t, start, _ in stints if start and t in occupation
+        (person, occupation[title], company)
+        for person, company, title, start, _ in stints
+        if start and title in occupation
     ]
-    moves = Counter((a[1], b[1]) for a, b in zip(steps, steps[1:]) if a[0] == b[0])
-    assert {row[:2]: row[2] for row in output("occupation_moves", medium_dir)} == moves
-
-
-def test_duplicates_are_merged_on_evidence_and_their_edges_move(spark):
+    changes = defaultdict(list)
+    for before, after in pairwise(steps):
+        if before[0] == after[0]:
+            changes[before[1], after[1]].append(before[2] != after[2])
+    moves = [(*key, len(changed), sum(changed)) for key, changed in changes.items()]
+    assert_same_rows(output("occupation_moves", medium_dir), moves)
+
+
+def test_the_duplicates_job_keeps_deals_apart_and_writes_the_edges_of_the_merged(spark, medium_dir):
+    before = set(Path(shared_folder(spark).removeprefix("file:")).glob("resolved-*"))
+    resolved = models.resolve_duplicate_companies(spark, medium_dir)
+    canonical = dict(rows(resolved, "company_id", "canonical_id"))
+    assert [(key,) for key in canonical] == query(medium_dir, "FROM known ORDER BY 1")
+    leaders = set(canonical.values())
+    assert {canonical[key] for key in leaders} == leaders < set(canonical)
+
+    expected = Counter()
+    for kind, src, dst in rows(reports.all_edges(spark, medium_dir)):
+        new = canonical[src] if kind == "ACQUIRED" else src, canonical.get(dst, dst)
+        assert kind != "ACQUIRED" or (new[0] == new[1]) == (src == dst)
+        expected[kind, *new] += new != (src, dst)
+    (folder,) = set(Path(shared_folder(spark).removeprefix("file:")).glob("resolved-*")) - before
+    written = rows(spark.read.parquet(f"{folder}/edges"))
+    assert written == sorted((*edge, moved) for edge, moved in expected.items())
+
+
+def test_duplicates_are_merged_on_evidence_and_never_by_name_alone(spark):
     companies = {
-        1: ("Hornbeam Logistics Ltd", 40),
+        1: ("Hornbeam Logistics Ltd", 400),
         2: ("HORNBEAM_LOGISTICS, Inc.", None),
-        3: ("Hornbeam Logistic", 45),
+        3: ("Hornbeam Logistic", 398),
         4: ("Hornbeam Logistics", 9000),
-        5: ("Hornbeam Logistics GmbH", 40),
+        5: ("Hornbeam Logistics GmbH", 403),
         6: ("Self-employed", 1),
         7: ("self employed", 1),
-        8: ("Rowan Foods", 2),
-        9: ("Rowan Foods", 500),
+        8: ("Rowan Foods", None),
+        9: ("Rowan Foods", None),
         10: (None, 1),
         11: ("", 1),
+        12: ("Acme Tools", 5),
+        13: ("Acme Tools", 6),
+        14: ("Acme Tools", 7),
     }
-    jobs = [(2, 1), (21, 1), (21, 2), (22, 8), (22, 9), (23, 9)]
+    crowds = {100: ("Nine Elms", 9), 200: ("Ten Oaks", 10), 1000: ("Many Pines", 3000)}
+    for first, (name, size) in crowds.items():
+        companies |= dict.fromkeys(range(first, first + size), (name, 5000))
+    jobs = [(20, 1), (21, 1), (21, 2), (22, 6), (22, 7), *((n, 13) for n in range(50, 90))]
+    jobs += [(person, company) for person in range(30, 40) for company in (12, 14)]
     graph = RecordGraph(
         frame(
             spark,
@@ -253,13 +315,6 @@ def test_duplicates_are_merged_on_evidence_and_their_edges_move(spark):
         date(2024, 2, 1),
     )
     resolved = duplicates.resolve_companies(graph)
-    expected = {key: key for key in companies} | {2: 1, 3: 1, 8: 9}
-    assert rows(resolved, "company_id", "canonical_id") == sorted(expected.items())
-    assert rows(duplicates.repoint_edges(graph.edges, resolved)) == [
-        ("ACQUIRED", 1, 5, 0),
-        ("ACQUIRED", 1, 9, 1),
-        ("WORKS_AT", 2, 1, 0),
-        ("WORKS_AT", 21, 1, 1),
-        ("WORKS_AT", 22, 9, 1),
-        ("WORKS_AT", 23, 9, 0),
-    ]
+    expected = {key: key for key in companies} | {2: 1, 3: 1, 14: 12}
+    expected |= dict.fromkeys(range(100, 109), 100) | dict.fromkeys(range(200, 210), 200)
+    assert dict(rows(resolved, "company_id", "canonical_id")) == expected
