@@ -46,7 +46,8 @@ class UnigramCounter(dict):
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY, True)
         self._byte_fallback = byte_fallback
-        self._pieces_span_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in scores)
+        spanning = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in scores)
+        self._pieces_span_words = spanning or not (SPACE in scores or byte_fallback)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
