@@ -42,6 +42,7 @@ FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related replies reply
     search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 STATE_WORDS = frozenset("category has is no tag with without".split())
 
 _MARKUP = re.compile(
@@ -67,13 +68,15 @@ def _zone_within(name: str, attributes: str, outer: Zone) -> Zone:
         return outer
 
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    parts = (re.split("[^a-z]+", label) for label in labels)
+    parts = [re.split("[^a-z]+", label) for label in labels]
     words = {word for part in parts if part[0] not in STATE_WORDS for word in part}
     is_page_header = (name == "header" or "header" in words) and outer == Zone.UNMARKED
     if name in FURNITURE_ELEMENTS or is_page_header or not FURNITURE_WORDS.isdisjoint(words):
         return Zone.FURNITURE
     if "article" in (name, values.get("role")) or values.get("itemprop") == "articlebody":
         return Zone.ARTICLE
+    if any(first in CONTENT_WORDS and {*rest} <= {"body", "content"} for first, *rest in parts):
+        return max(outer, Zone.MAIN)
     return outer
 
 

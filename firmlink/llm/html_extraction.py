@@ -197,6 +197,10 @@ def _main_text(
     blocks = read_blocks(html)
     zones = [block.zone if rules.use_markup else Zone.UNMARKED for block in blocks]
     main_zone = max([Zone.UNMARKED, *zones])
+    # A page's only headline belongs to the article even if it stands just outside.
+    headlines = [number for number, block in enumerate(blocks) if "h1" in block.tags]
+    if len(headlines) == 1 and zones[headlines[0]] != Zone.FURNITURE:
+        zones[headlines[0]] = main_zone
     inside, outside = [], []
     for block, zone, pages in zip(blocks, zones, _spreads(blocks, repeats or [], rules.covered)):
         (inside if zone == main_zone else outside).append((block.text, pages))

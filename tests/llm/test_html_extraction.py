@@ -53,7 +53,10 @@ CASES = {
         *(unmarked_page("small", n) for n in (0, 8)),
         unmarked_page("small", 16, prose(("large", "advert", 0), 14)),
     ],
-    "marked": [marked_page(n) for n in range(8)],
+    "marked": [
+        *map(marked_page, range(8)),
+        (None, '<p>Top<h1>Title</h1><div class="post-body">Text</div><p>Reply', "Title\nText"),
+    ],
     "odd": [
         *[("http://a.example/", f"<p>{_QUOTE}", _QUOTE)] * 2,
         *[(url, f"<p>{_QUOTE}<p>{url}", f"{_QUOTE}\n{url}") for url in (None, "no host")],
