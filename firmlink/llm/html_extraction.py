@@ -205,9 +205,10 @@ def _main_text(
     for block, zone, pages in zip(blocks, zones, _spreads(blocks, repeats or [], rules.covered)):
         (inside if zone == main_zone else outside).append((block.text, pages))
 
-    copies = min((pages for _, pages in inside), default=1)
-    needed = partial(rules.pages_needed, main_zone, host_pages or 1, copies)
-    at_edge, within = needed(at_edge=True), needed(at_edge=False)
+    needed = partial(rules.pages_needed, main_zone, host_pages or 1)
+    widespread = needed(min((pages for _, pages in inside), default=1), at_edge=False)
+    copies = _copies([b for b in inside if main_zone == Zone.ARTICLE or b[1] < widespread])
+    at_edge, within = needed(copies, at_edge=True), needed(copies, at_edge=False)
     unique = [number for number, (_, pages) in enumerate(inside) if pages < at_edge]
     body = inside[unique[0] : unique[-1] + 1] if unique else []
     kept = [text for text, pages in body if pages < within]
@@ -215,6 +216,15 @@ def _main_text(
     return "\n".join(kept), len(blocks) - len(kept) - marked, marked
 
 
+def _copies(blocks: list[tuple[str, int]]) -> int:
+    """The most pages that hold more than half of the text of these (text, pages) blocks."""
+    left = sum(len(text) for text, _ in blocks) / 2
+    for text, pages in sorted(blocks, key=itemgetter(1)):
+        if (left := left - len(text)) <= 0:
+            return pages
+    return 1
+
+
 def _spreads(blocks: list[Block], repeats: list[dict], covered: float) -> list[int]:
     """Per block, the most pages such that repeats on so many cover that share of its words."""
     bounds, end = [], 0

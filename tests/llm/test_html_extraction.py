@@ -50,6 +50,7 @@ CASES = {
         *(unmarked_page("large", n) for n in range(60)),
         *(unmarked_page("large", n, prose(n, 20), _QUOTE, prose(-n, 20)) for n in range(60, 64)),
         *(unmarked_page("large", n, prose("mirrored", 50)) for n in (64, 72)),
+        *(unmarked_page("large", n, prose("revised", 50), prose(n, 20)) for n in (73, 74, 75)),
         *(unmarked_page("small", n) for n in (0, 8)),
         unmarked_page("small", 16, prose(("large", "advert", 0), 14)),
     ],

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from firmlink.llm import quality, queries
+from firmlink.llm.__main__ import main
 from firmlink.llm.quality import REPETITIVE, Rule, cheapest_order, check_quality, plan_cascade
 from tests.helpers import frame, rows
 from tests.llm import plain
@@ -96,6 +97,11 @@ def test_the_further_rules_agree_with_the_quality_labels(verdicts, medium_dir):
     assert judged.count((0, False)) > judged.count((0, True))
 
 
+def test_the_command_line_writes_the_result_of_a_job(spark, verdicts, medium_dir, tmp_path):
+    main(["quality_verdicts", "--data", medium_dir, "--out", str(tmp_path / "out")])
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == verdicts
+
+
 def test_clashing_columns_pass_through_and_no_rows_give_none(spark):
     docs = with_clashing_columns(frame(spark, DOCS, ODD_DOCS))
     assert untouched_columns(check_quality(docs)) == set(CLASHING) - {"kept"}
