@@ -25,6 +25,7 @@ from firmlink.filesystem import Location
 from firmlink.model import InputError
 from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import last_per_key
+from firmlink.scratch import concurrently
 
 BUCKET_ROWS = 1_000_000
 MAX_BUCKETS = 65_536
@@ -164,13 +165,16 @@ class Store:
         A table that is looked up by key is partitioned into buckets of about `bucket_rows` rows,
         so that a small load reads only the buckets of its own keys, however large the table is.
         """
+
+        def buckets_for(table: Table) -> int:
+            rows = self.scan(table).count() if table.looked_up_by else 0
+            return min(max(math.ceil(rows / bucket_rows), 1), MAX_BUCKETS)
+
+        needed = concurrently(self.spark, buckets_for, self.tables())
         with self.commit() as commit:
-            for listing in self._listings.values():
-                table, buckets = listing.table, 1
-                if table.looked_up_by:
-                    buckets = min(math.ceil(self.scan(table).count() / bucket_rows), MAX_BUCKETS)
+            for listing, buckets in zip(self._listings.values(), needed, strict=True):
                 if len(listing.parts) > 1 or buckets > listing.buckets:
-                    commit.replace(table, self.read(table), max(buckets, 1))
+                    commit.replace(listing.table, self.read(listing.table), buckets)
 
     def paths(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
