@@ -32,9 +32,9 @@ class Weights:
         prior_moves: The moves by which popularity smooths an employer's own.
     """
 
-    decay: float = 0.7
-    popularity: float = 0.5
-    prior_moves: float = 10.0
+    decay: float = 0.9
+    popularity: float = 1.0
+    prior_moves: float = 30.0
 
 
 def predict_next_employer(
@@ -71,7 +71,7 @@ def predict_next_employer(
     # A company scores its best over the sources, and a person rules out only their own employers.
     # So the first `count + employers` suggestions of each source hold the person's best `count`.
     # The kth has a share of at most 1 / k, and is futile once that cannot beat the popularity of
-    # even a single job. So a long career reads long lists for only its last few dozen employers.
+    # even a single job. So only a logarithmic number of a career's employers need long lists.
     useful = F.floor(F.col("weight") * (careers.count / weights.popularity)) + 1
     depth = F.least(F.col("employers") + count, F.col("length"), useful)
     lengths = suggestions.where("position = 1").select(*_SOURCE, "length")
