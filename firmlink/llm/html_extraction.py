@@ -27,6 +27,7 @@ from firmlink.llm.segments import KEY_SEGMENTS, Windows, shared_segments
 from firmlink.llm.suffixes import long_suffixes, suffix_array, terminated
 from firmlink.llm.texts import Texts
 from firmlink.operators.joins import skew_join
+from firmlink.scratch import temporary_tables
 
 _REPEATS = "array<struct<start: long, end: long, pages: long>>"
 
@@ -83,7 +84,8 @@ def extract_main_text(
     columns pass through, but for those with the name of an added one.
     """
     rows = _identified(pages, url, html)
-    repeats = repeated_runs(rows, rules.min_tokens, key_segments)
+    with temporary_tables(pages.sparkSession, keep_last=True):
+        repeats = repeated_runs(rows, rules.min_tokens, key_segments)
     source = readable(carried_names(pages)[html]).alias("html")
     extracted = with_computed(
         rows.join(repeats, "stream", "left"),
@@ -116,19 +118,25 @@ def repeated_runs(rows: DataFrame, min_tokens: int, key_segments: int = KEY_SEGM
     segments = shared_segments(streams.select("stream", "scope", "symbols"), windows, key_segments)
 
     # Pages that hold the same segments under a key collapse into one weighted row before the index.
-    holdings = segments.groupBy("key", "stream").agg(
-        F.sort_array(F.collect_set("symbols")).alias("segments")
+    several = (
+        segments.where("NOT alone")
+        .groupBy("key", "stream")
+        .agg(F.sort_array(F.collect_set("symbols")).alias("segments"))
     )
+    single = segments.where("alone").select("key", F.array("symbols"))
     counted = map_whole_groups(
-        holdings.groupBy("key", "segments").count(),
+        several.drop("stream").union(single).groupBy("key", "segments").count(),
         "key",
         "key long, symbols binary, first long, last long, pages long",
         partial(_count_pages, windows),
         chunk_bytes=256 << 10,
     )
+    digest = F.xxhash64("key", "symbols").alias("digest")
+    counted = checkpoint(counted.select(digest, "first", "last", "pages")).rows
+
     repeat = F.expr(f"struct(start + first AS start, start + last + {min_tokens} AS end, pages)")
     repeats = (
-        skew_join(segments, counted, ["key", "symbols"])
+        skew_join(segments.select(digest, "stream", "start"), counted, "digest")
         .groupBy("stream")
         .agg(F.collect_set(repeat).cast(_REPEATS).alias("repeats"))
     )

@@ -99,8 +99,9 @@ def shared_segments(
 
     `streams` has the binary `symbols`, and the longs `stream`, a hash that identifies a row, and
     `scope`. The result has its columns but `scope`, with `symbols` cut down to the segment at
-    `start`, and `key`. Each repeated window lies in exactly one segment of its stream, and equal
-    windows lie under one key. No key has more than `key_segments` different segments.
+    `start`. Each repeated window lies in exactly one segment of its row, and equal windows lie
+    under one `key`. No key has more than `key_segments` different segments. A segment that is
+    marked `alone` is the only one of its stream under its key.
     """
     anchors = map_chunks(
         streams.select("stream", "scope", "symbols"),
@@ -112,9 +113,14 @@ def shared_segments(
         anchors.withColumn("copies", F.expr("count(*) OVER (PARTITION BY key)"))
         .where("copies > 1 OR start < 0")
         .groupBy("stream")
-        .agg(F.expr("sort_array(collect_set(if(start < 0, ~start, start))) AS wanted"))
+        .agg(
+            F.expr("sort_array(collect_set(if(start < 0, ~start, start))) AS wanted"),
+            F.expr("count(*) AS listed"),
+        )
+        .selectExpr("stream", "wanted", "listed = size(wanted) AS unrepeated")
     )
-    schema = streams.drop("scope").schema.toDDL() + ", key long, start long, lead long"
+    added = "key long, start long, lead long, alone boolean"
+    schema = f"{streams.drop('scope').schema.toDDL()}, {added}"
     cut = map_chunks(streams.join(wanted.rows, "stream"), schema, partial(_cut_segments, windows))
     segments = checkpoint(cut).rows
     wanted.discard()
@@ -161,12 +167,15 @@ def _cut_segments(windows: Windows, batch: pa.RecordBatch) -> Columns:
     runs = {name: column[chosen] for name, column in runs.items()}
     lengths = runs["count"] + windows.length - 1
     content = symbols[ranges(offsets[runs["stream"]] + runs["start"], lengths)]
+    places = mix(runs["stream"].view(np.uint64)).view(np.int64) + runs["key"]
+    _, place_of, sharing = np.unique(places, return_inverse=True, return_counts=True)
     carried = batch.drop_columns(["symbols", "wanted"]).take(runs["stream"])
     return dict(zip(carried.column_names, carried.columns, strict=True)) | {
         "symbols": binary_array(content, offsets_of(lengths)),
         "key": runs["key"] ^ carried["scope"].to_numpy(),
         "start": runs["start"],
         "lead": runs["lead"],
+        "alone": (sharing[place_of] == 1) & carried["unrepeated"].to_numpy(zero_copy_only=False),
     }
 
 
