@@ -19,6 +19,7 @@ from firmlink.llm.columns import carried, carried_names, restored
 from firmlink.llm.runtime import Columns, checkpoint, map_whole_groups, with_computed
 from firmlink.llm.segments import KEY_SEGMENTS, Windows, shared_segments
 from firmlink.llm.suffixes import burrows_wheeler, long_suffixes, merge_transforms, terminated
+from firmlink.scratch import temporary_tables
 
 MIN_BYTES = 100
 SHARD_BYTES = 32 << 10
@@ -49,8 +50,21 @@ def remove_repeats(
     rank = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("rank")
     rows = docs.select(*carried(docs), rank).withColumn("stream", F.xxhash64("rank", symbols))
     streams = rows.select("rank", "stream", symbols, F.expr("0L AS scope"))
-    segments = shared_segments(streams, windows, key_segments)
+    with temporary_tables(docs.sparkSession, keep_last=True):
+        segments = shared_segments(streams, windows, key_segments)
+        removals = checkpoint(_removals(segments, windows, shard_bytes)).rows
 
+    gaps = """zip_with(
+        array_prepend(removed.end, 0L), array_append(removed.start, bigint(length(symbols))),
+        (low, high) -> string(substring(symbols, int(low + 1), int(high - low))))"""
+    removed = F.coalesce("removed", F.array()).alias("removed")
+    marked = rows.join(removals, ["rank", "stream"], "left").select(*rows.columns, symbols, removed)
+    kept = F.expr(f"binary(concat_ws('', {gaps}))")
+    return restored(marked, docs, removed=F.col("removed"), kept=kept)
+
+
+def _removals(segments: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
+    """(rank, stream, removed) for the documents that lose any bytes."""
     # Copies of a segment collapse before the shuffle: only the earliest can hold anything new.
     earliest = (
         segments.groupBy("key", "symbols")
@@ -65,7 +79,7 @@ def remove_repeats(
         chunk_bytes=SHARDS_PER_MERGE * shard_bytes,
     )
     examined = segments.selectExpr(
-        "rank", "stream", "start", f"start + length(symbols) - {min_bytes - 1} AS end"
+        "rank", "stream", "start", f"start + length(symbols) - {windows.length - 1} AS end"
     )
     verdicts = (
         examined.withColumn("sign", F.lit(1))
@@ -77,17 +91,9 @@ def remove_repeats(
         verdicts,
         F.col("runs"),
         "removed array<struct<start: long, end: long>>",
-        partial(_covered_spans, min_bytes),
+        partial(_covered_spans, windows.length),
     )
-    removals = checkpoint(spans.where("size(removed) > 0").drop("runs")).rows
-
-    gaps = """zip_with(
-        array_prepend(removed.end, 0L), array_append(removed.start, bigint(length(symbols))),
-        (low, high) -> string(substring(symbols, int(low + 1), int(high - low))))"""
-    removed = F.coalesce("removed", F.array()).alias("removed")
-    marked = rows.join(removals, ["rank", "stream"], "left").select(*rows.columns, symbols, removed)
-    kept = F.expr(f"binary(concat_ws('', {gaps}))")
-    return restored(marked, docs, removed=F.col("removed"), kept=kept)
+    return spans.where("size(removed) > 0").drop("runs")
 
 
 def _first_occurrences(windows: Windows, shard_bytes: int, segments: pa.RecordBatch) -> Columns:
