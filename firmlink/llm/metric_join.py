@@ -73,6 +73,7 @@ def linked_sets(
             break
         members = checkpoint(union_all(smaller)).rows
         cores.append(_core_links(members.where("in_core")))
+        members = members.where("NOT (in_core AND guest)")
 
     schema, join = "node long, leader long, links long", partial(_join_tiles, threshold)
     return union_all([map_whole_groups(union_all(tiles), "tile", schema, join), *cores])
@@ -80,7 +81,7 @@ def linked_sets(
 
 def _large_regions(members: DataFrame, region_weight: int) -> Snapshot:
     """The regions that exceed a tile or have no resident: their weights in tiles, and `step`."""
-    weight = f"size(elements) + {_ROW_WEIGHT}"
+    weight = f"least(size(elements) + {_ROW_WEIGHT}, {region_weight})"
     step = f"""CASE
         WHEN residents <= 1 OR is_core THEN NULL
         WHEN residents <= {_MUST_SHRINK_TO} * before THEN 'divide'
@@ -153,7 +154,7 @@ def _divided(members: DataFrame, radius: float, depth: int) -> DataFrame:
             "xxhash64(region, cell) AS region",
             *_SET,
             "guest OR cell != home AS guest",
-            "NOT guest AND home = 0 AS in_core",
+            "home = 0 AND cell = 0 AS in_core",
             "residents AS parent",
         )
     )
@@ -173,10 +174,15 @@ def _scattered(members: DataFrame) -> DataFrame:
 
 
 def _core_links(members: DataFrame) -> DataFrame:
-    """The links among the residents of each core, which has them all."""
-    cores = members.groupBy("region").agg(F.expr("min(node) leader"), F.expr("sum(copies) total"))
-    linked = skew_join(members, cores, "region").where("total > copies")
-    return linked.selectExpr("node", "leader", "total - copies AS links")
+    """The links of each core's residents with each other, and with the guests that lie in it."""
+    cores = members.groupBy("region").agg(
+        F.expr("min(node) AS leader"),
+        F.expr("sum(if(guest, 0, copies)) AS at_home"),
+        F.expr("sum(copies) AS total"),
+    )
+    links = "if(guest, at_home, total - copies) AS links"
+    counted = skew_join(members, cores, "region").selectExpr("node", "leader", links)
+    return counted.where("links > 0")
 
 
 def _tiled(members: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from firmlink.llm import queries
 from firmlink.llm.jaccard import Similarity, drop_near_duplicates, similar_groups
 from firmlink.llm.metric_join import REGION_WEIGHT, linked_sets
+from firmlink.scratch import materialize
 from tests.helpers import frame, rows, run_all
 from tests.llm import plain
 from tests.llm.samples import (
@@ -83,13 +84,17 @@ def test_a_pair_exactly_at_the_threshold_links(runs):
     assert [components[doc_id] for doc_id in (300, 301, 302)] == [300, 300, 302]
 
 
-def test_a_huge_crowd_of_close_copies_is_counted_without_being_compared(brisk):
-    crowd = brisk.range(20_000).selectExpr(
-        *("0L AS region", "id AS node", "100L AS size", "1L AS copies", "array(0L) AS circles"),
-        *("array_remove(sequence(0L, 99L), id % 100) AS elements", "20000L AS circle_sizes"),
+def test_crowds_of_close_copies_are_counted_without_being_compared(brisk):
+    crowds = brisk.range(9_000).selectExpr(
+        *("0L AS region", "id AS node", "100L AS size", "1L AS copies"),
+        *("array(id % 3) AS circles", "3000L AS circle_sizes"),
+        "transform(array_remove(sequence(0L, 99L), id % 100), e -> 3 * e + id % 3) AS elements",
     )
-    links = linked_sets(crowd, Fraction(85, 100))
-    assert rows(links.groupBy("leader", "links").count()) == [(0, 19_999, 20_000)]
+    links = materialize(linked_sets(crowds, Fraction(85, 100), region_weight=20_000))
+    assert rows(links.groupBy("node").sum("links")) == [(node, 2_999) for node in range(9_000)]
+    assert links.where("node % 3 != leader % 3").isEmpty()
+    # Comparing would give each set a row for every one of some fifty tiles.
+    assert links.count() < 8 * 9_000
 
 
 def test_the_job_equals_a_comparison_of_all_documents(spark, medium_dir):
