@@ -5,12 +5,15 @@ are both tagged 1. With two tags, this one number spans all transition matrices.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
 from firmlink.llm.fitting import minimize
 
 _EXTREME = 30.0
+# Chains are solved in groups of about so many tokens, which bounds the working memory.
+_GROUP_TOKENS = 1 << 17
 
 
 def _forward_odds(emitted: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -46,6 +49,19 @@ def forward_backward(
 ) -> tuple[np.ndarray, float, float]:
     """For chains divided by `offsets`: each token's probability of tag 1, the expected number of
     neighbours that are both tagged 1, and the sum of the chains' log partition functions."""
+    marginals, totals = np.empty(len(emissions)), np.zeros(2)
+    cuts = np.searchsorted(offsets, np.arange(0, len(emissions), _GROUP_TOKENS))
+    for first, last in pairwise(np.unique([*cuts, len(offsets) - 1])):
+        low, high = offsets[first], offsets[last]
+        own = offsets[first : last + 1] - low
+        marginals[low:high], *found = _forward_backward(emissions[low:high], coupling, own)
+        totals += found
+    return marginals, *totals.tolist()
+
+
+def _forward_backward(
+    emissions: np.ndarray, coupling: float, offsets: np.ndarray
+) -> tuple[np.ndarray, float, float]:
     emitted = np.exp(np.clip(emissions, -_EXTREME, _EXTREME))
     follows = np.ones(len(emissions) + 1, bool)
     follows[offsets] = False

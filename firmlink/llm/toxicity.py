@@ -4,6 +4,7 @@ The field learns from tagged tokens. Where only documents are labelled, the tags
 tokens of toxic documents that carry a cue, a word or word beginning that clean documents lack.
 """
 
+import pickle
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +17,7 @@ from firmlink.llm import crf
 from firmlink.llm.arrays import changes, coverage, mix, owners_of, runs_within, span_lists, sums
 from firmlink.llm.columns import readable
 from firmlink.llm.fitting import fit_logistic, sigmoid
-from firmlink.llm.runtime import Columns, checkpoint, with_computed
+from firmlink.llm.runtime import Columns, checkpoint, ship_library, with_computed
 from firmlink.llm.texts import Spans, Texts, hash_spans
 from firmlink.operators.rows import union_all
 
@@ -24,7 +25,7 @@ SAMPLE_DOCUMENTS = 3_000
 SAMPLE_BYTES = 5 << 20
 PREFIX_BYTES = range(3, 11)
 
-MIN_FEATURE_DOCUMENTS = 2
+MIN_SIGHTINGS = 2
 MIN_CUE_LIFT = 8.0
 MIN_CUE_EVIDENCE = 8.0
 MIN_CUE_GAIN = 2.0
@@ -136,8 +137,8 @@ def fit_toxicity(
     `spans` may name a column of `labels` with the toxic (start, end) spans; else they are inferred.
     Of each class, up to `sample_documents` distinct whole texts with up to `sample_bytes` in all
     are drawn by a hash of the text; none may take more than a tenth of that. Null ids, labels and
-    texts are not drawn, and a text with both labels is toxic. Without any toxic example, the model
-    scores every text near 0.
+    texts are not drawn, a text with both labels is toxic, and the empty text is always a clean
+    example. Without any toxic one, the model scores every text near 0.
     """
     marks = F.col(spans) if spans else F.lit(None)
     marked = labels.select(
@@ -146,13 +147,19 @@ def fit_toxicity(
         marks.cast("array<struct<start: long, end: long>>").alias("spans"),
     ).where("label IN (0, 1)")
     texts = docs.select(F.col(doc_id).alias("id"), F.make_valid_utf8(text).alias("text"))
-    sample = _draw_sample(texts, marked, sample_documents, sample_bytes)
-    return _fit_sample(
-        sample["text"].combine_chunks(),
-        sample["label"].to_numpy() == 1,
-        sample["spans"].combine_chunks() if spans else None,
-        share=marked.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0],
-    )
+    share = marked.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
+
+    def fit(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by("draw").combine_chunks().to_batches()[0]
+        toxic = ordered["label"].to_numpy() == 1
+        model = _fit_sample(ordered["text"], toxic, ordered["spans"] if spans else None, share)
+        return pa.table({"model": [pickle.dumps(model)]})
+
+    ship_library(docs.sparkSession)
+    empty_text = docs.sparkSession.range(1).selectExpr("'' AS text", "0 AS label")
+    sample = union_all([_draw_sample(texts, marked, sample_documents, sample_bytes), empty_text])
+    ((model,),) = sample.groupBy().applyInArrow(fit, "model binary").collect()
+    return pickle.loads(model)
 
 
 def _fit_sample(
@@ -171,17 +178,16 @@ def _fit_sample(
         numbers, tokens.words, tags, tokens.spans.offsets, ridge=0.1, iterations=40
     )
 
-    # Each class weighs what it does in the corpus. An empty text is added as a clean example.
-    toxic = np.append(toxic, False)
+    # Each class weighs what it does in the corpus.
     per_example = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / (~toxic).sum())
     importance = len(toxic) * per_example
     tagger = ToxicityModel(known, weights, bias, coupling, np.zeros(0))
-    evidence = _evidence(tagger.marginals(tokens), np.append(tokens.spans.offsets, len(tags)))
+    evidence = _evidence(tagger.marginals(tokens), tokens.spans.offsets)
     return replace(tagger, calibration=fit_logistic(evidence, toxic, importance, ridge=0.1))
 
 
-def _draw_sample(texts: DataFrame, marked: DataFrame, documents: int, size: int) -> pa.Table:
-    """(text, label, spans). Only hashes and lengths are shuffled to choose the texts."""
+def _draw_sample(texts: DataFrame, marked: DataFrame, documents: int, size: int) -> DataFrame:
+    """(draw, text, label, spans). Only hashes and lengths are shuffled to choose the texts."""
     hashed = texts.where("text IS NOT NULL").withColumn("draw", F.xxhash64("text"))
     examples = checkpoint(
         hashed.select("id", "draw", F.octet_length("text").alias("bytes"))
@@ -198,22 +204,21 @@ def _draw_sample(texts: DataFrame, marked: DataFrame, documents: int, size: int)
         .where(F.col("filled") <= size)
     )
     sample = hashed.join(F.broadcast(chosen), ["id", "draw"]).dropDuplicates(["draw"])
-    return sample.select("draw", "text", "label", "spans").toArrow().sort_by("draw")
-
-
-def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(((firsts.astype(np.int64) << 32) | seconds).ravel())
-    pairs = pairs[changes(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    return sample.select("draw", "text", "label", "spans")
 
 
 def _common_features(tokens: _Tokens) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
-    """0 and the features of several documents, sorted; and the distinct (document, word) pairs."""
-    documents, words = _distinct_pairs(owners_of(tokens.spans.offsets), tokens.words)
-    features, numbers = np.unique(tokens.features, return_inverse=True)
-    _, held = _distinct_pairs(documents[:, None], numbers.reshape(tokens.features.shape)[words])
-    common = features[np.bincount(held, minlength=len(features)) >= MIN_FEATURE_DOCUMENTS]
-    return np.union1d(common, np.zeros(1, np.uint64)), (documents, words)
+    """0 and the features with several sightings, sorted; and the distinct (document, word) pairs.
+
+    A feature is sighted once for each different word of a document that has it.
+    """
+    pairs = np.sort(owners_of(tokens.spans.offsets) << 32 | tokens.words)
+    documents, words = (half.astype(np.int32) for half in np.divmod(pairs[changes(pairs)], 1 << 32))
+    holders, common = np.bincount(words, minlength=len(tokens.features)), [np.zeros(1, np.uint64)]
+    for column in tokens.features.T:
+        features, numbers = np.unique(column, return_inverse=True)
+        common.append(features[np.bincount(numbers, holders) >= MIN_SIGHTINGS])
+    return np.unique(np.concatenate(common)), (documents, words)
 
 
 def _choose_cues(
@@ -221,10 +226,9 @@ def _choose_cues(
 ) -> list[int]:
     """The features that explain why the toxic documents are toxic.
 
-    A feature is sighted once for each different word of a document that has it. A candidate must be
-    sighted much more often in toxic documents than in clean ones. Candidates are then taken
-    greedily, and a document counts half as much for each sighting of a cue in it. That keeps out
-    the rare words that merely happen to stand beside an insult.
+    A candidate must be sighted much more often in toxic documents than in clean ones. Candidates
+    are then taken greedily, and a document counts half as much for each sighting of a cue in it.
+    That keeps out the rare words that merely happen to stand beside an insult.
     """
     documents, words = holdings
     count = int(numbers.max(initial=0)) + 1
