@@ -188,7 +188,7 @@ STATEFUL = {
 
 @pytest.fixture(scope="module")
 def compacted(spark, tmp_path_factory):
-    """Each consumer after 2,000 or 20,000 hires, in a graph of half as many known companies."""
+    """Each consumer after 2,000 or 20,000 hires, which fill at least one bucket of every table."""
     root = tmp_path_factory.mktemp("sizes")
 
     def fill(case):
@@ -199,7 +199,7 @@ def compacted(spark, tmp_path_factory):
         graph = RecordGraph(ids, deals, ids.selectExpr("*", "seq + 2 AS person_id", *dates), TODAY)
         consumer = STATEFUL[name](Store(spark, str(root / f"{name}-{size}")), graph)
         hires = [stint(n, n, "2020-01-01") for n in range(size)]
-        companies = [company(n, "Oak") for n in range(0, size, 3)]
+        companies = [company(n, "Oak") for n in range(size)]
         consumer.process(as_messages(spark, 0, persons=hires, companies=companies))
         consumer.store.compact(bucket_rows=1000)
         return consumer
