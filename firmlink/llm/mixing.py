@@ -28,6 +28,7 @@ BLOCKS_PER_SHARD = 256
 # NumPy draws hypergeometric numbers only from fewer than 10^9 items.
 _MAX_BLOCKS = 900_000_000
 _DRAWS = 1 << 62
+_BANDS = 256
 _TRIED_EXCEPTIONS = 64
 
 Source = str | None
@@ -83,6 +84,20 @@ def shard_quota(
     return earlier, quotas
 
 
+def _crossings(units: DataFrame, order: str, goals: DataFrame) -> DataFrame:
+    """Per (name, wanted) goal: the `crossing` unit at which the source's running size passes it.
+
+    Also how much of that unit is still `wanted`, and its `excess`.
+    """
+    summed = scan_groups(units, ["source"], [order], upto=running_sum(F.col("size")))
+    rest = ("wanted - (upto - size) AS wanted", "upto - wanted AS excess")
+    return checkpoint(
+        summed.join(F.broadcast(goals), F.expr("source <=> name"))
+        .where("upto - size <= wanted AND wanted < upto")
+        .selectExpr("name", f"{order} AS crossing", *rest)
+    ).rows
+
+
 class Mixer:
     """Measures the sources of `docs` once, and draws mixes of whole documents from them.
 
@@ -184,15 +199,16 @@ class Mixer:
         """
         names, sizes = pa.array(wanted.keys(), pa.string()), pa.array(wanted.values(), pa.int64())
         goals = self._spark.createDataFrame(pa.table({"name": names, "wanted": sizes}))
-        summed = scan_groups(self._units, ["source"], ["draw"], upto=running_sum(F.col("size")))
+        # Only the one band of draws in which a source crosses its goal needs to be sorted.
+        banded = self._units.withColumn("band", F.expr(f"draw div {_DRAWS // _BANDS}"))
+        bands = banded.groupBy("source", "band").agg(F.sum("size").alias("size"))
+        goals = _crossings(bands, "band", goals).drop("excess")
+        in_band = F.expr("source <=> name AND band = crossing")
+        near = banded.join(F.broadcast(goals), in_band, "left_semi")
         both_ways = """explode(array(
-            struct(name, draw AS cut, wanted - (upto - size) AS gap),
-            struct(name, draw + 1 AS cut, upto - wanted AS gap))) AS way"""
-        ways = (
-            summed.join(F.broadcast(goals), F.expr("source <=> name"))
-            .where("upto - size <= wanted AND wanted < upto")
-            .selectExpr("name", "draw AS crossing", both_ways)
-        )
+            struct(name, crossing AS cut, wanted AS gap),
+            struct(name, crossing + 1 AS cut, excess AS gap))) AS way"""
+        ways = _crossings(near, "draw", goals).selectExpr("name", "crossing", both_ways)
         helps = "size <= way.gap AND (draw > crossing) = (way.cut = crossing)"
         options = self._units.join(
             F.broadcast(ways), F.expr(f"source <=> name AND (draw = crossing OR {helps})")
