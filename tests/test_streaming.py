@@ -209,7 +209,9 @@ def compacted(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEFUL)
 def test_a_small_batch_reads_no_more_of_a_tenfold_store(spark, compacted, name):
-    batch = as_messages(spark, 1, persons=[stint(4, 4, None)], companies=[company(5, "Elm")])
+    # A batch reads a bucket per key, so it names one company: a buyer, or one that came late.
+    key = 4 if name == "alerts" else 5
+    batch = as_messages(spark, 1, persons=[stint(4, key, None)], companies=[company(key, "Elm")])
     small, large = (
         rows_read(spark, partial(compacted[name, size].result().process, batch))
         for size in (2_000, 20_000)
