@@ -1,8 +1,8 @@
 """Finding the company ids that stand for one real company.
 
-Organizations with the same or a similar name, legal form aside, form a block. Each is compared with
-the next in its block by headcount, and with the next that has employed one of its people. The
-comparisons are therefore linear in the jobs, however common a name is. Evidence adds up to a score:
+Organizations with the same or a similar name, legal form aside, form a block. Every pair of a block
+that could be linked is compared. Such pairs are formed within a career or a narrow band of
+headcounts, so a common name does not bring all pairs of its bearers. Evidence adds up to a score:
 
     the name            up to 1.5; less the more the names differ and the more companies bear them
     people in common    up to 4, by their share of the lesser company's people
@@ -19,8 +19,7 @@ from firmlink.functions.text import fold_text, plain_words
 from firmlink.graph import Graph
 from firmlink.model import ACQUIRED, JOB_KEY
 from firmlink.operators.components import separated_components
-from firmlink.operators.joins import skew_join
-from firmlink.operators.ordered import group_size, previous, scan_groups
+from firmlink.operators.joins import skew_join, tiled_join
 from firmlink.operators.rows import both_directions
 from firmlink.operators.similarity import similar_texts
 from firmlink.scratch import materialize
@@ -38,6 +37,10 @@ PLACEHOLDERS = (
 )
 MERGE_SCORE = 2.0
 
+# The width of a cell of the band join, in ln(headcount). It affects only the cost.
+_CELL = 0.02
+_ROUNDING = 1e-9
+
 
 def similar_names(organizations: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(name_a, name_b, similarity) for near-identical names, ignoring case and separators."""
@@ -55,8 +58,7 @@ def resolve_companies(graph: Graph, merge_score: float = MERGE_SCORE) -> DataFra
     staffed = graph.organizations.join(jobs.groupBy("company_id").count(), "company_id", "left")
     name, people = _bare_name("company_name").alias("name"), F.expr("coalesce(count, 0) AS people")
     companies = materialize(staffed.select("company_id", "company_name", "headcount", name, people))
-    pairs = materialize(_comparisons(materialize(_block_members(companies)), jobs))
-    links = materialize(_scored(pairs, jobs).where(F.col("weight") >= merge_score))
+    links = materialize(_links(materialize(_block_members(companies)), jobs, merge_score))
 
     groups = separated_components(links, apart=graph.deals)
     groups = materialize(groups.selectExpr("node AS company_id", "component"))
@@ -113,45 +115,73 @@ def _block_members(companies: DataFrame) -> DataFrame:
     return members.select("block", "company_id", "headcount", own.alias("own"))
 
 
-def _comparisons(members: DataFrame, jobs: DataFrame) -> DataFrame:
-    """(src, dst) with the evidence of their names and sizes; `src` has the fewer people."""
-    neighbour = previous("own")
-    by_size = scan_groups(
-        members, ["block"], ["headcount", "company_id"], before=neighbour, size=group_size()
+def _links(members: DataFrame, jobs: DataFrame, merge_score: float) -> DataFrame:
+    """All pairs (src, dst) of a block whose score, `weight`, reaches `merge_score`."""
+    several = members.groupBy("block").count().where("count > 1").select("block")
+    members = materialize(skew_join(members, several, "block", "left_semi"))
+    pairs = (
+        _pairs_by_people(members, jobs)
+        .union(_pairs_by_name_and_size(members, merge_score).withColumn("count", F.lit(0)))
+        .groupBy("src", "dst")
+        .agg(F.max("count").alias("shared_people"))
     )
-    by_size = materialize(by_size.where("size > 1"))
-    staff = materialize(skew_join(jobs, by_size.select("block", "company_id", "own"), "company_id"))
-    by_person = scan_groups(staff, ["block", "person_id"], ["company_id"], before=neighbour)
+    return _scored(materialize(pairs), members).where(F.col("weight") >= merge_score)
 
-    similarity = "if(a.name = b.name, 1, a.similarity * b.similarity)"
-    rarity = "1 / (1 + log10(greatest(a.bearers, b.bearers) / 2))"
-    gap = "abs(ln(a.headcount) - ln(b.headcount))"
-    coincidence = f"least(log10(least(a.headcount, b.headcount)) / 2, 1.5) * exp(-10 * {gap})"
-    return (
-        by_size.select("own", "before")
-        .union(by_person.select("own", "before"))
-        .where("before IS NOT NULL")
-        .selectExpr("least(own, before.own) AS a", "greatest(own, before.own) AS b")
-        .groupBy(F.expr("a.company_id AS src"), F.expr("b.company_id AS dst"))
-        .agg(
-            F.expr(f"max({similarity}) AS name_similarity"),
-            F.expr(f"max(1.5 * {similarity} * {rarity}) AS by_name"),
-            F.expr(f"coalesce(max({coincidence} - least({gap} / ln(5), 1)), 0) AS by_size"),
-        )
-    )
 
+def _pairs_by_people(members: DataFrame, jobs: DataFrame) -> DataFrame:
+    """(src, dst, count) with `src` < `dst`: the people in common, once for each common block."""
+    staff = materialize(skew_join(jobs, members.select("block", "company_id"), "company_id"))
+    a, b = (staff.withColumnRenamed("company_id", end) for end in ("src", "dst"))
+    shared = tiled_join(a, b, "person_id", "block").where("src < dst")
+    return shared.groupBy("block", "src", "dst").count().drop("block")
 
-def _scored(pairs: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add `shared_people`, and the score as `weight`. Only the people of `src` are looked up."""
-    staff = skew_join(jobs.toDF("person_id", "src"), pairs.select("src", "dst"), "src")
-    theirs = jobs.toDF("person_id", "dst").withColumn("is_shared", F.lit(True))
-    overlaps = (
-        skew_join(staff, theirs, ["person_id", "dst"], "left")
-        .groupBy("src", "dst")
-        .agg(F.count("is_shared").alias("shared_people"), F.count("*").alias("people"))
-    )
-    return (
-        pairs.join(overlaps, ["src", "dst"], "left")
-        .fillna(0, ["shared_people", "people"])
-        .withColumn("weight", F.expr("by_name + by_size + 4 * sqrt(shared_people / (people + 3))"))
+
+def _pairs_by_name_and_size(members: DataFrame, merge_score: float) -> DataFrame:
+    """(src, dst) with `src` < `dst`, among them all that reach `merge_score` without any people.
+
+    A company's name gives at most what it would with a namesake, and the headcounts must give what
+    is `lacking`. They give `most` when equal and less as their gap grows, which bounds that gap.
+    """
+    lacking = merge_score - _ROUNDING - F.expr(_by_name("1", "greatest(own.bearers, 2)"))
+    bounded = members.selectExpr(
+        "*", "ln(headcount) AS size", f"{_by_equal_size('headcount')} AS most"
+    ).withColumn("lacking", lacking)
+    sized = bounded.where("headcount > 0 AND most >= lacking")
+    widest_gap = "least((ln(most) - ln(lacking)) / 10, (most - greatest(lacking, 0)) * ln(5))"
+    smaller = sized.selectExpr(
+        "block", "company_id AS a", "size AS low", f"size + {widest_gap} AS high"
+    ).withColumn("cell", F.expr(f"explode(sequence(floor(low / {_CELL}), floor(high / {_CELL})))"))
+    larger = sized.selectExpr("block", "company_id AS b", "size", f"floor(size / {_CELL}) AS cell")
+    in_band = tiled_join(smaller, larger, "block", "cell").where("size BETWEEN low AND high")
+
+    # Under a low `merge_score` a name can be enough, even where a headcount is missing.
+    named = bounded.where("lacking <= 0").select("block", "company_id")
+    namesakes = tiled_join(named.toDF("block", "a"), named.toDF("block", "b"), "block")
+    pairs = in_band.select("a", "b").union(namesakes.select("a", "b")).where("a != b")
+    return pairs.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+
+
+def _by_name(similarity: str, bearers: str) -> str:
+    return f"1.5 * {similarity} / (1 + log10({bearers} / 2))"
+
+
+def _by_equal_size(headcount: str) -> str:
+    return f"least(log10({headcount}) / 2, 1.5)"
+
+
+def _scored(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `name_similarity`, and the score as `weight`, each the best of a pair's common blocks."""
+    own = members.select("company_id", "block", "own")
+    pairs = skew_join(pairs, own.toDF("src", "block", "a"), "src")
+    pairs = skew_join(pairs, own.toDF("dst", "block", "b"), ["dst", "block"])
+
+    similarity = "if(a.name = b.name, 1, a.similarity * b.similarity)"
+    by_name = _by_name(similarity, "greatest(a.bearers, b.bearers)")
+    gap = "abs(ln(a.headcount) - ln(b.headcount))"
+    coincidence = f"{_by_equal_size('least(a.headcount, b.headcount)')} * exp(-10 * {gap})"
+    by_size = f"coalesce({coincidence} - least({gap} / ln(5), 1), 0)"
+    by_people = "4 * sqrt(shared_people / (least(a.people, b.people) + 3))"
+    return pairs.groupBy("src", "dst", "shared_people").agg(
+        F.expr(f"max({similarity}) AS name_similarity"),
+        F.expr(f"max({by_name} + {by_size} + {by_people}) AS weight"),
     )
