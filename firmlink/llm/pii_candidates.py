@@ -97,7 +97,7 @@ GENERATORS = (
     Generator(
         "email",
         rf"(?<![\w.%+-])[\w.%+-]++{_AT}[A-Za-z0-9-]++(?:(?:{_DOT}|\.)[A-Za-z0-9-]++)++",
-        needs=r"[\[({<](?:at|AT)| (?:dot|DOT) ",
+        needs=_AT,
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}(?![\w:])", needs="[=:]"),
     Generator("phone", r"[(0-9](?<![\w+].)[0-9 ()./-]{5,18}[0-9](?!\w)", needs=_DIGIT),
@@ -157,6 +157,7 @@ FEATURES = {
     "slashes": _count("/"),
     "brackets": _count(r"[\[({<]"),
     "spells_dot": matches("c.value", "(?i) dot |::"),
+    "pronoun_at": matches("c.value", "(?i)^(?:me|us|you|him|her|them|it) at "),
     "like_date": matches("c.value", r"^(?:(?:19|20)\d\d[ ./-]|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)"),
     "like_phone": matches("c.value", r"^(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}$"),
     "like_national_id": matches("c.value", r"^\d{3}-\d\d-\d{4}$"),
@@ -174,10 +175,8 @@ def with_candidates(rows: DataFrame) -> DataFrame:
     of its `kind`, whether it is `certain`, and if not its `features`. Candidates may overlap.
     """
     needs = list(dict.fromkeys(generator.needs for generator in GENERATORS))
-    # One scan settles most prose: it holds no trace of any candidate.
-    any_trace = matches("text", r"[0-9@=:\[({<]") + "".join(
-        f" OR contains(text, '{word}')" for word in ("AKIA", " dot ", " DOT ")
-    )
+    # One scan settles a text that holds no trace of any candidate.
+    any_trace = matches("text", "|".join(needs))
     traces = f"if({any_trace}, array({', '.join(matches('text', need) for need in needs)}), NULL)"
     proposals = [
         f"if(traces[{needs.index(generator.needs)}], {_proposals(generator)}, array())"

@@ -42,6 +42,8 @@ _TELLING = {
         "~~~~~~ at ~~~~~~~ dot net",
         "~~~~[at]~~~~~~~.com",
         "~~~~_~~ AT ~~~~ DOT co DOT uk",
+        "~~~~ at ~~~~~ [dot] com",
+        "~~~~~ AT ~~~~~~(dot)net",
     ],
     "ip": [
         "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "2001:db8::%%%%:%%%%", "fe80::%%%%:%%%%:%%%%:%%%%"
@@ -54,6 +56,7 @@ _TELLING = {
     "secret": ["AKIA" + "^" * 16, "AKIA^^#^^^^#^^^^^#^^", "ghp_#" + "*" * 35, "sk-#" + "*" * 31],
 }
 _AMBIGUOUS = {
+    "email": ["~~~ at ~~~~~.org", "~~~~~~ at ~~~~~~~~.com", "~~~~~~~~~ at ~~~.~~~~~~~~~.net"],
     "card": ["#### #### #### ####", "####-####-####-####", "#" * 16, "#### ###### #####"],
     "phone": ["#" * 10, "### ### ####", "0## #######", "0# ## ## ## ##", "0###/######", "###-####"],
     "national_id": ["#" * 9, "### ## ####"],
@@ -80,6 +83,8 @@ def _patterns() -> list[dict]:
         patterns += [(None, shape, _NEUTRAL + _OTHER) for shape in shapes]
     announcing = [lead for kind, leads in _ANNOUNCING.items() if kind != "secret" for lead in leads]
     patterns += [(None, shape, announcing) for shape in _HARMLESS[:10]]
+    for shape in ("us at ~~~~~~~.com", "them at ~~~.~~~~~~~~~.org"):
+        patterns.append((None, shape, _ANNOUNCING["email"]))
     return [{"kind": kind, "shape": shape, "leads": leads} for kind, shape, leads in patterns]
 
 

@@ -3,13 +3,16 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from firmlink.llm import queries
 from firmlink.llm.fitting import boost_trees, tree_sql, tree_values
 from firmlink.llm.pii import fit_pii
+from firmlink.llm.pii_candidates import GENERATORS, with_candidates
 from firmlink.llm.pii_examples import EXAMPLES, made_up_examples
 from tests.helpers import frame, rows
 from tests.llm import plain
@@ -78,6 +81,24 @@ def test_context_decides_what_format_leaves_open(spark, model):
     assert redacted(spark, model, cases) == [after or before for before, after in cases.items()]
 
 
+def test_the_candidates_are_all_matches_of_the_bare_patterns(spark):
+    ats = [" at ", " AT ", "[at]", " (AT) ", "{at}", " <at>", "@", " "]
+    dots = [".", " dot ", " DOT ", " [dot] ", "(dot)", "{DOT}", " "]
+    texts = [f"kim{at}example{dot}org" for at, dot in product(ats, dots)]
+    texts += [*FRAGMENTS, "AKIA" + "X" * 16, "pwd=abcdefg", "fe::ab", "078-05-1120"]
+    bare = F.concat(*(F.regexp_extract_all("text", F.lit(g.pattern), 0) for g in GENERATORS))
+    proposed = with_candidates(frame(spark, DOCS, enumerate(texts)))
+    for text, candidates, expected in proposed.select("text", "candidates", bare).collect():
+        assert [text[c.start : c.end] for c in candidates] == expected
+
+
+def test_an_address_with_a_plain_at_is_redacted_but_the_mention_of_a_site_is_not(spark, model):
+    texts = ["write to kim at example [dot] org", "write to kim AT example(dot)org"]
+    texts.append("write to kim at example.org")
+    sites = ["look at example.org", "It is hosted at docs.example.org", "contact us at example.org"]
+    assert redacted(spark, model, texts + sites) == ["write to [EMAIL]"] * 3 + sites
+
+
 def test_examples_that_were_not_learned_from_are_marked_precisely(spark, model):
     unseen = made_up_examples(spark, EXAMPLES + 1_500).offset(EXAMPLES)
     marked, found = set(), set()
