@@ -7,11 +7,16 @@ size is covered whole. Blocks that such repeats cover are boilerplate, and the u
 
 Repeats alone cannot tell a one-off advert or a reader's comment from the article, nor a much quoted
 sentence from a footer. So where a page declares its parts, that sets the evidence that is needed.
+
+A notice may fill one section of a host and be rare on the whole. A section is the pages below one
+folder of the URL path, or those of one template. Where a block that would stay could be boilerplate
+within a section, that section is indexed on its own and judged by the same shares.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from hashlib import blake2b
 from operator import itemgetter
 
 import numpy as np
@@ -41,7 +46,8 @@ class Boilerplate:
         covered: The share of a block's words that such substrings must cover.
         unmarked_share: The share of the host's pages that must hold them, for unmarked blocks.
         edge_pages: So many pages are enough before the first and after the last unique block.
-        article_share: The share inside a declared article, where `article_pages` is the minimum.
+        article_share: The share inside a declared article.
+        article_pages: The fewest pages that count inside an article, or within a section.
         use_markup: If false, all blocks are unmarked and repeats alone decide.
     """
 
@@ -86,10 +92,12 @@ def extract_main_text(
     rows = _identified(pages, url, html)
     with temporary_tables(pages.sparkSession, keep_last=True):
         repeats = repeated_runs(rows, rules.min_tokens, key_segments)
+    with temporary_tables(pages.sparkSession, keep_last=True):
+        sections = _section_runs(rows, repeats, rules, key_segments)
     source = readable(carried_names(pages)[html]).alias("html")
     extracted = with_computed(
-        rows.join(repeats, "stream", "left"),
-        F.struct(source, "repeats", "host_pages"),
+        rows.join(repeats, "stream", "left").join(sections, "stream", "left"),
+        F.struct(source, "repeats", "host_pages", "sections"),
         "text string, n_repeated_blocks long, n_marked_blocks long",
         partial(_extract, rules),
     )
@@ -103,10 +111,40 @@ def _identified(pages: DataFrame, url: str, html: str) -> DataFrame:
         *carried(pages),
         stream.alias("stream"),
         F.when(host.isNull(), stream).otherwise(F.xxhash64(host)).alias("scope"),
+        F.regexp_extract(readable(url), "//[^/?#]*([^?#]*)", 1).alias("path"),
         readable(html).alias("html"),
     )
 
 
+def _section_runs(
+    rows: DataFrame, repeats: DataFrame, rules: Boilerplate, key_segments: int
+) -> DataFrame:
+    """(stream, sections): the `repeats` and `size` of each section that could change a text."""
+    placed = with_computed(
+        rows.select("stream", "scope", "path", "html").join(repeats, "stream", "left"),
+        F.struct("path", "html", "repeats", "host_pages"),
+        "names array<long>, size_in_doubt long",
+        partial(_place, rules),
+    ).select("stream", "scope", "host_pages", "size_in_doubt", F.posexplode("names"))
+    section = F.xxhash64("scope", "col").alias("section")
+    members = placed.select("stream", "host_pages", "size_in_doubt", "pos", section).distinct()
+    members = checkpoint(members).rows
+    largest = F.expr("least(max(size_in_doubt), max(host_pages) - 1) AS largest")
+    sizes = members.groupBy("section").agg(F.count("*").alias("size"), largest)
+    doubtful = sizes.where(f"size BETWEEN {rules.article_pages} AND largest")
+    # Nested folders of one size hold the same pages, so one of them stands for all.
+    chosen = checkpoint(
+        skew_join(members, doubtful, "section")
+        .groupBy("stream", "size", F.expr("pos > 0 AS is_folder"))
+        .agg(F.min("section").alias("scope"))
+        .selectExpr("stream AS page", "scope", "xxhash64(stream, scope) AS stream")
+    ).rows
+    held = rows.selectExpr("stream AS page", "html").join(chosen, "page")
+    runs = repeated_runs(held, rules.min_tokens, key_segments).join(chosen, "stream")
+    listed = F.expr("collect_list(struct(repeats, host_pages AS size)) AS sections")
+    return checkpoint(runs.groupBy("page").agg(listed).toDF("stream", "sections")).rows
+
+
 def repeated_runs(rows: DataFrame, min_tokens: int, key_segments: int = KEY_SEGMENTS) -> DataFrame:
     """(stream, repeats, host_pages) for pages (stream, scope, html) that share any long substring.
 
@@ -193,35 +231,87 @@ def _count_pages(windows: Windows, holdings: pa.RecordBatch) -> Columns:
     }
 
 
+def _place(rules: Boilerplate, pages: pa.Array) -> Columns:
+    names, sizes = [], []
+    for row in pages.to_pylist():
+        page = _Page(rules, row["html"], row["repeats"], row["host_pages"])
+        names.append(page.section_names(row["path"]))
+        sizes.append(page.size_in_doubt())
+    return {"names": names, "size_in_doubt": sizes}
+
+
 def _extract(rules: Boilerplate, pages: pa.Array) -> Columns:
-    results = [_main_text(rules, **page) for page in pages.to_pylist()]
+    results = [
+        _Page(rules, row["html"], row["repeats"], row["host_pages"]).main_text(row["sections"])
+        for row in pages.to_pylist()
+    ]
     names = ("text", "n_repeated_blocks", "n_marked_blocks")
     return dict(zip(names, map(list, zip(*results, strict=True)), strict=True))
 
 
-def _main_text(
-    rules: Boilerplate, html: str, repeats: list[dict] | None, host_pages: int | None
-) -> tuple[str, int, int]:
-    blocks = read_blocks(html)
-    zones = [block.zone if rules.use_markup else Zone.UNMARKED for block in blocks]
-    main_zone = max([Zone.UNMARKED, *zones])
-    # A page's only headline belongs to the article even if it stands just outside.
-    headlines = [number for number, block in enumerate(blocks) if "h1" in block.tags]
-    if len(headlines) == 1 and zones[headlines[0]] != Zone.FURNITURE:
-        zones[headlines[0]] = main_zone
-    inside, outside = [], []
-    for block, zone, pages in zip(blocks, zones, _spreads(blocks, repeats or [], rules.covered)):
-        (inside if zone == main_zone else outside).append((block.text, pages))
-
-    needed = partial(rules.pages_needed, main_zone, host_pages or 1)
-    widespread = needed(min((pages for _, pages in inside), default=1), at_edge=False)
-    copies = _copies([b for b in inside if main_zone == Zone.ARTICLE or b[1] < widespread])
-    at_edge, within = needed(copies, at_edge=True), needed(copies, at_edge=False)
-    unique = [number for number, (_, pages) in enumerate(inside) if pages < at_edge]
-    body = inside[unique[0] : unique[-1] + 1] if unique else []
-    kept = [text for text, pages in body if pages < within]
-    marked = sum(pages == 1 for _, pages in outside)
-    return "\n".join(kept), len(blocks) - len(kept) - marked, marked
+class _Page:
+    """A page's blocks. `inside` numbers those of its main `zone`, `kept` those its host spares."""
+
+    def __init__(
+        self, rules: Boilerplate, html: str, repeats: list[dict] | None, host_pages: int | None
+    ) -> None:
+        self.rules, self.host_pages, self.blocks = rules, host_pages or 1, read_blocks(html)
+        zones = [block.zone if rules.use_markup else Zone.UNMARKED for block in self.blocks]
+        self.zone = max([Zone.UNMARKED, *zones])
+        # A page's only headline belongs to the article even if it stands just outside.
+        headlines = [number for number, block in enumerate(self.blocks) if "h1" in block.tags]
+        if len(headlines) == 1 and zones[headlines[0]] != Zone.FURNITURE:
+            zones[headlines[0]] = self.zone
+        self.inside = [number for number, zone in enumerate(zones) if zone == self.zone]
+        self.spreads = _spreads(self.blocks, repeats or [], rules.covered)
+        self.kept = self._spared(self.inside)
+
+    def section_names(self, path: str) -> list[int]:
+        """Hashes of the template, the tags that lead up to the main zone, then of each folder."""
+        leading = self.blocks[: self.inside[0] + 1] if self.inside else []
+        template = " ".join(dict.fromkeys(tag for block in leading for tag in block.tags))
+        digests, folders = [blake2b(template.encode()).digest()], blake2b()
+        for folder in path.split("/")[1:-1]:
+            folders.update(f"/{folder}".encode())
+            digests.append(folders.digest())
+        return [int.from_bytes(digest[:8], signed=True) for digest in digests]
+
+    def size_in_doubt(self) -> int:
+        """No larger section can condemn a kept block, even if it has all pages with that block."""
+        rules, widest = self.rules, max((self.spreads[number] for number in self.kept), default=0)
+        share = rules.article_share if self.zone == Zone.ARTICLE else rules.unmarked_share
+        if widest < rules.article_pages:
+            return 0
+        return math.ceil(widest / share) if share else self.host_pages
+
+    def main_text(self, sections: list[dict] | None) -> tuple[str, int, int]:
+        condemned = set()
+        for section in sections or []:
+            spreads = _spreads(self.blocks, section["repeats"], self.rules.covered)
+            _, within = self._pages_needed(self.inside, spreads, section["size"])
+            needed = max(within, self.rules.article_pages)
+            condemned.update(number for number in self.kept if spreads[number] >= needed)
+        kept = self.kept
+        if condemned:
+            spared = self._spared([number for number in self.inside if number not in condemned])
+            kept = sorted({*kept} & {*spared})
+        marked = self.spreads.count(1) - sum(self.spreads[number] == 1 for number in self.inside)
+        text = "\n".join(self.blocks[number].text for number in kept)
+        return text, len(self.blocks) - len(kept) - marked, marked
+
+    def _spared(self, numbers: list[int]) -> list[int]:
+        at_edge, within = self._pages_needed(numbers, self.spreads, self.host_pages)
+        unique = [place for place, number in enumerate(numbers) if self.spreads[number] < at_edge]
+        body = numbers[unique[0] : unique[-1] + 1] if unique else []
+        return [number for number in body if self.spreads[number] < within]
+
+    def _pages_needed(self, numbers: list[int], spreads: list[int], size: int) -> tuple[int, int]:
+        """Of `size` pages, how many make a block boilerplate at the edge of the text and within."""
+        inside = [(self.blocks[number].text, spreads[number]) for number in numbers]
+        needed = partial(self.rules.pages_needed, self.zone, size)
+        widespread = needed(min((pages for _, pages in inside), default=1), at_edge=False)
+        copies = _copies([b for b in inside if self.zone == Zone.ARTICLE or b[1] < widespread])
+        return needed(copies, at_edge=True), needed(copies, at_edge=False)
 
 
 def _copies(blocks: list[tuple[str, int]]) -> int:

@@ -44,6 +44,13 @@ def marked_page(number: int) -> tuple:
     return f"http://MARKED.example:80/{number}", markup, f"{text['t']}\n{text['p']}"
 
 
+def section_page(path: str, extra: str = "", stays: bool = True, lead: str = "<article>") -> tuple:
+    """A page with an `extra` paragraph in the middle of its own text."""
+    first, last = prose((path, "first"), 30), prose((path, "last"), 30)
+    article = "\n".join(filter(None, [first, extra if stays else "", last]))
+    return f"https://wide.example/{path}", f"{lead}<p>{first}<p>{extra}<p>{last}", article
+
+
 _QUOTE = prose("quote", 30)
 CASES = {
     "unmarked": [
@@ -58,6 +65,16 @@ CASES = {
         *map(marked_page, range(8)),
         (None, '<p>Top<h1>Title</h1><div class="post-body">Text</div><p>Reply', "Title\nText"),
     ],
+    "sections": [
+        *(section_page(f"en/news/{n}") for n in range(40)),
+        *(section_page(f"en/news/quoting-{n}", _QUOTE) for n in range(8)),
+        *(section_page(f"de/{n}/", prose("language", 20), False) for n in range(30)),
+        section_page("en/news/citing", prose("language", 20)),
+        *(section_page(f"en/sport/{n}", prose("sport", 20), False) for n in range(6)),
+        section_page("en/sport/quoting", _QUOTE),
+        *(section_page(f"{n}", prose("template", 20), False, "<main><article>") for n in range(6)),
+        *(section_page(f"bare/{n}", prose("unmarked", 20), False, "") for n in range(6)),
+    ],
     "odd": [
         *[("http://a.example/", f"<p>{_QUOTE}", _QUOTE)] * 2,
         *[(url, f"<p>{_QUOTE}<p>{url}", f"{_QUOTE}\n{url}") for url in (None, "no host")],
