@@ -153,7 +153,10 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Components are first turned into integers, in steps of 1/256.
     """
-    quantized = "transform(embedding, x -> if(abs(x) < 1e15, floor(256 * double(x)), NULL))"
+    # `floor` gives a long. Doubles that are too large for one are whole numbers already.
+    quantized = """transform(embedding, x -> CASE
+        WHEN abs(x) < 1e15 THEN double(floor(256 * double(x)))
+        WHEN abs(x) < double('inf') THEN 256 * double(x) END)"""
     vectors = read_table(spark, sf_dir, "embeddings").selectExpr("vec_id", f"{quantized} AS vector")
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 

@@ -8,7 +8,7 @@ import heapq
 import math
 import pickle
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -25,8 +25,10 @@ SHARD_ROWS = 8_192
 LEAF_ROWS = 128
 BLOCK_QUERIES = 512
 
-_NO_SCORE = np.iinfo(np.int64).min + 1
-_NO_ID = np.iinfo(np.int64).max
+_LONG = np.iinfo(np.int64)
+_NO_SCORE = _LONG.min + 1
+_NO_ID = _LONG.max
+_OVERFLOW = "an inner product among the best overflows a long"
 
 
 @dataclass(frozen=True)
@@ -67,21 +69,30 @@ class TreeSearch:
         self.compared = 0
 
     def run(self, root: Box) -> "TreeSearch":
-        extent = max(int(root.high.max()), -int(root.low.min()))
-        largest_sum = extent * int(np.abs(self._queries).sum(axis=1).max())
-        # Doubles are fastest, and exact for integers below 2^53.
-        exact = np.float64 if largest_sum < 2**53 else object
-        queries = self._queries.astype(exact)
-        rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
+        longest = np.abs(self._queries).sum(axis=1, dtype=object).max()
+
+        def exact_for(box: Box) -> type:
+            # Doubles are fastest, and exact for integers below 2^53.
+            extent = max(int(box.high.max()), -int(box.low.min()))
+            return np.float64 if extent * longest < 2**53 else object
+
+        @cache
+        def queries_as(exact: type) -> tuple[np.ndarray, ...]:
+            queries = self._queries.astype(exact)
+            return queries, np.maximum(queries, 0), np.minimum(queries, 0)
+
+        if exact_for(root) is object:
+            self.scores = np.where(self.scores == _NO_SCORE, -math.inf, self.scores.astype(object))
         frontier, arrival = [], count()
 
         def push(box: Box, asking: np.ndarray) -> None:
+            _, rising, falling = queries_as(exact := exact_for(box))
             high, low = box.high.astype(exact), box.low.astype(exact)
             bounds = rising[asking] @ high + falling[asking] @ low
             priority = (-bounds.max(), box.least_id, next(arrival))
             heapq.heappush(frontier, (*priority, box, asking, bounds))
 
-        push(root, np.arange(len(queries)))
+        push(root, np.arange(len(self._ids)))
         while frontier:
             *_, box, asking, bounds = heapq.heappop(frontier)
             kth = self.scores[asking, -1]
@@ -92,8 +103,9 @@ class TreeSearch:
             for half in box.halves:
                 push(half, asking)
             if not box.halves:
-                products = queries[asking] @ box.vectors.astype(exact).T
-                self._offer(asking, box.ids, products.astype(np.int64))
+                queries, *_ = queries_as(exact := exact_for(box))
+                scores = queries[asking] @ box.vectors.astype(exact).T
+                self._offer(asking, box.ids, scores if exact is object else scores.astype(np.int64))
         return self
 
     def _offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
@@ -125,23 +137,25 @@ def top_inner_products(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the `k` greatest inner products of each query.
 
-    Both tables have an integer `vec_id` and an array of integers `vector`; other columns are
-    ignored. A query never finds its own id. Ties go to the smaller id, and `rank` starts at 1.
+    Both tables have an integer `vec_id` and an array of integers `vector`, which may be held as
+    finite doubles of any size; other columns are ignored. A query never finds its own id. Ties go
+    to the smaller id, and `rank` starts at 1.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length
-    reaches 9e18, where a score could overflow. Rows with one id count once, with the greatest of
-    their vectors. Shorter vectors are padded with zeros. An empty table gives no rows.
+    A row takes no part if its id, its vector or a component is null. Vectors that share an id are
+    each a candidate, and queries that share an id share one ranking. Shorter vectors are padded
+    with zeros. An empty table gives no rows. The job fails if a score among the best `k` overflows
+    a long.
     """
     if min(k, shard_rows, leaf_rows, block_queries) < 1:
         raise ValueError("k and all sizes must be positive")
     shards = max(1, math.ceil(vectors.count() / shard_rows))
-    trees = checkpoint(_build_trees(_usable(vectors, vec_id, vector), shards, leaf_rows)).rows
-    asked = checkpoint(_usable(queries, vec_id, vector))
+    trees = checkpoint(_build_trees(_usable(vectors, vec_id, vector, k), shards, leaf_rows)).rows
+    asked = checkpoint(_usable(queries, vec_id, vector, k))
     blocks = max(1, math.ceil(asked.count / block_queries))
 
     def search(floored: DataFrame, visited: str) -> DataFrame:
         visits = (
-            floored.groupBy(F.expr(f"pmod(xxhash64(id), {blocks}) AS block"))
+            floored.groupBy(F.expr(f"pmod(row_key, {blocks}) AS block"))
             .agg(F.collect_list(F.struct("id", "vector", "floor")).alias("queries"))
             .selectExpr("queries", f"explode({visited}) AS shard")
         )
@@ -151,31 +165,44 @@ def top_inner_products(
     home = f"array(block % {shards})"
     first = checkpoint(search(asked.rows.withColumn("floor", F.lit(_NO_SCORE)), home)).rows
     floors = first.groupBy(F.col("query_id").alias("id")).agg(
-        F.when(F.count("*") == k, F.min("score")).alias("floor")
+        F.when(F.count("score") >= k, F.min("score")).alias("floor")
     )
     floored = asked.rows.join(floors, "id", "left").withColumn(
         "floor", F.coalesce("floor", F.lit(_NO_SCORE))
     )
     others = search(floored, f"array_except(sequence(0L, {shards - 1}L), {home})")
     best = top_per_group(first.union(others), "query_id", [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
+    fits = F.expr(f"assert_true(score IS NOT NULL OR rank_no > {k}, '{_OVERFLOW}') IS NULL")
+    return best.where(fits).selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
-def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    typed = rows.select(F.col(vec_id).cast("long"), F.col(vector).cast("array<long>"))
+def _usable(rows: DataFrame, vec_id: str, vector: str, k: int) -> DataFrame:
+    """(id, vector, row_key) without nulls. Of identical rows, no ranking holds more than `k`."""
+    named = rows.select(F.col(vec_id).cast("long"), vector).toDF("id", "vector")
+    is_floating = dict(named.dtypes)["vector"] in ("array<float>", "array<double>")
+    typed = F.col("vector").cast("array<double>" if is_floating else "array<long>")
     return (
-        typed.toDF("id", "vector")
-        .where("id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < 9e18")
-        .groupBy("id")
-        .agg(F.max("vector").alias("vector"))
+        named.withColumn("vector", typed)
+        .where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+        .groupBy("id", "vector")
+        .count()
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(count, {k})))"))
+        .selectExpr("id", "vector", "xxhash64(id, vector, copy) AS row_key")
     )
 
 
 def _matrix(lists: pa.Array, width: int | None = None) -> np.ndarray:
-    """One row per list, padded with zeros or cut to `width`; by default that of the longest."""
+    """One row per list, padded with zeros or cut to `width`; by default that of the longest.
+
+    It holds Python's integers if the difference of two components could overflow a long.
+    """
     values, offsets = flattened(lists)
+    if ((values > -(2**62)) & (values < 2**62)).all():
+        values = values.astype(np.int64)
+    else:
+        values = np.array(list(map(int, values.tolist())), object)
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lists), max(width or 1, lengths.max())), np.int64)
+    matrix = np.zeros((len(lists), max(width or 1, lengths.max())), values.dtype)
     matrix[owners_of(offsets), ranges(0, lengths)] = values
     return matrix[:, :width]
 
@@ -190,7 +217,7 @@ def _build_trees(rows: DataFrame, shards: int, leaf_rows: int) -> DataFrame:
         ]
         return {"shard": numbers[offsets[:-1]], "tree": list(map(pickle.dumps, trees))}
 
-    sharded = rows.withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards})"))
+    sharded = rows.withColumn("shard", F.expr(f"pmod(row_key, {shards})"))
     return map_whole_groups(sharded, "shard", "shard long, tree binary", build)
 
 
@@ -203,4 +230,14 @@ def _search(batch: pa.RecordBatch, k: int) -> Columns:
         done = TreeSearch(ids.to_numpy(), queries, floors.to_numpy(), k).run(root)
         asking = np.repeat(ids.to_numpy(), done.found.sum(axis=1))
         found.append([asking, done.hits[done.found], done.scores[done.found]])
-    return dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1), strict=True))
+    asking, hits, scores = map(np.concatenate, zip(*found, strict=True))
+    return {"query_id": asking, "vec_id": hits, "score": _as_longs(scores)}
+
+
+def _as_longs(scores: np.ndarray) -> np.ndarray | list[int | None]:
+    """A score below all longs becomes null and ranks last, as other shards may still beat it."""
+    if scores.dtype != object:
+        return scores
+    if (scores > _LONG.max).any():
+        raise OverflowError(_OVERFLOW)
+    return [score if score >= _LONG.min else None for score in scores]

@@ -118,10 +118,11 @@ def targets(sizes: dict, weights: dict) -> dict:
 def top_inner_products(vectors: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     """(query id, rank, vector id, score) for (id, components) rows."""
     hits = []
-    for query_id, query in queries:
-        scores = {n: sum(map(mul, query, vector)) for n, vector in vectors if n != query_id}
-        best = sorted(scores, key=lambda n: (-scores[n], n))[:k]
-        hits += [(query_id, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
+    for query_id in dict(queries):
+        asked = [query for n, query in queries if n == query_id]
+        scores = [(sum(map(mul, q, v)), n) for q in asked for n, v in vectors if n != query_id]
+        best = sorted(scores, key=lambda hit: (-hit[0], hit[1]))[:k]
+        hits += [(query_id, rank, n, score) for rank, (score, n) in enumerate(best, 1)]
     return hits
 
 

@@ -2,6 +2,7 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,15 +38,39 @@ def test_boxes_rule_out_most_vectors_and_a_floor_from_elsewhere_the_rest():
     assert hopeless.compared == 0 and not hopeless.found.any()
 
 
-def test_odd_rows_take_no_part_or_count_once(spark):
-    usable = [(1, [2, 1]), (2, [3]), (3, []), (4, [1, 5, 9])]
-    others = [(None, [9, 9]), (5, None), (6, [9, None]), (7, [2**62, 0]), (1, [2, 1]), (2, [0, 9])]
+def test_only_rows_with_nulls_take_no_part(spark):
+    usable = [(1, [2, 1]), (2, [3]), (3, []), (4, [1, 5, 9]), (7, [2**61, 0]), (2, [0, 9])]
+    usable += [(1, [2, 1])] * 7
+    others = [(None, [9, 9]), (5, None), (6, [9, None])]
     data = [(*row, "own", "own") for row in usable + others]
     vectors = frame(spark, f"{VECTORS}, score string, id string", data)
     expected = plain.top_inner_products(usable, usable, 5)
     assert rows(top_inner_products(vectors, vectors, 5)) == expected
 
 
+@pytest.mark.parametrize("component", [2**62, -(2**62) - 1])
+def test_a_score_among_the_best_that_overflows_is_an_error(spark, component):
+    vectors = frame(spark, VECTORS, [(1, [2, 1]), (7, [component, 0])])
+    with pytest.raises(Exception, match="overflows a long"):
+        top_inner_products(vectors, vectors, 5).collect()
+
+
+def test_the_extreme_longs_are_scores_and_an_overflow_beyond_the_best_is_harmless(spark):
+    data = [(1, [2, 1]), (2, [2**62, -1]), (3, [-(2**62), 0]), (4, [-(2**63), 0]), (5, [1, 1])]
+    vectors = frame(spark, VECTORS, data)
+    found = top_inner_products(vectors, vectors.where("vec_id = 1"), 3, shard_rows=3, leaf_rows=1)
+    assert rows(found) == [(1, 1, 2, 2**63 - 1), (1, 2, 5, 3), (1, 3, 3, -(2**63))]
+
+
+def test_the_job_equals_its_definition_on_huge_vectors_and_shared_ids(spark, tmp_path):
+    data = [(0, [1, 1, 0]), (0, [0, 3, 0]), (1, [2.0**30, 0, 0]), (2, [1, 2, 0]), (2, [2, 2, 0])]
+    ids, vectors = zip(*data, (50, [0, 1, 2.0**100]), (3, [-1, 0, 0]), strict=True)
+    table = pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float32()))})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    expected = duckdb.connect().register("embeddings", table).execute(definitions.NEAREST_VECTORS)
+    assert rows(queries.nearest_vectors(spark, str(tmp_path))) == sorted(expected.fetchall())
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     one, none = frame(spark, VECTORS, [(1, [1])]), frame(spark, VECTORS, [])
     for vectors, asked in ((none, one), (one, none), (one, one)):
