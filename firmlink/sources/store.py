@@ -88,13 +88,18 @@ class _Listing:
         column = self.schema[self.table.looked_up_by]
         return F.pmod(F.xxhash64(F.col(column.name).cast(column.dataType)), F.lit(self.buckets))
 
-    def scan(self, store: "Store", parts: Sequence[str], buckets: Sequence[int] = ()) -> DataFrame:
-        """The rows of these parts, from all buckets unless some are named."""
+    def scan(
+        self, store: "Store", parts: Sequence[str], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of these parts, from all buckets unless `keys` rule some out."""
         folder = f"{store.folder}/{self.table.name}"
         reader = store.spark.read.schema(self.schema).option("basePath", folder)
         rows = reader.parquet(*(f"{folder}/{part}" for part in parts))
-        if buckets:
-            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})")
+        if keys is not None and self.buckets > 1 and self.table.looked_up_by in keys.columns:
+            wanted = keys.select(F.explode(F.array(self.bucket(), F.lit(_MIXED))).alias("_bucket"))
+            # Spark prunes partitions by a join only if its other side is broadcast and filtered.
+            wanted = wanted.where(F.col("_bucket") >= _MIXED).distinct()
+            rows = rows.join(F.broadcast(wanted), "_bucket", "left_semi")
         return rows.select(*self.schema.names)
 
 
@@ -134,13 +139,10 @@ class Store:
         """`read`, before the parts are combined. Buckets that hold no match are not opened."""
         if table not in self:
             raise InputError(f"{self.folder} has no table {table.name}")
-        listing, buckets = self._listings[table.name], []
+        listing = self._listings[table.name]
+        rows = listing.scan(self, listing.parts, matching)
         if matching is None:
-            return listing.scan(self, listing.parts)
-        if listing.buckets > 1 and listing.table.looked_up_by in matching.columns:
-            wanted = matching.select(listing.bucket()).distinct().collect()
-            buckets = [_MIXED, *(bucket for (bucket,) in wanted)]
-        rows = listing.scan(self, listing.parts, buckets)
+            return rows
         return skew_join(rows, matching.distinct(), matching.columns, "left_semi")
 
     @contextmanager

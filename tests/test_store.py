@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlink import InputError, Store, scratch
 from firmlink.sources.store import ConcurrentCommitError, Table
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, rows_read
 
 STOCK = Table("stock", ("item",), {"amount": "sum(amount)"}, looked_up_by="item")
 NOTES = Table("notes")
@@ -116,3 +116,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_lookup_runs_nothing_until_it_is_used_and_then_opens_one_bucket(spark, tmp_path):
+    table, store = Table("items", ("id",), looked_up_by="id"), Store(spark, str(tmp_path))
+    with store.commit() as commit:
+        commit.replace(table, spark.range(1000), buckets=10)
+    keys = spark.range(7, 8)
+    assert rows_read(spark, lambda: store.read(table, keys)) == 0
+    assert rows_read(spark, store.read(table, keys).collect) < 200
+    assert rows(store.read(table, keys)) == [(7,)]
