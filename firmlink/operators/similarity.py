@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlink.functions.text import ngrams
-from firmlink.operators.joins import skew_join, tiled_join
-from firmlink.operators.rows import with_column_once
+from firmlink.operators.joins import skew_join, sparse_join, tiled_join
+from firmlink.operators.rows import spread, union_all, with_column_once
 from firmlink.scratch import materialize, snapshot
 
 FEW_FRAGMENTS = 128
 BANDS = 16
 CROWDED_BUCKET = 256
+RANKED_GRAMS = 65_536
+
+_MEMBER = ("text", "size", "bits")
 
 
 def containing(
@@ -46,38 +49,54 @@ def similar_texts(
     if not 0.3 <= threshold <= 1:
         raise ValueError("the threshold must be between 0.3 and 1")
     distinct = texts.toDF("text").where("length(text) >= 3").distinct()
-    signatures = materialize(_signatures(distinct, threshold))
-    banded = signatures.selectExpr("explode(buckets) AS bucket", "text", "size", "bits")
-    sizes = snapshot(banded.groupBy("bucket").count().where("count > 1"), largest=F.max("count"))
-    shared = skew_join(banded, sizes.rows, "bucket")
-
-    members = shared.where(F.col("count") <= crowded_bucket).drop("count")
-    if sizes.count and sizes.totals["largest"] > crowded_bucket:
-        crowd = shared.where(F.col("count") > crowded_bucket)
-        rare = _rarest_grams(signatures.select("text"), crowd.select("text").distinct(), threshold)
-        narrower = F.xxhash64("bucket", "gram")
-        members = members.union(crowd.join(rare, "text").select(narrower, "text", "size", "bits"))
-    members = materialize(members)
-
-    # Each bit in which two texts differ proves a trigram that only one of them has.
-    proven_unshared = F.expr("greatest(bit_count(a_bits ^ b_bits), abs(a_size - b_size))")
-    most_unshared = F.expr("a_size + b_size") * ((1 - threshold) / (1 + threshold) + 1e-9)
-    a, b = (members.toDF("bucket", side, f"{side}_size", f"{side}_bits") for side in "ab")
-    proposals = (
-        tiled_join(a, b, "bucket")
-        .where(proven_unshared <= most_unshared)
-        .where("a < b")
-        .select("a", "b", "a_size", "b_size")
-        .distinct()
-    )
+    signatures = materialize(_signatures(spread(distinct, "text"), threshold))
+    banded = signatures.selectExpr("explode(buckets) AS bucket", *_MEMBER)
+    members, crowd = _split_off_crowds(banded, crowded_bucket)
+    if crowd is not None:
+        narrowed = _by_rarest_grams(crowd, signatures.select("text"), threshold)
+        dispersed, crowd = _split_off_crowds(narrowed, crowded_bucket)
+        members = members.union(dispersed)
+
+    # Both sides read one shuffle, and a pair is checked in the task that forms it.
+    a, b = _sides(spread(members, "bucket"))
+    proposals = [_plausible(a.join(b.hint("merge"), "bucket"), threshold)]
+    if crowd is not None:
+        tiled = tiled_join(*_sides(materialize(crowd)), "bucket")
+        proposals.append(_plausible(tiled, threshold).distinct())
     common = F.size(F.array_intersect(ngrams("a", 3), ngrams("b", 3)))
     return (
-        with_column_once(proposals, "common", common)
+        with_column_once(union_all(proposals), "common", common)
         .selectExpr("a", "b", "common / (a_size + b_size - common) AS similarity")
         .where(F.col("similarity") >= threshold)
+        .distinct()
+    )
+
+
+def _split_off_crowds(members: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the buckets that hold at most `most`, and those of the others, if any."""
+    sizes = members.groupBy("bucket").count()
+    crowded = snapshot(sizes.where(F.col("count") > most).select("bucket"))
+    if not crowded.count:
+        return members, None
+    return (
+        sparse_join(members, crowded.rows, "bucket", "left_anti"),
+        sparse_join(members, crowded.rows, "bucket", "left_semi"),
     )
 
 
+def _sides(members: DataFrame) -> list[DataFrame]:
+    return [members.toDF("bucket", side, f"{side}_size", f"{side}_bits") for side in "ab"]
+
+
+def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs with a < b that their sizes and bitmaps do not rule out."""
+    # Each bit in which two texts differ proves a trigram that only one of them has.
+    proven_unshared = F.expr("greatest(bit_count(a_bits ^ b_bits), abs(a_size - b_size))")
+    most_unshared = F.expr("a_size + b_size") * ((1 - threshold) / (1 + threshold) + 1e-9)
+    kept = pairs.where(proven_unshared <= most_unshared).where("a < b")
+    return kept.select("a", "b", "a_size", "b_size")
+
+
 def _signatures(texts: DataFrame, threshold: float) -> DataFrame:
     """Each text's number of trigrams (`size`), their 64-bit bitmap (`bits`) and its `buckets`.
 
@@ -101,15 +120,29 @@ def _signatures(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _rarest_grams(texts: DataFrame, wanted: DataFrame, threshold: float) -> DataFrame:
-    """(text, gram): so many of a text's rarest trigrams that any similar text has one of them."""
+def _by_rarest_grams(crowd: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Divide buckets by so many of each text's rarest trigrams that any similar text has one.
+
+    That holds for every fixed order of the trigrams, so only the commonest need to be ranked.
+    """
+    counts = _grams(texts).groupBy("gram").count()
+    commonest = counts.orderBy(F.desc("count"), "gram").limit(RANKED_GRAMS)
     ranked = (
-        skew_join(_grams(wanted), _grams(texts).groupBy("gram").count(), "gram")
-        .groupBy("text")
+        spread(crowd, "text")
+        .groupBy(*_MEMBER)
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .withColumn("gram", F.explode(ngrams("text", 3)))
+        .join(F.broadcast(commonest), "gram", "left")
+        .groupBy(*_MEMBER, "buckets")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )
     needed = F.size("grams") - F.ceil(F.size("grams") * threshold - 1e-9).cast("int") + 1
-    return ranked.select("text", F.explode(F.slice("grams", 1, needed)).alias("gram"))
+    return (
+        materialize(ranked.withColumn("grams", F.slice("grams", 1, needed)))
+        .withColumn("bucket", F.explode("buckets"))
+        .withColumn("gram", F.explode("grams"))
+        .selectExpr("xxhash64(bucket, gram) AS bucket", *_MEMBER)
+    )
 
 
 def _grams(texts: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that the tasks of an action read from files. Nothing else may run meanwhile."""
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of each stage of an action. Nothing else may run meanwhile."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextJobId()
     action()
@@ -38,7 +38,19 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = range(first, context.dagScheduler().nextJobId())
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the tasks of an action read from files. Nothing else may run meanwhile."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The `rows` of a job, and how many rows it wrote to shuffles on the way."""
+    found = []
+    stages = stages_of(spark, lambda: found.extend(rows(job())))
+    return found, sum(stage.shuffleWriteRecords() for stage in stages)
 
 
 def run_all(action: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
