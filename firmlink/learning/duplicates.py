@@ -19,8 +19,8 @@ from firmlink.functions.text import fold_text, plain_words
 from firmlink.graph import Graph
 from firmlink.model import ACQUIRED, JOB_KEY
 from firmlink.operators.components import separated_components
-from firmlink.operators.joins import skew_join, tiled_join
-from firmlink.operators.rows import both_directions
+from firmlink.operators.joins import skew_join, sparse_join, tiled_join
+from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.similarity import similar_texts
 from firmlink.scratch import materialize
 from firmlink.tables import EDGE_KEY
@@ -83,9 +83,10 @@ def repoint_edges(edges: DataFrame, resolved: DataFrame) -> DataFrame:
     Edges that fall together become one; `repointed` counts those among them that were moved.
     """
     moved = resolved.where("canonical_id != company_id").select("company_id", "canonical_id")
-    is_deal = F.col("edge_type") == ACQUIRED
-    edges = skew_join(edges, moved.toDF("src_id", "new_src"), "src_id", "left", where=is_deal)
-    edges = skew_join(edges, moved.toDF("dst_id", "new_dst"), "dst_id", "left")
+    edges, is_deal = materialize(edges.select(*EDGE_KEY)), F.col("edge_type").eqNullSafe(ACQUIRED)
+    deals = skew_join(edges.where(is_deal), moved.toDF("src_id", "new_src"), "src_id", "left")
+    edges = union_all([deals, edges.where(~is_deal)])
+    edges = sparse_join(edges, moved.toDF("dst_id", "new_dst"), "dst_id", "left")
     return (
         edges.groupBy("edge_type", F.coalesce("new_src", "src_id"), F.coalesce("new_dst", "dst_id"))
         .agg(F.count(F.coalesce("new_src", "new_dst")))
@@ -101,9 +102,11 @@ def _block_members(companies: DataFrame) -> DataFrame:
     """Each company, as `own`, in the block of its name and of every similar, more common name."""
     named = companies.where(~F.col("name").isin("", *PLACEHOLDERS))
     names = materialize(named.groupBy("name").count())
-    similar = similar_texts(names.select("name"))
+    similar = materialize(similar_texts(names.select("name")))
+    paired = similar.select(F.explode(F.array("a", "b")).alias("name"))
+    bearers = materialize(sparse_join(names, paired, "name", "left_semi"))
     for side in "ab":
-        similar = skew_join(similar, names.toDF(side, f"{side}_bearers"), side)
+        similar = skew_join(similar, bearers.toDF(side, f"{side}_bearers"), side)
     blocks = similar.selectExpr(
         "if(a_bearers < b_bearers, a, b) AS name",
         "if(a_bearers < b_bearers, b, a) AS block",
@@ -118,7 +121,7 @@ def _block_members(companies: DataFrame) -> DataFrame:
 def _links(members: DataFrame, jobs: DataFrame, merge_score: float) -> DataFrame:
     """All pairs (src, dst) of a block whose score, `weight`, reaches `merge_score`."""
     several = members.groupBy("block").count().where("count > 1").select("block")
-    members = materialize(skew_join(members, several, "block", "left_semi"))
+    members = materialize(sparse_join(members, materialize(several), "block", "left_semi"))
     pairs = (
         _pairs_by_people(members, jobs)
         .union(_pairs_by_name_and_size(members, merge_score).withColumn("count", F.lit(0)))
@@ -130,7 +133,7 @@ def _links(members: DataFrame, jobs: DataFrame, merge_score: float) -> DataFrame
 
 def _pairs_by_people(members: DataFrame, jobs: DataFrame) -> DataFrame:
     """(src, dst, count) with `src` < `dst`: the people in common, once for each common block."""
-    staff = materialize(skew_join(jobs, members.select("block", "company_id"), "company_id"))
+    staff = materialize(sparse_join(jobs, members.select("block", "company_id"), "company_id"))
     a, b = (staff.withColumnRenamed("company_id", end) for end in ("src", "dst"))
     shared = tiled_join(a, b, "person_id", "block").where("src < dst")
     return shared.groupBy("block", "src", "dst").count().drop("block")

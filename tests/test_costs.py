@@ -2,6 +2,7 @@
 
 import pytest
 
+from firmlink.learning.duplicates import repoint_edges
 from firmlink.operators import joins
 from firmlink.operators.similarity import BANDS, similar_texts
 from tests.helpers import rows, rows_shuffled
@@ -30,3 +31,13 @@ def test_a_crowded_bucket_does_not_shuffle_the_other_texts_again(large):
     found, shuffled = rows_shuffled(large, lambda: similar_texts(names, crowded_bucket=1))
     assert [a + "x" == b for a, b, _ in found] == [True]
     assert shuffled < 3.5 * BANDS * 2000
+
+
+def test_only_the_edges_of_merged_companies_are_shuffled_to_be_repointed(large):
+    kind = "if(id < 3, 'ACQUIRED', 'WORKS_AT') AS edge_type"
+    edges = large.range(5000).selectExpr(kind, "id AS src_id", "id % 1000 AS dst_id")
+    resolved = large.range(1000).selectExpr("id AS company_id", "if(id = 1, 0, id) AS canonical_id")
+    found, shuffled = rows_shuffled(large, lambda: repoint_edges(edges, resolved))
+    moved = [("ACQUIRED", 0, 0, 1), *(("WORKS_AT", n, 0, 1) for n in range(1001, 5000, 1000))]
+    assert len(found) == 4999 and [edge for edge in found if edge[3]] == moved
+    assert shuffled < 1.5 * 5000
