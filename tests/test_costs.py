@@ -5,7 +5,8 @@ import pytest
 from firmlink.learning.duplicates import repoint_edges
 from firmlink.operators import joins
 from firmlink.operators.similarity import BANDS, similar_texts
-from tests.helpers import rows, rows_shuffled
+from firmlink.sources.files import read_files
+from tests.helpers import rows, rows_shuffled, stages_of
 
 
 @pytest.fixture
@@ -41,3 +42,13 @@ def test_only_the_edges_of_merged_companies_are_shuffled_to_be_repointed(large):
     moved = [("ACQUIRED", 0, 0, 1), *(("WORKS_AT", n, 0, 1) for n in range(1001, 5000, 1000))]
     assert len(found) == 4999 and [edge for edge in found if edge[3]] == moved
     assert shuffled < 1.5 * 5000
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    slots = max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(128 * slots):
+        (tmp_path / f"{number:06d}.json").write_text(f"[{number}]")
+    files, found = read_files(spark, str(tmp_path), "companies"), []
+    stages = stages_of(spark, lambda: found.extend(rows(files, "file_id", "payload")))
+    assert dict(found) == {number: b"[%d]" % number for number in range(128 * slots)}
+    assert max(stage.numTasks() for stage in stages) <= 2 * slots
