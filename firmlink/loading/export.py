@@ -14,13 +14,20 @@ from firmlink.model import ACQUIRED, ACQUISITION, COMPANY, EMPLOYMENT
 from firmlink.operators.rows import union_all
 from firmlink.sources.store import Table
 
+LINES_PER_FILE = 1_000_000
 
-def export_json(graph: StoredGraph, folder: str) -> None:
-    """Write every node, custom labels included, and every edge to a new folder of UTF-8 files."""
+
+def export_json(graph: StoredGraph, folder: str, compression: str | None = None) -> None:
+    """Write every node, custom labels included, and every edge to a new folder of UTF-8 files.
+
+    The lines repeat their field names and stamps, so a `compression` such as "gzip" saves most of
+    the space. A compressed file cannot be split, which is why none exceeds LINES_PER_FILE.
+    """
     store = graph.store
     nodes = [_node_lines(table, store.read(table)) for table in store.tables() if table.label]
     edges = _edge_lines(graph.edges, store.properties.get("link_sources", {}))
-    union_all([*nodes, edges]).write.text(folder)
+    writer = union_all([*nodes, edges]).write.option("maxRecordsPerFile", LINES_PER_FILE)
+    writer.text(folder, compression=compression)
 
 
 def _node_lines(table: Table, nodes: DataFrame) -> DataFrame:

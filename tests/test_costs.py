@@ -1,12 +1,16 @@
 """What jobs shuffle, write and gather in one task. All names and records are made up."""
 
+import gzip
+
 import pytest
 
 from firmlink.learning.duplicates import repoint_edges
+from firmlink.loading.batch import build_graph
+from firmlink.loading.export import export_json
 from firmlink.operators import joins
 from firmlink.operators.similarity import BANDS, similar_texts
 from firmlink.sources.files import read_files
-from tests.helpers import rows, rows_shuffled, stages_of
+from tests.helpers import frame, rows, rows_shuffled, stages_of
 
 
 @pytest.fixture
@@ -52,3 +56,20 @@ def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
     stages = stages_of(spark, lambda: found.extend(rows(files, "file_id", "payload")))
     assert dict(found) == {number: b"[%d]" % number for number in range(128 * slots)}
     assert max(stage.numTasks() for stage in stages) <= 2 * slots
+
+
+def companies(spark, *ids):
+    data = [(key, key, f"Works {key}", 1) for key in ids]
+    return frame(spark, "seq long, company_id long, company_name string, headcount long", data)
+
+
+def test_a_compressed_export_has_the_same_lines_in_a_fraction_of_the_space(spark, tmp_path):
+    graph = build_graph(spark, str(tmp_path / "graph"), companies(spark, *range(500)))
+    export_json(graph, str(tmp_path / "plain"))
+    export_json(graph, str(tmp_path / "packed"), "gzip")
+    plain, packed = (
+        b"".join(file.read_bytes() for file in (tmp_path / name).glob("part-*"))
+        for name in ("plain", "packed")
+    )
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert 5 * len(packed) < len(plain)
