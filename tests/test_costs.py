@@ -1,16 +1,19 @@
 """What jobs shuffle, write and gather in one task. All names and records are made up."""
 
 import gzip
+import json
 
 import pytest
 
 from firmlink.learning.duplicates import repoint_edges
 from firmlink.loading.batch import build_graph
 from firmlink.loading.export import export_json
+from firmlink.model import COMPANY, InputError
 from firmlink.operators import joins
 from firmlink.operators.similarity import BANDS, similar_texts
-from firmlink.sources.files import read_files
+from firmlink.sources.files import read_files, read_records
 from tests.helpers import frame, rows, rows_shuffled, stages_of
+from tests.story import company
 
 
 @pytest.fixture
@@ -73,3 +76,22 @@ def test_a_compressed_export_has_the_same_lines_in_a_fraction_of_the_space(spark
     )
     assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
     assert 5 * len(packed) < len(plain)
+
+
+def test_gzip_files_are_read_in_order_with_plain_ones(spark, tmp_path):
+    contents = [json.dumps([company(n, "Söhne")], ensure_ascii=False).encode() for n in range(3)]
+    (tmp_path / "a.json").write_bytes(contents[0])
+    (tmp_path / "b.json.gz").write_bytes(gzip.compress(contents[1]))
+    (tmp_path / "c-not-packed.gz").write_bytes(contents[2])
+    records = read_records(spark, str(tmp_path), COMPANY)
+    found = rows(records, "seq.file_id", "company_id", "company_name")
+    assert found == [(n, n, "Söhne") for n in range(3)]
+
+
+def test_a_damaged_gzip_file_fails_the_load(spark, tmp_path):
+    packed = gzip.compress(json.dumps([company(n, "Works") for n in range(50)]).encode())
+    (tmp_path / "a.json.gz").write_bytes(packed)
+    # This file is cut short on purpose, for the test.
+    (tmp_path / "b.json.gz").write_bytes(packed[:-30])
+    with pytest.raises(InputError, match="b.json.gz: invalid_json"):
+        read_records(spark, str(tmp_path), COMPANY)
