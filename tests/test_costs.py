@@ -4,6 +4,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmlink.learning.duplicates import repoint_edges
 from firmlink.loading.batch import build_graph
@@ -12,6 +13,7 @@ from firmlink.model import COMPANY, InputError
 from firmlink.operators import joins
 from firmlink.operators.similarity import BANDS, similar_texts
 from firmlink.sources.files import read_files, read_records
+from firmlink.sources.store import Store, Table
 from tests.helpers import frame, rows, rows_shuffled, stages_of
 from tests.story import company
 
@@ -95,3 +97,13 @@ def test_a_damaged_gzip_file_fails_the_load(spark, tmp_path):
     (tmp_path / "b.json.gz").write_bytes(packed[:-30])
     with pytest.raises(InputError, match="b.json.gz: invalid_json"):
         read_records(spark, str(tmp_path), COMPANY)
+
+
+def test_a_lookup_does_not_shuffle_the_stored_rows_that_it_leaves_out(large, tmp_path):
+    store, table = Store(large, str(tmp_path)), Table("items", ("id",))
+    with store.commit() as commit:
+        commit.merge(table, large.range(5000).withColumn("seq", F.lit(1)))
+    wanted = large.range(0, 6000, 1000)
+    found, shuffled = rows_shuffled(large, lambda: store.read(table, matching=wanted))
+    assert found == [(key, 1) for key in range(0, 5000, 1000)]
+    assert shuffled < 100
