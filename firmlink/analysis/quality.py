@@ -9,7 +9,7 @@ from firmlink.functions.dates import has_ended
 from firmlink.functions.json_text import encode
 from firmlink.graph import StoredGraph, accepted, as_stints, with_days
 from firmlink.model import ACQUISITION, COMPANY, DEAL_KEY, EMPLOYMENT, STANDARD_EDGES, STINT_KEY
-from firmlink.operators.joins import is_listed, skew_join
+from firmlink.operators.joins import is_listed, skew_join, sparse_join
 from firmlink.operators.rows import fan_out, union_all
 from firmlink.tables import EDGE_KEY
 
@@ -47,7 +47,8 @@ def orphan_records(
         named = ({"reason": F.lit(r), "missing_company_id": c} for r, c in reasons.items())
         ids = records.select("*", fan_out(*named)).where("missing_company_id IS NOT NULL")
         whole = encode(F.struct(*records.drop("seq").columns))
-        return skew_join(ids, known, "missing_company_id", "left_anti").select(
+        unknown = ids.select(*known.columns).distinct().join(known, known.columns, "left_anti")
+        return sparse_join(ids, unknown, "missing_company_id", "left_semi").select(
             F.lit(source).alias("source_table"),
             "seq",
             "reason",

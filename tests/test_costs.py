@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from firmlink.analysis.quality import orphan_records
 from firmlink.learning.duplicates import repoint_edges
 from firmlink.loading.batch import build_graph
 from firmlink.loading.export import export_json
@@ -107,3 +108,21 @@ def test_a_lookup_does_not_shuffle_the_stored_rows_that_it_leaves_out(large, tmp
     found, shuffled = rows_shuffled(large, lambda: store.read(table, matching=wanted))
     assert found == [(key, 1) for key in range(0, 5000, 1000)]
     assert shuffled < 100
+
+
+def staff(spark, first=0):
+    """The records of 4,000 people. The first works at company 9, and all others at company 1."""
+    return spark.range(first, first + 4000).selectExpr(
+        *("id AS seq", f"if(id = {first}, 9L, 1L) AS company_id", "id AS person_id"),
+        *("'Cook' AS employment_title", "'2020-01-01' AS start_date", "string(NULL) AS end_date"),
+    )
+
+
+def test_the_records_of_known_companies_are_not_shuffled_to_find_orphans(large):
+    deals = frame(large, "seq long, parent_company_id long, acquired_company_id long", [(5, 1, 8)])
+    orphans = orphan_records(companies(large, 1), deals, staff(large)).drop("record")
+    found, shuffled = rows_shuffled(large, lambda: orphans)
+    assert found == [
+        ("acquisitions", 5, "unknown_acquired", 8), ("employments", 0, "unknown_employer", 9)
+    ]
+    assert shuffled < 400
