@@ -10,15 +10,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.operators.components import relabel
 from firmlink.operators.joins import skew_join
 from firmlink.operators.rows import both_directions, union_all
 from firmlink.operators.traversal import follow_to_root
-from firmlink.scratch import Snapshot, concurrently, discard, materialize, snapshot
+from firmlink.scratch import Snapshot, discard, materialize, snapshot
 
 TOLERANCE = 0.001
 MOVING_SHARE = 0.8
 
+# Of an edge's two arcs, the one along which a community may join its neighbour.
+_UPHILL = "src_volume < dst_volume OR src_volume = dst_volume AND dst < src"
+
 
 def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """(node, community) for the ends of `edges`, which are (src, dst, weight) without loops.
@@ -32,7 +34,8 @@ def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     arcs = snapshot(_summed(both_directions(edges)), volume=F.sum("weight"))
     total = float(arcs.totals["volume"] or 1)
     volumes = materialize(arcs.rows.groupBy("src").sum("weight").toDF("node", "volume"))
-    roots = follow_to_root(_merges(arcs.rows, volumes, total))
+    arcs = arcs.replaced_by(_with_volumes(arcs.rows, volumes))
+    roots = follow_to_root(_merges(arcs.rows.where(_UPHILL), total))
     members = volumes.join(roots, "node", "left").selectExpr(
         "node", "volume", "coalesce(root, node) AS community"
     )
@@ -41,40 +44,64 @@ def communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     return refined.select("node", "community")
 
 
-def _summed(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def _summed(arcs: DataFrame, *carried: str) -> DataFrame:
+    return arcs.groupBy("src", "dst", *carried).agg(F.sum("weight").alias("weight"))
+
+
+def _with_volumes(arcs: DataFrame, volumes: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        arcs = skew_join(arcs, volumes.toDF(end, f"{end}_volume"), end)
+    return arcs
 
 
-def _merges(arcs: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
-    """(node, parent) for every community that joins another, in any pass."""
-    moves, contracted = [volumes.selectExpr("node", "node AS parent").limit(0)], []
-    while (wishes := snapshot(_best_larger_neighbours(arcs, volumes, total))).count:
-        # A node that others want to join stays, or they would end up together without it.
-        wanted = wishes.rows.selectExpr("parent AS node").distinct()
-        moves.append(wishes.rows.join(wanted, "node", "left_anti"))
-        smaller = [_summed(relabel(arcs, moves[-1])), _pooled(volumes, moves[-1])]
-        superseded, contracted = contracted, concurrently(arcs.sparkSession, snapshot, smaller)
+def _merges(arcs: DataFrame, total: float) -> DataFrame:
+    """(node, parent) for every community that joins another, in any pass.
+
+    `arcs` holds each edge once, uphill, with the volumes of its ends.
+    """
+    moves, contracted = [arcs.selectExpr("src AS node", "dst AS parent").limit(0)], []
+    while (wishes := snapshot(_best_larger_neighbours(arcs, total))).count:
+        merged = wishes.replaced_by(_merged(wishes.rows)).rows
+        moves.append(merged.where("node != parent").select("node", "parent"))
+        superseded, contracted = contracted, [snapshot(_contracted(arcs, merged))]
         discard(superseded)
-        arcs, volumes = (table.rows for table in contracted)
-    discard(contracted)
+        arcs = contracted[0].rows
+    discard([wishes, *contracted])
     return union_all(moves)
 
 
-def _pooled(volumes: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = volumes.join(moves, "node", "left")
-    return moved.groupBy(F.coalesce("parent", "node")).sum("volume").toDF("node", "volume")
+def _merged(wishes: DataFrame) -> DataFrame:
+    """(node, parent, volume) for all parties to a merge, with their joint volume."""
+    # A node that others want to join stays, or they would end up together without it.
+    moves = wishes.join(wishes.selectExpr("parent AS node").distinct(), "node", "left_anti")
+    pooled = moves.groupBy("parent").agg(F.expr("max(parent_volume) + sum(volume) AS volume"))
+    joining = skew_join(moves.select("node", "parent"), pooled, "parent")
+    return joining.union(pooled.select("parent", "parent", "volume"))
 
 
-def _best_larger_neighbours(arcs: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
-    """(node, parent) for each node that would gain from joining a neighbour of greater volume."""
+def _contracted(arcs: DataFrame, merged: DataFrame) -> DataFrame:
+    """The uphill arcs between the communities that are left after the merges."""
     for end in ("src", "dst"):
-        arcs = skew_join(arcs, volumes.toDF(end, f"{end}_volume"), end)
+        volume = f"{end}_volume"
+        renamed = {end: F.coalesce("parent", end), volume: F.coalesce("volume", volume)}
+        arcs = skew_join(arcs, merged.withColumnRenamed("node", end), end, "left")
+        arcs = arcs.withColumns(renamed).drop("parent", "volume")
+    opposite = {"src": "dst", "dst": "src", "src_volume": "dst_volume", "dst_volume": "src_volume"}
+    turned = (f"if({_UPHILL}, {own}, {other}) AS {own}" for own, other in opposite.items())
+    between = arcs.where("src != dst").selectExpr(*turned, "weight")
+    return _summed(between, "src_volume", "dst_volume")
+
+
+def _best_larger_neighbours(arcs: DataFrame, total: float) -> DataFrame:
+    """(node, volume, parent, parent_volume) for each node that would gain from going uphill."""
+    gain = F.col("weight") - F.col("src_volume") / total * F.col("dst_volume")
     return (
-        arcs.where("src_volume < dst_volume OR src_volume = dst_volume AND dst < src")
-        .withColumn("gain", F.col("weight") - F.col("src_volume") / total * F.col("dst_volume"))
+        arcs.withColumn("gain", gain)
         .where("gain > 0")
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.expr("max(struct(gain, dst)).dst AS parent"))
+        .groupBy("src", "src_volume")
+        .agg(F.expr("max(struct(gain, dst, dst_volume)) AS best"))
+        .select("src", "src_volume", "best.dst", "best.dst_volume")
+        .toDF("node", "volume", "parent", "parent_volume")
     )
 
 
@@ -101,24 +128,25 @@ def _refined(members: DataFrame, arcs: DataFrame, total: float, tolerance: float
 
 def _offers(members: DataFrame, arcs: DataFrame, total: float) -> Snapshot:
     """The members with their best `option`; `quality` is their modularity up to a constant."""
-    neighbours = skew_join(arcs, members.selectExpr("node AS dst", "community AS option"), "dst")
-    options = (
-        neighbours.selectExpr("src AS node", "option", "weight")
-        .union(members.selectExpr("node", "community", "0"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
     sizes = members.groupBy("community").sum("volume").toDF("option", "option_volume")
-    others = F.expr("option_volume - if(option = community, volume, 0)")
+    homes = snapshot(skew_join(members.withColumnRenamed("community", "option"), sizes, "option"))
+    choice = ("node", "volume", "option", "option_volume")
+    neighbours = skew_join(arcs, homes.rows.drop("volume").withColumnRenamed("node", "dst"), "dst")
+    others = F.expr("option_volume - if(is_home, volume, 0)")
     offers = (
-        skew_join(skew_join(options, sizes, "option"), members, "node")
+        neighbours.withColumnsRenamed({"src": "node", "src_volume": "volume"})
+        .selectExpr(*choice, "weight", "false AS is_home")
+        .union(homes.rows.selectExpr(*choice, "0", "true"))
+        .groupBy(*choice)
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_home").alias("is_home"))
         .withColumn("fit", (F.col("weight") - F.col("volume") / total * others) / total)
-        .groupBy("node", "volume", "community")
+        .groupBy("node", "volume")
         .agg(
-            F.expr("max(struct(fit, option = community, option)) AS best"),
-            F.expr("max(if(option = community, fit, NULL)) AS fit"),
+            F.expr("max(struct(fit, is_home, option)) AS best"),
+            F.expr("max(if(is_home, option, NULL)) AS community"),
+            F.expr("max(if(is_home, fit, NULL)) AS fit"),
         )
         .selectExpr(*members.columns, "best.option", "fit", "2 * (best.fit - fit) AS gain")
     )
     keenest = F.expr("max(struct(gain, node)).node")
-    return snapshot(offers, quality=F.sum("fit"), on_offer=F.sum("gain"), keenest=keenest)
+    return homes.replaced_by(offers, quality=F.sum("fit"), on_offer=F.sum("gain"), keenest=keenest)

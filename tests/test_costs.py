@@ -2,6 +2,8 @@
 
 import gzip
 import json
+import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from firmlink.loading.batch import build_graph
 from firmlink.loading.export import export_json
 from firmlink.model import COMPANY, InputError
 from firmlink.operators import joins
+from firmlink.operators.communities import communities
 from firmlink.operators.similarity import BANDS, similar_texts
 from firmlink.sources.files import read_files, read_records
 from firmlink.sources.store import Store, Table
@@ -126,3 +129,13 @@ def test_the_records_of_known_companies_are_not_shuffled_to_find_orphans(large):
         ("acquisitions", 5, "unknown_acquired", 8), ("employments", 0, "unknown_employer", 9)
     ]
     assert shuffled < 400
+
+
+def test_communities_are_found_in_few_shuffles_of_the_edges(brisk):
+    rng = random.Random(5)
+    pairs = combinations(range(120), 2)
+    edges = [(a, b, 1) for a, b in pairs if rng.random() < (0.6 if a // 6 == b // 6 else 0.04)]
+    graph = frame(brisk, "src long, dst long, weight long", edges)
+    found, shuffled = rows_shuffled(brisk, lambda: communities(graph, tolerance=0.05))
+    assert {node for node, _ in found} == {node for edge in edges for node in edge[:2]}
+    assert shuffled < 35 * len(edges)
