@@ -15,12 +15,17 @@ from firmlink.functions.dates import day_of
 from firmlink.model import JOB_KEY
 from firmlink.operators.joins import skew_join
 from firmlink.operators.ordered import group_size, previous, row_number, scan_groups, top_per_group
-from firmlink.operators.rows import both_directions
+from firmlink.operators.rows import both_directions, spread
 from firmlink.scratch import Snapshot, materialize, snapshot
 
 # A source of suggestions is either an employer or general popularity.
 _SOURCE = ("source_id", "is_general")
 
+# These affect only the cost.
+_PAGE_LENGTH = 16
+_BROADCAST_PAGES = 4_096
+_EMPLOYERS_PER_LANE = 1_024
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -73,15 +78,16 @@ def predict_next_employer(
     # The kth has a share of at most 1 / k, and is futile once that cannot beat the popularity of
     # even a single job. So only a logarithmic number of a career's employers need long lists.
     useful = F.floor(F.col("weight") * (careers.count / weights.popularity)) + 1
-    depth = F.least(F.col("employers") + count, F.col("length"), useful)
-    lengths = suggestions.where("position = 1").select(*_SOURCE, "length")
-    sources = skew_join(_sources(careers.rows, weights), lengths, _SOURCE)
-    wanted = sources.withColumn("position", F.explode(F.sequence(F.lit(1), depth)))
-    offered = skew_join(wanted, suggestions.drop("length"), [*_SOURCE, "position"])
+    depth = F.least(F.col("employers") + count, useful)
+    offered = _offers(_sources(careers.rows, weights).withColumn("depth", depth), suggestions)
+
+    # A person's offers meet in one task, which passes on only the best. Long careers take several.
+    lane = F.expr(f"pmod(hash(company_id), ceil(employers / {_EMPLOYERS_PER_LANE})) AS lane")
     scored = (
-        offered.select(*JOB_KEY, F.expr("weight * share AS score"))
-        .union(careers.rows.select(*JOB_KEY, F.lit(None)))
-        .groupBy(*JOB_KEY)
+        offered.select(*JOB_KEY, lane, F.expr("weight * share AS score"))
+        .union(careers.rows.select(*JOB_KEY, lane, F.lit(None)))
+        .transform(spread, "person_id", "lane")
+        .groupBy(*JOB_KEY, "lane")
         .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS is_own"))
         .where("NOT is_own")
     )
@@ -89,6 +95,29 @@ def predict_next_employer(
     return best.select("person_id", "rank_no", "company_id")
 
 
+def _offers(sources: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Each row of `sources` with the first `depth` suggestions of its source.
+
+    They are fetched by the page. The first pages of the longest lists, which most people ask for,
+    are broadcast.
+    """
+    key = [*_SOURCE, "page"]
+    items = F.expr("sort_array(collect_list(struct(position, company_id, share))) AS items")
+    paged = suggestions.withColumn("page", F.expr(f"(position - 1) div {_PAGE_LENGTH}"))
+    pages = materialize(paged.groupBy(*key, "length").agg(items))
+    first = pages.where("page = 0")
+    longest = first.orderBy(F.desc("length"), *_SOURCE).limit(_BROADCAST_PAGES)
+    common = F.broadcast(materialize(longest.drop("length")))
+
+    lengths = first.where(F.col("length") > _PAGE_LENGTH).select(*_SOURCE, "length")
+    deep = skew_join(sources.where(F.col("depth") > _PAGE_LENGTH), lengths, _SOURCE)
+    further = f"explode(sequence(1, (least(depth, length) - 1) div {_PAGE_LENGTH}))"
+    wanted = sources.selectExpr("*", "0L AS page").union(deep.selectExpr(*sources.columns, further))
+    others = skew_join(wanted.join(common, key, "left_anti"), pages.drop("length"), key)
+    fetched = wanted.join(common, key).unionByName(others)
+    return fetched.select(*sources.columns, F.inline("items")).where("position <= depth")
+
+
 def _ranked_suggestions(careers: Snapshot, prior_moves: float) -> DataFrame:
     """Each source's companies with their `share`, their `position` and the list's `length`."""
     popularity = careers.rows.groupBy("company_id").agg(
@@ -96,6 +125,7 @@ def _ranked_suggestions(careers: Snapshot, prior_moves: float) -> DataFrame:
     )
     steps = careers.rows.selectExpr("came_from.company_id AS src", "company_id AS dst").dropna()
     moves = both_directions(steps).groupBy("src", "dst").count().toDF("id", "company_id", "moves")
+    moves = materialize(moves)
     totals = moves.groupBy("id").agg(F.sum("moves").alias("total"))
     by_employer = skew_join(skew_join(moves, totals, "id"), popularity, "company_id").selectExpr(
         "id AS source_id",

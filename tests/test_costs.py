@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlink.analysis.quality import orphan_records
 from firmlink.learning.duplicates import repoint_edges
+from firmlink.learning.next_employer import predict_next_employer
 from firmlink.loading.batch import build_graph
 from firmlink.loading.export import export_json
 from firmlink.model import COMPANY, InputError
@@ -139,3 +141,17 @@ def test_communities_are_found_in_few_shuffles_of_the_edges(brisk):
     found, shuffled = rows_shuffled(brisk, lambda: communities(graph, tolerance=0.05))
     assert {node for node, _ in found} == {node for edge in edges for node in edge[:2]}
     assert shuffled < 35 * len(edges)
+
+
+def test_suggested_employers_are_shuffled_only_once(large):
+    rng = random.Random(2)
+    careers = [rng.sample(range(40), 3) for _ in range(1000)] + [list(range(35))]
+    jobs = [(person, at, "2020-01-01") for person, career in enumerate(careers) for at in career]
+    records = frame(large, "person_id long, company_id long, start_date string", jobs)
+    known = large.range(40).toDF("company_id")
+    found, shuffled = rows_shuffled(
+        large, lambda: predict_next_employer(known, records, date(2022, 1, 1))
+    )
+    assert len(found) == 5 * len(careers)
+    assert {at for person, _, at in found if person == 1000} == set(range(35, 40))
+    assert shuffled < 25 * len(jobs)
