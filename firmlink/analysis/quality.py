@@ -10,7 +10,7 @@ from firmlink.functions.json_text import encode
 from firmlink.graph import StoredGraph, accepted, as_stints, with_days
 from firmlink.model import ACQUISITION, COMPANY, DEAL_KEY, EMPLOYMENT, STANDARD_EDGES, STINT_KEY
 from firmlink.operators.joins import is_listed, skew_join, sparse_join
-from firmlink.operators.rows import fan_out, union_all
+from firmlink.operators.rows import fan_out, spread, union_all
 from firmlink.tables import EDGE_KEY
 
 
@@ -108,13 +108,14 @@ def edge_drift(graph: StoredGraph) -> DataFrame:
     'unsupported' for one that no record calls for now, as when an ended job was reopened.
     """
     standard = graph.edges.where(F.col("edge_type").isin(*STANDARD_EDGES))
-    stored = standard.select(*EDGE_KEY, F.lit("unsupported").alias("drift"))
+    stored = standard.select(*EDGE_KEY, F.lit(True).alias("is_stored"))
     return (
-        stored.union(graph.derived_edges.withColumn("drift", F.lit("missing")))
+        stored.union(graph.derived_edges.withColumn("is_stored", F.lit(False)))
+        .transform(spread, *EDGE_KEY)
         .groupBy(*EDGE_KEY)
-        .agg(F.min("drift").alias("drift"), F.count("*").alias("sides"))
+        .agg(F.bool_or("is_stored").alias("is_stored"), F.count("*").alias("sides"))
         .where("sides = 1")
-        .drop("sides")
+        .selectExpr(*EDGE_KEY, "if(is_stored, 'unsupported', 'missing') AS drift")
     )
 
 

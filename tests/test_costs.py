@@ -9,10 +9,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from firmlink.analysis.quality import orphan_records
+from firmlink.analysis.quality import edge_drift, orphan_records
 from firmlink.learning.duplicates import repoint_edges
 from firmlink.learning.next_employer import predict_next_employer
-from firmlink.loading.batch import build_graph
+from firmlink.loading.batch import build_graph, update_graph
 from firmlink.loading.export import export_json
 from firmlink.model import COMPANY, InputError
 from firmlink.operators import joins
@@ -21,7 +21,7 @@ from firmlink.operators.similarity import BANDS, similar_texts
 from firmlink.sources.files import read_files, read_records
 from firmlink.sources.store import Store, Table
 from tests.helpers import frame, rows, rows_shuffled, stages_of
-from tests.story import company
+from tests.story import EVENING, MORNING, company
 
 
 @pytest.fixture
@@ -155,3 +155,15 @@ def test_suggested_employers_are_shuffled_only_once(large):
     assert len(found) == 5 * len(careers)
     assert {at for person, _, at in found if person == 1000} == set(range(35, 40))
     assert shuffled < 25 * len(jobs)
+
+
+def largest_share(data, part):
+    sizes = [size for (size,) in rows(data.groupBy(part).count(), "count")]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_rebuild_does_not_gather_the_jobs_of_one_employer(large, tmp_path):
+    graph = build_graph(large, str(tmp_path), companies(large, 1), None, staff(large), MORNING)
+    assert largest_share(graph.derived_edges, F.spark_partition_id()) < 0.25
+    graph = update_graph(large, str(tmp_path), companies(large, 9), now=EVENING)
+    assert rows(edge_drift(graph)) == [("WORKS_AT", 0, 9, "missing")]
