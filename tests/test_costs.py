@@ -9,10 +9,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from firmlink import tables
 from firmlink.analysis.quality import edge_drift, orphan_records
+from firmlink.graph import StoredGraph
 from firmlink.learning.duplicates import repoint_edges
 from firmlink.learning.next_employer import predict_next_employer
 from firmlink.loading.batch import build_graph, update_graph
+from firmlink.loading.edges import replay_held_edges
 from firmlink.loading.export import export_json
 from firmlink.model import COMPANY, InputError
 from firmlink.operators import joins
@@ -167,3 +170,16 @@ def test_a_rebuild_does_not_gather_the_jobs_of_one_employer(large, tmp_path):
     assert largest_share(graph.derived_edges, F.spark_partition_id()) < 0.25
     graph = update_graph(large, str(tmp_path), companies(large, 9), now=EVENING)
     assert rows(edge_drift(graph)) == [("WORKS_AT", 0, 9, "missing")]
+
+
+def largest_share_of_new_edges(graph):
+    newest = graph.store.spark.read.parquet(graph.store.paths(tables.EDGES)[-1])
+    return largest_share(newest, F.input_file_name())
+
+
+def test_edges_are_held_without_gathering_those_of_one_employer(large, tmp_path):
+    graph = build_graph(large, str(tmp_path), companies(large, 1), None, staff(large), MORNING)
+    assert largest_share_of_new_edges(graph) < 0.25
+    replay_held_edges(update_graph(large, str(tmp_path), companies(large, 9), now=EVENING).store)
+    added = StoredGraph(large, str(tmp_path)).edge_changes(graph.store.version)
+    assert rows(added, *tables.EDGE_KEY) == [("WORKS_AT", 0, 9)]
