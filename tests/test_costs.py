@@ -183,3 +183,10 @@ def test_edges_are_held_without_gathering_those_of_one_employer(large, tmp_path)
     replay_held_edges(update_graph(large, str(tmp_path), companies(large, 9), now=EVENING).store)
     added = StoredGraph(large, str(tmp_path)).edge_changes(graph.store.version)
     assert rows(added, *tables.EDGE_KEY) == [("WORKS_AT", 0, 9)]
+
+
+def test_an_update_does_not_gather_the_edges_of_a_stored_employer(large, tmp_path):
+    build_graph(large, str(tmp_path), companies(large, 1), None, staff(large), MORNING)
+    graph = update_graph(large, str(tmp_path), employments=staff(large, 3000), now=EVENING)
+    assert largest_share_of_new_edges(graph) < 0.25
+    assert rows(graph.edges, "src_id", "dst_id") == [(person, 1) for person in range(1, 7000)]
