@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+from collections import Counter
 from datetime import date
 from itertools import combinations
 
@@ -118,6 +119,21 @@ def test_a_lookup_does_not_shuffle_the_stored_rows_that_it_leaves_out(large, tmp
     assert shuffled < 100
 
 
+def test_the_parts_of_a_large_table_are_combined_by_tasks_of_bounded_size(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("firmlink.operators.rows.TASK_ROWS", 250)
+    store, table = Store(spark, str(tmp_path)), Table("items", ("id",))
+    for seq, keys in enumerate([spark.range(0, 4000, 1, 1), spark.range(3500, 4500, 1, 1)]):
+        with store.commit() as commit:
+            commit.merge(table, keys.withColumn("seq", F.lit(seq)))
+    combined, found = store.read(table).select("id", "seq", F.spark_partition_id()), []
+    stages = stages_of(spark, lambda: found.extend(rows(combined)))
+    assert [row[:2] for row in found] == [(key, int(key >= 3500)) for key in range(4500)]
+    assert {stage.peakExecutionMemory() for stage in stages if stage.inputRecords()} == {0}
+    assert max(Counter(task for *_, task in found).values()) < 300
+
+
 def staff(spark, first=0):
     """The records of 4,000 people. The first works at company 9, and all others at company 1."""
     return spark.range(first, first + 4000).selectExpr(
@@ -190,3 +206,10 @@ def test_an_update_does_not_gather_the_edges_of_a_stored_employer(large, tmp_pat
     graph = update_graph(large, str(tmp_path), employments=staff(large, 3000), now=EVENING)
     assert largest_share_of_new_edges(graph) < 0.25
     assert rows(graph.edges, "src_id", "dst_id") == [(person, 1) for person in range(1, 7000)]
+
+
+def test_a_larger_load_derives_its_edges_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("firmlink.operators.rows.TASK_ROWS", 250)
+    graph = build_graph(spark, str(tmp_path), companies(spark, 1), None, staff(spark), MORNING)
+    assert largest_share_of_new_edges(graph) < 320 / 4000
+    assert rows(graph.edges, "src_id", "dst_id") == [(person, 1) for person in range(1, 4000)]
