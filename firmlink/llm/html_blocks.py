@@ -1,7 +1,7 @@
 """Reading the blocks of visible text from HTML, however broken, in time linear in its length."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
@@ -83,7 +83,7 @@ def _zone_within(name: str, attributes: str, outer: Zone) -> Zone:
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     blocks, pieces, tags = [], [], []
-    names, zones, is_open = [""], [Zone.UNMARKED], Counter()
+    names, zones, is_open = [""], [Zone.UNMARKED], defaultdict(int)
     block_zone, in_link, has_own_words = Zone.UNMARKED, False, False
 
     def add_text(raw: str) -> None:

@@ -11,12 +11,17 @@ sentence from a footer. So where a page declares its parts, that sets the eviden
 A notice may fill one section of a host and be rare on the whole. A section is the pages below one
 folder of the URL path, or those of one template. Where a block that would stay could be boilerplate
 within a section, that section is indexed on its own and judged by the same shares.
+
+Parsing is the dearest step. One reading of a page gives its tokens and an outline without text,
+which is enough to find the sections in doubt, and a second reading gives the text.
 """
 
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -35,6 +40,10 @@ from firmlink.operators.joins import skew_join
 from firmlink.scratch import temporary_tables
 
 _REPEATS = "array<struct<start: long, end: long, pages: long>>"
+_OUTLINE = "names array<long>, zone int, extents array<struct<start: int, end: int, length: int>>"
+
+# A range of tokens, with the number of pages that hold it or the length of its block's text.
+_Range = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -91,9 +100,10 @@ def extract_main_text(
     """
     rows = _identified(pages, url, html)
     with temporary_tables(pages.sparkSession, keep_last=True):
-        repeats = repeated_runs(rows, rules.min_tokens, key_segments)
+        outlined = _outlined_runs(rows, rules, key_segments)
     with temporary_tables(pages.sparkSession, keep_last=True):
-        sections = _section_runs(rows, repeats, rules, key_segments)
+        sections = _section_runs(rows, outlined, rules, key_segments)
+    repeats = outlined.where("repeats IS NOT NULL").select("stream", "repeats", "host_pages")
     source = readable(carried_names(pages)[html]).alias("html")
     extracted = with_computed(
         rows.join(repeats, "stream", "left").join(sections, "stream", "left"),
@@ -116,18 +126,27 @@ def _identified(pages: DataFrame, url: str, html: str) -> DataFrame:
     )
 
 
+def _outlined_runs(rows: DataFrame, rules: Boilerplate, key_segments: int) -> DataFrame:
+    """Per page, its `repeated_runs` if any, and its outline: the `names` of its sections, its main
+    `zone`, and the `extents` of the blocks in that zone."""
+    parsed = with_computed(
+        rows, F.struct("path", "html"), f"symbols binary, {_OUTLINE}", partial(_outlines, rules)
+    ).select("stream", "scope", "symbols", "names", "zone", "extents")
+    return checkpoint(_with_repeats(parsed, rules.min_tokens, key_segments)).rows
+
+
 def _section_runs(
-    rows: DataFrame, repeats: DataFrame, rules: Boilerplate, key_segments: int
+    rows: DataFrame, outlined: DataFrame, rules: Boilerplate, key_segments: int
 ) -> DataFrame:
     """(stream, sections): the `repeats` and `size` of each section that could change a text."""
     placed = with_computed(
-        rows.select("stream", "scope", "path", "html").join(repeats, "stream", "left"),
-        F.struct("path", "html", "repeats", "host_pages"),
-        "names array<long>, size_in_doubt long",
-        partial(_place, rules),
+        outlined,
+        F.struct("zone", "extents", "repeats", "host_pages"),
+        "size_in_doubt long",
+        partial(_sizes_in_doubt, rules),
     ).select("stream", "scope", "host_pages", "size_in_doubt", F.posexplode("names"))
     section = F.xxhash64("scope", "col").alias("section")
-    members = placed.select("stream", "host_pages", "size_in_doubt", "pos", section).distinct()
+    members = placed.select("stream", "host_pages", "size_in_doubt", "pos", section)
     members = checkpoint(members).rows
     largest = F.expr("least(max(size_in_doubt), max(host_pages) - 1) AS largest")
     sizes = members.groupBy("section").agg(F.count("*").alias("size"), largest)
@@ -151,9 +170,20 @@ def repeated_runs(rows: DataFrame, min_tokens: int, key_segments: int = KEY_SEGM
     A repeat (start, end, pages) is a range of tokens in which every substring of `min_tokens`
     occurs on that many distinct pages of the host.
     """
+    parsed = with_computed(rows, F.col("html"), "symbols binary", partial(_streams, min_tokens))
+    runs = _with_repeats(parsed.select("stream", "scope", "symbols"), min_tokens, key_segments)
+    found = runs.where("repeats IS NOT NULL").select("stream", "repeats", "host_pages")
+    return checkpoint(found).rows
+
+
+def _with_repeats(parsed: DataFrame, min_tokens: int, key_segments: int) -> DataFrame:
+    """One row per stream, with `repeats` (null if none) and `host_pages` in place of `symbols`."""
     windows = Windows(min_tokens, anchor=min(4, min_tokens), width=2)
-    streams = with_computed(rows, F.col("html"), "symbols binary", partial(_streams, min_tokens))
-    segments = shared_segments(streams.select("stream", "scope", "symbols"), windows, key_segments)
+    streams = checkpoint(parsed, compression="zstd")
+    symbols = streams.rows.select("stream", "scope", "symbols")
+    segments = shared_segments(symbols, windows, key_segments)
+    members = checkpoint(streams.rows.drop("symbols").dropDuplicates(["stream"])).rows
+    streams.discard()
 
     # Pages that hold the same segments under a key collapse into one weighted row before the index.
     several = (
@@ -178,22 +208,40 @@ def repeated_runs(rows: DataFrame, min_tokens: int, key_segments: int = KEY_SEGM
         .groupBy("stream")
         .agg(F.collect_set(repeat).cast(_REPEATS).alias("repeats"))
     )
-    members = rows.select("scope", "stream").distinct()
     sizes = members.groupBy("scope").agg(F.count("*").alias("host_pages"))
-    return checkpoint(repeats.join(skew_join(members, sizes, "scope"), "stream").drop("scope")).rows
+    return skew_join(members, sizes, "scope").join(repeats, "stream", "left")
 
 
 def page_tokens(html: str, min_tokens: int) -> str:
     """A page's tokens, separated by spaces. Its end counts as half a repeat, for short footers."""
-    blocks = (" <".join(["", *block.tags]) + " " + block.text for block in read_blocks(html))
-    return "".join(blocks) + " <" * (min_tokens // 2)
+    return _spelled(read_blocks(html), min_tokens)
 
 
-def _streams(min_tokens: int, pages: pa.Array) -> Columns:
+def _spelled(blocks: list[Block], min_tokens: int) -> str:
+    parts = (" <".join(["", *block.tags]) + " " + block.text for block in blocks)
+    return "".join(parts) + " <" * (min_tokens // 2)
+
+
+def _symbols(spelled: list[str]) -> pa.Array:
     """A 16-bit hash per token. A collision can lengthen a repeat by a token, but not invent one."""
-    spelled = [page_tokens(page, min_tokens) for page in pages.to_pylist()]
     tokens = Texts.of(pa.array(spelled, pa.string())).words
-    return {"symbols": binary_array(tokens.hashes.astype("<u2"), tokens.offsets)}
+    return binary_array(tokens.hashes.astype("<u2"), tokens.offsets)
+
+
+def _streams(min_tokens: int, pages: pa.Array) -> Columns:
+    return {"symbols": _symbols([page_tokens(page, min_tokens) for page in pages.to_pylist()])}
+
+
+def _outlines(rules: Boilerplate, pages: pa.Array) -> Columns:
+    spelled, names, zones, extents = [], [], [], []
+    for path, html in _plain(pages):
+        blocks = read_blocks(html)
+        (zone, inside), of_all = _main_zone(blocks, rules.use_markup), _extents(blocks)
+        spelled.append(_spelled(blocks, rules.min_tokens))
+        names.append(_section_names(blocks[: inside[0] + 1] if inside else [], path))
+        zones.append(int(zone))
+        extents.append([of_all[number] for number in inside])
+    return {"symbols": _symbols(spelled), "names": names, "zone": zones, "extents": extents}
 
 
 def _count_pages(windows: Windows, holdings: pa.RecordBatch) -> Columns:
@@ -231,50 +279,86 @@ def _count_pages(windows: Windows, holdings: pa.RecordBatch) -> Columns:
     }
 
 
-def _place(rules: Boilerplate, pages: pa.Array) -> Columns:
-    names, sizes = [], []
-    for row in pages.to_pylist():
-        page = _Page(rules, row["html"], row["repeats"], row["host_pages"])
-        names.append(page.section_names(row["path"]))
-        sizes.append(page.size_in_doubt())
-    return {"names": names, "size_in_doubt": sizes}
+def _sizes_in_doubt(rules: Boilerplate, pages: pa.Array) -> Columns:
+    sizes = [
+        _Page(rules, Zone(zone), range(len(extents)), extents, repeats, host_pages).size_in_doubt()
+        for zone, extents, repeats, host_pages in _plain(pages)
+    ]
+    return {"size_in_doubt": sizes}
 
 
 def _extract(rules: Boilerplate, pages: pa.Array) -> Columns:
-    results = [
-        _Page(rules, row["html"], row["repeats"], row["host_pages"]).main_text(row["sections"])
-        for row in pages.to_pylist()
-    ]
-    names = ("text", "n_repeated_blocks", "n_marked_blocks")
-    return dict(zip(names, map(list, zip(*results, strict=True)), strict=True))
+    texts, repeated, marked = [], [], []
+    for html, repeats, host_pages, sections in _plain(pages):
+        blocks = read_blocks(html)
+        zone, inside = _main_zone(blocks, rules.use_markup)
+        page = _Page(rules, zone, inside, _extents(blocks), repeats, host_pages)
+        kept = page.article(sections)
+        texts.append("\n".join(blocks[number].text for number in kept))
+        marked.append(page.unique_outside())
+        repeated.append(len(blocks) - len(kept) - marked[-1])
+    return {"text": texts, "n_repeated_blocks": repeated, "n_marked_blocks": marked}
+
+
+def _plain(values: pa.Array) -> list:
+    """Arrow values, converted a column at a time. Structs are tuples, and null lists are empty."""
+    if pa.types.is_struct(values.type):
+        return list(zip(*map(_plain, values.flatten()), strict=True))
+    if pa.types.is_list(values.type):
+        items, lengths = _plain(values.flatten()), values.value_lengths().fill_null(0).to_numpy()
+        return [items[start:end] for start, end in pairwise(offsets_of(lengths).tolist())]
+    if pa.types.is_integer(values.type) and not values.null_count:
+        return values.to_numpy().tolist()
+    return values.to_pylist()
+
+
+def _main_zone(blocks: list[Block], use_markup: bool) -> tuple[Zone, list[int]]:
+    """The zone that holds a page's article, and the numbers of the blocks inside it."""
+    zones = [block.zone if use_markup else Zone.UNMARKED for block in blocks]
+    main = max([Zone.UNMARKED, *zones])
+    # A page's only headline belongs to the article even if it stands just outside.
+    headlines = [number for number, block in enumerate(blocks) if "h1" in block.tags]
+    if len(headlines) == 1 and zones[headlines[0]] != Zone.FURNITURE:
+        zones[headlines[0]] = main
+    return main, [number for number, zone in enumerate(zones) if zone == main]
+
+
+def _extents(blocks: list[Block]) -> list[_Range]:
+    """Per block, where its words start and end among the tokens, and the length of its text."""
+    extents, end = [], 0
+    for text, _, tags in blocks:
+        start = end + len(tags)
+        end = start + text.count(" ") + 1
+        extents.append((start, end, len(text)))
+    return extents
+
+
+def _section_names(leading: list[Block], path: str) -> list[int]:
+    """Hashes of the template, the tags that lead up to the main zone, then of each folder."""
+    template = " ".join(dict.fromkeys(tag for block in leading for tag in block.tags))
+    digests, folders = [blake2b(template.encode()).digest()], blake2b()
+    for folder in path.split("/")[1:-1]:
+        folders.update(f"/{folder}".encode())
+        digests.append(folders.digest())
+    return [int.from_bytes(digest[:8], signed=True) for digest in digests]
 
 
 class _Page:
     """A page's blocks. `inside` numbers those of its main `zone`, `kept` those its host spares."""
 
     def __init__(
-        self, rules: Boilerplate, html: str, repeats: list[dict] | None, host_pages: int | None
+        self,
+        rules: Boilerplate,
+        zone: Zone,
+        inside: Sequence[int],
+        extents: list[_Range],
+        repeats: list[_Range],
+        host_pages: int | None,
     ) -> None:
-        self.rules, self.host_pages, self.blocks = rules, host_pages or 1, read_blocks(html)
-        zones = [block.zone if rules.use_markup else Zone.UNMARKED for block in self.blocks]
-        self.zone = max([Zone.UNMARKED, *zones])
-        # A page's only headline belongs to the article even if it stands just outside.
-        headlines = [number for number, block in enumerate(self.blocks) if "h1" in block.tags]
-        if len(headlines) == 1 and zones[headlines[0]] != Zone.FURNITURE:
-            zones[headlines[0]] = self.zone
-        self.inside = [number for number, zone in enumerate(zones) if zone == self.zone]
-        self.spreads = _spreads(self.blocks, repeats or [], rules.covered)
-        self.kept = self._spared(self.inside)
-
-    def section_names(self, path: str) -> list[int]:
-        """Hashes of the template, the tags that lead up to the main zone, then of each folder."""
-        leading = self.blocks[: self.inside[0] + 1] if self.inside else []
-        template = " ".join(dict.fromkeys(tag for block in leading for tag in block.tags))
-        digests, folders = [blake2b(template.encode()).digest()], blake2b()
-        for folder in path.split("/")[1:-1]:
-            folders.update(f"/{folder}".encode())
-            digests.append(folders.digest())
-        return [int.from_bytes(digest[:8], signed=True) for digest in digests]
+        self.rules, self.zone, self.inside, self.extents = rules, zone, inside, extents
+        self.host_pages = host_pages if repeats else 1
+        self.spreads = _spreads(extents, repeats, rules.covered)
+        self.kept = self._spared(inside)
 
     def size_in_doubt(self) -> int:
         """No larger section can condemn a kept block, even if it has all pages with that block."""
@@ -284,54 +368,52 @@ class _Page:
             return 0
         return math.ceil(widest / share) if share else self.host_pages
 
-    def main_text(self, sections: list[dict] | None) -> tuple[str, int, int]:
+    def article(self, sections: Iterable[tuple[list[_Range], int]]) -> list[int]:
+        """The kept blocks that none of these sections, each as (repeats, size), condemns."""
         condemned = set()
-        for section in sections or []:
-            spreads = _spreads(self.blocks, section["repeats"], self.rules.covered)
-            _, within = self._pages_needed(self.inside, spreads, section["size"])
+        for repeats, size in sections:
+            spreads = _spreads(self.extents, repeats, self.rules.covered)
+            _, within = self._pages_needed(self.inside, spreads, size)
             needed = max(within, self.rules.article_pages)
             condemned.update(number for number in self.kept if spreads[number] >= needed)
-        kept = self.kept
-        if condemned:
-            spared = self._spared([number for number in self.inside if number not in condemned])
-            kept = sorted({*kept} & {*spared})
-        marked = self.spreads.count(1) - sum(self.spreads[number] == 1 for number in self.inside)
-        text = "\n".join(self.blocks[number].text for number in kept)
-        return text, len(self.blocks) - len(kept) - marked, marked
-
-    def _spared(self, numbers: list[int]) -> list[int]:
+        if not condemned:
+            return self.kept
+        spared = self._spared([number for number in self.inside if number not in condemned])
+        return sorted({*self.kept} & {*spared})
+
+    def unique_outside(self) -> int:
+        return self.spreads.count(1) - sum(self.spreads[number] == 1 for number in self.inside)
+
+    def _spared(self, numbers: Sequence[int]) -> list[int]:
         at_edge, within = self._pages_needed(numbers, self.spreads, self.host_pages)
         unique = [place for place, number in enumerate(numbers) if self.spreads[number] < at_edge]
         body = numbers[unique[0] : unique[-1] + 1] if unique else []
         return [number for number in body if self.spreads[number] < within]
 
-    def _pages_needed(self, numbers: list[int], spreads: list[int], size: int) -> tuple[int, int]:
+    def _pages_needed(
+        self, numbers: Sequence[int], spreads: list[int], size: int
+    ) -> tuple[int, int]:
         """Of `size` pages, how many make a block boilerplate at the edge of the text and within."""
-        inside = [(self.blocks[number].text, spreads[number]) for number in numbers]
+        inside = [(self.extents[number][2], spreads[number]) for number in numbers]
         needed = partial(self.rules.pages_needed, self.zone, size)
         widespread = needed(min((pages for _, pages in inside), default=1), at_edge=False)
         copies = _copies([b for b in inside if self.zone == Zone.ARTICLE or b[1] < widespread])
         return needed(copies, at_edge=True), needed(copies, at_edge=False)
 
 
-def _copies(blocks: list[tuple[str, int]]) -> int:
-    """The most pages that hold more than half of the text of these (text, pages) blocks."""
-    left = sum(len(text) for text, _ in blocks) / 2
-    for text, pages in sorted(blocks, key=itemgetter(1)):
-        if (left := left - len(text)) <= 0:
+def _copies(blocks: list[tuple[int, int]]) -> int:
+    """The most pages that hold more than half of the text of these (length, pages) blocks."""
+    left = sum(length for length, _ in blocks) / 2
+    for length, pages in sorted(blocks, key=itemgetter(1)):
+        if (left := left - length) <= 0:
             return pages
     return 1
 
 
-def _spreads(blocks: list[Block], repeats: list[dict], covered: float) -> list[int]:
+def _spreads(extents: list[_Range], repeats: list[_Range], covered: float) -> list[int]:
     """Per block, the most pages such that repeats on so many cover that share of its words."""
-    bounds, end = [], 0
-    for block in blocks:
-        start = end + len(block.tags)
-        end = start + block.text.count(" ") + 1
-        bounds.append((start, end))
-    pages = [1] * end
-    for repeat in sorted(repeats, key=itemgetter("pages")):
-        start, end = repeat["start"], repeat["end"]
-        pages[start:end] = [repeat["pages"]] * (end - start)
-    return [sorted(pages[start:end])[-math.ceil(covered * (end - start))] for start, end in bounds]
+    pages = [1] * (extents[-1][1] if extents else 0)
+    for start, end, count in sorted(repeats, key=itemgetter(2)):
+        pages[start:end] = [count] * (end - start)
+    blocks = (sorted(pages[start:end]) for start, end, _ in extents)
+    return [words[-math.ceil(covered * len(words))] for words in blocks]

@@ -4,12 +4,14 @@ import html
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmlink.llm import queries
+from firmlink.llm import html_extraction, queries
 from firmlink.llm.html_blocks import Zone, read_blocks
 from firmlink.llm.html_extraction import Boilerplate, extract_main_text, page_tokens, repeated_runs
+from firmlink.llm.runtime import with_computed
 from tests.helpers import frame, rows, run_all
 from tests.llm import plain
 from tests.llm.samples import (
@@ -126,6 +128,23 @@ def test_clashing_columns_pass_through(runs):
     assert untouched_columns(runs["marked"].result()) == set(CLASHING)
 
 
+def test_a_page_is_parsed_once_for_its_repeats_and_once_for_its_text(brisk, monkeypatch):
+    parsed = brisk.sparkContext.accumulator(0)
+
+    def counting(pages, source, schema, compute):
+        def counted(values):
+            if not pa.types.is_struct(values.type) or "html" in values.type.names:
+                parsed.add(len(values))
+            return compute(values)
+
+        return with_computed(pages, source, schema, counted)
+
+    monkeypatch.setattr(html_extraction, "with_computed", counting)
+    extracted = extract_main_text(frame(brisk, PAGES, CASES["marked"]))
+    assert_same_rows(rows(extracted, "url", "html", "text"), CASES["marked"])
+    assert parsed.value == 2 * len(CASES["marked"])
+
+
 def test_repeats_equal_a_count_of_all_windows_even_where_keys_are_crowded(spark):
     rng = random.Random(0)
     pages = ["".join(rng.choices(["a ", "b ", "c ", "<p>"], k=60)) for _ in range(80)]
