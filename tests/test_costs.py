@@ -46,6 +46,17 @@ def test_sparse_join_equals_join_however_full_its_filter(spark, monkeypatch, how
     assert rows(joins.sparse_join(left, right, "key", how)) == rows(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("words", [79, 80])
+def test_sparse_join_broadcasts_no_more_keys_than_its_filter_holds(large, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    left = large.range(-300, 300).selectExpr("nullif(id div 2, 7) AS key", "id AS value")
+    right = large.range(-40, 40).selectExpr("int(nullif(id div 2 * 5, 10)) AS key", "id AS other")
+    found, shuffled = rows_shuffled(large, lambda: joins.sparse_join(left, right, "key", how, 80))
+    assert found == rows(left.join(right, "key", how))
+    assert (shuffled == 0) == (words == 80)
+
+
 def test_a_crowded_bucket_does_not_shuffle_the_other_texts_again(large):
     names = large.range(2000).selectExpr("md5(string(id % 1999)) || if(id = 0, 'x', '')")
     found, shuffled = rows_shuffled(large, lambda: similar_texts(names, crowded_bucket=1))
@@ -208,6 +219,31 @@ def test_an_update_does_not_gather_the_edges_of_a_stored_employer(large, tmp_pat
     assert rows(graph.edges, "src_id", "dst_id") == [(person, 1) for person in range(1, 7000)]
 
 
+def test_a_load_derives_its_edges_and_finds_unknown_companies_only_once(large, tmp_path):
+    folder = str(tmp_path)
+    companies(large, 1).write.parquet(f"{folder}/companies")
+    staff(large).write.parquet(f"{folder}/staff")
+    known, hired = (large.read.parquet(f"{folder}/{name}") for name in ("companies", "staff"))
+    stages = stages_of(large, lambda: build_graph(large, f"{folder}/graph", known, None, hired))
+    # The records give rejects, persons and stints, and the stints give employers and edges.
+    assert sum(stage.inputRecords() for stage in stages) < 6.5 * 4000
+    written = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert sum(stage.shuffleReadRecords() for stage in stages) <= written
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_edges_are_held_alike_for_few_and_many_unknown_companies(
+    large, tmp_path, monkeypatch, words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    jobs = [(1, 1), (1, 1), (8, 2), (8, 2), (9, 1), (None, 3), (9, None)]
+    ids = frame(large, "seq long, company_id long, person_id long", [(0, *job) for job in jobs])
+    hired = ids.selectExpr("*", "'' AS start_date", "string(NULL) AS end_date")
+    graph = build_graph(large, str(tmp_path), companies(large, 1), None, hired, MORNING)
+    stored = rows(graph.store.read(tables.EDGES), "src_id", "dst_id", "held")
+    assert stored == [(1, 1, False), (1, 9, True), (2, 8, True)]
+
+
 def test_a_larger_load_derives_its_edges_in_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("firmlink.operators.rows.TASK_ROWS", 250)
     graph = build_graph(spark, str(tmp_path), companies(spark, 1), None, staff(spark), MORNING)

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all; intermediate ones stay in the shared folder."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -46,6 +47,39 @@ def test_a_lookup_finds_the_rows_in_buckets_and_those_added_since(spark, store):
     assert reopened.read(STOCK).count() == 101
 
 
+def test_tables_are_sized_without_reading_them(spark, store):
+    add_stock(store, (1, 1, "a", 1), (None, 1, None, 1), (2, 1, "b", 1))
+    add_stock(store)
+    add_stock(store, (1, 2, "c", 1), (1, 2, "c", 1), (None, 2, "", 1))
+    reopened = Store(spark, store.folder)
+    assert rows_read(spark, lambda: rows(reopened.read(STOCK))) == 6
+    assert rows_read(spark, lambda: reopened.compact(bucket_rows=2)) == 6
+    assert rows_read(spark, lambda: reopened.compact(bucket_rows=2)) == 0
+    assert rows(reopened.read(STOCK)) == [(None, 2, "", 2), (1, 2, "c", 3), (2, 1, "b", 1)]
+    assert (store.row_count(STOCK), reopened.row_count(STOCK)) == (6, 3)
+
+
+def test_parts_that_are_listed_without_their_row_counts_are_counted(spark, store):
+    add_stock(store, *((item, 1, "old", 1) for item in range(40)))
+    (manifest,) = Path(store.folder).glob("_commits/*.json")
+    state = json.loads(manifest.read_text())
+    state["tables"][0].pop("row_counts", None)
+    manifest.with_name(f"{2:010d}.json").write_text(json.dumps(state))
+
+    store.refresh()
+    add_stock(store, (40, 2, "new", 1))
+    store.compact(bucket_rows=20)
+    assert len(list(Path(store.paths(STOCK)[0]).glob("_bucket=*"))) == 3
+    assert rows(store.read(STOCK), "item") == [(item,) for item in range(41)]
+
+
+def test_a_table_in_buckets_can_be_emptied(spark, store):
+    add_stock(store, (1, 1, "a", 1))
+    with store.commit() as commit:
+        commit.replace(STOCK, store.read(STOCK).where("amount > 1"), buckets=2)
+    assert rows(store.read(STOCK)) == []
+
+
 def test_a_failed_write_leaves_every_table_as_it_was(spark, store):
     add_stock(store, (1, 1, "a", 1))
     with pytest.raises(SparkRuntimeException), store.commit() as commit:
