name_graph_adjacency: stop deriving the same names and arcs again

Symptom: Writing the name graph read 26.6 million rows for an input of 3.4 million.
Evidence: Each of the three passes of paging read the edges once per direction (six scans, 16.7 million rows). The companies were scanned three times and reduced to their latest names five times.
Fix: One read of an edge gives both of its directions. The names are worked out once, and the three lookups share one shuffle of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 951 s, shuffle 7.24 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.49 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 806 -> 806 MB; at 6 GB of input CPU 4905 -> 4354 s, shuffle 44.66 -> 42.93 GB, spill 0.00 -> 0.01 GB, read 41.39 -> 27.19 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 942 -> 942 MB; with hot keys, at 1 GB of input CPU 933 -> 929 s, shuffle 6.70 -> 6.53 GB, spill 0.06 -> 0.06 GB, read 6.19 -> 4.11 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 1242 -> 1242 MB.

@@ -13,8 +13,8 @@ from firmlink.loading.batch import Batch, read_batches
 from firmlink.model import ACQUISITION, COMPANY, EMPLOYMENT
 from firmlink.operators.joins import skew_join
 from firmlink.operators.ordered import paginate
-from firmlink.operators.rows import union_all
-from firmlink.scratch import write_table
+from firmlink.operators.rows import fan_out, union_all
+from firmlink.scratch import materialize, temporary_tables, write_table
 
 PAGE_SIZE = 1000
 
@@ -32,10 +32,11 @@ def write_name_graph(
     Raises InputError if an input is missing or empty.
     """
     records = read_batches(spark, companies, acquisitions, employments)
-    names = company_vertices(latest_nodes(records[COMPANY], COMPANY))
-    edges = name_edges(names, records[ACQUISITION], records[EMPLOYMENT])
-    edges = write_table(edges, f"{folder}/edges")
-    pages = write_table(adjacency(names, edges, page_size), f"{folder}/adjacency")
+    with temporary_tables(spark):
+        names = materialize(company_vertices(latest_nodes(records[COMPANY], COMPANY)))
+        edges = name_edges(names, records[ACQUISITION], records[EMPLOYMENT])
+        edges = write_table(edges, f"{folder}/edges")
+        pages = write_table(adjacency(names, edges, page_size), f"{folder}/adjacency")
     pages.where("page_no = 0").select("vertex").write.parquet(f"{folder}/vertices")
     return pages
 
@@ -48,16 +49,26 @@ def company_vertices(organizations: DataFrame) -> DataFrame:
 
 def name_edges(names: DataFrame, acquisitions: DataFrame, employments: DataFrame) -> DataFrame:
     """The distinct edges (a, b), a <= b: buyer to company bought, and employer to employee."""
-    deals = skew_join(acquisitions, names.toDF("parent_company_id", "a"), "parent_company_id")
-    deals = skew_join(deals, names.toDF("acquired_company_id", "b"), "acquired_company_id")
-    staff = skew_join(employments.where("person_id IS NOT NULL"), names, "company_id")
-    pairs = deals.select("a", "b").union(staff.select("vertex", employee_label()))
+
+    def with_vertex(rows: DataFrame, id_column: str, end: str) -> DataFrame:
+        # Renaming `rows` rather than `names` lets all lookups share one shuffle of the names.
+        named = skew_join(rows.withColumn("company_id", F.col(id_column)), names, "company_id")
+        return named.withColumnRenamed("vertex", end)
+
+    deals = with_vertex(acquisitions, "parent_company_id", "a")
+    deals = with_vertex(deals, "acquired_company_id", "b")
+    staff = with_vertex(employments.where("person_id IS NOT NULL"), "company_id", "a")
+    pairs = deals.select("a", "b").union(staff.select("a", employee_label()))
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def adjacency(names: DataFrame, edges: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Sorted pages of every vertex's neighbours; one empty page for a name without edges."""
-    arcs = edges.union(edges.where("a != b").select("b", "a")).toDF("vertex", "neighbour")
+    both_ways = fan_out(
+        {"vertex": "a", "neighbour": "b", "forward": F.lit(True)},
+        {"vertex": "b", "neighbour": "a", "forward": F.lit(False)},
+    )
+    arcs = edges.select(both_ways).where("forward OR vertex != neighbour").drop("forward")
     listed = union_all([arcs, names.select("vertex").distinct()])
     pages = paginate(listed, ["vertex"], ["neighbour"], "neighbour", page_size)
     return pages.selectExpr("vertex", "int(page_no)", "total AS degree", "items AS neighbours")
