colleague_counts: count overlaps at small employers in one shuffle

Symptom: Counting colleagues shuffled 421 MB for 42 MB of input.
Evidence: Eight of the ten shuffles (309 MB) built a calendar per company and day twice and joined it twice. Most employers are small, so that calendar had more rows (3.0 million) than there were jobs (2.2 million).
Fix: Groups of up to 16,384 ranges are shuffled once and counted by a window over their first and last days, in as many tasks as their rows need. Only larger groups keep the calendar, now built once, so a hot employer stays spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 680 -> 446 s, shuffle 4.44 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.14 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3505 -> 1976 s, shuffle 26.84 -> 10.00 GB, spill 5.11 -> 0.00 GB, read 6.39 -> 7.06 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 620 -> 448 s, shuffle 3.75 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.08 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -3,36 +3,43 @@
 A range runs from `first_day` through `last_day`.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlink.operators.joins import skew_join
-from firmlink.operators.ordered import running_sum, scan_groups
+from firmlink.operators.joins import skew_join, sparse_join
+from firmlink.operators.ordered import SLICE_ROWS, running_sum, scan_groups
 from firmlink.operators.rows import fan_out, spread
-from firmlink.scratch import materialize
+from firmlink.scratch import materialize, snapshot
+
+# The ranges per task of a sweep, which holds both ends of each in two sorts at once.
+SWEEP_ROWS = 100_000
 
 
 def overlap_counts(ranges: DataFrame, key: str, name: str) -> DataFrame:
     """Add the column `name`: how many other ranges of the group share a day with the row.
 
     Those are the ranges that began by its last day, less those that were over before its first.
-    Both numbers are running sums over one row per day.
+    A group of up to SLICE_ROWS ranges is shuffled once and swept by one task. A larger one stays
+    spread, and looks both numbers up by day. `ranges` is read more than once, so materialize it
+    first if it is costly. Rows without a key or a day are not returned.
     """
-    days = Window.partitionBy(key).orderBy("day")
-    calendar = (
-        ranges.select(key, _ends())
-        .groupBy(key, "day")
-        .agg(F.expr("count_if(NOT closes) AS opening"), F.expr("count_if(closes) AS closing"))
-        .select(
-            key,
-            "day",
-            F.sum("opening").over(days).alias("begun"),
-            (F.sum("closing").over(days) - F.col("closing")).alias("gone"),
-        )
+    keyed = ranges.where(F.isnotnull(key))
+    is_large = F.col("_size") > SLICE_ROWS
+    sizes = snapshot(
+        keyed.groupBy(key).agg(F.count("*").alias("_size")),
+        large_groups=F.count_if(is_large),
+        other_ranges=F.sum(F.when(~is_large, F.col("_size"))),
     )
-    counted = ranges
-    for day, total in (("last_day", "begun"), ("first_day", "gone")):
-        counted = skew_join(counted, calendar.selectExpr(key, f"day AS {day}", total), [key, day])
+    large_keys, large_groups = sizes.rows.where(is_large).select(key), sizes.totals["large_groups"]
+    tasks = math.ceil((sizes.totals["other_ranges"] or 0) / SWEEP_ROWS)
+
+    small = sparse_join(keyed, large_keys, key, "left_anti", large_groups)
+    counted = _counted_by_sweep(spread(small, key, at_least=tasks), key)
+    if large_groups:
+        large = materialize(sparse_join(keyed, large_keys, key, "left_semi", large_groups))
+        counted = counted.unionByName(_counted_by_calendar(large, key))
     return counted.select(*ranges.columns, F.expr("begun - gone - 1").alias(name))
 
 
@@ -66,6 +73,44 @@ def overlapping_pairs(ranges: DataFrame, key: str, item: str) -> DataFrame:
     )
 
 
+def _counted_by_sweep(ranges: DataFrame, key: str) -> DataFrame:
+    """Add `begun` and `gone`, as running counts over the ends of the group's ranges."""
+    ends = Window.partitionBy(key).orderBy("day", "closes")
+    so_far = ends.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closes = F.col("closes")
+    # A last day needs the first days that have passed, and a first day the last days.
+    passed = F.when(closes, F.count_if(~closes).over(so_far))
+    passed = passed.otherwise(F.count_if(closes).over(so_far))
+    gone = F.max(F.when(~closes, F.col("passed"))).over(Window.partitionBy(key, "first_day"))
+    return (
+        ranges.select("*", _ends())
+        .withColumn("passed", passed)
+        .withColumn("gone", gone)
+        .where("closes AND first_day IS NOT NULL AND last_day IS NOT NULL")
+        .select(*ranges.columns, F.col("passed").alias("begun"), "gone")
+    )
+
+
+def _counted_by_calendar(ranges: DataFrame, key: str) -> DataFrame:
+    """Add `begun` and `gone`, as running sums over one row per day."""
+    days = Window.partitionBy(key).orderBy("day")
+    calendar = materialize(
+        ranges.select(key, _ends())
+        .groupBy(key, "day")
+        .agg(F.expr("count_if(NOT closes) AS opening"), F.expr("count_if(closes) AS closing"))
+        .select(
+            key,
+            "day",
+            F.sum("opening").over(days).alias("begun"),
+            (F.sum("closing").over(days) - F.col("closing")).alias("gone"),
+        )
+    )
+    counted = ranges
+    for day, total in (("last_day", "begun"), ("first_day", "gone")):
+        counted = skew_join(counted, calendar.selectExpr(key, f"day AS {day}", total), [key, day])
+    return counted
+
+
 def _ends():
     return fan_out(
         {"day": "first_day", "closes": F.lit(False)}, {"day": "last_day", "closes": F.lit(True)}
